@@ -3,10 +3,13 @@
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arrbook.functions.months import month_number
 from arrbook.functions.signals import is_active
 from arrbook.operators import channels, facts
-from arrbook.sources.schemas import CORE_SOURCES
+from arrbook.operators.totals import monthly_totals
+from arrbook.sources.schemas import CORE_SOURCES, SCHEMAS
 from arrbook.sources.tables import read_source
 
 
@@ -59,9 +62,19 @@ class Book:
         """The account-month fact, without billing."""
         return facts.account_months(self.accounts, self.metrics)
 
+    @cached_property
+    def health(self) -> DataFrame:
+        """The account-month fact as published, with billing."""
+        billing = facts.invoice_monthly(self.invoices)
+        return facts.account_monthly_health(self.accounts, facts.distinct_metrics(self.metrics), billing)
+
+    def totals(self, *dimensions: str) -> DataFrame:
+        """The additive figures per month and dimensions."""
+        return monthly_totals(self.months, *dimensions)
+
     @cached_property
     def latest_month(self) -> Column:
-        """The last month in which a known account reported, as a scalar subquery."""
+        """The last month in which a known account reported."""
         return facts.latest_month(self.accounts, self.metrics)
 
     @cached_property
@@ -71,10 +84,27 @@ class Book:
 
     @cached_property
     def last_active_month(self) -> Column:
-        """The last month in which a known account was active, as a scalar subquery."""
+        """The last month in which a known account was active."""
         return facts.latest_month(self.accounts, self.metrics.where(is_active()))
 
     @cached_property
     def last_active(self) -> DataFrame:
         """The fact rows of the last month with an active account."""
         return facts.single_month(self.accounts, self.metrics, self.last_active_month)
+
+
+class BookWithFact(Book):
+    """A book whose account-months are read from a stored fact instead of being derived again."""
+
+    def __init__(self, book: Book, fact: DataFrame) -> None:
+        super().__init__(book.spark, book.source_dir)
+        self._fact = fact
+        self._tables["raw_monthly_metrics"] = fact.select(*SCHEMAS["raw_monthly_metrics"].names)
+
+    @cached_property
+    def months(self) -> DataFrame:
+        return self._fact.withColumn("month_no", month_number("metric_month"))
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return self.months.where(F.col("metric_month") == self.latest_month)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,11 +13,17 @@ Result = TypeVar("Result")
 _MAX_JOBS = 8
 
 
-def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]) -> dict[str, Result]:
-    """Run ``job`` for every name and return the results by name, or raise the first failure.
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run the jobs and return their results in order, or raise the first failure once all have ended.
 
     Each job inherits the caller's job group and scheduler pool, so it can be cancelled with the caller.
     """
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-        return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in running]
+
+
+def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]) -> dict[str, Result]:
+    """Run ``job`` for all names :func:`together`, and return the results by name."""
+    jobs = {name: partial(job, name) for name in names}
+    return dict(zip(jobs, together(spark, *jobs.values())))

@@ -15,6 +15,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each named column under the same name, null without values."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def or_zero(name: str) -> Column:
     """The named column with 0 in place of null, under the same name."""
     return F.coalesce(name, F.lit(0)).alias(name)

@@ -94,12 +94,12 @@ def risk_score() -> Column:
     return F.round(reduce(operator.add, risk_terms().values()), 1)
 
 
-def movements() -> dict[str, Column]:
-    """The change from ``prior_arr_usd`` to ``arr_usd`` as four non-negative amounts, by name.
+def movements(prior: str = "prior_arr_usd") -> dict[str, Column]:
+    """The change from the column ``prior`` to ``arr_usd`` as four non-negative amounts, by name.
 
     At most one is non-zero. A first row or a reactivation is new; null or negative ARR moves nothing.
     """
-    before, now = F.coalesce("prior_arr_usd", F.lit(0)), F.col("arr_usd")
+    before, now = F.coalesce(prior, F.lit(0)), F.col("arr_usd")
     amounts = (
         F.when((before == 0) & (now > 0), now),
         F.when((before > 0) & (now > before), now - before),

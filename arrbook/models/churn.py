@@ -18,7 +18,6 @@ from arrbook.operators.risk import with_churn_label
 # depends on what happened after the first scored month.
 SCORED_MONTHS = 9
 
-_TREND_MONTHS = 3
 _REGULARIZATION = 1e-4
 
 
@@ -100,11 +99,10 @@ def _features() -> list[Column]:
         F.when(adoption.between(0, 1), adoption),
         _clamp(F.col("csat_score").cast("double") / 100, 0, 1),
     ]
-    recent = timeline().rangeBetween(1 - _TREND_MONTHS, 0)
     values = []
-    for measure in health:
-        usual = F.avg(measure).over(recent)
-        values += [F.coalesce(measure, usual), usual, usual.isNull()]
+    for now in health:
+        before = F.lag(now).over(timeline())
+        values += [F.coalesce(now, before), before - now, F.coalesce(now, before).isNull()]
     values += [
         F.col("renewal_due_in_days").between(0, policy.RENEWAL_SOON_DAYS),
         F.log1p(F.greatest("support_tickets", F.lit(0))),

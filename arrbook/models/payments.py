@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arrbook.functions.numbers import or_zero
 from arrbook.operators.facts import distinct_invoices
+from arrbook.operators.salting import busiest_keys, salted_lookup
 from arrbook.operators.selection import join_null_safe
 from arrbook.sources.scratch import materialize
 
@@ -23,7 +24,8 @@ def predict_payment_delays(accounts: DataFrame, invoices: DataFrame) -> DataFram
     An account without history gets its segment's habit, and an unknown one that of the whole book.
     """
     dated = invoices.where(F.col("invoice_date").isNotNull())
-    cut_off = dated.agg(F.date_sub(F.max("invoice_date"), RECENT_DAYS)).scalar()
+    (last_day,) = dated.agg(F.max("invoice_date")).first()
+    cut_off = F.date_sub(F.lit(last_day), RECENT_DAYS)
     is_recent = F.col("invoice_date") >= cut_off
     training = dated.where(~is_recent & (F.col("days_to_pay") < F.datediff(cut_off, "invoice_date")))
 
@@ -40,6 +42,7 @@ def predict_payment_delays(accounts: DataFrame, invoices: DataFrame) -> DataFram
         "account_id", (evidence / (or_zero("paid") + _PRIOR_INVOICES)).alias("expected")
     )
     predicted = F.sinh(F.coalesce("expected", book_habit)) * _LINEAR_DAYS
-    # Nothing follows this join, so adaptive execution is free to split an account with many invoices.
-    recent = distinct_invoices(dated.where(is_recent)).join(expected, "account_id", "left")
-    return recent.select("invoice_id", "days_to_pay", predicted.alias("predicted_days"))
+    recent = dated.where(is_recent)
+    busy = busiest_keys(recent, "account_id")
+    matched = salted_lookup(distinct_invoices(recent), expected, "account_id", busy, spread_by="invoice_id")
+    return matched.select("invoice_id", "days_to_pay", predicted.alias("predicted_days"))

@@ -1,7 +1,7 @@
 """Find what high-risk accounts keep writing about, in their own words instead of the agents' themes.
 
 A topic is a set phrase: words that usually occur together, taken at the longest extent to which they do.
-"Single sign" is no topic, as it is nearly always part of "single sign on"; nor is "password reset fails",
+"Licence pack" is no topic if it is mostly part of "extra licence pack"; nor is "password reset fails",
 if password resets are mostly mentioned with something else.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arrbook.functions.numbers import ratio
 from arrbook.functions.text import clauses, words
+from arrbook.operators.salting import busiest_keys, salted_lookup
 from arrbook.sources.scratch import materialize
 
 HIGH_RISK_SCORE = 30
@@ -28,12 +29,9 @@ def discover_topics(
     A low ``theme_share`` means that they scatter the topic over many themes and may need a new one for it.
     """
     risky = scored.where(F.col("risk_score") >= min_score).select("account_id", F.lit(True).alias("is_risky"))
-    marked = materialize(
-        tickets.select("ticket_id", "account_id", "theme", "body")
-        .distinct()
-        .join(materialize(risky), "account_id", "left")
-        .fillna({"is_risky": False})
-    )
+    distinct = tickets.select("ticket_id", "account_id", "theme", "body").distinct()
+    busy = busiest_keys(tickets, "account_id")
+    marked = materialize(salted_lookup(distinct, risky, "account_id", busy, spread_by="ticket_id"))
     said = marked.withColumn("clause", F.explode(F.array_distinct(clauses("body")))).drop("body")
     # Tickets repeat many clauses word for word, so each distinct clause is cut into phrases only once.
     wordings = said.groupBy("clause").agg(F.count_if("is_risky").alias("mentions"))

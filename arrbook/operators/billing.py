@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from arrbook import policy
 from arrbook.functions.months import month_number_of, month_of, month_start
-from arrbook.functions.numbers import or_zero, ratio
+from arrbook.functions.numbers import or_zero, ratio, sums
 from arrbook.functions.signals import day_bucket, is_paying
 from arrbook.operators.facts import ACCOUNT_MONTH, distinct_invoices, distinct_metrics
-from arrbook.operators.slices import SLICE, cut_into_slices, rows_of_cut_groups
+from arrbook.operators.slices import SLICE, cut_into_slices, one_task_per_slice, rows_of_cut_groups
 from arrbook.sources.scratch import materialize
 
 _YEAR_DAYS = 365
@@ -21,17 +21,18 @@ _YEAR_DAYS = 365
 def account_billing_ledger(invoices: DataFrame) -> DataFrame:
     """Each invoice with its place on the account's statement, the running total and the trailing year."""
     columns = ("invoice_id", "account_id", "invoice_date", "amount_usd")
-    order = ["invoice_date", "invoice_id"]
     entries = distinct_invoices(invoices.dropna(subset=["account_id", "invoice_date"])).select(*columns)
-    sliced = cut_into_slices(entries, ["account_id"], order).withColumn("amount", or_zero("amount_usd"))
+    sliced = cut_into_slices(entries, ["account_id"], ["invoice_date", "invoice_id"]).withColumns(
+        {"day_no": F.unix_date("invoice_date"), "amount": or_zero("amount_usd")}
+    )
 
     account = Window.partitionBy("account_id")
     earlier_slices = account.orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
-    day = ["account_id", SLICE, "invoice_date"]
+    day = ["account_id", SLICE, "day_no"]
     carried = (
         rows_of_cut_groups(sliced, ["account_id"])
         .groupBy(*day)
-        .agg(F.count("*").alias("entries"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("entries"), *sums("amount"))
         .select(
             *day,
             F.sum("entries").over(earlier_slices).alias("earlier_entries"),
@@ -41,8 +42,8 @@ def account_billing_ledger(invoices: DataFrame) -> DataFrame:
     )
 
     part = Window.partitionBy("account_id", SLICE)
-    so_far = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(materialize(carried), day, "left").select(
+    so_far = part.orderBy("day_no", "invoice_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return one_task_per_slice(sliced.join(materialize(carried), day, "left")).select(
         *columns,
         (or_zero("earlier_entries") + F.count("*").over(so_far)).alias("entry_no"),
         (or_zero("earlier_amount") + F.sum("amount").over(so_far)).alias("running_total_usd"),
@@ -92,7 +93,7 @@ def payment_terms_report(accounts: DataFrame, invoices: DataFrame) -> DataFrame:
         .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
         .join(accounts, "account_id")
         .groupBy("month", "segment", days)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*sums(*measures))
         .withColumns({"paid_by_then": paid.over(group.orderBy(days)), "paid": paid.over(group)})
     )
 
@@ -123,7 +124,7 @@ def receivables_aging(accounts: DataFrame, invoices: DataFrame) -> DataFrame:
     last_open = month_number_of(F.date_from_unix_date(settled.cast("int"))) - 1
     ever_open = charges.withColumn("last_open", last_open).where(F.col("last_open") >= first_open)
 
-    sums = [F.sum(name).alias(name) for name in ("open_invoices", "open_amount_usd")]
+    outstanding = sums("open_invoices", "open_amount_usd")
     closing_day = F.last_day(month_start(F.col("closing_no")))
     age_bucket = day_bucket(F.datediff(closing_day, "invoice_date"))
     return (
@@ -132,10 +133,10 @@ def receivables_aging(accounts: DataFrame, invoices: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("open_invoices"), F.sum("amount_usd").alias("open_amount_usd"))
         .join(accounts, "account_id", "left")
         .groupBy("region", "invoice_date", "last_open")
-        .agg(*sums)
+        .agg(*outstanding)
         .withColumn("closing_no", F.explode(F.sequence(first_open, "last_open")))
         .groupBy(month_of(closing_day).alias("closing_month"), "region", age_bucket.alias("age_bucket"))
-        .agg(*sums)
+        .agg(*outstanding)
     )
 
 
@@ -146,7 +147,7 @@ def _charges(invoices: DataFrame) -> DataFrame:
 
 def _trailing_year(partition: WindowSpec) -> Column:
     """A difference of two running sums; a sliding frame would add up the whole year again for each day."""
-    by_day = partition.orderBy(F.unix_date("invoice_date"))
+    by_day = partition.orderBy("day_no")
     through_today = F.sum("amount").over(by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     expired = F.sum("amount").over(by_day.rangeBetween(Window.unboundedPreceding, -_YEAR_DAYS))
     return through_today - F.coalesce(expired, F.lit(0))

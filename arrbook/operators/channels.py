@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from arrbook import policy
 from arrbook.functions.months import month_number, month_number_of, month_of, month_start
-from arrbook.functions.numbers import or_zero, ratio, rounded_mean, rounded_ratio, total
+from arrbook.functions.numbers import or_zero, ratio, rounded_mean, rounded_ratio, sums, total
 from arrbook.functions.signals import intervention_flag, is_active, utilization
 from arrbook.operators import facts
 from arrbook.operators.selection import stack
@@ -55,7 +55,7 @@ def marketing_rollup(spend: DataFrame) -> DataFrame:
     return (
         spend.withColumnsRenamed({"spend_month": "cohort_month", "channel": "acquisition_channel"})
         .groupBy(*CAMPAIGN)
-        .agg(*(F.sum(name).alias(name) for name in _SPEND_MEASURES))
+        .agg(*sums(*_SPEND_MEASURES))
     )
 
 

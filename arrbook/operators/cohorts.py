@@ -1,4 +1,7 @@
-"""How the accounts that signed up in the same month fare afterwards."""
+"""How the accounts that signed up in the same month fare afterwards.
+
+``signups`` always means the result of :func:`arrbook.operators.channels.signups_with_activation`.
+"""
 
 from decimal import Decimal
 
@@ -9,56 +12,48 @@ from arrbook.functions.months import month_number, month_number_of, month_of
 from arrbook.functions.numbers import mean, ratio, rounded_ratio, total
 from arrbook.functions.signals import is_active
 from arrbook.operators.facts import distinct_invoices
+from arrbook.operators.selection import join_null_safe
+from arrbook.operators.totals import cohort_start
 
 WEAK_RETENTION = Decimal("0.9")
 
 
-def cohort_sizes(accounts: DataFrame, metrics: DataFrame) -> DataFrame:
+def cohort_sizes(signups: DataFrame) -> DataFrame:
     """The number of accounts per signup month that ever reported."""
-    reporting = accounts.join(metrics.select("account_id").distinct(), "account_id", "left_semi")
-    return (
-        reporting.where(F.col("signup_date").isNotNull())
-        .groupBy(month_of("signup_date").alias("cohort_month"))
-        .agg(F.count("*").alias("cohort_size"))
-    )
+    return _members(signups).groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
 
 
-def cohort_retention(months: DataFrame) -> DataFrame:
-    """The share of each cohort that is active in each month for which the cohort has a row.
-
-    Each account adds to its cohort's size on its first row, so sizes and activity take one pass together.
-    """
-    counts = (
-        months.where(F.col("signup_date").isNotNull())
-        .withColumn("is_first_row", _is_first_row())
-        .groupBy(_cohort_start(), "metric_month")
-        .agg(F.count_if("is_first_row").alias("joined"), F.count_if(is_active()).alias("retained_accounts"))
-        .withColumn("cohort_size", F.sum("joined").over(Window.partitionBy("cohort_start")))
-    )
-    return counts.select(
-        month_of("cohort_start").alias("cohort_month"),
+def cohort_retention(totals: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The active share of each cohort in each month for which it has a row, from totals by ``cohort_start``."""
+    active = totals.groupBy("cohort_start", "metric_month").agg(F.sum("active_accounts").alias("retained_accounts"))
+    return active.join(sizes, month_of("cohort_start") == F.col("cohort_month")).select(
+        "cohort_month",
         "metric_month",
-        _months_since_signup(),
+        (month_number("metric_month") - month_number("cohort_month")).alias("months_since_signup"),
         "cohort_size",
         "retained_accounts",
         rounded_ratio("retained_accounts", "cohort_size", 4).alias("retention_pct"),
     )
 
 
-def cohort_revenue_retention(months: DataFrame) -> DataFrame:
+def cohort_revenue_retention(months: DataFrame, signups: DataFrame) -> DataFrame:
     """How much of its initial ARR each cohort and segment carries at each month since signup."""
-    cohort = Window.partitionBy("cohort_start", "segment")
-    sums = (
-        months.where(F.col("signup_date").isNotNull() & (F.col("initial_arr_usd") > 0))
-        .withColumn("joining_arr", F.when(_is_first_row(), F.col("initial_arr_usd")))
-        .groupBy(_cohort_start(), "segment", "metric_month")
-        .agg(F.sum("joining_arr").alias("joined_arr"), total("arr_usd").alias("arr_usd"))
-        .withColumn("cohort_arr_usd", F.sum("joined_arr").over(cohort))
+    started_paying = F.col("initial_arr_usd") > 0
+    initial = (
+        _members(signups)
+        .where(started_paying)
+        .groupBy(cohort_start(), "segment")
+        .agg(F.sum("initial_arr_usd").alias("cohort_arr_usd"))
+    )
+    curves = (
+        months.where(started_paying)
+        .groupBy(cohort_start(), "segment", _offset().alias("months_since_signup"))
+        .agg(total("arr_usd").alias("arr_usd"))
     )
-    return sums.select(
+    return join_null_safe(curves, initial, ["cohort_start", "segment"], "inner").select(
         month_of("cohort_start").alias("cohort_month"),
         "segment",
-        _months_since_signup(),
+        "months_since_signup",
         "cohort_arr_usd",
         "arr_usd",
         ratio("arr_usd", "cohort_arr_usd").alias("revenue_retention_pct"),
@@ -85,12 +80,9 @@ def cohort_retention_drop(retention: DataFrame, threshold: Decimal = WEAK_RETENT
 def weak_cohort_drivers(
     months: DataFrame, signups: DataFrame, invoices: DataFrame, weakest: int = 5
 ) -> DataFrame:
-    """Each cohort's twelve-month retention beside its onboarding, pricing and first-year adoption.
-
-    ``signups`` is the result of :func:`arrbook.operators.channels.signups_with_activation`.
-    """
-    members = signups.where(F.col("has_metrics") & F.col("signup_date").isNotNull())
-    onboarding = members.groupBy(_cohort_start()).agg(
+    """Each cohort's twelve-month retention beside its onboarding, pricing and first-year adoption."""
+    members = _members(signups)
+    onboarding = members.groupBy(cohort_start()).agg(
         F.count("*").alias("cohort_size"),
         ratio(F.count_if("is_activated"), F.count("*")).alias("activation_pct"),
         mean("initial_arr_usd").alias("avg_initial_arr_usd"),
@@ -116,9 +108,9 @@ def weak_cohort_drivers(
 
 def _first_year_usage(months: DataFrame) -> DataFrame:
     """First-year adoption and active accounts at month twelve, for cohorts with a row in that month."""
-    offset = F.col("month_no") - month_number_of("signup_date")
+    offset = _offset()
     adoption = F.when(is_active() & offset.between(0, 11), F.col("feature_adoption_pct"))
-    usage = months.groupBy(_cohort_start()).agg(
+    usage = months.groupBy(cohort_start()).agg(
         mean(adoption).alias("avg_feature_adoption_pct"),
         F.count_if(is_active() & (offset == 12)).alias("retained_accounts"),
         F.bool_or(offset == 12).alias("is_a_year_old"),
@@ -134,21 +126,15 @@ def _first_year_discounts(members: DataFrame, invoices: DataFrame) -> DataFrame:
     )
     return (
         monthly.join(members, "account_id")
-        .where((F.col("month_no") - month_number_of("signup_date")).between(0, 11))
-        .groupBy(_cohort_start())
+        .where(_offset().between(0, 11))
+        .groupBy(cohort_start())
         .agg(ratio(F.sum("discounts"), F.sum("invoices")).alias("avg_discount_pct"))
     )
 
 
-def _is_first_row() -> Column:
-    month = month_number("metric_month")
-    return month == F.min(month).over(Window.partitionBy("account_id"))
-
-
-def _cohort_start() -> Column:
-    """The cohort as a date, which is cheaper to group by than formatted text."""
-    return F.trunc("signup_date", "month").alias("cohort_start")
+def _members(signups: DataFrame) -> DataFrame:
+    return signups.where(F.col("has_metrics") & F.col("signup_date").isNotNull())
 
 
-def _months_since_signup() -> Column:
-    return (month_number("metric_month") - month_number_of("cohort_start")).alias("months_since_signup")
+def _offset() -> Column:
+    return F.col("month_no") - month_number_of("signup_date")

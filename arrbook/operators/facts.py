@@ -5,12 +5,15 @@ even a huge group of copies never meets in one task. After that an account has a
 and the calendar bounds every window over an account.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from arrbook.functions.months import month_label, month_number, month_of
+from arrbook.functions.months import month_number, month_of
 from arrbook.functions.numbers import mean, or_zero
 from arrbook.functions.signals import utilization
+from arrbook.operators.selection import stack
 
 ACCOUNT_MONTH = ["account_id", "metric_month"]
 BILLING_MEASURES = ("invoiced_amount_usd", "avg_discount_pct", "avg_days_to_pay")
@@ -32,7 +35,7 @@ def next_month(value: Column | str) -> Column:
 
 def distinct_metrics(metrics: DataFrame) -> DataFrame:
     """One row per account and month."""
-    return metrics.dropDuplicates(ACCOUNT_MONTH)
+    return _merge_copies(metrics, ACCOUNT_MONTH)
 
 
 def distinct_invoices(invoices: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def distinct_invoices(invoices: DataFrame) -> DataFrame:
     Copies agree on the account. Naming it leaves only fixed-width values to merge, which Spark does by
     hashing instead of sorting.
     """
-    return invoices.dropDuplicates(["invoice_id", "account_id"])
+    return _merge_copies(invoices, ["invoice_id", "account_id"])
 
 
 def account_months(accounts: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -55,10 +58,9 @@ def describe_months(accounts: DataFrame, unique_metrics: DataFrame) -> DataFrame
     "Prior" means the account's previous row, however long the gap. The window and the join share one
     shuffle on the account, and Spark drops the window when no prior value is used.
     """
-    priors = {prior: F.lag(name).over(timeline()) for name, prior in _PRIOR_VALUES.items()}
     return (
         unique_metrics.withColumn("month_no", month_number("metric_month"))
-        .withColumns(priors)
+        .withColumns(_prior_values())
         .join(accounts, "account_id")
         .withColumn("utilization_pct", utilization())
     )
@@ -81,13 +83,13 @@ def single_month(accounts: DataFrame, metrics: DataFrame, month: Column) -> Data
 
 
 def first_month(accounts: DataFrame, metrics: DataFrame) -> Column:
-    """The first month in which a known account reported, as a scalar subquery."""
-    return _reported_spans(accounts, metrics).agg(month_label(F.min("first_no"))).scalar()
+    """Look up the first month in which a known account reported, as a literal."""
+    return _outermost_month(F.min, accounts, metrics)
 
 
 def latest_month(accounts: DataFrame, metrics: DataFrame) -> Column:
-    """The last month in which a known account reported, as a scalar subquery."""
-    return _reported_spans(accounts, metrics).agg(month_label(F.max("last_no"))).scalar()
+    """Look up the last month in which a known account reported, as a literal that scans can filter on."""
+    return _outermost_month(F.max, accounts, metrics)
 
 
 def billing_measures() -> list[Column]:
@@ -102,9 +104,12 @@ def invoice_monthly(invoices: DataFrame) -> DataFrame:
     return distinct_invoices(invoices).groupBy("account_id", month).agg(*billing_measures())
 
 
-def account_monthly_health(months: DataFrame, monthly_invoices: DataFrame) -> DataFrame:
-    """The published fact: each account-month with that month's billing, 0 where there was none."""
-    return months.join(monthly_invoices, ACCOUNT_MONTH, "left").select(
+def account_monthly_health(accounts: DataFrame, unique_metrics: DataFrame, billing: DataFrame) -> DataFrame:
+    """The published fact: each account-month with its :func:`invoice_monthly` billing, 0 if there was none.
+
+    Billing is joined first, while both sides are still partitioned by account and month.
+    """
+    return describe_months(accounts, unique_metrics.join(billing, ACCOUNT_MONTH, "left")).select(
         "metric_month",
         "account_id",
         "account_name",
@@ -127,7 +132,31 @@ def account_monthly_health(months: DataFrame, monthly_invoices: DataFrame) -> Da
     )
 
 
-def _reported_spans(accounts: DataFrame, metrics: DataFrame) -> DataFrame:
-    number = month_number("metric_month")
-    spans = metrics.groupBy("account_id").agg(F.min(number).alias("first_no"), F.max(number).alias("last_no"))
-    return spans.join(accounts, "account_id", "left_semi")
+def with_corrected_priors(kept: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Slot ``fresh`` fact rows in among ``kept`` ones. Returns them and the kept rows whose prior values moved."""
+    priors = F.struct(*_PRIOR_VALUES.values())
+    return (
+        stack([kept.withColumn("stored_priors", priors), fresh])
+        .withColumn("month_no", month_number("metric_month"))
+        .withColumns(_prior_values())
+        .where(~priors.eqNullSafe(F.col("stored_priors")))
+        .select(*fresh.columns)
+    )
+
+
+def _prior_values() -> dict[str, Column]:
+    return {prior: F.lag(name).over(timeline()) for name, prior in _PRIOR_VALUES.items()}
+
+
+def _merge_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Among equal values the greatest is as good as the first, and takes half the room in the shuffle."""
+    values = [F.max(name).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*values).select(*rows.columns)
+
+
+def _outermost_month(extreme: Callable[[str], Column], accounts: DataFrame, metrics: DataFrame) -> Column:
+    """The outermost month of all rows nearly always has a known account, so only that one is joined at first."""
+    known = metrics.join(accounts, "account_id", "left_semi").select("metric_month")
+    likely = known.where(F.col("metric_month") == metrics.agg(extreme("metric_month")).scalar())
+    (month,) = likely.first() or known.agg(extreme("metric_month")).first()
+    return F.lit(month).cast("string")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from arrbook.functions.signals import is_paying
 from arrbook.operators.facts import distinct_metrics
 from arrbook.operators.revenue import bridge_of_balances
+from arrbook.operators.salting import busiest_keys, salted_lookup
 from arrbook.operators.selection import stack
 from arrbook.sources.scratch import materialize
 
@@ -36,9 +37,10 @@ def account_roots(accounts: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_family_sizes(roots: DataFrame) -> DataFrame:
     """Add ``family_accounts``. Counting first and joining back keeps a huge family out of a single window."""
-    sizes = roots.groupBy("root_account_id").count().where(F.col("count") > 1)
-    sized = roots.join(materialize(sizes), "root_account_id", "left")
-    return sized.select(*roots.columns, F.coalesce("count", F.lit(1)).alias("family_accounts"))
+    members, root = materialize(roots), "root_account_id"
+    sizes = members.groupBy(root).agg(F.count("*").alias("family_accounts"))
+    sized = salted_lookup(members, sizes, root, busiest_keys(members, root), spread_by="account_id")
+    return sized.select(*roots.columns, "family_accounts")
 
 
 def family_revenue_bridge(roots: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -65,28 +67,26 @@ def _follow(parents: DataFrame) -> DataFrame:
         F.lit(False).alias("reaches_loop"),
         F.lit(False).alias("is_finished"),
     )
-    finished: list[DataFrame] = []
-    while True:
-        extended = materialize(_extend(paths, stack([paths, *finished])))
-        finished.append(extended.where("is_finished"))
+    finished = paths.limit(0)
+    while busy := busiest_keys(paths, "reached"):
+        extended = materialize(_extend(paths, paths.union(finished), busy))
+        finished = finished.union(extended.where("is_finished"))
         paths = extended.where(~F.col("is_finished"))
-        if paths.isEmpty():
-            return stack(finished)
+    return finished
 
 
-def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
+def _extend(paths: DataFrame, known: DataFrame, busy: list[str | None]) -> DataFrame:
     """Append to each path the known path of the id that it has reached.
 
     If both halves have the same smallest id, the path has passed that id twice and nothing smaller in
-    between: it is the root of a loop. Many paths reach the head of a large family at once; the join feeds
-    straight into a write, so adaptive execution is free to split that key.
+    between: it is the root of a loop. The join is salted, as a large family reaches its head all at once.
     """
     onward = known.select(F.col("account_id").alias("reached"), F.struct(*known.columns[1:]).alias("onward"))
     is_at_top = F.col("onward").isNull()
     closes_loop = ~F.col("onward.is_finished") & (F.col("smallest") == F.col("onward.smallest"))
-    return paths.join(onward, "reached", "left").select(
+    return salted_lookup(paths, onward, "reached", busy, spread_by="account_id").select(
         "account_id",
-        F.when(closes_loop, F.col("smallest")).otherwise(F.coalesce("onward.reached", "reached")).alias("reached"),
+        F.coalesce(F.when(closes_loop, F.col("smallest")), "onward.reached", "reached").alias("reached"),
         (F.col("links") + F.coalesce("onward.links", F.lit(0))).alias("links"),
         F.least("smallest", "onward.smallest").alias("smallest"),
         (~is_at_top & (closes_loop | F.col("onward.reaches_loop"))).alias("reaches_loop"),

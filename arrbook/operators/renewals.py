@@ -8,7 +8,7 @@ from arrbook.functions.months import month_number, month_number_of, utc_date
 from arrbook.functions.numbers import ratio, total
 from arrbook.operators import facts
 from arrbook.operators.changes import latest
-from arrbook.operators.scorecards import health_means
+from arrbook.operators.totals import health_means
 
 RENEWAL_GROUP = ["region", "segment", "renewal_window"]
 LOST = "lost"
@@ -35,14 +35,14 @@ def renewal_accounts(months: DataFrame) -> DataFrame:
     )
 
 
-def renewal_windows(months: DataFrame) -> DataFrame:
-    """Active accounts, their ARR, health and interventions per month, region, segment and window."""
-    groups = renewal_accounts(months).groupBy("metric_month", *RENEWAL_GROUP)
+def renewal_windows(totals: DataFrame) -> DataFrame:
+    """Active accounts, their ARR, health and interventions per month and renewal group, from monthly totals."""
+    groups = totals.where(F.col("renewal_window").isNotNull()).groupBy("metric_month", *RENEWAL_GROUP)
     return groups.agg(
-        F.count("*").alias("accounts_due"),
+        F.sum("active_accounts").alias("accounts_due"),
         F.sum("arr_usd").alias("arr_due_usd"),
         *health_means(),
-        F.sum("intervention_flag").alias("intervention_accounts"),
+        F.sum("flagged_accounts").alias("intervention_accounts"),
     )
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrbook.functions.months import month_label, month_number
-from arrbook.functions.numbers import or_zero, ratio, rounded_ratio
+from arrbook.functions.numbers import or_zero, ratio, rounded_ratio, sums
 from arrbook.functions.signals import MOVEMENTS, is_paying, movements
 from arrbook.operators.facts import timeline
-from arrbook.operators.slices import with_running_totals
+from arrbook.operators.selection import stack
 
 BRIDGE_MEASURES = (*MOVEMENTS, "ending_arr_usd")
 
@@ -17,26 +17,42 @@ def arr_movements(months: DataFrame) -> DataFrame:
     return months.withColumns(movements()).select("metric_month", "account_id", *MOVEMENTS, "arr_usd")
 
 
-def movement_totals() -> list[Column]:
-    """Aggregates that sum the four movements of rows with ``arr_usd`` and ``prior_arr_usd``."""
-    return [F.sum(amount).alias(name) for name, amount in movements().items()]
-
-
-def revenue_bridge(months: DataFrame, *extra_measures: Column) -> DataFrame:
-    """The four movements and the ending ARR of each month.
+def revenue_bridge(totals: DataFrame, *extra_measures: Column) -> DataFrame:
+    """The four movements and the ending ARR of each month, from monthly totals or :func:`arr_movements`.
 
     Churn needs a row with zero ARR: an account that merely stops reporting leaves the ending ARR without
     appearing in a movement.
     """
     ending = F.sum("arr_usd").alias("ending_arr_usd")
-    return months.groupBy("metric_month").agg(*movement_totals(), ending, *extra_measures)
+    return totals.groupBy("metric_month").agg(*sums(*MOVEMENTS), ending, *extra_measures)
 
 
 def bridge_of_balances(balances: DataFrame, *extra_measures: Column) -> DataFrame:
     """The bridge of rows that hold just ``account_id``, ``metric_month`` and ``arr_usd``, each month once."""
     numbered = balances.withColumn("month_no", month_number("metric_month"))
     months = numbered.withColumn("prior_arr_usd", F.lag("arr_usd").over(timeline()))
-    return revenue_bridge(months, *extra_measures)
+    return revenue_bridge(arr_movements(months), *extra_measures)
+
+
+def bridge_increments(counted: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What to add to the :func:`bridge_of_balances` of ``counted`` so that it covers ``arrived`` as well.
+
+    Each row's movement is worked out against its true predecessor, and a counted row gives back the movement
+    it had against its counted one. An arrival that repeats a counted row makes no difference.
+    """
+    was_counted, arr = F.col("was_counted"), F.col("arr_usd")
+    history = Window.partitionBy("account_id").orderBy("metric_month", was_counted.desc())
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    priors = {
+        "prior_arr_usd": F.lag(arr).over(history),
+        "counted_prior": F.last(F.when(was_counted, or_zero("arr_usd")), ignorenulls=True).over(earlier),
+        "is_repeat": F.lag("metric_month").over(history).eqNullSafe(F.col("metric_month")),
+    }
+    both = stack([counted.withColumn("was_counted", F.lit(True)), arrived.withColumn("was_counted", F.lit(False))])
+    now, then = movements(), movements(prior="counted_prior")
+    differences = {name: now[name] - F.when(was_counted, then[name]).otherwise(0) for name in MOVEMENTS}
+    rows = both.withColumns(priors).where(~F.col("is_repeat"))
+    return revenue_bridge(rows.withColumns({**differences, "arr_usd": F.when(~was_counted, arr)}))
 
 
 def with_opening_arr(bridge: DataFrame) -> DataFrame:
@@ -76,14 +92,14 @@ def annual_revenue_retention(months: DataFrame, latest_month: Column) -> DataFra
     )
 
 
-def growth_mix(months: DataFrame) -> DataFrame:
+def growth_mix(totals: DataFrame) -> DataFrame:
     """Per month, region and segment: is growth won or expanded, and does new business hide the losses?"""
     new, expansion = F.col("new_arr_usd"), F.col("expansion_arr_usd")
     lost = F.col("contraction_arr_usd") + F.col("churn_arr_usd")
     net_new = new + expansion - lost
     group = ("metric_month", "region", "segment")
-    totals = months.groupBy(*group).agg(*movement_totals())
-    return totals.select(
+    moved = totals.groupBy(*group).agg(*sums(*MOVEMENTS))
+    return moved.select(
         *group,
         new,
         expansion,
@@ -94,27 +110,6 @@ def growth_mix(months: DataFrame) -> DataFrame:
     )
 
 
-def arr_concentration(months: DataFrame) -> DataFrame:
-    """How much of each month's ARR its largest accounts hold, and how many it takes to reach 80%."""
-    ranked = with_running_totals(
-        months.where(is_paying()).select("metric_month", "account_id", "arr_usd"),
-        group=["metric_month"],
-        order=[F.desc("arr_usd"), "account_id"],
-        accounts=F.lit(1),
-        arr=F.col("arr_usd"),
-    )
-    place, arr = F.col("running_accounts"), F.col("arr_usd")
-    in_top_decile = (place - 1) * 10 < F.col("total_accounts")
-    reaches_80_pct = F.col("running_arr") * 5 >= F.col("total_arr") * 4
-    return ranked.groupBy("metric_month").agg(
-        F.count("*").alias("paying_accounts"),
-        F.sum(arr).alias("arr_usd"),
-        ratio(F.sum(F.when(place <= 10, arr)), F.sum(arr)).alias("top_ten_share"),
-        ratio(F.sum(F.when(in_top_decile, arr)), F.sum(arr)).alias("top_decile_share"),
-        F.min(F.when(reaches_80_pct, place)).alias("accounts_for_80_pct"),
-    )
-
-
 def bridge_differences(published: DataFrame, restated: DataFrame) -> DataFrame:
     """Every figure of two versions of the bridge side by side; a missing figure counts as 0."""
 

@@ -1,0 +1,28 @@
+"""Lookups for rows that cannot be aggregated first, although one key may hold a large share of them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key outside the busiest 20 holds under 5% of the rows. Adaptive execution splits what skew is left.
+BUSY_KEYS = 20
+SALTS = 256
+
+
+def busiest_keys(rows: DataFrame, key: str) -> list[str | None]:
+    """The few values of ``key`` with the most rows; none only if there are no rows."""
+    counts = rows.groupBy(key).count()
+    return [row[key] for row in counts.orderBy(F.desc("count")).take(BUSY_KEYS)]
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, busy: list[str | None], spread_by: str
+) -> DataFrame:
+    """Left-join ``table``, which holds each key once, spreading the rows of ``busy`` keys over many tasks.
+
+    Only the table's rows for those keys are copied. The result is the same whichever keys are named.
+    """
+    is_busy = F.col(key).isNull() | F.col(key).isin(busy)
+    salt = F.when(is_busy, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0)))
+    copies = table.withColumn("salt", every_salt)
+    return rows.withColumn("salt", salt).join(copies, [key, "salt"], "left").drop("salt")

@@ -1,78 +1,62 @@
-"""Monthly accounts, ARR, engagement and renewal exposure by region, segment and channel."""
+"""Monthly accounts, ARR, engagement and renewal exposure by region, segment and channel.
+
+``totals`` always means :func:`arrbook.operators.totals.monthly_totals` by at least the reported dimensions.
+"""
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrbook.functions.months import month_number_of, utc_date
-from arrbook.functions.numbers import rounded_mean, rounded_ratio, total
+from arrbook.functions.numbers import rounded_ratio, sums, total
 from arrbook.functions.signals import MOVEMENTS, exposed_arr, is_active
 from arrbook.operators.changes import latest
-from arrbook.operators.revenue import movement_totals
 from arrbook.operators.selection import stack
+from arrbook.operators.totals import health_means
 
-_CUBE_DIMENSIONS = ("region", "segment", "acquisition_channel")
-
+CUBE_DIMENSIONS = ("region", "segment", "acquisition_channel")
 
-def health_means() -> list[Column]:
-    """Aggregates for the unweighted, rounded means of the four health measures."""
-    return [
-        rounded_mean("utilization_pct", 4).alias("avg_utilization_pct"),
-        rounded_mean("feature_adoption_pct", 4).alias("avg_feature_adoption_pct"),
-        rounded_mean("csat_score", 2).alias("avg_csat_score"),
-        rounded_mean("support_tickets", 2).alias("avg_support_tickets"),
-    ]
 
-
-def scorecard(months: DataFrame, dimension: str, ratio_name: str) -> DataFrame:
+def scorecard(totals: DataFrame, dimension: str, ratio_name: str) -> DataFrame:
     """One row per month and value of ``dimension``. Only the account count leaves out inactive rows.
 
     The ratio compares ARR with the group's previous row. It includes new business, so it measures growth;
     see :func:`arrbook.operators.revenue.revenue_retention` for retention proper.
     """
     previous_arr = F.lag("arr_usd").over(Window.partitionBy(dimension).orderBy("metric_month"))
-    monthly = months.groupBy("metric_month", dimension).agg(
-        F.count_if(is_active()).alias("active_accounts"),
-        F.sum("arr_usd").alias("arr_usd"),
-        *health_means(),
-        F.sum(exposed_arr()).alias("renewal_exposure_usd"),
+    monthly = totals.groupBy("metric_month", dimension).agg(
+        *sums("active_accounts", "arr_usd"), *health_means(), *sums("renewal_exposure_usd")
     )
     return monthly.withColumn(ratio_name, rounded_ratio("arr_usd", previous_arr, 4))
 
 
-def region_scorecard(months: DataFrame) -> DataFrame:
+def region_scorecard(totals: DataFrame) -> DataFrame:
     """The monthly scorecard per region."""
-    return scorecard(months, "region", "arr_retention_ratio")
+    return scorecard(totals, "region", "arr_retention_ratio")
 
 
-def segment_performance(months: DataFrame) -> DataFrame:
+def segment_performance(totals: DataFrame) -> DataFrame:
     """The monthly scorecard per segment."""
-    return scorecard(months, "segment", "net_revenue_retention_proxy")
-
+    return scorecard(totals, "segment", "net_revenue_retention_proxy")
 
-def additive_totals(months: DataFrame, *dimensions: str) -> DataFrame:
-    """Per month and dimensions, the figures that can be summed further: accounts, ARR, exposure, movements."""
-    return months.groupBy("metric_month", *dimensions).agg(*_book_totals(), *movement_totals())
 
-
-def scorecard_cube(months: DataFrame) -> DataFrame:
-    """The additive totals for every subset of region, segment and channel.
+def scorecard_cube(totals: DataFrame) -> DataFrame:
+    """The totals for every subset of region, segment and channel.
 
     ``rollup_level`` adds 4, 2 and 1 for each of the three that is left out, which tells totals from true
     nulls. Only the finest totals are copied into the eight levels, not the account-months.
     """
     levels = [
         ["metric_month", *kept]
-        for size in range(len(_CUBE_DIMENSIONS) + 1)
-        for kept in combinations(_CUBE_DIMENSIONS, size)
+        for size in range(len(CUBE_DIMENSIONS) + 1)
+        for kept in combinations(CUBE_DIMENSIONS, size)
     ]
     measures = ("active_accounts", "arr_usd", *MOVEMENTS, "renewal_exposure_usd")
     return (
-        additive_totals(months, *_CUBE_DIMENSIONS)
-        .groupingSets(levels, "metric_month", *_CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rollup_level"), *(F.sum(name).alias(name) for name in measures))
-        .select("metric_month", "rollup_level", *_CUBE_DIMENSIONS, *measures)
+        totals.groupingSets(levels, "metric_month", *CUBE_DIMENSIONS)
+        .agg(F.grouping_id().cast("int").alias("rollup_level"), *(total(name).alias(name) for name in measures))
+        .select("metric_month", "rollup_level", *CUBE_DIMENSIONS, *measures)
     )
 
 
@@ -92,13 +76,9 @@ def scorecard_as_of(months: DataFrame, account_changes: DataFrame) -> DataFrame:
         .withColumn("placement", F.coalesce(in_force, placement))
         .where(F.col("edit").isNull())
         .groupBy("metric_month", "placement.region", "placement.segment")
-        .agg(*_book_totals())
+        .agg(
+            F.count_if(is_active()).alias("active_accounts"),
+            total("arr_usd").alias("arr_usd"),
+            total(exposed_arr()).alias("renewal_exposure_usd"),
+        )
     )
-
-
-def _book_totals() -> list[Column]:
-    return [
-        F.count_if(is_active()).alias("active_accounts"),
-        total("arr_usd").alias("arr_usd"),
-        total(exposed_arr()).alias("renewal_exposure_usd"),
-    ]

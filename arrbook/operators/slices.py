@@ -24,6 +24,12 @@ def cut_into_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Deal out the slices evenly before a window per group and slice; hashing would double some of them up."""
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(tasks, SLICE)
+
+
 def rows_of_cut_groups(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     """The rows of each slice's first group. Every group that spans several slices is among them."""
     leading = sliced.groupBy(SLICE).agg(F.min(F.struct(*group)).alias("first")).select("first.*")
@@ -60,4 +66,5 @@ def with_running_totals(
 
     corrections = rows_of_cut_groups(sliced, group).groupBy(*part).agg(*sums).select(*part, *carried)
     # At most two rows per slice: its first group and its last.
-    return join_null_safe(sliced, F.broadcast(corrections), part, "left").select(*rows.columns, *results)
+    corrected = join_null_safe(sliced, F.broadcast(corrections), part, "left")
+    return one_task_per_slice(corrected).select(*rows.columns, *results)

@@ -25,7 +25,7 @@ def kpi_summary(totals: DataFrame) -> DataFrame:
     """One row with the latest month's headline figures and the numbers of regions and segments ever seen.
 
     ``totals`` holds monthly figures that add up to the whole book, as those of
-    :func:`arrbook.operators.scorecards.additive_totals` do. Without any there is no row.
+    :func:`arrbook.operators.totals.monthly_totals` do. Without any there is no row.
     """
     dimensions = ("metric_month", "region", "segment")
     margins = totals.groupingSets([[name] for name in dimensions], *dimensions).agg(

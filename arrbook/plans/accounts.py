@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.book import Book
-from arrbook.operators import changes, facts, families, lifecycle
+from arrbook.operators import changes, families, lifecycle
 from arrbook.plans.catalog import query
 from arrbook.warehouse.marts import FACT
 from arrbook.warehouse.store import Warehouse
@@ -12,8 +12,7 @@ from arrbook.warehouse.store import Warehouse
 @query
 def account_monthly_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """The account-month fact behind every mart, also registered as a SQL view of this name."""
-    book = Book(spark, source_dir)
-    health = facts.account_monthly_health(book.months, facts.invoice_monthly(book.invoices))
+    health = Book(spark, source_dir).health
     health.createOrReplaceTempView(FACT)
     return health
 

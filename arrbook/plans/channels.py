@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from arrbook.book import Book
 from arrbook.operators import channels, questions, watchlists
 from arrbook.plans.catalog import query
+from arrbook.warehouse.marts import build_mart, refresh_mart
 from arrbook.warehouse.store import Warehouse
 
 
 @query
 def channel_efficiency(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of spend, signups, activation and acquisition cost per month, region and channel."""
-    return Warehouse(spark, output_dir).replace("channel_efficiency", _efficiency(Book(spark, source_dir)))
+    return refresh_mart(Warehouse(spark, output_dir), Book(spark, source_dir), "channel_efficiency")
 
 
 @query
@@ -35,13 +36,13 @@ def marketing_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 @query
 def efficient_channels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every campaign with signups, best activation and lowest cost first."""
-    return questions.efficient_channels(_efficiency(Book(spark, source_dir)))
+    return questions.efficient_channels(build_mart("channel_efficiency", Book(spark, source_dir)))
 
 
 @query
 def channel_focus(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight most recent, best activating campaigns with enough signups to mean something."""
-    return watchlists.channel_focus(_efficiency(Book(spark, source_dir)))
+    return watchlists.channel_focus(build_mart("channel_efficiency", Book(spark, source_dir)))
 
 
 @query
@@ -76,7 +77,3 @@ def spend_response_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How monthly signups vary with spend in each region and channel."""
     book = Book(spark, source_dir)
     return channels.spend_response_fit(book.accounts, book.spend)
-
-
-def _efficiency(book: Book) -> DataFrame:
-    return channels.channel_efficiency(book.signups, book.spend)

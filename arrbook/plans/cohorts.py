@@ -5,45 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from arrbook.book import Book
 from arrbook.operators import cohorts, questions, watchlists
 from arrbook.plans.catalog import query
+from arrbook.warehouse.marts import build_mart, refresh_mart
 from arrbook.warehouse.store import Warehouse
 
 
 @query
 def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of reporting accounts per signup month."""
-    book = Book(spark, source_dir)
-    return cohorts.cohort_sizes(book.accounts, book.metrics)
+    return cohorts.cohort_sizes(Book(spark, source_dir).signups)
 
 
 @query
 def cohort_retention(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of each cohort's active share at each month since signup."""
-    retention = cohorts.cohort_retention(Book(spark, source_dir).months)
-    return Warehouse(spark, output_dir).replace("cohort_retention", retention)
+    return refresh_mart(Warehouse(spark, output_dir), Book(spark, source_dir), "cohort_retention")
 
 
 @query
 def best_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cohorts ranked by retention at month six."""
-    return questions.best_cohorts(cohorts.cohort_retention(Book(spark, source_dir).months))
+    return questions.best_cohorts(build_mart("cohort_retention", Book(spark, source_dir)))
 
 
 @query
 def cohort_focus(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five weakest cohorts at twelve months, or at nine or six when history is short."""
-    return watchlists.cohort_focus(cohorts.cohort_retention(Book(spark, source_dir).months))
+    return watchlists.cohort_focus(build_mart("cohort_retention", Book(spark, source_dir)))
 
 
 @query
 def cohort_retention_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each cohort's curve weakens first, and where it falls most."""
-    return cohorts.cohort_retention_drop(cohorts.cohort_retention(Book(spark, source_dir).months))
+    return cohorts.cohort_retention_drop(build_mart("cohort_retention", Book(spark, source_dir)))
 
 
 @query
 def cohort_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort curves weighted by ARR, per segment."""
-    return cohorts.cohort_revenue_retention(Book(spark, source_dir).months)
+    book = Book(spark, source_dir)
+    return cohorts.cohort_revenue_retention(book.months, book.signups)
 
 
 @query

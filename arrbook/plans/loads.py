@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrbook.book import Book
+from arrbook.book import Book, BookWithFact
 from arrbook.plans.catalog import query
 from arrbook.warehouse import extracts, incremental, marts, refresh
 from arrbook.warehouse.store import LOADS, Warehouse
@@ -73,5 +73,5 @@ def health_incremental_refresh(
     target = incremental.HealthTarget(warehouse.path(LOADS, "health"), book)
     incremental.apply_feed(target, book.table("raw_metric_changes"))
     fact = warehouse.replace(marts.FACT, target.rows())
-    marts.store_marts(warehouse, fact, book)
+    marts.refresh_marts(warehouse, BookWithFact(book, fact))
     return fact

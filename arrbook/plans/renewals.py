@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arrbook.book import Book
 from arrbook.models import renewal_chain
 from arrbook.operators import questions, renewals, watchlists
+from arrbook.operators.totals import monthly_totals
 from arrbook.plans.catalog import query
+from arrbook.warehouse.marts import refresh_mart
 from arrbook.warehouse.store import Warehouse
 
 
@@ -18,21 +20,20 @@ def renewal_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 @query
 def renewal_windows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of accounts, ARR, health and interventions per month, region, segment and window."""
-    windows = renewals.renewal_windows(Book(spark, source_dir).months)
-    return Warehouse(spark, output_dir).replace("renewal_windows", windows)
+    return refresh_mart(Warehouse(spark, output_dir), Book(spark, source_dir), "renewal_windows")
 
 
 @query
 def renewal_interventions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current renewal groups, those that need the most intervention first."""
-    return questions.renewal_interventions(renewals.renewal_windows(Book(spark, source_dir).last_active))
+    return questions.renewal_interventions(_windows(Book(spark, source_dir).last_active))
 
 
 @query
 def renewal_focus(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten renewal groups with the most ARR due in the latest month."""
     book = Book(spark, source_dir)
-    return watchlists.renewal_focus(renewals.renewal_windows(book.current), book.latest_month)
+    return watchlists.renewal_focus(_windows(book.current), book.latest_month)
 
 
 @query
@@ -69,5 +70,9 @@ def account_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return renewal_chain.lifetime_value(book.current, _moves(book))
 
 
+def _windows(months: DataFrame) -> DataFrame:
+    return renewals.renewal_windows(monthly_totals(months, *renewals.RENEWAL_GROUP))
+
+
 def _moves(book: Book) -> DataFrame:
     return renewals.state_moves(book.months, book.latest_month)

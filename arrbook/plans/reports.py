@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.book import Book
-from arrbook.operators import scorecards, watchlists
+from arrbook.operators import watchlists
 from arrbook.plans.catalog import query
 from arrbook.warehouse import executive, findings, review, snapshot
 from arrbook.warehouse.marts import refresh_marts
@@ -13,8 +13,7 @@ from arrbook.warehouse.store import Warehouse
 @query
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest month's accounts, ARR, renewal exposure, and new and churned ARR."""
-    totals = scorecards.additive_totals(Book(spark, source_dir).months, "region", "segment")
-    return watchlists.kpi_summary(totals)
+    return watchlists.kpi_summary(Book(spark, source_dir).totals("region", "segment"))
 
 
 @query

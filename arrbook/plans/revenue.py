@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.book import Book
 from arrbook.concurrency import for_each
-from arrbook.operators import changes, facts, families, revenue
+from arrbook.operators import changes, concentration, facts, families, revenue
 from arrbook.plans.catalog import query
+from arrbook.warehouse.marts import build_mart, refresh_mart
 from arrbook.warehouse.store import Warehouse
 
 
@@ -18,14 +19,13 @@ def arr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
 @query
 def revenue_bridge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of monthly new, expansion, contraction, churn and ending ARR."""
-    bridge = revenue.revenue_bridge(Book(spark, source_dir).months)
-    return Warehouse(spark, output_dir).replace("revenue_bridge", bridge)
+    return refresh_mart(Warehouse(spark, output_dir), Book(spark, source_dir), "revenue_bridge")
 
 
 @query
 def revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly gross and net revenue retention."""
-    return revenue.revenue_retention(revenue.revenue_bridge(Book(spark, source_dir).months))
+    return revenue.revenue_retention(build_mart("revenue_bridge", Book(spark, source_dir)))
 
 
 @query
@@ -38,13 +38,13 @@ def annual_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 @query
 def growth_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each region and segment grows by acquisition or expansion, or masks churn with new business."""
-    return revenue.growth_mix(Book(spark, source_dir).months)
+    return revenue.growth_mix(Book(spark, source_dir).totals("region", "segment"))
 
 
 @query
 def arr_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each month's ARR depends on its largest accounts."""
-    return revenue.arr_concentration(Book(spark, source_dir).months)
+    return concentration.arr_concentration(Book(spark, source_dir).months)
 
 
 @query
@@ -65,7 +65,7 @@ def bridge_restatement(spark: SparkSession, source_dir: str, output_dir: str | N
     }
 
     def store(label: str) -> DataFrame:
-        bridge = revenue.revenue_bridge(facts.account_months(book.accounts, metrics[label]))
-        return warehouse.replace(f"revenue_bridge_{label}", bridge)
+        movements = revenue.arr_movements(facts.account_months(book.accounts, metrics[label]))
+        return warehouse.replace(f"revenue_bridge_{label}", revenue.revenue_bridge(movements))
 
     return revenue.bridge_differences(**for_each(spark, metrics, store))

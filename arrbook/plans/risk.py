@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from arrbook.book import Book
 from arrbook.operators import questions, risk, watchlists
 from arrbook.plans.catalog import query
+from arrbook.warehouse.marts import refresh_mart
 from arrbook.warehouse.store import Warehouse
 
 
 @query
 def at_risk_accounts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of risk scores for all accounts that are active in the latest month."""
-    scored = risk.at_risk_accounts(Book(spark, source_dir).current)
-    return Warehouse(spark, output_dir).replace("at_risk_accounts", scored)
+    return refresh_mart(Warehouse(spark, output_dir), Book(spark, source_dir), "at_risk_accounts")
 
 
 @query

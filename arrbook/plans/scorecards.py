@@ -4,46 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.book import Book
 from arrbook.operators import questions, scorecards, watchlists
+from arrbook.operators.totals import monthly_totals
 from arrbook.plans.catalog import query
+from arrbook.warehouse.marts import build_mart, refresh_mart
 from arrbook.warehouse.store import Warehouse
 
 
 @query
 def region_scorecard(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of monthly accounts, ARR, engagement and renewal exposure per region."""
-    regions = scorecards.region_scorecard(Book(spark, source_dir).months)
-    return Warehouse(spark, output_dir).replace("region_scorecard", regions)
+    return refresh_mart(Warehouse(spark, output_dir), Book(spark, source_dir), "region_scorecard")
 
 
 @query
 def segment_performance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of monthly accounts, ARR, engagement and renewal exposure per segment."""
-    segments = scorecards.segment_performance(Book(spark, source_dir).months)
-    return Warehouse(spark, output_dir).replace("segment_performance", segments)
+    return refresh_mart(Warehouse(spark, output_dir), Book(spark, source_dir), "segment_performance")
 
 
 @query
 def region_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """All regions in the latest month, most renewal exposure and weakest utilization first."""
-    return questions.region_exposure(scorecards.region_scorecard(Book(spark, source_dir).current))
+    totals = monthly_totals(Book(spark, source_dir).current, "region")
+    return questions.region_exposure(scorecards.region_scorecard(totals))
 
 
 @query
 def segment_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """All segments in the latest month, most renewal exposure first."""
-    return questions.segment_exposure(scorecards.segment_performance(Book(spark, source_dir).months))
+    return questions.segment_exposure(build_mart("segment_performance", Book(spark, source_dir)))
 
 
 @query
 def region_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six regions to watch, with their full scorecard."""
-    return watchlists.region_watchlist(scorecards.region_scorecard(Book(spark, source_dir).months))
+    return watchlists.region_watchlist(build_mart("region_scorecard", Book(spark, source_dir)))
 
 
 @query
 def segment_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six segments to watch, with their full scorecard."""
-    return watchlists.segment_watchlist(scorecards.segment_performance(Book(spark, source_dir).months))
+    return watchlists.segment_watchlist(build_mart("segment_performance", Book(spark, source_dir)))
 
 
 @query
@@ -56,5 +57,5 @@ def scorecard_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 @query
 def scorecard_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly figures for every combination of region, segment and channel, for BI tools."""
-    cube = scorecards.scorecard_cube(Book(spark, source_dir).months)
+    cube = scorecards.scorecard_cube(Book(spark, source_dir).totals(*scorecards.CUBE_DIMENSIONS))
     return Warehouse(spark, output_dir).replace("scorecard_cube", cube)

@@ -1,6 +1,6 @@
 """CSV folders that read back without loss: RFC 4180 quoting, a header in each file, nothing trimmed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,17 +32,20 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
     return reader.schema(schema).csv(location)
 
 
-def with_record_numbers(records: DataFrame) -> DataFrame:
-    """Add ``record_no`` to the result of :func:`read_csv`, counting from 1 through the files in name order.
+def record_place() -> list[Column]:
+    """The columns to select straight after :func:`read_csv` to remember where each record stood."""
+    return [F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("scan_order")]
 
-    Records are numbered within their own file, and only the per-file counts are brought together.
+
+def with_record_numbers(records: DataFrame, folder: str) -> DataFrame:
+    """Turn :func:`record_place` into ``record_no``, which counts from 1 through a folder's files in name order.
+
+    The column ``folder`` tells the folders apart. Records are numbered within their own file, and only the
+    counts per file are brought together.
     """
-    placed = records.withColumn("file", F.col("_metadata.file_name"))
-    counted_so_far = F.sum("count").over(Window.orderBy("file"))
-    offsets = placed.groupBy("file").count().select("file", (counted_so_far - F.col("count")).alias("offset"))
-    place_in_file = F.row_number().over(Window.partitionBy("file").orderBy("scan_order"))
-    return (
-        placed.withColumn("scan_order", F.monotonically_increasing_id())
-        .join(offsets, "file")
-        .select((F.col("offset") + place_in_file).alias("record_no"), *records.columns)
-    )
+    file = [folder, "file"]
+    counted_so_far = F.sum("count").over(Window.partitionBy(folder).orderBy("file"))
+    offsets = records.groupBy(*file).count().select(*file, (counted_so_far - F.col("count")).alias("offset"))
+    place_in_file = F.row_number().over(Window.partitionBy(*file).orderBy("scan_order"))
+    numbered = records.join(offsets, file).withColumn("record_no", F.col("offset") + place_in_file)
+    return numbered.drop("file", "scan_order", "offset")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arrbook.operators.selection import stack
 from arrbook.sources.schemas import CORE_SOURCES, KEYS, REQUIRED_COLUMNS, SCHEMAS
 
 LOADED = "loaded"
@@ -21,13 +22,21 @@ _MONTH = r"(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])"
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the headers, with its ``fields`` (still quoted) and its ``status``.
+    """Every line but the headers, with its ``fields`` (null unless it is one record) and its ``status``.
 
     The status is the first that applies of ``malformed``, ``missing_key`` and ``bad_value``, else ``loaded``.
     """
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    status = _by_table({table: _status(table) for table in CORE_SOURCES})
-    return lines.where(F.col("line_no") != 1).withColumn("fields", fields).withColumn("status", status)
+    pieces = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    cover_the_line = F.array_join("fields", ",") == F.col("line_text")
+    split = (
+        lines.where(F.col("line_no") != 1)
+        .withColumn("fields", pieces)
+        .withColumn("fields", F.when(cover_the_line, F.transform("fields", _unquoted)))
+    )
+    # One branch per table: all four sets of rules in one generated method are too long for the JVM to compile.
+    return stack(
+        split.where(F.col("source_table") == table).withColumn("status", _status(table)) for table in CORE_SOURCES
+    )
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:
@@ -52,41 +61,37 @@ def typed_rows(validated: DataFrame, table: str, last_per_key: bool = False) ->
 def load_receipt(validated: DataFrame) -> DataFrame:
     """Each line's status and, if it loaded, its first field and its dollar amount, for the sender to check."""
     loaded = F.col("status") == LOADED
-    amount = _by_table(
-        {
-            table: _value(place).try_cast(field.dataType)
-            for table in CORE_SOURCES
-            for place, field in enumerate(SCHEMAS[table])
-            if field.name.endswith("_usd")
-        }
-    )
+    amounts = [
+        F.when(F.col("source_table") == table, _value(place).try_cast(field.dataType))
+        for table in CORE_SOURCES
+        for place, field in enumerate(SCHEMAS[table])
+        if field.name.endswith("_usd")
+    ]
     return validated.select(
         "line_id",
         "source_table",
         "status",
         F.when(loaded, _value(0)).alias("first_field"),
-        F.when(loaded, amount).alias("usd_value"),
+        F.when(loaded, F.coalesce(*amounts)).alias("usd_value"),
     )
 
 
-def _by_table(choices: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("source_table") == table, value) for table, value in choices.items()))
+def _value(place: int) -> Column:
+    return F.get("fields", place)
 
 
-def _value(place: int) -> Column:
+def _unquoted(field: Column) -> Column:
     """The text of one field without its quoting, null if it is empty."""
-    field = F.get("fields", place)
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def _status(table: str) -> Column:
     schema = SCHEMAS[table]
-    is_whole_record = (F.size("fields") == len(schema)) & (F.array_join("fields", ",") == F.col("line_text"))
     missing = [_value(schema.names.index(name)).isNull() for name in REQUIRED_COLUMNS[table]]
     misfits = [_misfits(_value(place), field) for place, field in enumerate(schema)]
     return (
-        F.when(F.col("line_text").isNull() | ~is_whole_record, "malformed")
+        F.when(~F.array_size("fields").eqNullSafe(len(schema)), "malformed")
         .when(reduce(operator.or_, missing), "missing_key")
         .when(reduce(operator.or_, misfits), "bad_value")
         .otherwise(LOADED)

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def modified_at(spark: SparkSession, location: str) -> int:
+    """When a file or folder last changed, in milliseconds; 0 where the file system does not say."""
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).getModificationTime()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI of a location, so that two spellings of it compare equal."""
     system, path = _resolve(spark, location)

@@ -1,7 +1,8 @@
 """Read a source table from a folder of Parquet or CSV extracts."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from arrbook.sources import csv_files, files
 from arrbook.sources.schemas import SCHEMAS
@@ -26,20 +27,23 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = SCHEMAS[name]
     parquet, csv = parquet_location(folder, name), csv_location(folder, name)
     if files.exists(spark, parquet):
-        rows = spark.read.parquet(parquet)
-        _require_columns(name, declared=schema, found=rows.schema)
-        return rows.select(*schema.names)
+        _require_columns(spark, parquet, name, files.modified_at(spark, parquet))
+        return spark.read.schema(schema).parquet(parquet)
     if files.exists(spark, csv):
         return csv_files.read_csv(spark, csv, schema)
     raise FileNotFoundError(f"Neither {parquet} nor {csv} exists")
 
 
-def _require_columns(name: str, declared: StructType, found: StructType) -> None:
-    """Fail early; given only the declared schema, Spark would read a missing column as all nulls."""
-    types = {field.name: field.dataType.simpleString() for field in found}
+@lru_cache(maxsize=256)
+def _require_columns(spark: SparkSession, location: str, name: str, modified_at: int) -> None:
+    """Fail early; given only the declared schema, Spark would read a missing column as all nulls.
+
+    Reading the stored schema takes a Spark job, so a table passes once for each ``modified_at``.
+    """
+    types = dict(spark.read.parquet(location).dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
-        for field in declared
+        for field in SCHEMAS[name]
         if types.get(field.name) != field.dataType.simpleString()
     ]
     if problems:

@@ -38,8 +38,9 @@ def backfill(job: StreamJob, book: Book, batches: int = BACKFILL_BATCHES) -> Dat
 
 
 def _land(rows: DataFrame, folder: str, wanted_files: int) -> int:
-    """Append the rows to ``folder`` in their stored order, and return about how many files that makes."""
-    row_count = rows.count()
-    rows_per_file = max(math.ceil(row_count / wanted_files), 1)
+    """Append the rows to ``folder`` in their stored order, and return how many files that added."""
+    spark = rows.sparkSession
+    earlier = set(files.names_in(spark, folder))
+    rows_per_file = max(math.ceil(rows.count() / wanted_files), 1)
     rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return math.ceil(row_count / rows_per_file)
+    return sum(name.endswith(".parquet") and name not in earlier for name in files.names_in(spark, folder))

@@ -1,11 +1,10 @@
 """The revenue bridge from a stream of monthly metrics."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from arrbook.operators.facts import ACCOUNT_MONTH, distinct_metrics
-from arrbook.operators.revenue import BRIDGE_MEASURES, bridge_of_balances
+from arrbook.operators.revenue import BRIDGE_MEASURES, bridge_increments
 from arrbook.sources.keyed_table import KeyedTable
 from arrbook.streaming.job import StreamJob
 
@@ -16,8 +15,8 @@ _BRIDGE = ", ".join(["metric_month string", *(f"{name} decimal(28,2)" for name i
 class LiveBridge(StreamJob):
     """The bridge, corrected whenever a month arrives out of order.
 
-    The bridge is a sum over accounts. Each batch takes back what its accounts contributed so far and adds
-    what they contribute now, so no other account's history is shuffled again.
+    The bridge is a sum over accounts. Each batch adds the difference that it makes for its own accounts,
+    so no other account's history is shuffled again.
     """
 
     source_table = "raw_monthly_metrics"
@@ -38,6 +37,4 @@ class LiveBridge(StreamJob):
         self._balances.commit(batch, distinct_metrics(metrics).join(self._accounts, "account_id", "left_semi"))
         arrived = self._balances.changes(batch)
         before = self._balances.read(batch - 1).join(arrived, "account_id", "left_semi")
-        after = distinct_metrics(before.unionByName(arrived))
-        taken_back = bridge_of_balances(before).withColumns({name: -F.col(name) for name in BRIDGE_MEASURES})
-        self._bridge.add(batch, bridge_of_balances(after).unionByName(taken_back))
+        self._bridge.add(batch, bridge_increments(before, arrived))

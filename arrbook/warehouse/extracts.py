@@ -51,20 +51,26 @@ def exported_source_profile(warehouse: Warehouse) -> DataFrame:
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values and a total per column, in one scan: figures that a copy must keep."""
-    profiles = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(field.name)).alias("null_count"),
-            F.count_distinct(field.name).alias("distinct_count"),
-            total(_as_number(field)).cast("double").alias("value_total"),
+    cells = table.select(F.posexplode(F.array(*map(_cell, table.schema))).alias("place", "cell"))
+    values = cells.groupBy("place", "cell.text", "cell.number").count()
+    every_column = table.sparkSession.range(0, len(table.columns), numPartitions=1).toDF("place")
+    return (
+        stack([values, every_column])
+        .groupBy(F.get(F.lit(table.columns), F.col("place").cast("int")).alias("column_name"))
+        .agg(
+            total("count").alias("row_count"),
+            total(F.when(F.isnull("number"), F.col("count"))).alias("null_count"),
+            F.count("number").alias("distinct_count"),
+            total(F.col("number") * F.col("count")).alias("value_total"),
         )
-        for field in table.schema
-    ]
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
-def _as_number(field: StructField) -> Column:
+def _cell(field: StructField) -> Column:
+    """A value in a form that all columns share. The number of a text is its length, of a date its day."""
+    text, number = F.lit(None).cast("string"), F.col(field.name)
     if isinstance(field.dataType, StringType):
-        return F.length(field.name)
-    return F.unix_date(field.name) if isinstance(field.dataType, DateType) else F.col(field.name)
+        text, number = F.col(field.name), F.length(field.name)
+    elif isinstance(field.dataType, DateType):
+        number = F.unix_date(field.name)
+    return F.struct(text.alias("text"), number.cast("decimal(24,4)").alias("number"))

@@ -10,7 +10,7 @@ from arrbook.operators.channels import CAMPAIGN
 from arrbook.operators.renewals import RENEWAL_GROUP
 from arrbook.operators.selection import row_key, stack
 from arrbook.sources import files
-from arrbook.warehouse.marts import Marts, greatest_month
+from arrbook.warehouse.marts import Marts, reporting_month
 from arrbook.warehouse.store import REPORTS, Warehouse
 
 FILE_NAME = "analysis_findings.md"
@@ -36,7 +36,7 @@ def findings(marts: Marts) -> DataFrame:
     cohort = watchlists.cohort_focus(marts["cohort_retention"], count=1)
     channel = watchlists.top_channel(marts["channel_efficiency"])
     account = watchlists.risk_queue(marts["at_risk_accounts"], count=1)
-    renewal = watchlists.top_renewal_group(marts["renewal_windows"], greatest_month(marts["region_scorecard"]))
+    renewal = watchlists.top_renewal_group(marts["renewal_windows"], reporting_month(marts))
     bridge = watchlists.latest_bridge(marts["revenue_bridge"])
     return stack(
         [

@@ -64,31 +64,32 @@ def accounts_target(location: str, accounts: DataFrame) -> MergeTarget:
 
 
 class HealthTarget:
-    """The stored account-month fact, kept equal to a full rebuild while metric changes arrive."""
+    """The stored account-month fact, kept equal to a full rebuild while metric changes arrive.
+
+    The fact itself holds the current metrics, so beside it only the winning changes and the billing are kept.
+    """
 
     def __init__(self, location: str, book: Book) -> None:
         self.location = location
         self._accounts = book.accounts
-        self._metrics = metrics_target(files.join(location, "metrics"), book.metrics)
+        self._winners = metrics_target(files.join(location, "winners"), book.metrics.limit(0))
         billing, key = facts.invoice_monthly(book.invoices), facts.ACCOUNT_MONTH
         self._billing = KeyedTable.starting_from(files.join(location, "billing"), billing, key).read()
-        months = facts.describe_months(self._accounts, self._metrics.rows(0))
-        health = facts.account_monthly_health(months, self._billing)
+        health = facts.account_monthly_health(book.accounts, facts.distinct_metrics(book.metrics), self._billing)
         self._fact = KeyedTable.starting_from(files.join(location, "fact"), health, key)
 
     def apply(self, delivery: int, changes: DataFrame) -> None:
-        """Merge a delivery and rewrite each changed account's rows from its first changed month on.
-
-        The later rows are included because a change also moves the prior values of the row after it.
-        """
-        self._metrics.apply(delivery, changes)
-        applied = self._metrics.table.changes(delivery)
-        stale = applied.groupBy("account_id").agg(F.min("metric_month").alias("stale_from"))
-        histories = self._metrics.rows(delivery).join(stale, "account_id")
-        months = facts.describe_months(self._accounts, histories).where(F.col("metric_month") >= F.col("stale_from"))
-        rebuilt = facts.account_monthly_health(months, self._billing.join(stale, "account_id", "left_semi"))
-        deleted = applied.where("is_deleted").select(*facts.ACCOUNT_MONTH, F.lit(True).alias(REMOVED))
-        self._fact.commit(delivery, stack([rebuilt, deleted]))
+        """Rewrite the rows that a delivery changes, and the row after each, whose prior values move."""
+        self._winners.apply(delivery, changes)
+        applied, key = self._winners.table.changes(delivery), facts.ACCOUNT_MONTH
+        stored = self._fact.read(delivery - 1).join(applied.select("account_id"), "account_id", "left_semi")
+        fresh = facts.account_monthly_health(
+            self._accounts, applied.where(~F.col("is_deleted")), self._billing.join(applied, key, "left_semi")
+        )
+        kept = stored.join(applied, key, "left_anti")
+        rewritten = facts.with_corrected_priors(kept, fresh)
+        deleted = applied.where("is_deleted").select(*key, F.lit(True).alias(REMOVED))
+        self._fact.commit(delivery, stack([rewritten, deleted]))
 
     def rows(self) -> DataFrame:
         """The fact after the last delivery."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrbook.book import Book
-from arrbook.concurrency import for_each
+from arrbook.concurrency import for_each, together
 from arrbook.operators import channels, cohorts, renewals, revenue, risk, scorecards
 from arrbook.operators.selection import row_key, stack
 from arrbook.sources import csv_files
@@ -20,73 +20,91 @@ Marts = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class Mart:
-    """A published table, built from the account-month fact and, if need be, other tables of the book."""
+class Layout:
+    """A mart's key, the column whose sum shows that it was written whole, and its order if not by key."""
 
-    build: Callable[[DataFrame, Book], DataFrame]
     key: tuple[str, ...]
     control_column: str
     order: Callable[[], list[Column]] | None = None
 
-    def sort(self, rows: DataFrame) -> DataFrame:
-        """The rows in the order in which they are exported: by key unless the mart says otherwise."""
-        return rows.orderBy(*(self.order() if self.order else self.key))
 
+MARTS = {
+    "cohort_retention": Layout(("cohort_month", "metric_month"), "retained_accounts"),
+    "revenue_bridge": Layout(("metric_month",), "ending_arr_usd"),
+    "region_scorecard": Layout(("metric_month", "region"), "arr_usd"),
+    "segment_performance": Layout(("metric_month", "segment"), "arr_usd"),
+    "channel_efficiency": Layout(tuple(channels.CAMPAIGN), "spend_usd"),
+    "renewal_windows": Layout(("metric_month", *renewals.RENEWAL_GROUP), "arr_due_usd"),
+    "at_risk_accounts": Layout(("account_id",), "arr_usd", order=risk.riskiest_first),
+}
 
-def greatest_month(stored: DataFrame) -> Column:
-    """The greatest ``metric_month`` of a stored table, as a scalar subquery."""
-    return stored.agg(F.max("metric_month")).scalar()
-
+# The marts that are finished from monthly totals, with the dimensions that each needs the totals to have.
+_DIMENSIONS = {
+    "cohort_retention": ["cohort_start"],
+    "revenue_bridge": [],
+    "region_scorecard": ["region"],
+    "segment_performance": ["segment"],
+    "renewal_windows": renewals.RENEWAL_GROUP,
+}
 
-def _channel_efficiency(fact: DataFrame, book: Book) -> DataFrame:
-    return channels.channel_efficiency(channels.signups_with_activation(book.accounts, fact), book.spend)
 
+def build_mart(name: str, book: Book, totals: DataFrame | None = None) -> DataFrame:
+    """The rows of a mart. ``totals`` may offer monthly totals that were already computed."""
+    if name == "channel_efficiency":
+        return channels.channel_efficiency(book.signups, book.spend)
+    if name == "at_risk_accounts":
+        return risk.at_risk_accounts(book.current)
+    finish = {
+        "cohort_retention": lambda rows: cohorts.cohort_retention(rows, cohorts.cohort_sizes(book.signups)),
+        "revenue_bridge": revenue.revenue_bridge,
+        "region_scorecard": scorecards.region_scorecard,
+        "segment_performance": scorecards.segment_performance,
+        "renewal_windows": renewals.renewal_windows,
+    }
+    return finish[name](book.totals(*_DIMENSIONS[name]) if totals is None else totals)
 
-def _at_risk_accounts(fact: DataFrame, _: Book) -> DataFrame:
-    return risk.at_risk_accounts(fact.where(F.col("metric_month") == greatest_month(fact)))
 
+def refresh_mart(warehouse: Warehouse, book: Book, name: str, totals: DataFrame | None = None) -> DataFrame:
+    """Replace one mart and return it as stored."""
+    return warehouse.replace(name, build_mart(name, book, totals))
 
-MARTS = {
-    "cohort_retention": Mart(
-        lambda fact, _: cohorts.cohort_retention(fact), ("cohort_month", "metric_month"), "retained_accounts"
-    ),
-    "revenue_bridge": Mart(lambda fact, _: revenue.revenue_bridge(fact), ("metric_month",), "ending_arr_usd"),
-    "region_scorecard": Mart(
-        lambda fact, _: scorecards.region_scorecard(fact), ("metric_month", "region"), "arr_usd"
-    ),
-    "segment_performance": Mart(
-        lambda fact, _: scorecards.segment_performance(fact), ("metric_month", "segment"), "arr_usd"
-    ),
-    "channel_efficiency": Mart(_channel_efficiency, tuple(channels.CAMPAIGN), "spend_usd"),
-    "renewal_windows": Mart(
-        lambda fact, _: renewals.renewal_windows(fact), ("metric_month", *renewals.RENEWAL_GROUP), "arr_due_usd"
-    ),
-    "at_risk_accounts": Mart(_at_risk_accounts, ("account_id",), "arr_usd", order=risk.riskiest_first),
-}
 
+def refresh_marts(warehouse: Warehouse, book: Book, names: Iterable[str] = MARTS) -> Marts:
+    """Replace several marts and return them as stored. The aggregated ones share one pass over the fact."""
+    spark, wanted = warehouse.spark, list(names)
+    aggregated = [name for name in wanted if name in _DIMENSIONS]
 
-def store_marts(warehouse: Warehouse, fact: DataFrame, book: Book, names: Iterable[str] = MARTS) -> Marts:
-    """Replace the named marts from a fact that is already stored, and return them as stored."""
-    return for_each(warehouse.spark, names, lambda name: warehouse.replace(name, MARTS[name].build(fact, book)))
+    def refresh_aggregated() -> Marts:
+        dimensions = sorted({dimension for name in aggregated for dimension in _DIMENSIONS[name]})
+        totals = materialize(book.totals(*dimensions)) if len(aggregated) > 1 else None
+        return for_each(spark, aggregated, lambda name: refresh_mart(warehouse, book, name, totals))
 
+    def refresh_others() -> Marts:
+        others = [name for name in wanted if name not in aggregated]
+        return for_each(spark, others, lambda name: refresh_mart(warehouse, book, name))
 
-def refresh_marts(warehouse: Warehouse, book: Book, names: Iterable[str] = MARTS) -> Marts:
-    """Replace the named marts from the sources, computing the fact once. No mart needs the invoices."""
-    return store_marts(warehouse, materialize(book.months), book, names)
+    first, second = together(spark, refresh_aggregated, refresh_others)
+    return {**first, **second}
 
 
-def open_marts(warehouse: Warehouse, names: Iterable[str] = MARTS) -> Marts:
+def open_marts(warehouse: Warehouse) -> Marts:
     """The marts of a built warehouse, which also become queryable by name in SQL."""
-    names = list(names)
-    warehouse.register_views(names)
-    return {name: warehouse.spark.table(name) for name in names}
+    warehouse.register_views(MARTS)
+    return {name: warehouse.spark.table(name) for name in MARTS}
+
+
+def reporting_month(marts: Marts) -> Column:
+    """The month that the reports describe, as a scalar subquery: the last one in the region scorecard."""
+    return marts["region_scorecard"].agg(F.max("metric_month")).scalar()
 
 
 def export_marts(warehouse: Warehouse, marts: Marts) -> None:
     """Replace each mart's CSV folder, in mart order through its files."""
 
     def export(name: str) -> None:
-        csv_files.write_csv(MARTS[name].sort(marts[name]), warehouse.csv_folder(name))
+        layout = MARTS[name]
+        ordered = marts[name].orderBy(*(layout.order() if layout.order else layout.key))
+        csv_files.write_csv(ordered, warehouse.csv_folder(name))
 
     for_each(warehouse.spark, marts, export)
 
@@ -96,8 +114,8 @@ def exported_records(warehouse: Warehouse, marts: Marts) -> DataFrame:
 
     def records(name: str) -> DataFrame:
         exported = csv_files.read_csv(warehouse.spark, warehouse.csv_folder(name), marts[name].schema)
-        return csv_files.with_record_numbers(exported).select(
-            F.lit(name).alias("mart_name"), "record_no", row_key(MARTS[name].key).alias("row_key")
-        )
+        key = row_key(MARTS[name].key).alias("row_key")
+        return exported.select(F.lit(name).alias("mart_name"), key, *csv_files.record_place())
 
-    return stack(map(records, marts))
+    numbered = csv_files.with_record_numbers(stack(map(records, marts)), folder="mart_name")
+    return numbered.select("mart_name", "record_no", "row_key")

@@ -1,21 +1,21 @@
 """Full rebuilds. Every step replaces its output, so a run that stopped is simply started again."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrbook.book import Book
-from arrbook.concurrency import for_each
+from arrbook.book import Book, BookWithFact
+from arrbook.concurrency import for_each, together
 from arrbook.functions.numbers import total
-from arrbook.operators import facts
 from arrbook.operators.selection import stack
 from arrbook.sources import files
 from arrbook.sources.schemas import CORE_SOURCES
 from arrbook.warehouse.executive import publish_executive_summary
 from arrbook.warehouse.extracts import export_sources, load_extracts
 from arrbook.warehouse.findings import publish_findings
-from arrbook.warehouse.marts import FACT, MARTS, Marts, export_marts, refresh_marts, store_marts
+from arrbook.warehouse.marts import FACT, MARTS, Marts, export_marts, refresh_marts
 from arrbook.warehouse.snapshot import publish_snapshot
 from arrbook.warehouse.store import CSV, TABLES, Warehouse
 
@@ -25,15 +25,10 @@ _CONTROL_COLUMNS = {
     "raw_monthly_metrics": "arr_usd",
     "raw_invoices": "amount_usd",
     "raw_marketing_spend": "spend_usd",
-    **{name: mart.control_column for name, mart in MARTS.items()},
+    **{name: layout.control_column for name, layout in MARTS.items()},
 }
 
-_PUBLICATIONS = {
-    "mart exports": export_marts,
-    "snapshot": publish_snapshot,
-    "findings": publish_findings,
-    "executive page": publish_executive_summary,
-}
+_PUBLISHERS = (export_marts, publish_snapshot, publish_findings, publish_executive_summary)
 
 
 def refresh_warehouse(warehouse: Warehouse, book: Book) -> Mapping[str, DataFrame]:
@@ -53,15 +48,13 @@ def refresh_warehouse(warehouse: Warehouse, book: Book) -> Mapping[str, DataFram
         return stored
 
     def build_and_publish() -> Marts:
-        health = facts.account_monthly_health(book.months, facts.invoice_monthly(book.invoices))
-        marts = store_marts(warehouse, warehouse.replace(FACT, health), book)
-        for_each(spark, _PUBLICATIONS, lambda name: _PUBLICATIONS[name](warehouse, marts))
+        marts = refresh_marts(warehouse, BookWithFact(book, warehouse.replace(FACT, book.health)))
+        together(spark, *(partial(publish, warehouse, marts) for publish in _PUBLISHERS))
         return marts
 
-    halves = {"sources": copy_sources, "marts": build_and_publish}
-    written = for_each(spark, halves, lambda name: halves[name]())
+    raw_tables, marts = together(spark, copy_sources, build_and_publish)
     warehouse.register_views([*CORE_SOURCES, FACT, *MARTS])
-    return {**written["sources"], **written["marts"]}
+    return {**raw_tables, **marts}
 
 
 def build_from_extracts(warehouse: Warehouse, lines: DataFrame) -> Marts:

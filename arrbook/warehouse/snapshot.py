@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from arrbook.operators import watchlists
 from arrbook.operators.selection import stack
 from arrbook.sources import files
-from arrbook.warehouse.marts import Marts, greatest_month
+from arrbook.warehouse.marts import Marts, reporting_month
 from arrbook.warehouse.store import REPORTS, Warehouse
 
 FILE_NAME = "dashboard_snapshot.json"
@@ -25,7 +25,7 @@ def headline_figures(marts: Marts) -> DataFrame:
 
 def snapshot(marts: Marts) -> DataFrame:
     """One nested row: the latest month, the headline figures and six ranked lists."""
-    month = greatest_month(marts["region_scorecard"])
+    month = reporting_month(marts)
     lists = {
         "region_watchlist": watchlists.region_watchlist(marts["region_scorecard"]),
         "segment_watchlist": watchlists.segment_watchlist(marts["segment_performance"]),

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrbook.concurrency import for_each
 from arrbook.sources import files, scratch
 from arrbook.sources.tables import csv_location, parquet_location
 
@@ -53,5 +54,6 @@ class Warehouse:
 
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Make stored tables, by default all of them, queryable by name in ``spark.sql``."""
-        for name in self.table_names() if names is None else names:
-            self.table(name).createOrReplaceTempView(name)
+        tables = for_each(self.spark, self.table_names() if names is None else names, self.table)
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
