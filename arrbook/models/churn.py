@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -72,8 +73,8 @@ def churn_signal_weights(months: DataFrame, latest_month: Column) -> DataFrame:
     counts = pd.DataFrame(patterns.collect(), columns=patterns.columns, dtype="int64")
     flags, examples = counts[names].to_numpy(), counts["examples"].to_numpy()
     weights = _ridge_logistic_fit(flags, examples, counts["churned"].to_numpy())
-    result = pd.DataFrame({"signal_name": names, "flagged_rows": examples @ flags, "odds_ratio": np.exp(weights)})
-    return months.sparkSession.createDataFrame(result)
+    result = {"signal_name": names, "flagged_rows": examples @ flags, "odds_ratio": np.exp(weights)}
+    return months.sparkSession.createDataFrame(pa.table(result))
 
 
 def _ridge_logistic_fit(flags: np.ndarray, examples: np.ndarray, churned: np.ndarray) -> np.ndarray:

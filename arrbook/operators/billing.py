@@ -16,6 +16,7 @@ from arrbook.operators.slices import SLICE, cut_into_slices, one_task_per_slice,
 from arrbook.sources.scratch import materialize
 
 _YEAR_DAYS = 365
+_PERIOD_DAYS = 30
 
 
 def account_billing_ledger(invoices: DataFrame) -> DataFrame:
@@ -140,6 +141,26 @@ def receivables_aging(accounts: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def cash_collection_curve(invoices: DataFrame) -> DataFrame:
+    """Per invoice month, what was paid within each number of 30-day periods, and its share of the charges.
+
+    Payment on or before the invoice date is period 0. Charges that are still unpaid have a null period.
+    """
+    days, period = F.col("days_to_pay"), F.col("periods_to_pay")
+    month = Window.partitionBy("invoice_month")
+    paid_by_then = F.sum(F.when(period.isNotNull(), F.col("amount_usd"))).over(month.orderBy(period))
+    return (
+        distinct_invoices(_charges(invoices))
+        .groupBy(
+            F.trunc("invoice_date", "month").alias("invoice_month"),
+            F.when(days <= 0, 0).otherwise(F.ceil(days / _PERIOD_DAYS)).cast("int").alias("periods_to_pay"),
+        )
+        .agg(F.count("*").alias("invoice_count"), *sums("amount_usd"))
+        .withColumn("collected_pct", ratio(paid_by_then, F.sum("amount_usd").over(month)))
+        .withColumn("invoice_month", month_of("invoice_month"))
+    )
+
+
 def _charges(invoices: DataFrame) -> DataFrame:
     """Dated invoices with a positive amount, which leaves out credit notes."""
     return invoices.where(F.col("invoice_date").isNotNull() & (F.col("amount_usd") > 0))

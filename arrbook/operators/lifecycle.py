@@ -1,10 +1,10 @@
-"""An account's life from first to last month: spells, gaps, survival and lifetime totals."""
+"""An account's life from first to last month: spells, gaps, survival, returns and lifetime totals."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrbook.functions.months import month_label, month_number
-from arrbook.functions.numbers import or_zero, ratio
+from arrbook.functions.numbers import mean, or_zero, ratio, total
 from arrbook.functions.signals import is_active, is_paying
 from arrbook.operators.facts import distinct_invoices, distinct_metrics, timeline
 
@@ -89,6 +89,28 @@ def churn_survival_curve(accounts: DataFrame, metrics: DataFrame, latest_month:
     )
 
 
+def winback_rates(months: DataFrame) -> DataFrame:
+    """Per churn month and segment, how many of the churned accounts have since paid again, and how much."""
+    month, returned = F.col("month_no"), F.col("returned")
+    next_payment = F.lead(F.when(is_paying(), F.struct(month, "arr_usd"))).over(timeline())
+    has_churned = (F.col("arr_usd") == 0) & (F.col("prior_arr_usd") > 0)
+    return (
+        # Between two churns an account must pay again, so the row after a churn is now its return.
+        months.where(is_paying() | has_churned)
+        .withColumn("returned", next_payment)
+        .where(has_churned)
+        .groupBy(F.col("metric_month").alias("churn_month"), "segment")
+        .agg(
+            F.count("*").alias("churned_accounts"),
+            F.sum("prior_arr_usd").alias("churn_arr_usd"),
+            F.count(returned).alias("won_back_accounts"),
+            total(returned["arr_usd"]).alias("won_back_arr_usd"),
+            ratio(F.count(returned), F.count("*")).alias("winback_pct"),
+            mean(returned["month_no"] - month).alias("avg_months_away"),
+        )
+    )
+
+
 def account_lifetime_summary(accounts: DataFrame, metrics: DataFrame, invoices: DataFrame) -> DataFrame:
     """One profile per account: its active period, peak and last ARR, and lifetime billing."""
     month, arr = month_number("metric_month"), F.col("arr_usd")

@@ -7,7 +7,7 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrbook.functions.months import month_number, month_number_of
@@ -111,6 +111,24 @@ def source_quality_report(sources: Mapping[str, DataFrame], violations: DataFram
     return checked.join(found, rule, "left").withColumn("violations", or_zero("violations"))
 
 
+def category_spellings(accounts: DataFrame, spend: DataFrame) -> DataFrame:
+    """Regions, segments and channels that differ from a more common spelling only in case or outer spaces.
+
+    The marts compare text exactly, so each of these forms a group of its own until it is corrected.
+    """
+    bookings = spend.withColumnRenamed("channel", "acquisition_channel")
+    in_accounts = accounts.unpivot([], ["region", "segment", "acquisition_channel"], "category", "spelling")
+    in_spend = bookings.unpivot([], ["region", "acquisition_channel"], "category", "spelling")
+    counts = (
+        stack([in_accounts.withColumn("is_account", F.lit(True)), in_spend])
+        .groupBy("category", "spelling")
+        .agg(F.count("is_account").alias("accounts"), F.count_if(F.isnull("is_account")).alias("bookings"))
+    )
+    variants = Window.partitionBy("category", F.lower(F.trim("spelling")))
+    usual = F.first("spelling").over(variants.orderBy(-F.col("accounts") - F.col("bookings"), "spelling"))
+    return counts.withColumn("usual_spelling", usual).where(F.col("spelling") != F.col("usual_spelling"))
+
+
 def _source_rules() -> dict[str, dict[str, Column]]:
     """Per table and rule, how many of a distinct row's ``copies`` offend."""
     copies = F.col("copies")

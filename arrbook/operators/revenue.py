@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrbook.functions.months import month_label, month_number
-from arrbook.functions.numbers import or_zero, ratio, rounded_ratio, sums
+from arrbook.functions.numbers import or_zero, ratio, rounded_ratio, sums, total
 from arrbook.functions.signals import MOVEMENTS, is_paying, movements
 from arrbook.operators.facts import timeline
 from arrbook.operators.selection import stack
@@ -110,6 +110,30 @@ def growth_mix(totals: DataFrame) -> DataFrame:
     )
 
 
+def seat_price_split(months: DataFrame) -> DataFrame:
+    """Per month and segment, net expansion split into the effect of seats bought and of price per seat.
+
+    Seats are valued to the cent at the account's previous price, and the rest of its change is price. Without
+    seats on both rows, the change stays unattributed.
+    """
+    seats, prior_seats, prior_arr = F.col("seats_purchased"), F.col("prior_seats"), F.col("prior_arr_usd")
+    change, by_seats = F.col("arr_usd") - prior_arr, F.col("by_seats")
+    seat_effect = rounded_ratio((seats - prior_seats).cast("decimal(12,0)") * prior_arr, prior_seats, 2)
+    return (
+        months.withColumn("prior_seats", F.lag(seats).over(timeline()))
+        .where(is_paying() & (prior_arr > 0) & (change != 0))
+        .withColumn("by_seats", F.when((seats > 0) & (prior_seats > 0), seat_effect))
+        .groupBy("metric_month", "segment")
+        .agg(
+            F.count("*").alias("changed_accounts"),
+            F.sum(change).alias("net_expansion_usd"),
+            total(by_seats).alias("seat_effect_usd"),
+            total(change - by_seats).alias("price_effect_usd"),
+            total(F.when(by_seats.isNull(), change)).alias("unattributed_usd"),
+        )
+    )
+
+
 def bridge_differences(published: DataFrame, restated: DataFrame) -> DataFrame:
     """Every figure of two versions of the bridge side by side; a missing figure counts as 0."""
 

@@ -25,12 +25,12 @@ def bursts(events: DataFrame) -> DataFrame:
 
 
 def session_changes(sessions: DataFrame, new_bursts: DataFrame) -> DataFrame:
-    """What ``new_bursts`` alter among existing ``sessions``.
+    """What ``new_bursts`` alter among the existing ``sessions`` of their seats.
 
     Returns the sessions that are new or have grown, and, with ``is_absorbed`` true, the existing ones that
     have become part of a session that starts earlier.
     """
-    existing = sessions.join(new_bursts, SEAT, "left_semi").withColumn("old_start", F.col("session_start"))
+    existing = sessions.withColumn("old_start", F.col("session_start"))
     in_order = Window.partitionBy(*SEAT).orderBy("session_start")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.unix_micros("session_start") - F.unix_micros(busy_until) > PAUSE_SECONDS * 1_000_000

@@ -38,7 +38,7 @@ def rows_of_cut_groups(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], /, **amounts: Column
 ) -> DataFrame:
     """Add ``running_<name>`` (through this row) and ``total_<name>`` (of the group) for each amount.
 

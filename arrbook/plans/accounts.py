@@ -38,6 +38,12 @@ def churn_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.churn_survival_curve(book.accounts, book.metrics, book.latest_month)
 
 
+@query
+def winback_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each month's churn came back later, which the bridge shows only as new business."""
+    return lifecycle.winback_rates(Book(spark, source_dir).months)
+
+
 @query
 def account_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile per account: active period, peak and last ARR, and lifetime billing."""

@@ -38,3 +38,9 @@ def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open invoices at every month end, by region and age."""
     book = Book(spark, source_dir)
     return billing.receivables_aging(book.accounts, book.invoices)
+
+
+@query
+def cash_collection_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How quickly each month's invoices turn into cash."""
+    return billing.cash_collection_curve(Book(spark, source_dir).invoices)

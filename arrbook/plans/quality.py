@@ -19,6 +19,13 @@ def source_quality_report(spark: SparkSession, source_dir: str, output_dir: str
     return quality.source_quality_report(sources, stored)
 
 
+@query
+def category_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stray spellings of regions, segments and channels, each of which splits a group in the marts."""
+    book = Book(spark, source_dir)
+    return quality.category_spellings(book.accounts, book.spend)
+
+
 @query
 def mart_quality_checks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store four marts, check them as stored and quarantine the offending rows."""

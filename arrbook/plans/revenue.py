@@ -41,6 +41,12 @@ def growth_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.growth_mix(Book(spark, source_dir).totals("region", "segment"))
 
 
+@query
+def seat_price_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each segment's net expansion comes from more seats or from a higher price per seat."""
+    return revenue.seat_price_split(Book(spark, source_dir).months)
+
+
 @query
 def arr_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each month's ARR depends on its largest accounts."""

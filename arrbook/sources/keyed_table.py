@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from arrbook.functions.numbers import sums
 from arrbook.operators.selection import join_null_safe
 from arrbook.sources import files
 
@@ -51,21 +52,25 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest. Version -1 is the empty table."""
-        version = self.latest_version() if version is None else version
-        if version < 0:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        base = max(self._newest(_SNAPSHOTS, up_to=version), 0)
-        rows = self._scan(_SNAPSHOTS if base else _CHANGES, [base])
-        if version > base:
-            later = self._scan(_CHANGES, range(base + 1, version + 1))
-            untouched = join_null_safe(rows, later.select(*self.key), self.key, "left_anti")
-            rows = untouched.unionByName(later if version == base + 1 else self._last_per_key(later))
-        return rows.where(~F.col(REMOVED)).select(*self.schema.names)
+        snapshot, later = self._layers(self.latest_version() if version is None else version)
+        if later is None:
+            return self._present(snapshot)
+        untouched = join_null_safe(snapshot, later.select(*self.key), self.key, "left_anti")
+        return self._present(untouched.union(self._last_per_key(later)))
+
+    def lookup(self, version: int, wanted: DataFrame) -> DataFrame:
+        """The rows as of a version that match ``wanted``, which holds non-null values of leading key columns.
+
+        They are picked straight from the scans, so a small batch does not shuffle the whole table.
+        """
+        snapshot, later = self._layers(version)
+        if later is None:
+            return self._present(snapshot.join(wanted, wanted.columns, "left_semi"))
+        return self._present(self._last_per_key(snapshot.union(later).join(wanted, wanted.columns, "left_semi")))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version upserted."""
-        return self._scan(_CHANGES, [version]).where(~F.col(REMOVED)).select(*self.schema.names)
+        return self._present(self._scan(_CHANGES, [version]))
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Upsert ``rows``, which hold each key once. A true ``is_removed`` column deletes the key instead."""
@@ -83,10 +88,22 @@ class KeyedTable:
         """Commit the sums of ``increments`` and the previous version's rows with the same keys."""
         earlier = self.read(version - 1).withColumn("is_increment", F.lit(False))
         both = increments.withColumn("is_increment", F.lit(True)).unionByName(earlier)
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        totals = both.groupBy(*self.key).agg(*sums, F.max("is_increment").alias("is_changed"))
+        measures = [name for name in self.schema.names if name not in self.key]
+        totals = both.groupBy(*self.key).agg(*sums(*measures), F.max("is_increment").alias("is_changed"))
         self.commit(version, totals.where("is_changed"))
 
+    def _layers(self, version: int) -> tuple[DataFrame, DataFrame | None]:
+        """The newest snapshot up to a version, and the changes since if there are any."""
+        if version < 0:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(*nulls, F.lit(False).alias(REMOVED)).limit(0), None
+        base = max(self._newest(_SNAPSHOTS, up_to=version), 0)
+        snapshot = self._scan(_SNAPSHOTS if base else _CHANGES, [base])
+        return snapshot, self._scan(_CHANGES, range(base + 1, version + 1)) if version > base else None
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(REMOVED)).select(*self.schema.names)
+
     def _last_per_key(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
@@ -106,8 +123,7 @@ class KeyedTable:
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
         reader = self.spark.read.schema(schema).option("basePath", files.join(self.location, kind))
-        rows = reader.parquet(*(self._folder(kind, version) for version in versions))
-        return rows.withColumn("version", F.col("version").cast("bigint"))
+        return reader.parquet(*(self._folder(kind, version) for version in versions))
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)

@@ -5,6 +5,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.sources import csv_files, files
+from arrbook.sources.deliveries import read_delivered_lines
 from arrbook.sources.schemas import SCHEMAS
 
 
@@ -23,7 +24,10 @@ def csv_location(folder: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of ``<name>.parquet`` or, where there is none, ``<name>.csv``."""
+    """The declared columns of ``<name>.parquet`` or, where there is none, ``<name>.csv``.
+
+    The extract lines may also lie in the folder as the files that were delivered, under ``deliveries``.
+    """
     schema = SCHEMAS[name]
     parquet, csv = parquet_location(folder, name), csv_location(folder, name)
     if files.exists(spark, parquet):
@@ -31,6 +35,9 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(parquet)
     if files.exists(spark, csv):
         return csv_files.read_csv(spark, csv, schema)
+    deliveries = files.join(folder, "deliveries")
+    if name == "raw_extract_lines" and files.exists(spark, deliveries):
+        return read_delivered_lines(spark, deliveries)
     raise FileNotFoundError(f"Neither {parquet} nor {csv} exists")
 
 

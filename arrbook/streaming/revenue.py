@@ -36,5 +36,5 @@ class LiveBridge(StreamJob):
     def _apply(self, metrics: DataFrame, batch: int) -> None:
         self._balances.commit(batch, distinct_metrics(metrics).join(self._accounts, "account_id", "left_semi"))
         arrived = self._balances.changes(batch)
-        before = self._balances.read(batch - 1).join(arrived, "account_id", "left_semi")
+        before = self._balances.lookup(batch - 1, arrived.select("account_id").distinct())
         self._bridge.add(batch, bridge_increments(before, arrived))

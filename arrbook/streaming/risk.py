@@ -28,7 +28,7 @@ class LiveRiskScores(StreamJob):
         super().__init__(spark, location)
         self._accounts = accounts
         self._metrics = metrics_target(self.path("metrics"), metrics)
-        starting_scores = self._score(self._metrics.rows(0))
+        starting_scores = self._score(self._metrics.rows())
         self._scores = KeyedTable.starting_from(self.path("scores"), starting_scores, ["account_id"])
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -41,7 +41,7 @@ class LiveRiskScores(StreamJob):
         delivery = batch + 1
         self._metrics.apply(delivery, changes)
         changed = self._metrics.changed_accounts(delivery)
-        rescored = self._score(self._metrics.rows(delivery).join(changed, "account_id", "left_semi"))
+        rescored = self._score(self._metrics.rows_of(delivery, changed))
         outcomes = changed.join(rescored, "account_id", "left")
         self._scores.commit(delivery, outcomes.withColumn(REMOVED, F.col("metric_month").isNull()))
 

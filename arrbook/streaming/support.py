@@ -50,7 +50,8 @@ class TicketPressure(StreamJob):
     def _apply(self, tickets: DataFrame, batch: int) -> None:
         tickets.persist()
         try:
-            self._tallies.commit(batch, _updated_tallies(self._tallies.read(batch - 1), tickets))
+            earlier = self._tallies.lookup(batch - 1, tickets.select(*ACCOUNT_MONTH).distinct())
+            self._tallies.commit(batch, _updated_tallies(earlier, tickets))
         finally:
             tickets.unpersist()
         decisive = F.get("earliest", MANY_TICKETS - 1)
@@ -63,7 +64,7 @@ class TicketPressure(StreamJob):
 
 
 def _updated_tallies(tallies: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The tallies of the account-months that have new tickets.
+    """Add new tickets to the tallies of their account-months.
 
     Spark applies the limit on the row number in every task before the shuffle, so a busy account-month
     brings only eight tickets from each.
@@ -75,7 +76,7 @@ def _updated_tallies(tallies: DataFrame, tickets: DataFrame) -> DataFrame:
         .select(*ACCOUNT_MONTH, F.array(F.struct("opened_at", "ticket_id")).alias("earliest"))
     )
     counts = tickets.groupBy(*ACCOUNT_MONTH).agg(F.count("*").alias("support_tickets"))
-    parts = stack([tallies.join(counts, ACCOUNT_MONTH, "left_semi"), counts, candidates])
+    parts = stack([tallies, counts, candidates])
     return parts.groupBy(*ACCOUNT_MONTH).agg(
         F.sum("support_tickets").alias("support_tickets"),
         F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, MANY_TICKETS).alias("earliest"),

@@ -61,9 +61,11 @@ class DailyUsage(StreamJob):
             batch, per_visit.agg(F.count("*").alias("event_count"), F.count_if("is_late").alias("late_events"))
         )
         visits = self._visits.changes(batch)
+        (earliest_day,) = visits.agg(F.min("usage_date")).first()
         known = (
-            self._visits.read(batch - 1)
-            .where(F.col("usage_date") >= visits.agg(F.min("usage_date")).scalar())
+            self._visits.lookup(batch - 1, visits.select("usage_date", "account_id"))
+            # This reaches the scans, which then skip the files of older days.
+            .where(F.col("usage_date") >= earliest_day)
             .select(*_VISIT_KEY, F.lit(True).alias("is_known"))
         )
         increments = (
@@ -98,7 +100,8 @@ class UsageSessions(StreamJob):
     def _apply(self, events: DataFrame, batch: int) -> None:
         bursts = sessions.bursts(events).persist()
         try:
-            changes = sessions.session_changes(self._sessions.read(batch - 1), bursts)
+            existing = self._sessions.lookup(batch - 1, bursts.select(*sessions.SEAT))
+            changes = sessions.session_changes(existing, bursts)
             self._sessions.commit(batch, changes.withColumnRenamed("is_absorbed", REMOVED))
         finally:
             bursts.unpersist()

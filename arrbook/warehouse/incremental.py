@@ -40,12 +40,16 @@ class MergeTarget:
 
     def apply(self, delivery: int, changes: DataFrame) -> None:
         """Merge the changes of a delivery, counted from 1."""
-        self.table.commit(delivery, upserts(self.table.read(delivery - 1), changes, self.table.key))
+        stored = self.table.lookup(delivery - 1, changes.select(*self.table.key).distinct())
+        self.table.commit(delivery, upserts(stored, changes, self.table.key))
 
-    def rows(self, delivery: int | None = None) -> DataFrame:
-        """The surviving rows after a delivery, by default the last, with their ``last_change_id``."""
-        stored = self.table.read(delivery).drop("changed_at")
-        return stored.where(~F.col("is_deleted")).drop("is_deleted") if "is_deleted" in stored.columns else stored
+    def rows(self) -> DataFrame:
+        """The surviving rows after the last delivery, with their ``last_change_id``."""
+        return _surviving(self.table.read())
+
+    def rows_of(self, delivery: int, account_ids: DataFrame) -> DataFrame:
+        """The surviving rows of some accounts after a delivery."""
+        return _surviving(self.table.lookup(delivery, account_ids))
 
     def changed_accounts(self, delivery: int) -> DataFrame:
         """The ids of the accounts whose rows a delivery altered."""
@@ -82,7 +86,7 @@ class HealthTarget:
         """Rewrite the rows that a delivery changes, and the row after each, whose prior values move."""
         self._winners.apply(delivery, changes)
         applied, key = self._winners.table.changes(delivery), facts.ACCOUNT_MONTH
-        stored = self._fact.read(delivery - 1).join(applied.select("account_id"), "account_id", "left_semi")
+        stored = self._fact.lookup(delivery - 1, self._winners.changed_accounts(delivery))
         fresh = facts.account_monthly_health(
             self._accounts, applied.where(~F.col("is_deleted")), self._billing.join(applied, key, "left_semi")
         )
@@ -124,5 +128,10 @@ def feed_progress(spark: SparkSession, location: str) -> tuple[int, datetime | N
     return (0, None) if last is None else (last[0], _instant(last[1]))
 
 
+def _surviving(stored: DataFrame) -> DataFrame:
+    kept = stored.where(~F.col("is_deleted")) if "is_deleted" in stored.columns else stored
+    return kept.drop("is_deleted", "changed_at")
+
+
 def _instant(microseconds: int) -> datetime:
     return _EPOCH + timedelta(microseconds=microseconds)

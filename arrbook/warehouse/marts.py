@@ -87,12 +87,6 @@ def refresh_marts(warehouse: Warehouse, book: Book, names: Iterable[str] = MARTS
     return {**first, **second}
 
 
-def open_marts(warehouse: Warehouse) -> Marts:
-    """The marts of a built warehouse, which also become queryable by name in SQL."""
-    warehouse.register_views(MARTS)
-    return {name: warehouse.spark.table(name) for name in MARTS}
-
-
 def reporting_month(marts: Marts) -> Column:
     """The month that the reports describe, as a scalar subquery: the last one in the region scorecard."""
     return marts["region_scorecard"].agg(F.max("metric_month")).scalar()

@@ -11,7 +11,7 @@ from arrbook.operators import quality, questions
 from arrbook.operators.channels import CAMPAIGN
 from arrbook.operators.renewals import RENEWAL_GROUP
 from arrbook.operators.selection import row_key, stack
-from arrbook.warehouse.marts import open_marts
+from arrbook.warehouse.marts import MARTS
 from arrbook.warehouse.store import ANSWERS, QUARANTINE, Warehouse
 
 
@@ -60,7 +60,7 @@ def run_checks(warehouse: Warehouse) -> DataFrame:
 
 def answer_questions(warehouse: Warehouse) -> DataFrame:
     """Write each question's full answer and return the position and key of every written row."""
-    marts = open_marts(warehouse)
+    marts = warehouse.register_views(MARTS)
 
     def write_answer(name: str) -> DataFrame:
         question = QUESTIONS[name]

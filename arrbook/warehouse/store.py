@@ -52,8 +52,9 @@ class Warehouse:
         writer.partitionBy("metric_month").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
-    def register_views(self, names: Iterable[str] | None = None) -> None:
-        """Make stored tables, by default all of them, queryable by name in ``spark.sql``."""
+    def register_views(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """Make stored tables, by default all of them, queryable by name in ``spark.sql``, and return them."""
         tables = for_each(self.spark, self.table_names() if names is None else names, self.table)
         for name, table in tables.items():
             table.createOrReplaceTempView(name)
+        return tables

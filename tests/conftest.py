@@ -52,3 +52,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Every table, with no rows."""
     return write_book(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The large, the awkward and the empty book in turn."""
+    return request.getfixturevalue(request.param)

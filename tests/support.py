@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from arrbook.plans.definitions import definition, result_columns
+from arrbook.sources.keyed_table import KeyedTable
 from arrbook.sources.schemas import SCHEMAS
 
 Record = Mapping[str, object]
@@ -68,6 +70,25 @@ def assert_matches_definition(result: DataFrame, name: str, source_dir: str) ->
     assert_same_rows(rows_of(result, *columns), run_sql(source_dir, definition(name)))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted physical plan as text."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def metric_rows(account_id: str, *arr_by_month: object, **measures: object) -> list[Record]:
+    """Active rows for consecutive months from 2024-01, one per ARR value."""
+    return [
+        {
+            "account_id": account_id,
+            "metric_month": f"{2024 + index // 12}-{index % 12 + 1:02}",
+            "arr_usd": arr,
+            "active_flag": 1,
+            **measures,
+        }
+        for index, arr in enumerate(arr_by_month)
+    ]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
@@ -84,6 +105,20 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_after_commit(version: int | None = None) -> Iterator[None]:
+    """Make a job fail just after it has committed a keyed table, at ``version`` if one is given."""
+    commit = KeyedTable.commit
+
+    def commit_and_stop(table: KeyedTable, number: int, rows: DataFrame) -> None:
+        commit(table, number, rows)
+        if version in (None, number):
+            raise InterruptedError
+
+    with patch.object(KeyedTable, "commit", commit_and_stop):
+        yield
+
+
 def _typed(value: object, kind: pa.DataType) -> object:
     if value is not None and pa.types.is_decimal(kind):
         return Decimal(str(value))

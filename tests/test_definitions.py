@@ -1,16 +1,35 @@
 """Every query whose result can be stated exactly gives the rows and types of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from arrbook.plans import QUERIES
 from arrbook.plans.definitions import defined_queries, result_columns
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, physical_plan
+
+_UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, running side by side: on tables this small each mostly waits for Spark."""
+    books = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, book):
+        result = QUERIES[name](spark, books[book])
+        assert result.dtypes == result_columns(name)
+        plan = physical_plan(result)
+        assert not [step for step in _UNSCALABLE_STEPS if step in plan]
+        assert_matches_definition(result, name, books[book])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["book"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("book", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("book", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, request, name, book):
-    source_dir = request.getfixturevalue(book)
-    result = QUERIES[name](spark, source_dir)
-    assert result.dtypes == result_columns(name)
-    assert_matches_definition(result, name, source_dir)
+def test_query_matches_its_definition(comparisons, name, book):
+    comparisons[name, book].result()
