@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrbook.functions.numbers import or_zero
+from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.operators.slices import SLICE, cut_into_slices, rows_of_cut_groups
 
 CRM_FIELDS = ("account_name", "region", "segment", "owner_id")
@@ -49,12 +50,11 @@ def upserts(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
-def corrected_metrics(metrics: DataFrame, metric_changes: DataFrame) -> DataFrame:
-    """The metrics with a whole feed of inserts, restatements and deletes applied at once."""
-    key = ["account_id", "metric_month"]
-    winners = winning_changes(metric_changes, key)
-    surviving = winners.where(~F.col("is_deleted")).select(*metrics.columns)
-    return metrics.join(winners, key, "left_anti").unionByName(surviving)
+def corrected_metrics(unique_metrics: DataFrame, metric_changes: DataFrame) -> DataFrame:
+    """Metrics without repeats, with a whole feed of inserts, restatements and deletes applied at once."""
+    winners = winning_changes(metric_changes, ACCOUNT_MONTH)
+    surviving = winners.where(~F.col("is_deleted")).select(*unique_metrics.columns)
+    return unique_metrics.join(winners, ACCOUNT_MONTH, "left_anti").unionByName(surviving)
 
 
 def account_history(account_changes: DataFrame) -> DataFrame:

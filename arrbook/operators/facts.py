@@ -5,8 +5,6 @@ even a huge group of copies never meets in one task. After that an account has a
 and the calendar bounds every window over an account.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ BILLING_MEASURES = ("invoiced_amount_usd", "avg_discount_pct", "avg_days_to_pay"
 
 # Each column that the fact also carries from the account's previous row, with its name there.
 _PRIOR_VALUES = {"arr_usd": "prior_arr_usd", "active_seats": "prior_active_seats"}
+_WITNESSES = 10
 
 
 def timeline() -> WindowSpec:
@@ -84,12 +83,12 @@ def single_month(accounts: DataFrame, metrics: DataFrame, month: Column) -> Data
 
 def first_month(accounts: DataFrame, metrics: DataFrame) -> Column:
     """Look up the first month in which a known account reported, as a literal."""
-    return _outermost_month(F.min, accounts, metrics)
+    return _outermost_month(F.asc("metric_month"), accounts, metrics)
 
 
 def latest_month(accounts: DataFrame, metrics: DataFrame) -> Column:
     """Look up the last month in which a known account reported, as a literal that scans can filter on."""
-    return _outermost_month(F.max, accounts, metrics)
+    return _outermost_month(F.desc("metric_month"), accounts, metrics)
 
 
 def billing_measures() -> list[Column]:
@@ -154,9 +153,11 @@ def _merge_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 
-def _outermost_month(extreme: Callable[[str], Column], accounts: DataFrame, metrics: DataFrame) -> Column:
-    """The outermost month of all rows nearly always has a known account, so only that one is joined at first."""
-    known = metrics.join(accounts, "account_id", "left_semi").select("metric_month")
-    likely = known.where(F.col("metric_month") == metrics.agg(extreme("metric_month")).scalar())
-    (month,) = likely.first() or known.agg(extreme("metric_month")).first()
-    return F.lit(month).cast("string")
+def _outermost_month(order: Column, accounts: DataFrame, metrics: DataFrame) -> Column:
+    """A few rows of the outermost month nearly always include a known account, which saves the full join."""
+    witnesses = metrics.select(*ACCOUNT_MONTH).orderBy(order).take(_WITNESSES)
+    ids = [row.account_id for row in witnesses if row.metric_month == witnesses[0].metric_month]
+    if accounts.where(F.col("account_id").isin(ids)).isEmpty():
+        known = metrics.select(*ACCOUNT_MONTH).distinct().join(accounts, "account_id", "left_semi")
+        witnesses = known.orderBy(order).take(1)
+    return F.lit(witnesses[0].metric_month if witnesses else None).cast("string")

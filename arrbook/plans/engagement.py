@@ -13,14 +13,14 @@ def monthly_usage_extract(spark: SparkSession, source_dir: str, output_dir: str
     """Store active seats and feature adoption per account, replacing only the months that have events."""
     book = Book(spark, source_dir)
     usage = engagement.monthly_usage_extract(book.table("raw_usage_events"), book.table("product_features"))
-    return Warehouse(spark, output_dir).replace_months("monthly_usage_extract", usage)
+    return Warehouse(spark, output_dir).replace_by_month("monthly_usage", usage, keep_other_months=True)
 
 
 @query
 def monthly_support_extract(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store tickets, ratings and time to close per account, replacing only the months that have tickets."""
     support = engagement.monthly_support_extract(Book(spark, source_dir).table("raw_support_tickets"))
-    return Warehouse(spark, output_dir).replace_months("monthly_support_extract", support)
+    return Warehouse(spark, output_dir).replace_by_month("monthly_support", support, keep_other_months=True)
 
 
 @query

@@ -65,13 +65,14 @@ def family_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
 def bridge_restatement(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ``revenue_bridge_published`` and ``revenue_bridge_restated``, and compare every figure."""
     book, warehouse = Book(spark, source_dir), Warehouse(spark, output_dir)
+    extracted = facts.distinct_metrics(book.metrics)
     metrics = {
-        "published": book.metrics,
-        "restated": changes.corrected_metrics(book.metrics, book.table("raw_metric_changes")),
+        "published": extracted,
+        "restated": changes.corrected_metrics(extracted, book.table("raw_metric_changes")),
     }
 
     def store(label: str) -> DataFrame:
-        movements = revenue.arr_movements(facts.account_months(book.accounts, metrics[label]))
+        movements = revenue.arr_movements(facts.describe_months(book.accounts, metrics[label]))
         return warehouse.replace(f"revenue_bridge_{label}", revenue.revenue_bridge(movements))
 
     return revenue.bridge_differences(**for_each(spark, metrics, store))

@@ -1,0 +1,21 @@
+"""Count each row of a stream once, however often and however far apart it is delivered."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(feed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key, for a stream in which rows with the same key are exact copies.
+
+    Unlike its batch form, Spark's streaming deduplication shuffles every copy to the task that holds the key.
+    A producer stuck in a retry loop would swamp that task, so neighbouring copies are merged beforehand.
+    """
+
+    def merge_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return feed.mapInArrow(merge_neighbours, feed.schema).dropDuplicates(list(key))

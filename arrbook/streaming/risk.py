@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from arrbook.functions import signals
 from arrbook.operators import facts
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
+from arrbook.streaming.copies import first_arrivals
 from arrbook.streaming.job import StreamJob
 from arrbook.warehouse.incremental import metrics_target
 
@@ -66,15 +67,15 @@ class InterventionAlerts(StreamJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         reasons = [F.when(holds, name) for name, holds in signals.warning_signals().items()]
-        alerts = (
+        flagged = (
             feed.where(signals.is_active() & signals.renews_soon())
             .withColumn("utilization_pct", signals.utilization())
             .withColumns({"renewal_window": signals.renewal_window(), "reasons": F.concat_ws(",", *reasons)})
             .where(F.col("reasons") != "")
             .select(*facts.ACCOUNT_MONTH, "arr_usd", "renewal_window", "reasons")
-            .dropDuplicates(facts.ACCOUNT_MONTH)
-            .join(self._accounts.select("account_id", "account_name", "region", "segment"), "account_id")
         )
+        accounts = self._accounts.select("account_id", "account_name", "region", "segment")
+        alerts = first_arrivals(flagged, facts.ACCOUNT_MONTH).join(accounts, "account_id")
         return {"alerts": alerts.writeStream.format("parquet").option("path", self.path("alerts"))}
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.operators.selection import stack
 from arrbook.policy import MANY_TICKETS
 from arrbook.sources.keyed_table import KeyedTable
+from arrbook.streaming.copies import first_arrivals
 from arrbook.streaming.job import StreamJob
 
 _TALLIES = """
@@ -36,12 +37,8 @@ class TicketPressure(StreamJob):
         self._alerts = KeyedTable(spark, self.path("alerts"), _ALERTS, ACCOUNT_MONTH)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        tickets = (
-            feed.where(F.col("account_id").isNotNull())
-            .select("ticket_id", "account_id", "opened_at")
-            .dropDuplicates(["ticket_id"])
-            .withColumn("metric_month", month_of(utc_date("opened_at")))
-        )
+        owned = feed.where(F.col("account_id").isNotNull()).select("ticket_id", "account_id", "opened_at")
+        tickets = first_arrivals(owned, ["ticket_id"]).withColumn("metric_month", month_of(utc_date("opened_at")))
         return {"alerts": tickets.writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:

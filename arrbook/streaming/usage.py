@@ -8,6 +8,7 @@ from arrbook.functions.months import utc_date
 from arrbook.operators import sessions
 from arrbook.operators.selection import join_null_safe
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
+from arrbook.streaming.copies import first_arrivals
 from arrbook.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 24
@@ -49,7 +50,7 @@ class DailyUsage(StreamJob):
             utc_date("event_at").alias("usage_date"),
             (delay > LATE_AFTER_HOURS * 3_600_000_000).alias("is_late"),
         )
-        return {"days": events.dropDuplicates(["event_id"]).writeStream.foreachBatch(self._apply)}
+        return {"days": first_arrivals(events, ["event_id"]).writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -92,7 +93,7 @@ class UsageSessions(StreamJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         events = feed.where(F.col("user_id").isNotNull()).select("event_id", *sessions.SEAT, "event_at")
-        return {"sessions": events.dropDuplicates(["event_id"]).writeStream.foreachBatch(self._apply)}
+        return {"sessions": first_arrivals(events, ["event_id"]).writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
         return self._sessions.read()

@@ -48,7 +48,7 @@ def refresh_warehouse(warehouse: Warehouse, book: Book) -> Mapping[str, DataFram
         return stored
 
     def build_and_publish() -> Marts:
-        marts = refresh_marts(warehouse, BookWithFact(book, warehouse.replace(FACT, book.health)))
+        marts = refresh_marts(warehouse, BookWithFact(book, warehouse.replace_by_month(FACT, book.health)))
         together(spark, *(partial(publish, warehouse, marts) for publish in _PUBLISHERS))
         return marts
 

@@ -31,7 +31,7 @@ class Warehouse:
         return csv_location(self.path(CSV), name)
 
     def table(self, name: str, area: str = TABLES) -> DataFrame:
-        """A stored table."""
+        """A stored table. One that is partitioned by month has the month as its last column."""
         return self.spark.read.parquet(parquet_location(self.path(area), name))
 
     def table_names(self) -> list[str]:
@@ -45,11 +45,14 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
-    def replace_months(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the months that occur in ``rows``, leave the others alone and return the whole table."""
+    def replace_by_month(self, name: str, rows: DataFrame, keep_other_months: bool = False) -> DataFrame:
+        """Replace a table that is partitioned by month, or only the months in ``rows``, and return all of it."""
         location = parquet_location(self.path(TABLES), name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("metric_month").parquet(location)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
+        writer.mode("overwrite").partitionBy("metric_month").parquet(location)
+        if not any(entry.startswith("metric_month=") for entry in files.names_in(self.spark, location)):
+            # Without a single file, readers could not tell the table's columns.
+            rows.drop("metric_month").limit(0).write.parquet(files.join(location, "metric_month=none"))
         return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
     def register_views(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
