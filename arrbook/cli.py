@@ -19,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "output_dir" in inspect.signature(plan).parameters:
             command.add_argument("output_dir", help="warehouse folder in which the job keeps what it writes")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default 20)")
+        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many rows to print")
     return parser
 
 

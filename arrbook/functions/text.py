@@ -13,5 +13,5 @@ def words(text: Column | str) -> Column:
 
 
 def clauses(text: Column | str) -> Column:
-    """The stretches of text between punctuation and line breaks."""
-    return F.split(text, _CLAUSE_BREAK)
+    """The stretches of text between punctuation and line breaks, with every number written as 0."""
+    return F.split(F.regexp_replace(text, "[0-9]+", "0"), _CLAUSE_BREAK)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import join_null_safe
 from arrbook.functions.numbers import or_zero
 from arrbook.operators.facts import distinct_invoices
 from arrbook.operators.salting import busiest_keys, salted_lookup
-from arrbook.operators.selection import join_null_safe
 from arrbook.sources.scratch import materialize
 
 RECENT_DAYS = 180

@@ -28,12 +28,12 @@ def cluster_accounts(scored: DataFrame, clusters: int = 5) -> DataFrame:
         F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(MEASURES, scales)
     ]
-    points = measured.withColumn("point", F.array(*coordinates))
+    point = F.array(*coordinates)
+    points = measured.withColumns({"point": point, "features": array_to_vector(point)})
     if not any(deviation for _, deviation in scales):
         return points.withColumn("cluster_no", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector("point"))
-    learner = KMeans(k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_no")
-    return learner.fit(vectors).transform(vectors).drop("features")
+    learner = KMeans(k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    return learner.fit(points).transform(points).withColumnRenamed("prediction", "cluster_no")
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:

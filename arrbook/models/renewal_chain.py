@@ -11,9 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import join_null_safe
 from arrbook.functions.signals import is_active
 from arrbook.operators.renewals import renewal_state
-from arrbook.operators.selection import join_null_safe
 from arrbook.sources.scratch import materialize
 
 MONTHLY_DISCOUNT = 0.99
@@ -66,11 +66,11 @@ def _per_segment(
     def run(segment: pd.DataFrame) -> pd.DataFrame:
         states = sorted(segment["from_state"].unique())
         is_today = segment["to_state"].isna()
-        today = segment[is_today].set_index("from_state")[["accounts", "arr_usd"]].reindex(states, fill_value=0)
+        today = segment[is_today].set_index("from_state")[["accounts", "arr_usd"]]
         counts = segment[~is_today].pivot(index="from_state", columns="to_state", values="accounts")
         shares = counts.div(counts.sum(axis=1), axis=0).reindex(index=states, columns=states)
         chances = np.nan_to_num(shares.to_numpy(dtype=float)) + np.diag(~np.isin(states, list(counts.index)))
-        result = analyse(chances, today)
+        result = analyse(chances, today.reindex(states, fill_value=0))
         result.insert(0, -1, segment["segment"].iloc[0])
         return result
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrbook.functions.numbers import ratio
+from arrbook.functions.numbers import ratio, sums
 from arrbook.functions.text import clauses, words
 from arrbook.operators.salting import busiest_keys, salted_lookup
 from arrbook.sources.scratch import materialize
@@ -18,36 +18,56 @@ HIGH_RISK_SCORE = 30
 MIN_ACCOUNTS = 3
 MAX_PHRASE_WORDS = 6
 
+_SCATTERED_BELOW = 0.5
+# Many phrases are tested at once, so the bar is three standard deviations and not two.
+_BEYOND_CHANCE = 3
+
 
 def discover_topics(
-    scored: DataFrame, tickets: DataFrame, min_score: float = HIGH_RISK_SCORE, min_accounts: int = MIN_ACCOUNTS
+    scored: DataFrame,
+    tickets: DataFrame,
+    min_score: float = HIGH_RISK_SCORE,
+    min_accounts: int = MIN_ACCOUNTS,
 ) -> DataFrame:
-    """One row per topic that at least ``min_accounts`` high-risk accounts raise and no theme is named in.
+    """The topics that at least ``min_accounts`` high-risk accounts raise, the most telling first.
 
-    ``lift`` compares the topic's share of high-risk tickets with its share of all tickets, so greetings and
-    other stock phrases stay near 1. ``nearest_theme`` is the label that agents most often give such tickets.
-    A low ``theme_share`` means that they scatter the topic over many themes and may need a new one for it.
+    ``lift`` is a topic's share of high-risk tickets over its share of all tickets, and ``z_score`` says how
+    far beyond chance that is. ``nearest_theme`` is the label that agents most often give such tickets; a low
+    ``theme_share`` means that they scatter the topic and may need a new theme for it. Left out are phrases
+    that contain a theme's name, and stock phrases such as greetings, which go with neither a theme nor risk.
     """
-    risky = scored.where(F.col("risk_score") >= min_score).select("account_id", F.lit(True).alias("is_risky"))
-    distinct = tickets.select("ticket_id", "account_id", "theme", "body").distinct()
-    busy = busiest_keys(tickets, "account_id")
-    marked = materialize(salted_lookup(distinct, risky, "account_id", busy, spread_by="ticket_id"))
-    said = marked.withColumn("clause", F.explode(F.array_distinct(clauses("body")))).drop("body")
-    # Tickets repeat many clauses word for word, so each distinct clause is cut into phrases only once.
-    wordings = said.groupBy("clause").agg(F.count_if("is_risky").alias("mentions"))
-    phrases = materialize(_phrases_in(wordings, "clause"))
-    theme_names = marked.select("theme").distinct().select(F.array_join(words("theme"), " ").alias("phrase"))
-    topics = _set_phrases(phrases, theme_names, min_mentions=min_accounts)
-    wording_topics = materialize(phrases.join(topics, "phrase").select("clause", F.col("phrase").alias("topic")))
-    mentions = said.join(wording_topics, "clause").drop("clause").distinct()
+    marked = materialize(_mark_risky(tickets, scored.where(F.col("risk_score") >= min_score)))
+    mentions = materialize(_topic_mentions(marked, min_mentions=min_accounts))
     risky_share = marked.agg(ratio(F.count_if("is_risky"), F.count("*"))).scalar()
+    observed, expected = F.col("high_risk_tickets"), F.col("all_tickets") * risky_share
+    z_score = ratio(observed - expected, F.sqrt(expected * (1 - risky_share)))
+    is_stock_phrase = (F.col("theme_share") < _SCATTERED_BELOW) & (F.col("z_score") < _BEYOND_CHANCE)
     return (
         _describe(mentions)
-        .where(F.col("high_risk_accounts") >= min_accounts)
-        .withColumn("lift", ratio(ratio("high_risk_tickets", "all_tickets"), risky_share))
+        .withColumns({"lift": ratio(observed, expected), "z_score": z_score})
+        .where((F.col("high_risk_accounts") >= min_accounts) & ~is_stock_phrase.eqNullSafe(True))
+        .orderBy(F.desc("z_score"), "topic")
     )
 
 
+def _mark_risky(tickets: DataFrame, risky_accounts: DataFrame) -> DataFrame:
+    distinct = tickets.select("ticket_id", "account_id", "theme", "body").distinct()
+    marks = risky_accounts.select("account_id", F.lit(True).alias("is_risky"))
+    busy = busiest_keys(tickets, "account_id")
+    return salted_lookup(distinct, marks, "account_id", busy, spread_by="ticket_id")
+
+
+def _topic_mentions(tickets: DataFrame, min_mentions: int) -> DataFrame:
+    """One row per ticket and topic in it. Clauses repeat a lot, so each is cut into phrases only once."""
+    said = tickets.withColumn("clause", F.explode(F.array_distinct(clauses("body")))).drop("body")
+    wordings = said.groupBy("clause").agg(F.count_if("is_risky").alias("mentions"))
+    phrases = materialize(_phrases_in(wordings, "clause"))
+    themes = tickets.select("theme").distinct().select(F.array_join(words("theme"), " ").alias("phrase"))
+    topics = phrases.join(_set_phrases(phrases, themes, min_mentions), "phrase")
+    by_clause = materialize(topics.select("clause", F.col("phrase").alias("topic")))
+    return said.join(by_clause, "clause").drop("clause").distinct()
+
+
 def _phrases_in(rows: DataFrame, text: str) -> DataFrame:
     """Add a row for each ``phrase`` in the text: a run of words with no stop word at either end."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
@@ -65,9 +85,8 @@ def _phrases_in(rows: DataFrame, text: str) -> DataFrame:
 
 def _set_phrases(phrases: DataFrame, theme_names: DataFrame, min_mentions: int) -> DataFrame:
     """The phrases that are the usual context of one of their words and have no usual context themselves."""
-    frequent = materialize(
-        phrases.groupBy("phrase").agg(F.sum("mentions").alias("mentions")).where(F.col("mentions") >= min_mentions)
-    )
+    counted = phrases.groupBy("phrase").agg(*sums("mentions"))
+    frequent = materialize(counted.where(F.col("mentions") >= min_mentions))
     parts = _phrases_in(frequent.toDF("whole", "whole_mentions"), "whole")
     usual_contexts = parts.join(frequent, "phrase").where(
         (F.col("phrase") != F.col("whole")) & (F.col("whole_mentions") * 2 > F.col("mentions"))
@@ -80,15 +99,14 @@ def _set_phrases(phrases: DataFrame, theme_names: DataFrame, min_mentions: int)
 
 def _describe(mentions: DataFrame) -> DataFrame:
     is_risky = F.col("is_risky")
-    stored = materialize(mentions)
-    reach = stored.groupBy("topic").agg(
+    reach = mentions.groupBy("topic").agg(
         F.count_distinct(F.when(is_risky, F.col("account_id"))).alias("high_risk_accounts"),
         F.count_if(is_risky).alias("high_risk_tickets"),
         F.count("*").alias("all_tickets"),
         F.min(F.when(is_risky, F.col("ticket_id"))).alias("example_ticket_id"),
     )
     labels = (
-        stored.where(F.col("theme").isNotNull())
+        mentions.where(F.col("theme").isNotNull())
         .groupBy("topic", "theme")
         .count()
         .groupBy("topic")

@@ -62,7 +62,8 @@ def account_history(account_changes: DataFrame) -> DataFrame:
 
     An account's edits are compared within slices, since one account may hold much of the feed.
     """
-    edits = account_changes.groupBy("account_id", "changed_at").agg(latest(F.struct(*CRM_FIELDS)).alias("crm"))
+    crm = latest(F.struct(*CRM_FIELDS)).alias("crm")
+    edits = account_changes.groupBy("account_id", "changed_at").agg(crm)
     sliced = cut_into_slices(edits, ["account_id"], ["changed_at"])
     # At most two rows per slice: its first account and its last.
     seams = F.broadcast(_seams(_openings(rows_of_cut_groups(sliced, ["account_id"]))))
@@ -102,7 +103,8 @@ def _seams(openings: DataFrame) -> DataFrame:
     continues = F.col("continues")
     versions = F.col("openings") - continues.cast("int")
     first_opening = F.when(continues, F.col("second_at")).otherwise(F.col("first_at"))
-    return parts.withColumn("continues", F.col("first_crm").eqNullSafe(F.lag("last_crm").over(slices))).select(
+    same_as_before = F.col("first_crm").eqNullSafe(F.lag("last_crm").over(slices))
+    return parts.withColumn("continues", same_as_before).select(
         "account_id",
         SLICE,
         continues,

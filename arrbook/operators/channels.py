@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrbook import policy
+from arrbook.functions.frames import stack
 from arrbook.functions.months import month_number, month_number_of, month_of, month_start
 from arrbook.functions.numbers import or_zero, ratio, rounded_mean, rounded_ratio, sums, total
 from arrbook.functions.signals import intervention_flag, is_active, utilization
 from arrbook.operators import facts
-from arrbook.operators.selection import stack
 
 CAMPAIGN = ["cohort_month", "region", "acquisition_channel"]
 

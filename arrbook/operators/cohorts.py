@@ -8,11 +8,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import join_null_safe
 from arrbook.functions.months import month_number, month_number_of, month_of
 from arrbook.functions.numbers import mean, ratio, rounded_ratio, total
 from arrbook.functions.signals import is_active
 from arrbook.operators.facts import distinct_invoices
-from arrbook.operators.selection import join_null_safe
 from arrbook.operators.totals import cohort_start
 
 WEAK_RETENTION = Decimal("0.9")
@@ -24,8 +24,9 @@ def cohort_sizes(signups: DataFrame) -> DataFrame:
 
 
 def cohort_retention(totals: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The active share of each cohort in each month for which it has a row, from totals by ``cohort_start``."""
-    active = totals.groupBy("cohort_start", "metric_month").agg(F.sum("active_accounts").alias("retained_accounts"))
+    """Each cohort's active share in each month in which it has a row, from totals by ``cohort_start``."""
+    retained = F.sum("active_accounts").alias("retained_accounts")
+    active = totals.groupBy("cohort_start", "metric_month").agg(retained)
     return active.join(sizes, month_of("cohort_start") == F.col("cohort_month")).select(
         "cohort_month",
         "metric_month",

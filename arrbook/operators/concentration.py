@@ -10,9 +10,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import stack
 from arrbook.functions.numbers import ratio
 from arrbook.functions.signals import is_paying
-from arrbook.operators.selection import stack
 from arrbook.sources.scratch import materialize
 
 _TOP_ACCOUNTS = 10
@@ -23,21 +23,14 @@ _BAND_WIDTH = 0.002
 
 def arr_concentration(months: DataFrame) -> DataFrame:
     """Per month, the ARR shares of the top ten and the top tenth, and how many accounts make up 80%."""
-    amount, band = F.col("arr_usd"), ["metric_month", "band"]
-    paying = materialize(months.where(is_paying()).select("metric_month", amount))
-    banded = paying.withColumn("band", F.floor(F.log(amount) / _BAND_WIDTH))
-    sizes = [F.count("*").alias("accounts"), F.sum(amount).alias("arr")]
-
     accounts = F.col("paying_accounts")
     top_ten, top_tenth = F.least(accounts, F.lit(_TOP_ACCOUNTS)), F.ceil(accounts / 10)
     major_arr = F.col("month_arr") * _MAJOR_SHARE
-    holds_threshold = _reaches("accounts", top_ten) | _reaches("accounts", top_tenth) | _reaches("arr", major_arr)
-    bands = materialize(_accumulate(banded.groupBy(*band).agg(*sizes), "band").withColumn("opens", holds_threshold))
-    # At most three bands a month.
-    opened = banded.join(F.broadcast(bands.where("opens")), band, "left_semi").groupBy(*band, amount).agg(*sizes)
-    steps = _accumulate(stack([bands.where(~F.col("opens")), opened]), "band", "arr_usd")
-
-    surplus_accounts = F.call_function("div", F.col("running_arr") - major_arr, amount)
+    steps = _steps(
+        months.where(is_paying()).select("metric_month", "arr_usd"),
+        opens=_reaches("accounts", top_ten) | _reaches("accounts", top_tenth) | _reaches("arr", major_arr),
+    )
+    surplus_accounts = F.call_function("div", F.col("running_arr") - major_arr, F.col("arr_usd"))
     needed = F.when(_reaches("arr", major_arr), F.col("running_accounts") - surplus_accounts)
     return steps.groupBy("metric_month", accounts).agg(
         F.sum("arr").alias("arr_usd"),
@@ -47,6 +40,17 @@ def arr_concentration(months: DataFrame) -> DataFrame:
     )
 
 
+def _steps(amounts: DataFrame, opens: Column) -> DataFrame:
+    """Each month's bands with running totals; a band that ``opens`` gives way to its distinct amounts."""
+    banded = materialize(amounts).withColumn("band", F.floor(F.log("arr_usd") / _BAND_WIDTH))
+    band, sizes = ["metric_month", "band"], [F.count("*").alias("accounts"), F.sum("arr_usd").alias("arr")]
+    bands = materialize(_accumulate(banded.groupBy(*band).agg(*sizes), "band"))
+    # At most three bands a month.
+    inside = banded.join(F.broadcast(bands.where(opens)), band, "left_semi")
+    opened = inside.groupBy(*band, "arr_usd").agg(*sizes)
+    return _accumulate(stack([bands.where(~opens), opened]), "band", "arr_usd")
+
+
 def _accumulate(steps: DataFrame, *size: str) -> DataFrame:
     """Add the month's totals, and running totals from its largest step down."""
     month = Window.partitionBy("metric_month")

@@ -50,7 +50,8 @@ def monthly_support_extract(tickets: DataFrame) -> DataFrame:
         (F.unix_micros("closed_at") - F.unix_micros("opened_at")).alias("duration"),
     )
     is_closed = F.col("duration").isNotNull()
-    ranked = with_running_totals(timed.distinct(), group, ["duration", "ticket_id"], closed=is_closed.cast("int"))
+    fastest_first = ["duration", "ticket_id"]
+    ranked = with_running_totals(timed.distinct(), group, fastest_first, closed=is_closed.cast("int"))
     is_middle = (F.col("running_closed") * 2 - F.col("total_closed")).between(0, 2)
     return ranked.groupBy(*group).agg(
         F.count("*").alias("support_tickets"),

@@ -8,10 +8,10 @@ and the calendar bounds every window over an account.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import stack
 from arrbook.functions.months import month_number, month_of
 from arrbook.functions.numbers import mean, or_zero
 from arrbook.functions.signals import utilization
-from arrbook.operators.selection import stack
 
 ACCOUNT_MONTH = ["account_id", "metric_month"]
 BILLING_MEASURES = ("invoiced_amount_usd", "avg_discount_pct", "avg_days_to_pay")
@@ -132,7 +132,7 @@ def account_monthly_health(accounts: DataFrame, unique_metrics: DataFrame, billi
 
 
 def with_corrected_priors(kept: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Slot ``fresh`` fact rows in among ``kept`` ones. Returns them and the kept rows whose prior values moved."""
+    """The ``fresh`` fact rows slotted in among ``kept`` ones, and the kept rows whose prior values move."""
     priors = F.struct(*_PRIOR_VALUES.values())
     return (
         stack([kept.withColumn("stored_priors", priors), fresh])

@@ -10,7 +10,7 @@ from arrbook.operators.facts import distinct_invoices, distinct_metrics, timelin
 
 
 def subscription_spells(months: DataFrame, latest_month: Column) -> DataFrame:
-    """Each unbroken run of active calendar months, and whether it goes on, turned inactive or went missing."""
+    """Each unbroken run of active months, and whether it goes on, turned inactive or went missing."""
     month = F.col("month_no")
     spells = (
         months.withColumn("reports_next_month", F.lead(month).over(timeline()) == month + 1)
@@ -79,13 +79,13 @@ def churn_survival_curve(accounts: DataFrame, metrics: DataFrame, latest_month:
         )
     )
     segment = Window.partitionBy("segment")
-    survival = F.product(1 - ratio("lost_accounts", "exposed_accounts")).over(segment.orderBy("tenure_months"))
+    survives_month = 1 - ratio("lost_accounts", "exposed_accounts")
     return (
         tenures.groupBy("segment", "tenure_months")
         .agg(F.count("*").alias("accounts"), F.count_if("is_lost").alias("lost_accounts"))
         .withColumn("exposed_accounts", F.sum("accounts").over(segment.orderBy(F.desc("tenure_months"))))
         .select("segment", "tenure_months", "exposed_accounts", "lost_accounts")
-        .withColumn("survival_pct", survival)
+        .withColumn("survival_pct", F.product(survives_month).over(segment.orderBy("tenure_months")))
     )
 
 

@@ -10,11 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import stack
 from arrbook.functions.months import month_number, month_number_of
 from arrbook.functions.numbers import or_zero, total
 from arrbook.functions.signals import MOVEMENTS, is_active, is_paying
 from arrbook.operators.revenue import with_opening_arr
-from arrbook.operators.selection import in_latest_month, stack
+from arrbook.operators.selection import in_latest_month
 from arrbook.sources.schemas import SCHEMAS
 from arrbook.sources.scratch import materialize
 
@@ -80,13 +81,14 @@ def mart_reconciliation(
 
 
 def source_violations(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Every distinct source row that breaks a rule, as JSON, once per rule and with how many copies offend."""
+    """Every distinct source row that breaks a rule, as JSON, once per rule and with its offending copies."""
     accounts, metrics = sources["raw_accounts"], sources["raw_monthly_metrics"]
     invoices = sources["raw_invoices"]
     reporting = metrics.select("account_id", F.lit(True).alias("has_metrics")).distinct()
     signups = accounts.select("account_id", "signup_date", F.lit(True).alias("is_known"))
     # There are usually few strangers, and then the invoices need no shuffle on their skewed account.
-    strangers = materialize(invoices.select("account_id").distinct().join(accounts, "account_id", "left_anti"))
+    invoiced = invoices.select("account_id").distinct()
+    strangers = materialize(invoiced.join(accounts, "account_id", "left_anti"))
     evidence = {
         "raw_accounts": accounts.join(reporting, "account_id", "left").withColumn("copies", F.lit(1)),
         "raw_monthly_metrics": _with_copies(metrics).join(signups, "account_id", "left"),

@@ -36,7 +36,7 @@ def renewal_accounts(months: DataFrame) -> DataFrame:
 
 
 def renewal_windows(totals: DataFrame) -> DataFrame:
-    """Active accounts, their ARR, health and interventions per month and renewal group, from monthly totals."""
+    """Active accounts, ARR, health and interventions per month and renewal group, from monthly totals."""
     groups = totals.where(F.col("renewal_window").isNotNull()).groupBy("metric_month", *RENEWAL_GROUP)
     return groups.agg(
         F.sum("active_accounts").alias("accounts_due"),

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import stack
 from arrbook.functions.months import month_label, month_number
 from arrbook.functions.numbers import or_zero, ratio, rounded_ratio, sums, total
 from arrbook.functions.signals import MOVEMENTS, is_paying, movements
 from arrbook.operators.facts import timeline
-from arrbook.operators.selection import stack
 
 BRIDGE_MEASURES = (*MOVEMENTS, "ending_arr_usd")
 
@@ -48,7 +48,7 @@ def bridge_increments(counted: DataFrame, arrived: DataFrame) -> DataFrame:
         "counted_prior": F.last(F.when(was_counted, or_zero("arr_usd")), ignorenulls=True).over(earlier),
         "is_repeat": F.lag("metric_month").over(history).eqNullSafe(F.col("metric_month")),
     }
-    both = stack([counted.withColumn("was_counted", F.lit(True)), arrived.withColumn("was_counted", F.lit(False))])
+    both = stack([counted.withColumn("was_counted", F.lit(True)), arrived]).fillna({"was_counted": False})
     now, then = movements(), movements(prior="counted_prior")
     differences = {name: now[name] - F.when(was_counted, then[name]).otherwise(0) for name in MOVEMENTS}
     rows = both.withColumns(priors).where(~F.col("is_repeat"))

@@ -8,11 +8,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import stack
 from arrbook.functions.months import month_number_of, utc_date
 from arrbook.functions.numbers import rounded_ratio, sums, total
 from arrbook.functions.signals import MOVEMENTS, exposed_arr, is_active
 from arrbook.operators.changes import latest
-from arrbook.operators.selection import stack
 from arrbook.operators.totals import health_means
 
 CUBE_DIMENSIONS = ("region", "segment", "acquisition_channel")
@@ -53,9 +53,10 @@ def scorecard_cube(totals: DataFrame) -> DataFrame:
         for kept in combinations(CUBE_DIMENSIONS, size)
     ]
     measures = ("active_accounts", "arr_usd", *MOVEMENTS, "renewal_exposure_usd")
+    level = F.grouping_id().cast("int").alias("rollup_level")
     return (
         totals.groupingSets(levels, "metric_month", *CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rollup_level"), *(total(name).alias(name) for name in measures))
+        .agg(level, *(total(name).alias(name) for name in measures))
         .select("metric_month", "rollup_level", *CUBE_DIMENSIONS, *measures)
     )
 

@@ -1,7 +1,6 @@
-"""Ways to pick, number and combine rows that several analyses share."""
+"""Pick, number and name the rows of report lists."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,15 +34,3 @@ def in_latest_month(mart: DataFrame) -> DataFrame:
 def row_key(columns: Iterable[str]) -> Column:
     """The columns as one text, joined by ``|`` with null as empty text."""
     return F.concat_ws("|", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns))
-
-
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which null keys match each other. The key columns are those of ``left``."""
-    renamed = {key: f"right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrbook.operators.selection import stack
+from arrbook.functions.frames import stack
 
 SEAT = ["account_id", "user_id"]
 PAUSE_SECONDS = 30 * 60

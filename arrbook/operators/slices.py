@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrbook.operators.selection import join_null_safe
+from arrbook.functions.frames import join_null_safe
 from arrbook.sources.scratch import materialize
 
 SLICE = "slice_no"
@@ -25,7 +25,7 @@ def cut_into_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 
 
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Deal out the slices evenly before a window per group and slice; hashing would double some of them up."""
+    """Deal out the slices evenly before a window per group and slice; hashing would double some up."""
     tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return sliced.repartitionById(tasks, SLICE)
 

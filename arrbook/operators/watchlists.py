@@ -102,7 +102,8 @@ def _meaningful_campaigns(efficiency: DataFrame) -> DataFrame:
 
 
 def _best_activation_first() -> list[Column]:
-    return [F.desc("ninety_day_activation_pct"), F.desc("new_accounts"), *_lowest(["cac_proxy_usd", *CAMPAIGN])]
+    cheapest_first = _lowest(["cac_proxy_usd", *CAMPAIGN])
+    return [F.desc("ninety_day_activation_pct"), F.desc("new_accounts"), *cheapest_first]
 
 
 def _lowest(columns: Iterable[str]) -> list[Column]:

@@ -27,7 +27,7 @@ def monthly_support_extract(spark: SparkSession, source_dir: str, output_dir: st
 def approx_rolling_active_accounts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a mergeable sketch per month and region, and estimate the accounts active in the trailing year."""
+    """Store a mergeable sketch per month and region, and estimate the trailing year's active accounts."""
     monthly = sketches.active_account_sketches(Book(spark, source_dir).months)
     stored = Warehouse(spark, output_dir).replace("active_account_sketches", monthly)
     return sketches.rolling_active_accounts(stored)

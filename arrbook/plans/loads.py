@@ -17,7 +17,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, output_dir: str | No
 
 @query
 def source_csv_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered CSV lines into the four raw tables, quarantine bad ones and return every line's status."""
+    """Load delivered CSV lines into the raw tables, quarantine bad ones and return every line's status."""
     lines = Book(spark, source_dir).table("raw_extract_lines")
     return extracts.load_extracts(Warehouse(spark, output_dir), lines)
 

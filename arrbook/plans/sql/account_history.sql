@@ -7,7 +7,8 @@ WITH edits AS (
     QUALIFY row_number() OVER (PARTITION BY account_id, changed_at ORDER BY change_id DESC) = 1
 ),
 openings AS (
-    SELECT * FROM edits QUALIFY crm IS DISTINCT FROM lag(crm) OVER (PARTITION BY account_id ORDER BY changed_at)
+    SELECT * FROM edits
+    QUALIFY crm IS DISTINCT FROM lag(crm) OVER (PARTITION BY account_id ORDER BY changed_at)
 )
 SELECT
     *,

@@ -11,6 +11,7 @@ WITH answers(question_name, list_position, parts) AS (
     UNION ALL SELECT 'accounts_to_review', list_position, [account_id] FROM accounts_to_review
     UNION ALL SELECT 'segment_exposure', list_position, [segment] FROM segment_exposure
     UNION ALL
-    SELECT 'renewal_interventions', list_position, [region, segment, renewal_window] FROM renewal_interventions
+    SELECT 'renewal_interventions', list_position, [region, segment, renewal_window]
+    FROM renewal_interventions
 )
 SELECT *, array_to_string([coalesce(part, '') FOR part IN parts], '|') AS row_key FROM answers

@@ -8,6 +8,7 @@ SELECT
     acquisition_channel,
     count(*) AS new_accounts,
     count(*) FILTER (is_activated) AS activated_accounts,
-    round(((sum(initial_arr_usd) * 1000)::BIGINT // count(initial_arr_usd)) * 0.001, 2) AS avg_first_year_arr_usd
+    round(((sum(initial_arr_usd) * 1000)::BIGINT // count(initial_arr_usd)) * 0.001, 2)
+        AS avg_first_year_arr_usd
 FROM signups
 GROUP BY ALL

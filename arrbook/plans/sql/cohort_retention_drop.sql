@@ -5,7 +5,8 @@
 WITH falls AS (
     SELECT
         *,
-        lag(retained_accounts) OVER (PARTITION BY cohort_month ORDER BY metric_month) - retained_accounts AS fall
+        lag(retained_accounts) OVER (PARTITION BY cohort_month ORDER BY metric_month) - retained_accounts
+            AS fall
     FROM cohort_retention
     WHERE months_since_signup >= 0
 )

@@ -4,7 +4,8 @@
 --   sql_generated bigint, new_accounts bigint, activated_accounts bigint, qualified_pct double,
 --   win_pct double, cost_per_activated_usd double
 WITH entries AS (
-    SELECT *, (spend_month || '-01')::DATE AS entry_date, channel AS acquisition_channel FROM raw_marketing_spend
+    SELECT *, (spend_month || '-01')::DATE AS entry_date, channel AS acquisition_channel
+    FROM raw_marketing_spend
     UNION ALL BY NAME
     SELECT *, signup_date AS entry_date FROM signups WHERE signup_date IS NOT NULL
 ),

@@ -2,7 +2,8 @@
 -- returns: table_name string, rule_name string, rows_checked bigint, violations bigint
 WITH counts(table_name, rows_checked, offenders) AS (
     SELECT 'raw_accounts', count(*), MAP {
-        'missing_attribute': count(*) FILTER (region || segment || acquisition_channel || signup_date IS NULL),
+        'missing_attribute':
+            count(*) FILTER (region || segment || acquisition_channel || signup_date IS NULL),
         'no_metrics': count(*) FILTER (account_id NOT IN (SELECT account_id FROM raw_monthly_metrics))
     }
     FROM raw_accounts

@@ -4,4 +4,5 @@
 WITH raw_monthly_metrics AS (SELECT * FROM merged_metrics)
 SELECT *
 FROM {{risk_score_history}}
-WHERE (account_id, metric_month) IN (SELECT (account_id, max(metric_month)) FROM merged_metrics GROUP BY account_id)
+WHERE (account_id, metric_month)
+    IN (SELECT (account_id, max(metric_month)) FROM merged_metrics GROUP BY account_id)

@@ -9,9 +9,16 @@ WITH paused AS (
     WINDOW seat AS (PARTITION BY account_id, user_id ORDER BY event_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (starts_session) OVER (PARTITION BY account_id, user_id ORDER BY event_at) AS run
+    SELECT
+        *,
+        count(*) FILTER (starts_session) OVER (PARTITION BY account_id, user_id ORDER BY event_at) AS run
     FROM paused
 )
-SELECT account_id, user_id, min(event_at) AS session_start, max(event_at) AS session_end, count(*) AS event_count
+SELECT
+    account_id,
+    user_id,
+    min(event_at) AS session_start,
+    max(event_at) AS session_end,
+    count(*) AS event_count
 FROM numbered
 GROUP BY account_id, user_id, run

@@ -19,7 +19,9 @@ pricing AS (
     GROUP BY ALL
 ),
 adoption AS (
-    SELECT strftime(signup_date, '%Y-%m') AS cohort_month, avg(feature_adoption_pct) AS avg_feature_adoption_pct
+    SELECT
+        strftime(signup_date, '%Y-%m') AS cohort_month,
+        avg(feature_adoption_pct) AS avg_feature_adoption_pct
     FROM account_months
     WHERE active_flag = 1 AND months_since_signup BETWEEN 0 AND 11
     GROUP BY ALL

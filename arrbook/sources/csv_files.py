@@ -38,7 +38,7 @@ def record_place() -> list[Column]:
 
 
 def with_record_numbers(records: DataFrame, folder: str) -> DataFrame:
-    """Turn :func:`record_place` into ``record_no``, which counts from 1 through a folder's files in name order.
+    """Turn :func:`record_place` into ``record_no``, counted from 1 through a folder's files in name order.
 
     The column ``folder`` tells the folders apart. Records are numbered within their own file, and only the
     counts per file are brought together.

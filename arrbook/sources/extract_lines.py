@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrbook.operators.selection import stack
+from arrbook.functions.frames import stack
 from arrbook.sources.schemas import CORE_SOURCES, KEYS, REQUIRED_COLUMNS, SCHEMAS
 
 LOADED = "loaded"
@@ -33,9 +33,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", pieces)
         .withColumn("fields", F.when(cover_the_line, F.transform("fields", _unquoted)))
     )
-    # One branch per table: all four sets of rules in one generated method are too long for the JVM to compile.
+    # One branch per table: all the rules in one generated method are too long for the JVM to compile.
     return stack(
-        split.where(F.col("source_table") == table).withColumn("status", _status(table)) for table in CORE_SOURCES
+        split.where(F.col("source_table") == table).withColumn("status", _status(table))
+        for table in CORE_SOURCES
     )
 
 
@@ -59,7 +60,7 @@ def typed_rows(validated: DataFrame, table: str, last_per_key: bool = False) ->
 
 
 def load_receipt(validated: DataFrame) -> DataFrame:
-    """Each line's status and, if it loaded, its first field and its dollar amount, for the sender to check."""
+    """Each line's status and, if it loaded, its first field and dollar amount, for the sender to check."""
     loaded = F.col("status") == LOADED
     amounts = [
         F.when(F.col("source_table") == table, _value(place).try_cast(field.dataType))

@@ -13,25 +13,25 @@ def join(folder: str, *parts: str) -> str:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def modified_at(spark: SparkSession, location: str) -> int:
     """When a file or folder last changed, in milliseconds; 0 where the file system does not say."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.getFileStatus(path).getModificationTime()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI of a location, so that two spellings of it compare equal."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     if not system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
@@ -39,12 +39,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small UTF-8 file, replacing its earlier contents."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     with closing(system.create(path, True)) as stream:
         stream.write(text.encode("utf-8"))
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """PySpark has no file system API of its own, so this goes to Hadoop's."""
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location; PySpark has no file system API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from arrbook.functions.frames import join_null_safe
 from arrbook.functions.numbers import sums
-from arrbook.operators.selection import join_null_safe
 from arrbook.sources import files
 
 REMOVED = "is_removed"
@@ -52,21 +52,24 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest. Version -1 is the empty table."""
-        snapshot, later = self._layers(self.latest_version() if version is None else version)
-        if later is None:
-            return self._present(snapshot)
-        untouched = join_null_safe(snapshot, later.select(*self.key), self.key, "left_anti")
-        return self._present(untouched.union(self._last_per_key(later)))
+        rows, later = self._snapshot(self.latest_version() if version is None else version)
+        if later:
+            changes = self._scan(_CHANGES, later)
+            untouched = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
+            rows = untouched.union(changes if len(later) == 1 else self._last_per_key(changes))
+        return self._present(rows)
 
     def lookup(self, version: int, wanted: DataFrame) -> DataFrame:
-        """The rows as of a version that match ``wanted``, which holds non-null values of leading key columns.
+        """The rows as of a version that match ``wanted``, which holds non-null values of some key columns.
 
         They are picked straight from the scans, so a small batch does not shuffle the whole table.
         """
-        snapshot, later = self._layers(version)
-        if later is None:
-            return self._present(snapshot.join(wanted, wanted.columns, "left_semi"))
-        return self._present(self._last_per_key(snapshot.union(later).join(wanted, wanted.columns, "left_semi")))
+        rows, later = self._snapshot(version)
+        if not later:
+            return self._present(rows.join(wanted, wanted.columns, "left_semi"))
+        matching = rows.union(self._scan(_CHANGES, later)).join(wanted, wanted.columns, "left_semi")
+        # Callers go on to group by the same columns, and can then reuse this shuffle.
+        return self._present(self._last_per_key(matching.repartition(*wanted.columns)))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version upserted."""
@@ -92,14 +95,13 @@ class KeyedTable:
         totals = both.groupBy(*self.key).agg(*sums(*measures), F.max("is_increment").alias("is_changed"))
         self.commit(version, totals.where("is_changed"))
 
-    def _layers(self, version: int) -> tuple[DataFrame, DataFrame | None]:
-        """The newest snapshot up to a version, and the changes since if there are any."""
+    def _snapshot(self, version: int) -> tuple[DataFrame, range]:
+        """The newest snapshot up to a version, and the versions that have changed it since."""
         if version < 0:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls, F.lit(False).alias(REMOVED)).limit(0), None
+            return self.spark.range(1).select(*nulls, F.lit(False).alias(REMOVED)).limit(0), range(0)
         base = max(self._newest(_SNAPSHOTS, up_to=version), 0)
-        snapshot = self._scan(_SNAPSHOTS if base else _CHANGES, [base])
-        return snapshot, self._scan(_CHANGES, range(base + 1, version + 1)) if version > base else None
+        return self._scan(_SNAPSHOTS if base else _CHANGES, [base]), range(base + 1, version + 1)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)

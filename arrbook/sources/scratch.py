@@ -32,7 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and return a scan of it.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size of the rows.
+    The folder is made here, and goes away again when the application ends.
     """
-    location = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    spark = rows.sparkSession
+    location = new_folder(spark, "step")
+    rows.write.mode("errorifexists").parquet(location)
+    system, path = files.resolve(spark, location)
+    system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(location)

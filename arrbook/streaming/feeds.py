@@ -18,7 +18,7 @@ def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
 def backfill(job: StreamJob, book: Book, batches: int = BACKFILL_BATCHES) -> DataFrame:

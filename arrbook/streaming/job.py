@@ -47,8 +47,13 @@ class StreamJob(ABC):
         return files.join(self.location, *parts)
 
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """Start the job with a trigger such as ``processingTime="5 minutes"``."""
-        with _default_settings(feed.sparkSession, _STATE_SETTINGS):
+        """Start the job with a trigger such as ``processingTime="5 minutes"``.
+
+        The first start fixes the number of state partitions for good, at ``spark.sql.shuffle.partitions``
+        or, if that was never set, at the number of cores.
+        """
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _default_settings(feed.sparkSession, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
             return [
                 writer.option("checkpointLocation", self.path("checkpoints", name)).trigger(**trigger).start()
                 for name, writer in self.writers(feed).items()

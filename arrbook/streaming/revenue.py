@@ -34,7 +34,8 @@ class LiveBridge(StreamJob):
         return self._bridge.read()
 
     def _apply(self, metrics: DataFrame, batch: int) -> None:
-        self._balances.commit(batch, distinct_metrics(metrics).join(self._accounts, "account_id", "left_semi"))
+        known = distinct_metrics(metrics).join(self._accounts, "account_id", "left_semi")
+        self._balances.commit(batch, known)
         arrived = self._balances.changes(batch)
         before = self._balances.lookup(batch - 1, arrived.select("account_id").distinct())
         self._bridge.add(batch, bridge_increments(before, arrived))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from arrbook.functions.frames import stack
 from arrbook.functions.months import month_of, utc_date
 from arrbook.operators.facts import ACCOUNT_MONTH
-from arrbook.operators.selection import stack
 from arrbook.policy import MANY_TICKETS
 from arrbook.sources.keyed_table import KeyedTable
 from arrbook.streaming.copies import first_arrivals
@@ -38,7 +38,8 @@ class TicketPressure(StreamJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         owned = feed.where(F.col("account_id").isNotNull()).select("ticket_id", "account_id", "opened_at")
-        tickets = first_arrivals(owned, ["ticket_id"]).withColumn("metric_month", month_of(utc_date("opened_at")))
+        month = month_of(utc_date("opened_at"))
+        tickets = first_arrivals(owned, ["ticket_id"]).withColumn("metric_month", month)
         return {"alerts": tickets.writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from arrbook.functions.frames import join_null_safe
 from arrbook.functions.months import utc_date
 from arrbook.operators import sessions
-from arrbook.operators.selection import join_null_safe
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
 from arrbook.streaming.copies import first_arrivals
 from arrbook.streaming.job import StreamJob
@@ -20,6 +20,7 @@ _DAYS = """
     usage_date date, region string, product_area string, event_count bigint, active_accounts bigint,
     late_events bigint
 """
+_SESSION_KEY = [*sessions.SEAT, "session_start"]
 _SESSIONS = """
     account_id string, user_id bigint, session_start timestamp, session_end timestamp, event_count bigint
 """
@@ -58,9 +59,8 @@ class DailyUsage(StreamJob):
     def _apply(self, events: DataFrame, batch: int) -> None:
         # The catalogue lists the product's features and does not grow with the data.
         per_visit = events.join(F.broadcast(self._features), "feature_code", "left").groupBy(*_VISIT_KEY)
-        self._visits.commit(
-            batch, per_visit.agg(F.count("*").alias("event_count"), F.count_if("is_late").alias("late_events"))
-        )
+        counts = per_visit.agg(F.count("*").alias("event_count"), F.count_if("is_late").alias("late_events"))
+        self._visits.commit(batch, counts)
         visits = self._visits.changes(batch)
         (earliest_day,) = visits.agg(F.min("usage_date")).first()
         known = (
@@ -89,7 +89,7 @@ class UsageSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, [*sessions.SEAT, "session_start"])
+        self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, _SESSION_KEY)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         events = feed.where(F.col("user_id").isNotNull()).select("event_id", *sessions.SEAT, "event_at")

@@ -5,8 +5,8 @@ from html import escape
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import stack
 from arrbook.operators import watchlists
-from arrbook.operators.selection import stack
 from arrbook.sources import files
 from arrbook.warehouse.marts import Marts
 from arrbook.warehouse.snapshot import headline_figures

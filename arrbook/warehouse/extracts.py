@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
 from arrbook.concurrency import for_each
+from arrbook.functions.frames import stack
 from arrbook.functions.numbers import total
-from arrbook.operators.selection import stack
 from arrbook.sources import csv_files, extract_lines
 from arrbook.sources.schemas import CORE_SOURCES, SCHEMAS
 from arrbook.sources.scratch import materialize
@@ -36,7 +36,11 @@ def load_extracts(warehouse: Warehouse, lines: DataFrame, last_per_key: bool = F
 
 def export_sources(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> None:
     """Replace each source's CSV folder, repeats included."""
-    for_each(warehouse.spark, sources, lambda name: csv_files.write_csv(sources[name], warehouse.csv_folder(name)))
+
+    def export(name: str) -> None:
+        csv_files.write_csv(sources[name], warehouse.csv_folder(name))
+
+    for_each(warehouse.spark, sources, export)
 
 
 def exported_source_profile(warehouse: Warehouse) -> DataFrame:

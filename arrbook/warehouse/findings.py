@@ -5,10 +5,11 @@ import re
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import stack
 from arrbook.operators import watchlists
 from arrbook.operators.channels import CAMPAIGN
 from arrbook.operators.renewals import RENEWAL_GROUP
-from arrbook.operators.selection import row_key, stack
+from arrbook.operators.selection import row_key
 from arrbook.sources import files
 from arrbook.warehouse.marts import Marts, reporting_month
 from arrbook.warehouse.store import REPORTS, Warehouse

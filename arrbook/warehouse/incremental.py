@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrbook.book import Book
+from arrbook.functions.frames import stack
 from arrbook.operators import facts
 from arrbook.operators.changes import upserts
-from arrbook.operators.selection import stack
 from arrbook.sources import files
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
 
@@ -79,7 +79,8 @@ class HealthTarget:
         self._winners = metrics_target(files.join(location, "winners"), book.metrics.limit(0))
         billing, key = facts.invoice_monthly(book.invoices), facts.ACCOUNT_MONTH
         self._billing = KeyedTable.starting_from(files.join(location, "billing"), billing, key).read()
-        health = facts.account_monthly_health(book.accounts, facts.distinct_metrics(book.metrics), self._billing)
+        metrics = facts.distinct_metrics(book.metrics)
+        health = facts.account_monthly_health(book.accounts, metrics, self._billing)
         self._fact = KeyedTable.starting_from(files.join(location, "fact"), health, key)
 
     def apply(self, delivery: int, changes: DataFrame) -> None:

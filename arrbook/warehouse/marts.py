@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from arrbook.book import Book
 from arrbook.concurrency import for_each, together
+from arrbook.functions.frames import stack
 from arrbook.operators import channels, cohorts, renewals, revenue, risk, scorecards
-from arrbook.operators.selection import row_key, stack
+from arrbook.operators.selection import row_key
 from arrbook.sources import csv_files
 from arrbook.sources.scratch import materialize
 from arrbook.warehouse.store import Warehouse

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from arrbook.book import Book, BookWithFact
 from arrbook.concurrency import for_each, together
+from arrbook.functions.frames import stack
 from arrbook.functions.numbers import total
-from arrbook.operators.selection import stack
 from arrbook.sources import files
 from arrbook.sources.schemas import CORE_SOURCES
 from arrbook.warehouse.executive import publish_executive_summary

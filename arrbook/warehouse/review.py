@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrbook.concurrency import for_each
+from arrbook.functions.frames import stack
 from arrbook.operators import quality, questions
 from arrbook.operators.channels import CAMPAIGN
 from arrbook.operators.renewals import RENEWAL_GROUP
-from arrbook.operators.selection import row_key, stack
+from arrbook.operators.selection import row_key
 from arrbook.warehouse.marts import MARTS
 from arrbook.warehouse.store import ANSWERS, QUARANTINE, Warehouse
 

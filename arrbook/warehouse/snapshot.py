@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from arrbook.functions.frames import stack
 from arrbook.operators import watchlists
-from arrbook.operators.selection import stack
 from arrbook.sources import files
 from arrbook.warehouse.marts import Marts, reporting_month
 from arrbook.warehouse.store import REPORTS, Warehouse

@@ -46,7 +46,7 @@ class Warehouse:
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def replace_by_month(self, name: str, rows: DataFrame, keep_other_months: bool = False) -> DataFrame:
-        """Replace a table that is partitioned by month, or only the months in ``rows``, and return all of it."""
+        """Replace a table partitioned by month, or only the months in ``rows``, and return all of it."""
         location = parquet_location(self.path(TABLES), name)
         writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
         writer.mode("overwrite").partitionBy("metric_month").parquet(location)

@@ -18,7 +18,7 @@ _REGIONS = ["North", "North", "north", "North ", "Süd", "a|b", None]
 _SEGMENTS = ["large", "large", "small", "SMALL", None]
 _CHANNELS = ["ads", "ads", "partner", None]
 _NAMES = ['Comma, "Quote" & Co', " padded ", "two\nlines", "cr\r\nlf", "back\\slash\\", "<b>😀</b>", "", None]
-_FEATURES = [("view", "core", True), ("edit", "core", True), ("sync", "links", True), ("tidy", "admin", False)]
+_FEATURES = [("view", "core", True), ("edit", "core", True), ("sync", "links", True), ("tidy", "ops", False)]
 _MEASURES = {
     "arr_usd": ["0", "0", "1200", "1200", "1200", "1248", "2400.01", "99.99", "-50", None],
     "active_flag": [1, 1, 1, 1, 1, 1, 1, 0, None, 2],
@@ -141,9 +141,10 @@ def _metric_changes(dice: random.Random) -> list[dict]:
 
 
 def _account_changes(dice: random.Random) -> list[dict]:
+    instants = [_JUNE + timedelta(days) - n * _TICK for days in range(-270, 270, 30) for n in range(3)]
     return [
         {
-            **_change(dice, number, _JUNE + timedelta(days=dice.randrange(-9, 9) * 30) - dice.randrange(3) * _TICK),
+            **_change(dice, number, dice.choice(instants)),
             "account_id": _some_account(dice),
             "account_name": "Renamed",
             "region": dice.choice(["North"] * 6 + ["West", None]),
@@ -165,12 +166,13 @@ def _tickets(dice: random.Random) -> list[dict]:
     tickets = []
     for number in range(300):
         opened_at = _JUNE + timedelta(days=dice.choice([-31, 0, 0, 9, 30, 61])) - dice.randrange(2) * _TICK
+        closings = [opened_at + timedelta(hours=hours) for hours in (-1, 0, 1, 1, 50)]
         tickets.append(
             {
                 "ticket_id": number,
                 "account_id": _some_account(dice, None),
                 "opened_at": opened_at,
-                "closed_at": dice.choice([None, *(opened_at + timedelta(hours=n) for n in (-1, 0, 1, 1, 50))]),
+                "closed_at": dice.choice([None, *closings]),
                 "theme": dice.choice(["billing", "Billing", "access", None]),
                 "csat_score": dice.choice(["20.01", "80", None]),
                 "body": dice.choice(["The tax line is wrong.", "LOGIN CODE expired", "こんにちは", " ", "", None]),
@@ -183,6 +185,7 @@ def _events(dice: random.Random) -> list[dict]:
     events = []
     for number in range(900):
         event_at = _JUNE + timedelta(days=dice.choice([-31, 0, 0, 61]), minutes=15 * dice.randrange(-20, 20))
+        delay = timedelta(hours=dice.choice([-1, 0, 24, 300])) + dice.randrange(2) * _TICK
         events.append(
             {
                 "event_id": number,
@@ -190,7 +193,7 @@ def _events(dice: random.Random) -> list[dict]:
                 "user_id": dice.choice([1, 1, 2, 3, None]),
                 "feature_code": dice.choice(["view", "edit", "sync", "tidy", "View", "gone", None]),
                 "event_at": event_at + dice.choice([0, 0, 1]) * _TICK,
-                "received_at": event_at + timedelta(hours=dice.choice([-1, 0, 24, 300])) + dice.randrange(2) * _TICK,
+                "received_at": event_at + delay,
             }
         )
     return events
@@ -198,7 +201,7 @@ def _events(dice: random.Random) -> list[dict]:
 
 def _extract_lines(dice: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
     """The four extracts as CSV lines, about a fifth of them deliberately damaged."""
-    junk = ["", '""', " 1", "1e3", "+1", "1.", "1.00001", "٣", "2024-13", "2023-02-29", "9" * 20, 'a"b', '"a"b', "7"]
+    junk = ["", '""', " 1", "1e3", "+1", "1.", "1.00001", "٣", "2024-13", "2023-02-29", "9" * 20, "7"]
     lines = []
     for table, records in tables.items():
         names = SCHEMAS[table].names
@@ -206,7 +209,7 @@ def _extract_lines(dice: random.Random, tables: dict[str, list[dict]]) -> list[d
         for record in records:
             fields = [_csv_field(record[name], always_quote=dice.random() < 0.1) for name in names]
             if dice.random() < 0.2:
-                fields[dice.randrange(len(fields))] = dice.choice([*junk, "x,y", '"open'])
+                fields[dice.randrange(len(fields))] = dice.choice([*junk, "x,y", '"open', 'a"b', '"a"b'])
             texts.append(",".join(fields))
         lines += [
             {"source_table": table, "file_name": f"{table}.csv", "line_no": number, "line_text": text}

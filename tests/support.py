@@ -141,8 +141,9 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted by the exact columns first, so that a last-digit difference in a float cannot reorder rows."""
 
     def key(row: tuple) -> tuple:
-        exact = [(value is not None, 0 if value is None or isinstance(value, float) else value) for value in row]
-        return exact, [value for value in row if isinstance(value, float)]
+        exact = [0 if isinstance(value, float) else value for value in row]
+        floats = [value for value in row if isinstance(value, float)]
+        return [(value is not None, value) for value in exact], floats
 
     return sorted(rows, key=key)
 

@@ -23,7 +23,8 @@ def test_rounded_ratio_agrees_with_exact_fractions(spark, places):
     ties = [(2900, 800), (3804185, 200), (201, 200), (-201, 200), (201, -200), (1, 20_000)]
     just_below_a_tie = [(5 * 10**12 - 1, 10**17), (5 * 10**14 - 1, 10**17)]
     anything = [(dice.randint(-10**9, 10**9), dice.choice([-64, 3, 8, 40, 20_000])) for _ in range(300)]
-    pairs = [(Decimal(top) / 100, Decimal(bottom) / 100) for top, bottom in ties + just_below_a_tie + anything]
+    cents = ties + just_below_a_tie + anything
+    pairs = [(Decimal(top) / 100, Decimal(bottom) / 100) for top, bottom in cents]
     rows = spark.createDataFrame(pairs, "top decimal(28,2), bottom decimal(28,2)")
     for top, bottom, rounded in rows.withColumn("rounded", rounded_ratio("top", "bottom", places)).collect():
         assert rounded == _half_away_from_zero(Fraction(top) / Fraction(bottom), places)

@@ -23,7 +23,10 @@ from tests.support import (
 )
 
 _LOADS = {
-    "metrics_merge": ("raw_metric_changes", lambda folder, book: incremental.metrics_target(folder, book.metrics)),
+    "metrics_merge": (
+        "raw_metric_changes",
+        lambda folder, book: incremental.metrics_target(folder, book.metrics),
+    ),
     "accounts_upsert": (
         "raw_account_changes",
         lambda folder, book: incremental.accounts_target(folder, book.accounts),
@@ -37,7 +40,8 @@ def merged_dir(awkward_dir, tmp_path_factory):
     """The awkward book as it would be extracted after all metric changes."""
     names = SCHEMAS["raw_monthly_metrics"].names
     metrics = [dict(zip(names, row)) for row in run_sql(awkward_dir, definition("merged_metrics"))]
-    return write_book(tmp_path_factory.mktemp("merged"), **{**awkward_tables(), "raw_monthly_metrics": metrics})
+    tables = {**awkward_tables(), "raw_monthly_metrics": metrics}
+    return write_book(tmp_path_factory.mktemp("merged"), **tables)
 
 
 @pytest.mark.parametrize("name", _LOADS)

@@ -98,7 +98,7 @@ def test_forecast_shows_true_actuals_and_beats_standing_still(spark, any_dir, la
     assert all(0 <= row[4] < float("inf") for row in rows)
     if any_dir == large_dir:
         tested = [row for row in rows if row[3] is not None]
-        standing_still = sum(abs(actual - arr[region, segment, 0]) for region, segment, _, actual, _ in tested)
+        standing_still = sum(abs(actual - arr[(*group, 0)]) for *group, _, actual, _ in tested)
         assert sum(abs(actual - predicted) for *_, actual, predicted in tested) < standing_still
 
 
@@ -125,10 +125,10 @@ def test_payment_delays_cover_recent_invoices_and_beat_the_median(spark, any_dir
 
 
 def test_payment_delays_learn_nothing_from_payments_after_the_cut_off(spark):
-    payments_made = [("settled", "2024-01-01", 10), ("paid late", "2024-06-01", 90), ("recent", "2024-12-31", 50)]
+    history = [("settled", "2024-01-01", 10), ("late", "2024-06-01", 90), ("recent", "2024-12-31", 50)]
     records = [
         {"invoice_id": name, "account_id": "A", "invoice_date": day, "days_to_pay": days}
-        for name, day, days in payments_made
+        for name, day, days in history
     ]
     accounts, invoices = source_frame(spark, "raw_accounts", []), source_frame(spark, "raw_invoices", records)
     assert_same_rows(rows_of(payments.predict_payment_delays(accounts, invoices)), [("recent", 50, 10)])
@@ -157,23 +157,26 @@ def test_themes_with_one_label_or_none_to_learn_from(spark, tmp_path, earlier_th
     assert rows_of(result)[-1] == (2, "never seen before", earlier_theme)
 
 
-def test_a_planted_topic_is_found_whole_and_a_named_theme_is_not(spark):
-    # Ticket texts made up for the test.
-    risky = ["Kind regards. The data residency rules worry us", "kind regards, DATA RESIDENCY RULES!"]
-    tickets = [(f"R{n}", ["billing", "access"][n % 2], f"{risky[n > 0]}\nBilling portal") for n in range(4)]
-    tickets += [(f"S{n}", "access", "Kind regards. Dark mode") for n in range(4)]
+def test_only_the_planted_topic_is_found_and_it_is_found_whole(spark):
+    # Ticket texts made up for the test: a greeting from everyone, a phrase that names a theme, a wish of
+    # healthy accounts, one account's pet complaint, and the topic.
+    worry = "Kind regards. The data residency rules\nBilling portal"
+    themes = ["billing", "access", "speed"]
+    tickets = [(f"R{n}", themes[n % 3], worry.upper() if n else worry) for n in range(12)]
+    tickets += [(f"S{n}", themes[n % 3], "Kind regards. Dark mode") for n in range(16)]
     tickets += [("R0", None, "Lonely complaint")] * 4
-    records = [dict(zip(("ticket_id", "account_id", "theme", "body"), (n, *row))) for n, row in enumerate(tickets)]
-    scores = [(f"{kind}{n}", score) for kind, score in (("R", 50.0), ("S", 5.0)) for n in range(4)]
+    records = [
+        {"ticket_id": number, "account_id": account, "theme": theme, "body": body}
+        for number, (account, theme, body) in enumerate(tickets)
+    ]
+    scores = [(f"{kind}{n}", score) for kind, score in (("R", 50.0), ("S", 5.0)) for n in range(16)]
 
     topics = ticket_topics.discover_topics(
         spark.createDataFrame(scores, "account_id string, risk_score double"),
         source_frame(spark, "raw_support_tickets", records * 2),
     )
-    assert_same_rows(
-        rows_of(topics, "topic", "high_risk_accounts", "all_tickets", "theme_share", "lift"),
-        [("data residency rules", 4, 4, 0.5, 1.5), ("kind regards", 4, 8, 0.75, 0.75)],
-    )
+    found = rows_of(topics, "topic", "high_risk_accounts", "all_tickets", "theme_share", "lift")
+    assert_same_rows(found, [("data residency rules", 12, 12, 1 / 3, 2)])
 
 
 def test_every_topic_is_quoted_by_its_example_ticket(spark, any_dir, large_dir):
@@ -236,6 +239,7 @@ def test_lifetime_value_equals_the_sum_of_discounted_months(spark, chain_dir):
             months[segment, state] += 0.99**ahead * sum(weights.values())
             weights = step(segment, weights)
     expected = [
-        (*row, months[row[1:3]], None if row[3] is None else months[row[1:3]] * row[3] / 12) for row in accounts
+        (account, segment, state, arr, months[segment, state], arr and months[segment, state] * arr / 12)
+        for account, segment, state, arr in accounts
     ]
     assert_same_rows(rows_of(renewals.account_lifetime_value(spark, chain_dir)), expected)

@@ -10,7 +10,7 @@ from tests.support import rows_of, run_sql
 
 
 def _assert_rolling_counts(estimates, sightings, periods):
-    """``sightings`` are (period number, group, member); ``estimates`` end with one count per period length."""
+    """``sightings`` are (period number, group, member); ``estimates`` end with a count per period length."""
     members = defaultdict(set)
     for period, group, member in sightings:
         members[period, group].add(member)
@@ -31,7 +31,8 @@ def _with_day_numbers(rows):
 
 def test_rolling_accounts_are_within_five_percent(spark, any_dir, tmp_path):
     estimates = rows_of(engagement.approx_rolling_active_accounts(spark, any_dir, tmp_path))
-    active = run_sql(any_dir, f"SELECT metric_month, region, account_id FROM ({definition('renewal_accounts')})")
+    active_months = definition("renewal_accounts")
+    active = run_sql(any_dir, f"SELECT metric_month, region, account_id FROM ({active_months})")
     _assert_rolling_counts(_with_month_numbers(estimates), _with_month_numbers(active), periods=(1, 12))
     assert Warehouse(spark, tmp_path).table("active_account_sketches").count() == len(estimates)
 

@@ -60,11 +60,10 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 
 def test_awkward_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
-    names = ["a,b", '"', '""', 'a\\"b', "\\", " x ", "\t", "a\nb", "a\r\nb", "a\rb", "\r", "#x", "null", "😀", "﻿x"]
-    records = [
-        {"account_id": name, "account_name": name * 3000, "initial_arr_usd": "1234567890123456.70"}
-        for name in names
-    ]
+    names = ["a,b", '"', '""', 'a\\"b', "\\", " x ", "\t", "a\nb", "a\r\nb", "a\rb", "\r"]
+    names += ["#x", "null", "😀", "\ufeffx", "a\u2028b", "a\x00b", "\x00"]
+    amount = "1234567890123456.70"
+    records = [{"account_id": name, "account_name": name * 3000, "initial_arr_usd": amount} for name in names]
     accounts = source_frame(spark, "raw_accounts", records)
     csv_files.write_csv(accounts.coalesce(1), str(tmp_path / "out"))
     assert rows_of(csv_files.read_csv(spark, str(tmp_path / "out"), accounts.schema)) == rows_of(accounts)
@@ -72,15 +71,15 @@ def test_awkward_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_pa
     with part.open(newline="", encoding="utf-8") as text:
         header, *lines = csv.reader(text)
     assert header == accounts.columns
-    assert sorted(lines) == sorted([name, name * 3000, "", "", "", "", "1234567890123456.70"] for name in names)
+    assert sorted(lines) == sorted([name, name * 3000, "", "", "", "", amount] for name in names)
 
 
 def test_records_are_numbered_through_many_files(spark, tmp_path):
     numbers = spark.range(1, 301).selectExpr("id", "'all' AS folder")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         csv_files.write_csv(numbers.repartition(5).orderBy("id"), str(tmp_path / "out"), records_per_file=11)
-    records = csv_files.read_csv(spark, str(tmp_path / "out"), numbers.schema).select("*", *csv_files.record_place())
-    numbered = csv_files.with_record_numbers(records, "folder")
+    records = csv_files.read_csv(spark, str(tmp_path / "out"), numbers.schema)
+    numbered = csv_files.with_record_numbers(records.select("*", *csv_files.record_place()), "folder")
     assert rows_of(numbered, "id", "record_no") == [(number, number) for number in range(1, 301)]
 
 

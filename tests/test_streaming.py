@@ -30,7 +30,8 @@ _JOBS = {
 def _deliver(job, landing, records):
     """Drop one more file into the landing folder and let a run of the job catch up."""
     landing.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(job.source_table, records), landing / f"{len(list(landing.iterdir()))}.parquet")
+    number = len(list(landing.iterdir()))
+    pq.write_table(arrow_table(job.source_table, records), landing / f"{number}.parquet")
     job.catch_up(read_feed(job.spark, str(landing), job.source_table, files_per_batch=1))
 
 
@@ -63,7 +64,10 @@ def test_an_alert_is_appended_once_across_restarts(spark, awkward_dir, tmp_path)
 
 def test_unusable_invoices_are_quarantined_once(spark, tmp_path):
     job = InvoiceTotals(spark, tmp_path / "job")
-    invoices = [{"invoice_id": "undated", "account_id": "A"}, {"invoice_id": "ownerless", "invoice_date": "2024-01-01"}]
+    invoices = [
+        {"invoice_id": "undated", "account_id": "A"},
+        {"invoice_id": "ownerless", "invoice_date": "2024-01-01"},
+    ]
     _deliver(job, tmp_path / "landing", invoices)
     _deliver(job, tmp_path / "landing", invoices)
     assert rows_of(job.quarantined(), "invoice_id") == [("ownerless",), ("undated",)]
@@ -85,7 +89,7 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
 
 
 @pytest.mark.parametrize("file_count", [1, 6])
-def test_backfill_takes_several_batches_and_copies_only_a_single_file(spark, awkward_dir, tmp_path, file_count):
+def test_backfill_takes_two_batches_and_copies_only_a_single_file(spark, awkward_dir, tmp_path, file_count):
     tickets = Book(spark, awkward_dir).table("raw_support_tickets")
     tickets.repartition(file_count).write.parquet(str(tmp_path / "raw_support_tickets.parquet"))
     result = backfill(TicketPressure(spark, tmp_path / "job"), Book(spark, tmp_path))

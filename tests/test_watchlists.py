@@ -6,6 +6,7 @@ from arrbook.operators import watchlists
 from arrbook.plans import renewals, risk
 from tests.support import metric_rows, rows_of, write_book
 
+_COHORTS = "cohort_month string, months_since_signup int, retention_pct double"
 _CAMPAIGNS = """
     cohort_month string, region string, acquisition_channel string, new_accounts int,
     ninety_day_activation_pct double, cac_proxy_usd double
@@ -15,7 +16,7 @@ _CAMPAIGNS = """
 @pytest.mark.parametrize(("oldest", "expected"), [(13, {12}), (11, {9}), (8, {6}), (5, set())])
 def test_cohort_focus_falls_back_for_the_whole_table(spark, oldest, expected):
     rows = [(f"2024-0{lag + 1}", offset, 0.5) for lag in range(4) for offset in range(oldest - lag + 1)]
-    retention = spark.createDataFrame(rows, "cohort_month string, months_since_signup int, retention_pct double")
+    retention = spark.createDataFrame(rows, _COHORTS)
     assert {row.months_since_signup for row in watchlists.cohort_focus(retention).collect()} == expected
 
 
@@ -29,7 +30,8 @@ def test_channel_focus_takes_single_signups_only_when_there_is_nothing_better(sp
 def test_a_tie_at_the_cut_goes_to_the_smaller_id(spark):
     rows = [("c", 5.0, 1.0), ("b", 5.0, 1.0), ("a", 5.0, None), ("d", 5.0, 2.0), ("e", None, 9.0)]
     scored = spark.createDataFrame(rows, "account_id string, risk_score double, arr_usd double")
-    assert rows_of(watchlists.risk_queue(scored, count=2), "list_position", "account_id") == [(1, "d"), (2, "b")]
+    queue = watchlists.risk_queue(scored, count=2)
+    assert rows_of(queue, "list_position", "account_id") == [(1, "d"), (2, "b")]
 
 
 def test_only_the_intervention_question_looks_back_when_nobody_is_active(spark, tmp_path):

@@ -94,7 +94,8 @@ def test_cohorts_count_only_accounts_that_reported(spark, example):
 
 
 def test_scorecard_means_include_the_churned_row(spark, example):
-    february = scorecards.region_scorecard(spark, example).where("metric_month = '2024-02' AND region = 'APAC'")
+    regions = scorecards.region_scorecard(spark, example)
+    february = regions.where("metric_month = '2024-02' AND region = 'APAC'")
     assert rows_of(february) == [("2024-02", "APAC", 1, 1200, 0.27, 0.3, 36, 3.5, 0, 0.8)]
 
 
