@@ -72,6 +72,6 @@ def health_incremental_refresh(
     book, warehouse = Book(spark, source_dir), Warehouse(spark, output_dir)
     target = incremental.HealthTarget(warehouse.path(LOADS, "health"), book)
     incremental.apply_feed(target, book.table("raw_metric_changes"))
-    fact = warehouse.replace_by_month(marts.FACT, target.rows())
+    fact = marts.store_fact(warehouse, target.rows())
     marts.refresh_marts(warehouse, BookWithFact(book, fact))
     return fact

@@ -49,6 +49,15 @@ _DIMENSIONS = {
 }
 
 
+def store_fact(warehouse: Warehouse, health: DataFrame) -> DataFrame:
+    """Replace the account-month fact and return it as stored.
+
+    Each file is ordered by month, so a filter on the month skips most of it. A folder per month would
+    multiply the number of files by the number of months, or cost another shuffle.
+    """
+    return warehouse.replace(FACT, health.sortWithinPartitions("metric_month"))
+
+
 def build_mart(name: str, book: Book, totals: DataFrame | None = None) -> DataFrame:
     """The rows of a mart. ``totals`` may offer monthly totals that were already computed."""
     if name == "channel_efficiency":

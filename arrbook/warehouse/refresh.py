@@ -15,7 +15,7 @@ from arrbook.sources.schemas import CORE_SOURCES
 from arrbook.warehouse.executive import publish_executive_summary
 from arrbook.warehouse.extracts import export_sources, load_extracts
 from arrbook.warehouse.findings import publish_findings
-from arrbook.warehouse.marts import FACT, MARTS, Marts, export_marts, refresh_marts
+from arrbook.warehouse.marts import FACT, MARTS, Marts, export_marts, refresh_marts, store_fact
 from arrbook.warehouse.snapshot import publish_snapshot
 from arrbook.warehouse.store import CSV, TABLES, Warehouse
 
@@ -48,7 +48,7 @@ def refresh_warehouse(warehouse: Warehouse, book: Book) -> Mapping[str, DataFram
         return stored
 
     def build_and_publish() -> Marts:
-        marts = refresh_marts(warehouse, BookWithFact(book, warehouse.replace_by_month(FACT, book.health)))
+        marts = refresh_marts(warehouse, BookWithFact(book, store_fact(warehouse, book.health)))
         together(spark, *(partial(publish, warehouse, marts) for publish in _PUBLISHERS))
         return marts
 

@@ -45,10 +45,10 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
-    def replace_by_month(self, name: str, rows: DataFrame, keep_other_months: bool = False) -> DataFrame:
-        """Replace a table partitioned by month, or only the months in ``rows``, and return all of it."""
+    def replace_months(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the months that occur in ``rows``, leave the others alone and return the whole table."""
         location = parquet_location(self.path(TABLES), name)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy("metric_month").parquet(location)
         if not any(entry.startswith("metric_month=") for entry in files.names_in(self.spark, location)):
             # Without a single file, readers could not tell the table's columns.
