@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from arrbook import policy
-from arrbook.functions.numbers import rounded_ratio
+from arrbook.functions.numbers import rounded_integer_ratio
 
 MOVEMENTS = ("new_arr_usd", "expansion_arr_usd", "contraction_arr_usd", "churn_arr_usd")
 
@@ -29,12 +29,12 @@ def is_paying() -> Column:
 
 def utilization() -> Column:
     """Active over purchased seats to 4 places, null without purchased seats."""
-    return rounded_ratio("active_seats", "seats_purchased", 4)
+    return rounded_integer_ratio("active_seats", "seats_purchased", 4)
 
 
 def seats_lost() -> Column:
     """Active seats lost since the account's previous row; 0 for a gain or an unknown count."""
-    return F.greatest(F.col("prior_active_seats") - F.col("active_seats"), F.lit(0))
+    return F.greatest(F.col("prior_active_seats").cast("decimal(20,0)") - F.col("active_seats"), F.lit(0))
 
 
 def renews_soon() -> Column:
@@ -106,6 +106,4 @@ def movements(prior: str = "prior_arr_usd") -> dict[str, Column]:
         F.when((now > 0) & (now < before), before - now),
         F.when((before > 0) & (now == 0), before),
     )
-    return {
-        name: F.coalesce(amount, F.lit(0)).cast("decimal(18,2)") for name, amount in zip(MOVEMENTS, amounts)
-    }
+    return {name: F.coalesce(amount, F.lit(0)) for name, amount in zip(MOVEMENTS, amounts)}

@@ -39,9 +39,6 @@ def upserts(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFr
     """
     winners = winning_changes(changes, key)
     kept = [name for name in target.columns if name not in winners.columns]
-    if not kept:
-        # Starting rows lose to any change and have nothing to pass on, so the scan can skip them.
-        target = target.where(F.col("last_change_id").isNotNull())
     recency = F.struct("changed_at", "last_change_id")
     return (
         winners.join(target.select(*key, *kept, recency.alias("applied")), list(key), "left")

@@ -118,7 +118,7 @@ def seat_price_split(months: DataFrame) -> DataFrame:
     """
     seats, prior_seats, prior_arr = F.col("seats_purchased"), F.col("prior_seats"), F.col("prior_arr_usd")
     change, by_seats = F.col("arr_usd") - prior_arr, F.col("by_seats")
-    seat_effect = rounded_ratio((seats - prior_seats).cast("decimal(12,0)") * prior_arr, prior_seats, 2)
+    seat_effect = rounded_ratio((seats - prior_seats) * prior_arr, prior_seats, 2)
     return (
         months.withColumn("prior_seats", F.lag(seats).over(timeline()))
         .where(is_paying() & (prior_arr > 0) & (change != 0))

@@ -46,12 +46,15 @@ def _window_if_active() -> Column:
 @cache
 def _figures() -> tuple[Column, ...]:
     """Built once, because spelling them out takes over a thousand calls into the JVM."""
+    health = {name: F.col(name) for name in _HEALTH_PLACES}
+    # Summed as bigint, one absurd ticket count would overflow and stop every mart.
+    health["support_tickets"] = health["support_tickets"].cast("decimal(19,0)")
     return (
         F.count_if(signals.is_active()).alias("active_accounts"),
         F.sum(signals.intervention_flag()).alias("flagged_accounts"),
         F.sum("arr_usd").alias("arr_usd"),
         F.sum(signals.exposed_arr()).alias("renewal_exposure_usd"),
         *(F.sum(amount).alias(name) for name, amount in signals.movements().items()),
-        *(F.sum(name).alias(f"{name}_sum") for name in _HEALTH_PLACES),
-        *(F.count(name).alias(f"{name}_count") for name in _HEALTH_PLACES),
+        *(F.sum(values).alias(f"{name}_sum") for name, values in health.items()),
+        *(F.count(name).alias(f"{name}_count") for name in health),
     )

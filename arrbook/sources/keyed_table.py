@@ -1,6 +1,7 @@
 """Upserts and deletes on plain Parquet, for tables that change a little at a time."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ class KeyedTable:
     the table. Reading lays the later versions over the newest snapshot, which is renewed every
     ``snapshot_every`` versions. A version counts once Spark has marked its folder as complete: readers
     never see a stopped commit, and the single writer resumes by committing the same version again.
+
+    ``recency`` may name a date or month column that never goes back for a key. Lookups can then skip the
+    part of the table that is older than anything in a batch.
     """
 
     def __init__(
@@ -30,12 +34,14 @@ class KeyedTable:
         location: str,
         schema: StructType | str,
         key: Sequence[str],
-        snapshot_every: int = 20,
+        recency: str | None = None,
+        snapshot_every: int = 50,
     ) -> None:
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.recency = recency
         self.snapshot_every = snapshot_every
 
     @classmethod
@@ -59,17 +65,20 @@ class KeyedTable:
             rows = untouched.union(changes if len(later) == 1 else self._last_per_key(changes))
         return self._present(rows)
 
-    def lookup(self, version: int, wanted: DataFrame) -> DataFrame:
+    def lookup(self, version: int, wanted: DataFrame, since: date | str | None = None) -> DataFrame:
         """The rows as of a version that match ``wanted``, which holds non-null values of some key columns.
 
-        They are picked straight from the scans, so a small batch does not shuffle the whole table.
+        They are picked straight from the scans, so a small batch does not shuffle the whole table. Rows whose
+        ``recency`` is before ``since`` are left out.
         """
         rows, later = self._snapshot(version)
-        if not later:
-            return self._present(rows.join(wanted, wanted.columns, "left_semi"))
-        matching = rows.union(self._scan(_CHANGES, later)).join(wanted, wanted.columns, "left_semi")
-        # Callers go on to group by the same columns, and can then reuse this shuffle.
-        return self._present(self._last_per_key(matching.repartition(*wanted.columns)))
+        if later:
+            rows = rows.union(self._scan(_CHANGES, later))
+        if since is not None:
+            rows = rows.where(F.col(self.recency) >= since)
+        rows = rows.join(wanted, wanted.columns, "left_semi")
+        # Callers go on to group by the wanted columns, and can then reuse this shuffle.
+        return self._present(self._last_per_key(rows.repartition(*wanted.columns)) if later else rows)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version upserted."""
@@ -83,9 +92,7 @@ class KeyedTable:
         self._write(_CHANGES, version, rows)
         if version and version % self.snapshot_every == 0:
             # The newest version may still be committed again, so the snapshot stops just before it.
-            settled = version - 1
-            if self._newest(_SNAPSHOTS) < settled:
-                self._write(_SNAPSHOTS, settled, self.read(settled))
+            self._take_snapshot(version - 1)
 
     def add(self, version: int, increments: DataFrame) -> None:
         """Commit the sums of ``increments`` and the previous version's rows with the same keys."""
@@ -95,6 +102,12 @@ class KeyedTable:
         totals = both.groupBy(*self.key).agg(*sums(*measures), F.max("is_increment").alias("is_changed"))
         self.commit(version, totals.where("is_changed"))
 
+    def _take_snapshot(self, version: int) -> None:
+        if self._newest(_SNAPSHOTS) < version:
+            rows = self.read(version)
+            by_age = rows.repartitionByRange(self.recency, *self.key) if self.recency else rows
+            self._write(_SNAPSHOTS, version, by_age)
+
     def _snapshot(self, version: int) -> tuple[DataFrame, range]:
         """The newest snapshot up to a version, and the versions that have changed it since."""
         if version < 0:

@@ -70,6 +70,15 @@ class StreamJob(ABC):
                 query.stop()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch while it is used; each further use would run its stateful step again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment; a query copies the session's settings when it starts."""

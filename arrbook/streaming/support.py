@@ -10,7 +10,7 @@ from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.policy import MANY_TICKETS
 from arrbook.sources.keyed_table import KeyedTable
 from arrbook.streaming.copies import first_arrivals
-from arrbook.streaming.job import StreamJob
+from arrbook.streaming.job import StreamJob, cached
 
 _TALLIES = """
     account_id string, metric_month string, support_tickets bigint,
@@ -33,7 +33,7 @@ class TicketPressure(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._tallies = KeyedTable(spark, self.path("tallies"), _TALLIES, ACCOUNT_MONTH)
+        self._tallies = KeyedTable(spark, self.path("tallies"), _TALLIES, ACCOUNT_MONTH, "metric_month")
         self._alerts = KeyedTable(spark, self.path("alerts"), _ALERTS, ACCOUNT_MONTH)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -46,12 +46,11 @@ class TicketPressure(StreamJob):
         return self._alerts.read()
 
     def _apply(self, tickets: DataFrame, batch: int) -> None:
-        tickets.persist()
-        try:
-            earlier = self._tallies.lookup(batch - 1, tickets.select(*ACCOUNT_MONTH).distinct())
+        with cached(tickets):
+            (earliest_month,) = tickets.agg(F.min("metric_month")).first()
+            touched = tickets.select(*ACCOUNT_MONTH).distinct()
+            earlier = self._tallies.lookup(batch - 1, touched, since=earliest_month)
             self._tallies.commit(batch, _updated_tallies(earlier, tickets))
-        finally:
-            tickets.unpersist()
         decisive = F.get("earliest", MANY_TICKETS - 1)
         alerts = (
             self._tallies.changes(batch)

@@ -9,7 +9,7 @@ from arrbook.functions.months import utc_date
 from arrbook.operators import sessions
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
 from arrbook.streaming.copies import first_arrivals
-from arrbook.streaming.job import StreamJob
+from arrbook.streaming.job import StreamJob, cached
 
 LATE_AFTER_HOURS = 24
 
@@ -22,7 +22,8 @@ _DAYS = """
 """
 _SESSION_KEY = [*sessions.SEAT, "session_start"]
 _SESSIONS = """
-    account_id string, user_id bigint, session_start timestamp, session_end timestamp, event_count bigint
+    account_id string, user_id bigint, session_start timestamp, session_end timestamp, event_count bigint,
+    last_day date
 """
 
 
@@ -39,7 +40,7 @@ class DailyUsage(StreamJob):
         super().__init__(spark, location)
         self._accounts = accounts
         self._features = features
-        self._visits = KeyedTable(spark, self.path("visits"), _VISITS, _VISIT_KEY)
+        self._visits = KeyedTable(spark, self.path("visits"), _VISITS, _VISIT_KEY, recency="usage_date")
         self._days = KeyedTable(spark, self.path("days"), _DAYS, _DAY_KEY)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -63,12 +64,8 @@ class DailyUsage(StreamJob):
         self._visits.commit(batch, counts)
         visits = self._visits.changes(batch)
         (earliest_day,) = visits.agg(F.min("usage_date")).first()
-        known = (
-            self._visits.lookup(batch - 1, visits.select("usage_date", "account_id"))
-            # This reaches the scans, which then skip the files of older days.
-            .where(F.col("usage_date") >= earliest_day)
-            .select(*_VISIT_KEY, F.lit(True).alias("is_known"))
-        )
+        earlier = self._visits.lookup(batch - 1, visits.select("usage_date", "account_id"), earliest_day)
+        known = earlier.select(*_VISIT_KEY, F.lit(True).alias("is_known"))
         increments = (
             join_null_safe(visits, known, _VISIT_KEY, "left")
             .join(self._accounts, "account_id")
@@ -89,20 +86,19 @@ class UsageSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, _SESSION_KEY)
+        self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, _SESSION_KEY, recency="last_day")
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         events = feed.where(F.col("user_id").isNotNull()).select("event_id", *sessions.SEAT, "event_at")
         return {"sessions": first_arrivals(events, ["event_id"]).writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("last_day")
 
     def _apply(self, events: DataFrame, batch: int) -> None:
-        bursts = sessions.bursts(events).persist()
-        try:
-            existing = self._sessions.lookup(batch - 1, bursts.select(*sessions.SEAT))
-            changes = sessions.session_changes(existing, bursts)
-            self._sessions.commit(batch, changes.withColumnRenamed("is_absorbed", REMOVED))
-        finally:
-            bursts.unpersist()
+        with cached(sessions.bursts(events)) as bursts:
+            # A session that ended just before midnight can still be continued.
+            (day_before,) = bursts.agg(F.date_sub(utc_date(F.min("session_start")), 1)).first()
+            existing = self._sessions.lookup(batch - 1, bursts.select(*sessions.SEAT), since=day_before)
+            changes = sessions.session_changes(existing, bursts).withColumnRenamed("is_absorbed", REMOVED)
+            self._sessions.commit(batch, changes.withColumn("last_day", utc_date("session_end")))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from arrbook.book import Book
 from arrbook.functions.frames import stack
+from arrbook.functions.months import month_of
 from arrbook.operators import facts
 from arrbook.operators.changes import upserts
+from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.sources import files
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
 
@@ -59,7 +61,7 @@ class MergeTarget:
 def metrics_target(location: str, metrics: DataFrame) -> MergeTarget:
     """The monthly metrics as a target for the metric change feed."""
     start = facts.distinct_metrics(metrics).withColumn("is_deleted", F.lit(False))
-    return MergeTarget(location, start, facts.ACCOUNT_MONTH)
+    return MergeTarget(location, start, ACCOUNT_MONTH)
 
 
 def accounts_target(location: str, accounts: DataFrame) -> MergeTarget:
@@ -70,36 +72,36 @@ def accounts_target(location: str, accounts: DataFrame) -> MergeTarget:
 class HealthTarget:
     """The stored account-month fact, kept equal to a full rebuild while metric changes arrive.
 
-    The fact itself holds the current metrics, so beside it only the winning changes and the billing are kept.
+    The fact itself holds the current metrics, so beside it only the winning changes are kept. A row takes the
+    account's attributes and invoices as they are when it is written.
     """
 
     def __init__(self, location: str, book: Book) -> None:
         self.location = location
-        self._accounts = book.accounts
+        self._book = book
         self._winners = metrics_target(files.join(location, "winners"), book.metrics.limit(0))
-        billing, key = facts.invoice_monthly(book.invoices), facts.ACCOUNT_MONTH
-        self._billing = KeyedTable.starting_from(files.join(location, "billing"), billing, key).read()
-        metrics = facts.distinct_metrics(book.metrics)
-        health = facts.account_monthly_health(book.accounts, metrics, self._billing)
-        self._fact = KeyedTable.starting_from(files.join(location, "fact"), health, key)
+        self._fact = KeyedTable.starting_from(files.join(location, "fact"), book.health, ACCOUNT_MONTH)
 
     def apply(self, delivery: int, changes: DataFrame) -> None:
         """Rewrite the rows that a delivery changes, and the row after each, whose prior values move."""
         self._winners.apply(delivery, changes)
-        applied, key = self._winners.table.changes(delivery), facts.ACCOUNT_MONTH
+        applied = self._winners.table.changes(delivery)
         stored = self._fact.lookup(delivery - 1, self._winners.changed_accounts(delivery))
-        fresh = facts.account_monthly_health(
-            self._accounts, applied.where(~F.col("is_deleted")), self._billing.join(applied, key, "left_semi")
+        rewritten = facts.with_corrected_priors(
+            kept=stored.join(applied, ACCOUNT_MONTH, "left_anti"), fresh=self._fact_rows(_surviving(applied))
         )
-        kept = stored.join(applied, key, "left_anti")
-        rewritten = facts.with_corrected_priors(kept, fresh)
-        deleted = applied.where("is_deleted").select(*key, F.lit(True).alias(REMOVED))
+        deleted = applied.where("is_deleted").select(*ACCOUNT_MONTH, F.lit(True).alias(REMOVED))
         self._fact.commit(delivery, stack([rewritten, deleted]))
 
     def rows(self) -> DataFrame:
         """The fact after the last delivery."""
         return self._fact.read()
 
+    def _fact_rows(self, metrics: DataFrame) -> DataFrame:
+        invoices = self._book.invoices.withColumn("metric_month", month_of("invoice_date"))
+        billing = facts.invoice_monthly(invoices.join(metrics, ACCOUNT_MONTH, "left_semi"))
+        return facts.account_monthly_health(self._book.accounts, metrics, billing)
+
 
 def apply_feed(target: MergeTarget | HealthTarget, feed: DataFrame, deliveries: int = DELIVERIES) -> None:
     """Cut what was received since the last run into deliveries of similar size and apply each in turn.
@@ -110,9 +112,7 @@ def apply_feed(target: MergeTarget | HealthTarget, feed: DataFrame, deliveries:
     spark, received = feed.sparkSession, F.col("received_at")
     last_delivery, applied_through = feed_progress(spark, target.location)
     pending = feed if applied_through is None else feed.where(received >= applied_through)
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
-    cuts = pending.agg(F.percentile_approx(F.unix_micros(received), shares)).first()[0] or []
-    for delivery, cut in enumerate(map(_instant, sorted(set(cuts))), start=last_delivery + 1):
+    for delivery, cut in enumerate(_cuts(pending, deliveries), start=last_delivery + 1):
         target.apply(delivery, pending.where(received <= cut))
         record = json.dumps({"delivery": delivery, "applied_through": cut.isoformat(timespec="microseconds")})
         files.write_text(spark, files.join(target.location, _PROGRESS, f"{delivery:08}.json"), record + "\n")
@@ -129,6 +129,14 @@ def feed_progress(spark: SparkSession, location: str) -> tuple[int, datetime | N
     return (0, None) if last is None else (last[0], _instant(last[1]))
 
 
+def _cuts(pending: DataFrame, deliveries: int) -> list[datetime]:
+    """The last ``received_at`` of each delivery. Only the final one needs to be exact."""
+    received = F.unix_micros("received_at")
+    shares = [number / deliveries for number in range(deliveries)]
+    starts, last = pending.agg(F.percentile_approx(received, shares), F.max(received)).first()
+    return [] if last is None else [_instant(cut) for cut in sorted({*starts[1:], last})]
+
+
 def _surviving(stored: DataFrame) -> DataFrame:
     kept = stored.where(~F.col("is_deleted")) if "is_deleted" in stored.columns else stored
     return kept.drop("is_deleted", "changed_at")

@@ -4,12 +4,13 @@ import random
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from arrbook.functions.months import month_label, month_number, month_number_of, utc_date
-from arrbook.functions.numbers import rounded_ratio
+from arrbook.functions.numbers import rounded_integer_ratio, rounded_ratio
 
 
 def _half_away_from_zero(value: Fraction, places: int) -> Decimal:
@@ -30,6 +31,14 @@ def test_rounded_ratio_agrees_with_exact_fractions(spark, places):
         assert rounded == _half_away_from_zero(Fraction(top) / Fraction(bottom), places)
 
 
+def test_the_integer_ratio_is_exact_over_the_whole_range(spark):
+    edge = (2**63 - 1) // 10**5
+    values = [1, -1, 3, 32, 8_999, 20_000, edge, edge + 1, -edge - 1, 2**63 - 1, -(2**63)]
+    rows = spark.createDataFrame(product([0, *values], values), "top bigint, bottom bigint")
+    for top, bottom, rounded in rows.select("*", rounded_integer_ratio("top", "bottom", 4)).collect():
+        assert rounded == _half_away_from_zero(Fraction(top, bottom), 4)
+
+
 def test_rounded_ratio_is_null_without_both_parts(spark):
     rows = spark.createDataFrame([(1, 0), (1, None), (None, 1)], "top bigint, bottom bigint")
     assert {row[0] for row in rows.select(rounded_ratio("top", "bottom", 4)).collect()} == {None}

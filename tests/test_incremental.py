@@ -90,6 +90,22 @@ def test_marts_follow_the_incrementally_refreshed_fact(spark, awkward_dir, merge
         assert_matches_definition(Warehouse(spark, tmp_path).table(name), name, merged_dir)
 
 
+def test_a_later_run_gives_a_new_month_the_invoices_that_came_since(spark, tmp_path):
+    january, february = metric_rows("A", 100, 120)
+    start = {"raw_accounts": [{"account_id": "A"}], "raw_monthly_metrics": [january]}
+    incremental.HealthTarget(str(tmp_path / "fact"), Book(spark, write_book(tmp_path / "then", **start)))
+
+    invoice = {"invoice_id": "I", "account_id": "A", "invoice_date": "2024-02-29", "amount_usd": 10}
+    book = Book(spark, write_book(tmp_path / "now", **start, raw_invoices=[invoice]))
+    target = incremental.HealthTarget(str(tmp_path / "fact"), book)
+    change = {**february, "change_id": 1, "changed_at": "2024-03-01", "is_deleted": False}
+    target.apply(1, source_frame(spark, "raw_metric_changes", [change]))
+    assert rows_of(target.rows(), "arr_usd", "prior_arr_usd", "invoiced_amount_usd") == [
+        (100, None, 0),
+        (120, 100, 10),
+    ]
+
+
 def test_both_versions_of_the_bridge_are_readable_by_label(spark, awkward_dir, merged_dir, tmp_path):
     revenue.bridge_restatement(spark, awkward_dir, tmp_path)
     warehouse = Warehouse(spark, tmp_path)

@@ -49,6 +49,19 @@ def test_adding_to_the_same_version_twice_counts_once(spark, table):
     assert rows_of(table.read()) == [(None, 1), ("a", 6), ("b", 1), ("c", 4)]
 
 
+def test_a_lookup_sees_the_last_version_of_recent_wanted_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "name string, month string", ["name"], "month", snapshot_every=2)
+    versions = [
+        [("old", "2024-01"), ("renewed", "2024-01"), ("recent", "2024-03"), ("unwanted", "2024-03")],
+        [("renewed", "2024-03")],
+        [("renewed", "2024-04")],
+    ]
+    for version, rows in enumerate(versions):
+        table.commit(version, spark.createDataFrame(rows, table.schema))
+    wanted = spark.createDataFrame([("old",), ("renewed",), ("recent",)], "name string")
+    assert rows_of(table.lookup(2, wanted, "2024-03")) == [("recent", "2024-03"), ("renewed", "2024-04")]
+
+
 def test_versions_cannot_be_skipped(table):
     with pytest.raises(ValueError, match="cannot take version 1"):
         _commit(table, 1, ("a", 1, False))

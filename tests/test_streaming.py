@@ -74,17 +74,17 @@ def test_unusable_invoices_are_quarantined_once(spark, tmp_path):
     assert job.result().isEmpty()
 
 
-def test_a_late_event_joins_two_sessions(spark, tmp_path):
+def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path):
     def event(number, time):
-        return {"event_id": number, "account_id": "A", "user_id": 1, "event_at": f"2025-01-01T{time}"}
+        return {"event_id": number, "account_id": "A", "user_id": 1, "event_at": f"2025-01-{time}"}
 
-    job = UsageSessions(spark, tmp_path / "job")
-    _deliver(job, tmp_path / "landing", [event(1, "09:00"), event(2, "10:00"), event(3, "10:30:00.000001")])
+    job, landing = UsageSessions(spark, tmp_path / "job"), tmp_path / "landing"
+    _deliver(job, landing, [event(1, "01T23:40"), event(2, "02T00:40"), event(3, "02T01:10:00.000001")])
     assert job.result().count() == 3
-    _deliver(job, tmp_path / "landing", [event(4, "09:30")])
+    _deliver(job, landing, [event(4, "02T00:10")])
     assert rows_of(job.result(), "session_start", "event_count") == [
-        (datetime(2025, 1, 1, 9), 3),
-        (datetime(2025, 1, 1, 10, 30, 0, 1), 1),
+        (datetime(2025, 1, 1, 23, 40), 3),
+        (datetime(2025, 1, 2, 1, 10, 0, 1), 1),
     ]
 
 

@@ -78,6 +78,15 @@ def test_a_refresh_refuses_to_overwrite_its_own_sources(spark, built):
     assert not built.table("raw_accounts").isEmpty()
 
 
+def test_values_at_the_edge_of_their_types_do_not_stop_a_refresh(spark, tmp_path):
+    absurd = {"seats_purchased": 1, "active_seats": 2**63 - 1, "support_tickets": 2**63 - 1}
+    metrics = [row for name in "AB" for row in metric_rows(name, "0.01", "9999999999999999.99", **absurd)]
+    accounts = [{"account_id": name, "signup_date": "2024-01-01"} for name in "AB"]
+    book = write_book(tmp_path, raw_accounts=accounts, raw_monthly_metrics=metrics)
+    row_counts = dict(rows_of(loads.warehouse_refresh(spark, book), "table_name", "row_count"))
+    assert row_counts["region_scorecard"] == row_counts["at_risk_accounts"] == 2
+
+
 def test_answers_are_written_whole_and_leave_the_marts_alone(built, awkward_dir):
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in Path(built.path(TABLES)).rglob("*")}
