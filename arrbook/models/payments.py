@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arrbook.functions.frames import join_null_safe
 from arrbook.functions.numbers import or_zero
 from arrbook.operators.facts import distinct_invoices
-from arrbook.operators.salting import busiest_keys, salted_lookup
+from arrbook.operators.lookups import broadcast_if_small, busiest_keys, salted_lookup
 from arrbook.sources.scratch import materialize
 
 RECENT_DAYS = 180
@@ -38,7 +38,7 @@ def predict_payment_delays(accounts: DataFrame, invoices: DataFrame) -> DataFram
     book_habit = F.coalesce(payers.agg(F.avg("habit")).scalar(), F.lit(0.0))
     segments = payers.groupBy("segment").agg(F.avg("habit").alias("segment_habit"))
     evidence = or_zero("habit") * or_zero("paid") + F.coalesce("segment_habit", book_habit) * _PRIOR_INVOICES
-    expected = join_null_safe(payers, segments, ["segment"], "inner").select(
+    expected = join_null_safe(payers, broadcast_if_small(segments), ["segment"], "inner").select(
         "account_id", (evidence / (or_zero("paid") + _PRIOR_INVOICES)).alias("expected")
     )
     predicted = F.sinh(F.coalesce("expected", book_habit)) * _LINEAR_DAYS

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from arrbook.functions.frames import join_null_safe
 from arrbook.functions.signals import is_active
+from arrbook.operators.lookups import broadcast_if_small
 from arrbook.operators.renewals import renewal_state
-from arrbook.sources.scratch import materialize
 
 MONTHLY_DISCOUNT = 0.99
 
@@ -45,11 +45,11 @@ def lifetime_value(current: DataFrame, moves: DataFrame, discount: float = MONTH
         months = np.linalg.solve(np.eye(len(today)) - discount * chances, np.ones(len(today)))
         return pd.DataFrame(zip(today.index, months))
 
-    values = materialize(_per_segment(moves, solve, "current_state string, discounted_months double"))
+    values = _per_segment(moves, solve, "current_state string, discounted_months double")
     accounts = current.where(is_active()).select(
         "account_id", "segment", renewal_state().alias("current_state"), "arr_usd"
     )
-    valued = join_null_safe(accounts, values, ["segment", "current_state"], "inner")
+    valued = join_null_safe(accounts, broadcast_if_small(values), ["segment", "current_state"], "inner")
     return valued.withColumn("lifetime_value_usd", F.col("discounted_months") * F.col("arr_usd") / 12)
 
 

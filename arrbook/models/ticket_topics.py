@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arrbook.functions.numbers import ratio, sums
 from arrbook.functions.text import clauses, words
-from arrbook.operators.salting import busiest_keys, salted_lookup
+from arrbook.operators.lookups import broadcast_if_small, busiest_keys, salted_lookup
 from arrbook.sources.scratch import materialize
 
 HIGH_RISK_SCORE = 30
@@ -64,7 +64,7 @@ def _topic_mentions(tickets: DataFrame, min_mentions: int) -> DataFrame:
     phrases = materialize(_phrases_in(wordings, "clause"))
     themes = tickets.select("theme").distinct().select(F.array_join(words("theme"), " ").alias("phrase"))
     topics = phrases.join(_set_phrases(phrases, themes, min_mentions), "phrase")
-    by_clause = materialize(topics.select("clause", F.col("phrase").alias("topic")))
+    by_clause = broadcast_if_small(topics.select("clause", F.col("phrase").alias("topic")))
     return said.join(by_clause, "clause").drop("clause").distinct()
 
 

@@ -12,8 +12,8 @@ from arrbook.functions.months import month_number_of, month_of, month_start
 from arrbook.functions.numbers import or_zero, ratio, sums
 from arrbook.functions.signals import day_bucket, is_paying
 from arrbook.operators.facts import ACCOUNT_MONTH, distinct_invoices, distinct_metrics
+from arrbook.operators.lookups import broadcast_if_small
 from arrbook.operators.slices import SLICE, cut_into_slices, one_task_per_slice, rows_of_cut_groups
-from arrbook.sources.scratch import materialize
 
 _YEAR_DAYS = 365
 _PERIOD_DAYS = 30
@@ -44,7 +44,7 @@ def account_billing_ledger(invoices: DataFrame) -> DataFrame:
 
     part = Window.partitionBy("account_id", SLICE)
     so_far = part.orderBy("day_no", "invoice_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return one_task_per_slice(sliced.join(materialize(carried), day, "left")).select(
+    return one_task_per_slice(sliced.join(broadcast_if_small(carried), day, "left")).select(
         *columns,
         (or_zero("earlier_entries") + F.count("*").over(so_far)).alias("entry_no"),
         (or_zero("earlier_amount") + F.sum("amount").over(so_far)).alias("running_total_usd"),

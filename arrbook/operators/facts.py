@@ -131,12 +131,18 @@ def account_monthly_health(accounts: DataFrame, unique_metrics: DataFrame, billi
     )
 
 
-def with_corrected_priors(kept: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The ``fresh`` fact rows slotted in among ``kept`` ones, and the kept rows whose prior values move."""
-    priors = F.struct(*_PRIOR_VALUES.values())
+def rewritten_months(stored: DataFrame, fresh: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The fact rows to write once ``fresh`` rows join whole ``stored`` histories and ``deleted`` keys go.
+
+    These are the fresh rows with their true prior values, and the stored rows whose prior values move.
+    """
+    priors, was_stored = F.struct(*_PRIOR_VALUES.values()), F.col("stored_priors").isNotNull()
+    versions_of_month = F.count("*").over(timeline().rangeBetween(Window.currentRow, Window.currentRow))
     return (
-        stack([kept.withColumn("stored_priors", priors), fresh])
+        stack([stored.withColumn("stored_priors", priors), fresh, deleted.withColumn("is_gone", F.lit(True))])
         .withColumn("month_no", month_number("metric_month"))
+        .withColumn("is_gone", F.coalesce("is_gone", was_stored & (versions_of_month > 1)))
+        .where(~F.col("is_gone"))
         .withColumns(_prior_values())
         .where(~priors.eqNullSafe(F.col("stored_priors")))
         .select(*fresh.columns)

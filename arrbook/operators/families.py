@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from arrbook.functions.frames import stack
 from arrbook.functions.signals import is_paying
 from arrbook.operators.facts import distinct_metrics
+from arrbook.operators.lookups import busiest_keys, salted_lookup
 from arrbook.operators.revenue import bridge_of_balances
-from arrbook.operators.salting import busiest_keys, salted_lookup
 from arrbook.sources.scratch import materialize
 
 

@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrbook.sources.scratch import materialize
+
 # A key outside the busiest 20 holds under 5% of the rows. Adaptive execution splits what skew is left.
 BUSY_KEYS = 20
 SALTS = 256
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a narrow table that is usually but not provably small, and broadcast it if it turns out to be.
+
+    A larger one is joined by shuffle, and adaptive execution then splits the busy keys.
+    """
+    stored = materialize(table)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def busiest_keys(rows: DataFrame, key: str) -> list[str | None]:

@@ -14,10 +14,10 @@ from arrbook.functions.frames import stack
 from arrbook.functions.months import month_number, month_number_of
 from arrbook.functions.numbers import or_zero, total
 from arrbook.functions.signals import MOVEMENTS, is_active, is_paying
+from arrbook.operators.lookups import broadcast_if_small
 from arrbook.operators.revenue import with_opening_arr
 from arrbook.operators.selection import in_latest_month
 from arrbook.sources.schemas import SCHEMAS
-from arrbook.sources.scratch import materialize
 
 VIOLATION = "is_violation"
 
@@ -88,13 +88,11 @@ def source_violations(sources: Mapping[str, DataFrame]) -> DataFrame:
     signups = accounts.select("account_id", "signup_date", F.lit(True).alias("is_known"))
     # There are usually few strangers, and then the invoices need no shuffle on their skewed account.
     invoiced = invoices.select("account_id").distinct()
-    strangers = materialize(invoiced.join(accounts, "account_id", "left_anti"))
+    strangers = invoiced.join(accounts, "account_id", "left_anti").withColumn("is_stranger", F.lit(True))
     evidence = {
         "raw_accounts": accounts.join(reporting, "account_id", "left").withColumn("copies", F.lit(1)),
         "raw_monthly_metrics": _with_copies(metrics).join(signups, "account_id", "left"),
-        "raw_invoices": _with_copies(invoices).join(
-            strangers.withColumn("is_stranger", F.lit(True)), "account_id", "left"
-        ),
+        "raw_invoices": _with_copies(invoices).join(broadcast_if_small(strangers), "account_id", "left"),
         "raw_marketing_spend": sources["raw_marketing_spend"].withColumn("copies", F.lit(1)),
     }
     return stack(_broken_rules(table, evidence[table], rules) for table, rules in _source_rules().items())

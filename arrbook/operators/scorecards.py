@@ -8,7 +8,6 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrbook.functions.frames import stack
 from arrbook.functions.months import month_number_of, utc_date
 from arrbook.functions.numbers import rounded_ratio, sums, total
 from arrbook.functions.signals import MOVEMENTS, exposed_arr, is_active
@@ -64,18 +63,19 @@ def scorecard_cube(totals: DataFrame) -> DataFrame:
 def scorecard_as_of(months: DataFrame, account_changes: DataFrame) -> DataFrame:
     """Accounts, ARR and exposure under the region and segment that each account had at each month's end.
 
-    Edits are reduced to an account's last one per month and then carried forward along its timeline, so
-    even a constantly edited account adds at most one row a month.
+    Only an account's last edit in each month matters, so the calendar bounds its list of edits.
     """
     placement = F.struct("region", "segment")
-    edit_month = month_number_of(utc_date("changed_at")).alias("month_no")
-    edits = account_changes.groupBy("account_id", edit_month).agg(latest(placement).alias("edit"))
-    edits_first = Window.partitionBy("account_id").orderBy("month_no", F.col("edit").isNull())
-    in_force = F.last("edit", ignorenulls=True).over(edits_first.rowsBetween(Window.unboundedPreceding, 0))
+    edits = (
+        account_changes.groupBy("account_id", month_number_of(utc_date("changed_at")).alias("made_in"))
+        .agg(latest(placement).alias("placement"))
+        .groupBy("account_id")
+        .agg(F.collect_list(F.struct("made_in", "placement")).alias("edits"))
+    )
+    in_force = F.array_max(F.filter("edits", lambda edit: edit["made_in"] <= F.col("month_no")))
     return (
-        stack([months, edits])
-        .withColumn("placement", F.coalesce(in_force, placement))
-        .where(F.col("edit").isNull())
+        months.join(edits, "account_id", "left")
+        .withColumn("placement", F.coalesce(in_force["placement"], placement))
         .groupBy("metric_month", "placement.region", "placement.segment")
         .agg(
             F.count_if(is_active()).alias("active_accounts"),

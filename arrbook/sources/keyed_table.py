@@ -1,9 +1,8 @@
 """Upserts and deletes on plain Parquet, for tables that change a little at a time."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -24,8 +23,8 @@ class KeyedTable:
     ``snapshot_every`` versions. A version counts once Spark has marked its folder as complete: readers
     never see a stopped commit, and the single writer resumes by committing the same version again.
 
-    ``recency`` may name a date or month column that never goes back for a key. Lookups can then skip the
-    part of the table that is older than anything in a batch.
+    ``cluster_by`` may name a date or month column by which snapshots are arranged, so that lookups of recent
+    rows can skip the files of older ones.
     """
 
     def __init__(
@@ -34,14 +33,14 @@ class KeyedTable:
         location: str,
         schema: StructType | str,
         key: Sequence[str],
-        recency: str | None = None,
+        cluster_by: str | None = None,
         snapshot_every: int = 50,
     ) -> None:
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.recency = recency
+        self.cluster_by = cluster_by
         self.snapshot_every = snapshot_every
 
     @classmethod
@@ -65,17 +64,17 @@ class KeyedTable:
             rows = untouched.union(changes if len(later) == 1 else self._last_per_key(changes))
         return self._present(rows)
 
-    def lookup(self, version: int, wanted: DataFrame, since: date | str | None = None) -> DataFrame:
+    def lookup(self, version: int, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows as of a version that match ``wanted``, which holds non-null values of some key columns.
 
-        They are picked straight from the scans, so a small batch does not shuffle the whole table. Rows whose
-        ``recency`` is before ``since`` are left out.
+        They are picked straight from the scans, so a small batch does not shuffle the whole table. ``where``
+        narrows the scans further. Once it holds for a key, it must hold for the key's later versions too.
         """
         rows, later = self._snapshot(version)
         if later:
             rows = rows.union(self._scan(_CHANGES, later))
-        if since is not None:
-            rows = rows.where(F.col(self.recency) >= since)
+        if where is not None:
+            rows = rows.where(where)
         rows = rows.join(wanted, wanted.columns, "left_semi")
         # Callers go on to group by the wanted columns, and can then reuse this shuffle.
         return self._present(self._last_per_key(rows.repartition(*wanted.columns)) if later else rows)
@@ -105,7 +104,7 @@ class KeyedTable:
     def _take_snapshot(self, version: int) -> None:
         if self._newest(_SNAPSHOTS) < version:
             rows = self.read(version)
-            by_age = rows.repartitionByRange(self.recency, *self.key) if self.recency else rows
+            by_age = rows.repartitionByRange(self.cluster_by, *self.key) if self.cluster_by else rows
             self._write(_SNAPSHOTS, version, by_age)
 
     def _snapshot(self, version: int) -> tuple[DataFrame, range]:

@@ -49,7 +49,7 @@ class TicketPressure(StreamJob):
         with cached(tickets):
             (earliest_month,) = tickets.agg(F.min("metric_month")).first()
             touched = tickets.select(*ACCOUNT_MONTH).distinct()
-            earlier = self._tallies.lookup(batch - 1, touched, since=earliest_month)
+            earlier = self._tallies.lookup(batch - 1, touched, F.col("metric_month") >= earliest_month)
             self._tallies.commit(batch, _updated_tallies(earlier, tickets))
         decisive = F.get("earliest", MANY_TICKETS - 1)
         alerts = (

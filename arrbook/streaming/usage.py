@@ -40,7 +40,7 @@ class DailyUsage(StreamJob):
         super().__init__(spark, location)
         self._accounts = accounts
         self._features = features
-        self._visits = KeyedTable(spark, self.path("visits"), _VISITS, _VISIT_KEY, recency="usage_date")
+        self._visits = KeyedTable(spark, self.path("visits"), _VISITS, _VISIT_KEY, cluster_by="usage_date")
         self._days = KeyedTable(spark, self.path("days"), _DAYS, _DAY_KEY)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -64,7 +64,8 @@ class DailyUsage(StreamJob):
         self._visits.commit(batch, counts)
         visits = self._visits.changes(batch)
         (earliest_day,) = visits.agg(F.min("usage_date")).first()
-        earlier = self._visits.lookup(batch - 1, visits.select("usage_date", "account_id"), earliest_day)
+        is_recent = F.col("usage_date") >= earliest_day
+        earlier = self._visits.lookup(batch - 1, visits.select("usage_date", "account_id"), is_recent)
         known = earlier.select(*_VISIT_KEY, F.lit(True).alias("is_known"))
         increments = (
             join_null_safe(visits, known, _VISIT_KEY, "left")
@@ -86,7 +87,7 @@ class UsageSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, _SESSION_KEY, recency="last_day")
+        self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, _SESSION_KEY, "last_day")
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         events = feed.where(F.col("user_id").isNotNull()).select("event_id", *sessions.SEAT, "event_at")
@@ -99,6 +100,7 @@ class UsageSessions(StreamJob):
         with cached(sessions.bursts(events)) as bursts:
             # A session that ended just before midnight can still be continued.
             (day_before,) = bursts.agg(F.date_sub(utc_date(F.min("session_start")), 1)).first()
-            existing = self._sessions.lookup(batch - 1, bursts.select(*sessions.SEAT), since=day_before)
+            is_recent = F.col("last_day") >= day_before
+            existing = self._sessions.lookup(batch - 1, bursts.select(*sessions.SEAT), is_recent)
             changes = sessions.session_changes(existing, bursts).withColumnRenamed("is_absorbed", REMOVED)
             self._sessions.commit(batch, changes.withColumn("last_day", utc_date("session_end")))

@@ -42,7 +42,10 @@ class MergeTarget:
 
     def apply(self, delivery: int, changes: DataFrame) -> None:
         """Merge the changes of a delivery, counted from 1."""
-        stored = self.table.lookup(delivery - 1, changes.select(*self.table.key).distinct())
+        # A starting row loses to any change, so it matters only if it has columns that the feed lacks.
+        replaces_whole_rows = set(self.table.schema.names) <= {*changes.columns, "last_change_id"}
+        relevant = F.col("last_change_id").isNotNull() if replaces_whole_rows else None
+        stored = self.table.lookup(delivery - 1, changes.select(*self.table.key).distinct(), relevant)
         self.table.commit(delivery, upserts(stored, changes, self.table.key))
 
     def rows(self) -> DataFrame:
@@ -87,11 +90,9 @@ class HealthTarget:
         self._winners.apply(delivery, changes)
         applied = self._winners.table.changes(delivery)
         stored = self._fact.lookup(delivery - 1, self._winners.changed_accounts(delivery))
-        rewritten = facts.with_corrected_priors(
-            kept=stored.join(applied, ACCOUNT_MONTH, "left_anti"), fresh=self._fact_rows(_surviving(applied))
-        )
-        deleted = applied.where("is_deleted").select(*ACCOUNT_MONTH, F.lit(True).alias(REMOVED))
-        self._fact.commit(delivery, stack([rewritten, deleted]))
+        deleted = applied.where("is_deleted").select(*ACCOUNT_MONTH)
+        rewritten = facts.rewritten_months(stored, self._fact_rows(_surviving(applied)), deleted)
+        self._fact.commit(delivery, stack([rewritten, deleted.withColumn(REMOVED, F.lit(True))]))
 
     def rows(self) -> DataFrame:
         """The fact after the last delivery."""

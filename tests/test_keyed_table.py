@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrbook.sources.keyed_table import KeyedTable
 from tests.support import rows_of
@@ -59,7 +60,8 @@ def test_a_lookup_sees_the_last_version_of_recent_wanted_rows(spark, tmp_path):
     for version, rows in enumerate(versions):
         table.commit(version, spark.createDataFrame(rows, table.schema))
     wanted = spark.createDataFrame([("old",), ("renewed",), ("recent",)], "name string")
-    assert rows_of(table.lookup(2, wanted, "2024-03")) == [("recent", "2024-03"), ("renewed", "2024-04")]
+    found = table.lookup(2, wanted, where=F.col("month") >= "2024-03")
+    assert rows_of(found) == [("recent", "2024-03"), ("renewed", "2024-04")]
 
 
 def test_versions_cannot_be_skipped(table):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrbook import Book
-from arrbook.operators.salting import busiest_keys, salted_lookup
+from arrbook.operators.lookups import BROADCAST_ROWS, broadcast_if_small, busiest_keys, salted_lookup
 from arrbook.operators.slices import with_running_totals
 from arrbook.plans import QUERIES
 from arrbook.warehouse.marts import build_mart
@@ -63,6 +63,14 @@ def test_a_salted_lookup_spreads_a_huge_key(spark, skewed):
     assert _largest_task_share(joined) < 0.1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("size", [BROADCAST_ROWS, BROADCAST_ROWS + 1])
+def test_a_table_is_broadcast_only_after_its_size_is_checked(spark, skewed, size):
+    joined = skewed.join(broadcast_if_small(spark.range(size)), "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == (size == BROADCAST_ROWS)
+    assert joined.count() == _ROWS
+
+
 def test_concentration_is_exact_inside_a_crowded_band(spark, tmp_path):
     amounts = {f"A{number}": f"1000.{number % 7:02}" for number in range(203)}
     book = write_book(
