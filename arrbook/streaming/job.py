@@ -46,6 +46,14 @@ class StreamJob(ABC):
         """A location inside the job's folder."""
         return files.join(self.location, *parts)
 
+    def staged(self, batch: DataFrame) -> DataFrame:
+        """Write a micro-batch over the previous one and return a scan of it, for use in several places.
+
+        Each use of the batch itself would run its stateful step again, and self-joins miss Spark's cache.
+        """
+        batch.write.mode("overwrite").parquet(self.path("batch"))
+        return self.spark.read.schema(batch.schema).parquet(self.path("batch"))
+
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="5 minutes"``.
 
@@ -70,15 +78,6 @@ class StreamJob(ABC):
                 query.stop()
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used; each further use would run its stateful step again."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment; a query copies the session's settings when it starts."""

@@ -10,7 +10,7 @@ from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.policy import MANY_TICKETS
 from arrbook.sources.keyed_table import KeyedTable
 from arrbook.streaming.copies import first_arrivals
-from arrbook.streaming.job import StreamJob, cached
+from arrbook.streaming.job import StreamJob
 
 _TALLIES = """
     account_id string, metric_month string, support_tickets bigint,
@@ -45,12 +45,12 @@ class TicketPressure(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _apply(self, tickets: DataFrame, batch: int) -> None:
-        with cached(tickets):
-            (earliest_month,) = tickets.agg(F.min("metric_month")).first()
-            touched = tickets.select(*ACCOUNT_MONTH).distinct()
-            earlier = self._tallies.lookup(batch - 1, touched, F.col("metric_month") >= earliest_month)
-            self._tallies.commit(batch, _updated_tallies(earlier, tickets))
+    def _apply(self, arrived: DataFrame, batch: int) -> None:
+        tickets = self.staged(arrived)
+        (earliest_month,) = tickets.agg(F.min("metric_month")).first()
+        touched = tickets.select(*ACCOUNT_MONTH).distinct()
+        earlier = self._tallies.lookup(batch - 1, touched, F.col("metric_month") >= earliest_month)
+        self._tallies.commit(batch, _updated_tallies(earlier, tickets))
         decisive = F.get("earliest", MANY_TICKETS - 1)
         alerts = (
             self._tallies.changes(batch)
