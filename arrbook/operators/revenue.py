@@ -93,7 +93,7 @@ def annual_revenue_retention(months: DataFrame, latest_month: Column) -> DataFra
 
 
 def growth_mix(totals: DataFrame) -> DataFrame:
-    """Per month, region and segment: is growth won or expanded, and does new business hide the losses?"""
+    """From monthly totals by region and segment: is growth won or expanded, and does it hide losses?"""
     new, expansion = F.col("new_arr_usd"), F.col("expansion_arr_usd")
     lost = F.col("contraction_arr_usd") + F.col("churn_arr_usd")
     net_new = new + expansion - lost

@@ -4,9 +4,9 @@ Totals at a fine grain add up to those at any coarser one. A single pass over th
 therefore feed every such mart, and where only one is wanted Spark drops the figures that it does not read.
 """
 
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrbook.functions import signals
@@ -28,7 +28,7 @@ def monthly_totals(months: DataFrame, *dimensions: str) -> DataFrame:
     """
     derived = {"cohort_start": cohort_start, "renewal_window": _window_if_active}
     groups = [derived[name]() if name in derived else name for name in dimensions]
-    return months.groupBy("metric_month", *groups).agg(*_figures())
+    return months.groupBy("metric_month", *groups).agg(*_figures(months.sparkSession))
 
 
 def health_means() -> list[Column]:
@@ -43,9 +43,9 @@ def _window_if_active() -> Column:
     return F.when(signals.is_active(), signals.renewal_window()).alias("renewal_window")
 
 
-@cache
-def _figures() -> tuple[Column, ...]:
-    """Built once, because spelling them out takes over a thousand calls into the JVM."""
+@lru_cache(maxsize=1)
+def _figures(spark: SparkSession) -> tuple[Column, ...]:
+    """Built once per session, because spelling them out takes over a thousand calls into the JVM."""
     health = {name: F.col(name) for name in _HEALTH_PLACES}
     # Summed as bigint, one absurd ticket count would overflow and stop every mart.
     health["support_tickets"] = health["support_tickets"].cast("decimal(19,0)")

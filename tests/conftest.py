@@ -38,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """About ten thousand accounts, enough to judge models and sketches."""
+    """About ten thousand accounts, enough to measure models and sketches."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
