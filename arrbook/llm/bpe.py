@@ -24,7 +24,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrbook.llm.tasks import bounded_runs, map_slices, map_texts, named, offsets_of
+from arrbook.llm.columns import packed
+from arrbook.llm.tasks import bounded_runs, map_slices, map_texts, offsets_of
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,8 +93,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None, keep: Sequence[str
     Null decodes to no bytes. An id outside the vocabulary is an error.
     """
     codec = _Codec(encoded.sparkSession, ranks_path, SPLIT_PATTERN)
-    row = F.struct(*map(named, keep)).alias("row")
-    rows = encoded.select(row, F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
+    rows = encoded.select(packed(*keep), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
     return map_slices(rows, codec.decode, "decoded binary").select("row.*", "decoded")
 
 

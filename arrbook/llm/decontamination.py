@@ -17,9 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrbook.llm.columns import packed, text_or_empty, with_text
 from arrbook.llm.fm_index import FMIndex
 from arrbook.llm.spans import replace_spans
-from arrbook.llm.tasks import map_slices, named, ranges, text_or_empty, with_text
+from arrbook.llm.tasks import map_slices, ranges
 from arrbook.llm.words import Words
 from arrbook.sources.scratch import materialize
 
@@ -87,7 +88,7 @@ def _search(
         raise ValueError("A window needs at least one word")
     schema = f"n_words long, spans {_SPANS}, item_ids array<string>"
     state = docs.select(
-        F.struct(*map(named, keep)).alias("row"),
+        packed(*keep),
         F.make_valid_utf8(text_or_empty()).alias("text"),
         F.array().cast(_SPANS).alias("spans"),
         F.array().cast("array<string>").alias("item_ids"),

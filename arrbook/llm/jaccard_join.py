@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from arrbook.functions.frames import stack
 from arrbook.llm.chosen_path import ChosenPaths, Split, bit_distances, overlaps
+from arrbook.llm.columns import packed, text_or_empty
 from arrbook.llm.components import connected_components
 from arrbook.llm.hot_keys import spread_lookup, with_group_totals
-from arrbook.llm.tasks import SLICE_BYTES, bounded_runs, map_texts, named, offsets_of, text_or_empty
+from arrbook.llm.tasks import SLICE_BYTES, bounded_runs, map_texts, offsets_of
 from arrbook.sources.scratch import materialize
 
 _TILE = ["bucket", "left_block", "right_block"]
@@ -42,7 +43,8 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
     """
     members = materialize(_documents(docs).groupBy("doc_id").agg(F.min("digest").alias("digest")))
     originals = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    sampled = map_texts(_documents(docs), paths.sample, "size long, tokens array<int>, sketch array<long>", ["doc_id", "digest"])
+    schema = "size long, tokens array<int>, sketch array<long>"
+    sampled = map_texts(_documents(docs), paths.sample, schema, ["doc_id", "digest"])
     sampled = sampled.select("row.*", "size", "tokens", "sketch")
     sets = materialize(sampled.join(originals, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
 
@@ -61,14 +63,15 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class of :func:`similarity_classes`: its least id."""
     kept = similarity_classes(docs, paths).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    rows = _documents(docs, F.struct(*map(named, docs.columns)).alias("row")).drop("text")
+    rows = _documents(docs, packed(*docs.columns)).drop("text")
     once = rows.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("row", "digest").alias("row"))
     return once.select("row.*")
 
 
 def _documents(docs: DataFrame, *more: Column) -> DataFrame:
     text, doc_id = text_or_empty(), F.col("doc_id").cast("long")
-    return docs.where(doc_id.isNotNull()).select(doc_id, F.unhex(F.md5(text)).alias("digest"), text.alias("text"), *more)
+    digest = F.unhex(F.md5(text)).alias("digest")
+    return docs.where(doc_id.isNotNull()).select(doc_id, digest, text.alias("text"), *more)
 
 
 def _final_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:

@@ -9,16 +9,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrbook.llm import bpe, decontamination, jaccard_join, quality, secret_scan
+from arrbook.llm import (
+    bpe,
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    licenses,
+    neighbours,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+)
 from arrbook.llm.spans import listed, of_kinds
 from arrbook.sources.tables import parquet_location
 
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+SHARDS = 40
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
     return spark.read.parquet(parquet_location(corpus_dir, name))
 
 
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of each page."""
+    found = html_extraction.extract_main_text(read_table(spark, corpus_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return found.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept_blocks")
+
+
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words of each document are benchmark text, from which items, and the spans to remove."""
     docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
@@ -34,6 +56,18 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = read_table(spark, corpus_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The personal data in each document."""
+    found = pii.find_personal_data(read_table(spark, corpus_dir, "documents"))
+    return found.select("doc_id", *_span_digest(pii.BASE_KINDS))
+
+
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The credentials in each document, and how many are live or widely copied examples."""
     found = secret_scan.scan_secrets(read_table(spark, corpus_dir, "documents"))
@@ -68,6 +102,31 @@ def training_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return read_table(spark, corpus_dir, "labels").where(~_is_held_out())
 
 
+def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's place among 40 shards of nearly equal bytes.
+
+    One more shard would move the cuts, so no place in a grown set of shards is promised.
+    """
+    return sharding.assign_shards(read_table(spark, corpus_dir, "documents"), SHARDS).select(
+        *("doc_id", "size", "text_crc32"),
+        F.lit("bytes").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def license_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The confirmed licence families of each document, and how many paragraphs were predicted and confirmed."""
+    confirmed = F.filter("findings", lambda finding: finding.confirmed)
+    return licenses.scan_licenses(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("findings").cast("long").alias("n_predicted"),
+        F.size(confirmed).cast("long").alias("n_confirmed"),
+        F.array_max(confirmed["probability"]).alias("probability"),
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join.similarity_classes(read_table(spark, corpus_dir, "documents"))

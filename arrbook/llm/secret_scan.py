@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrbook.llm.columns import document_key, packed, text_or_empty, with_text
 from arrbook.llm.hot_keys import spread_lookup
 from arrbook.llm.spans import replace_spans
-from arrbook.llm.tasks import named, text_or_empty, with_text
 from arrbook.sources.scratch import materialize
 
 MARKER = "[SECRET]"
@@ -40,7 +40,7 @@ WIDER_RULES = (
     Rule("vendor", r"(?<![\w-])(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ)[\w.-]{19,}\w"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=]++-----END [A-Z ]{0,31}-----"),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 8),
-    Rule("opaque", r"(?<![\w+/-])(?=[\w+/-]{32})(?=[\w+/-]*[a-z][A-Z])(?=[\w+/-]*\d[A-Za-z])[\w+/-]+={0,2}"),
+    Rule("opaque", r"(?<![\w+/-])(?=[\w+/-]{32})(?=[\w+/-]*[a-z][A-Z])(?=(?:[A-Za-z_+/-]*+\d++){3})[\w+/-]+=*"),
 )
 RULES = BASE_RULES + WIDER_RULES
 BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
@@ -74,7 +74,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     """
     span = F.struct("start", "rule", "kind", "end", "verdict", "repositories", "owners")
     found = _findings(docs, ownership).groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    rows = docs.select("doc_id", _document_key()).join(found, "document", "left")
+    rows = docs.select("doc_id", document_key()).join(found, "document", "left")
     return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -89,15 +89,10 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), marker:
     runs = _findings(docs, ownership).withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_order))
     merged = runs.groupBy("document", "run").agg(F.min("value_start").alias("start"), F.max("end").alias("end"))
     found = merged.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    rows = docs.select(F.struct(*map(named, docs.columns)).alias("row"), _document_key())
+    rows = docs.select(packed(*docs.columns), document_key())
     return with_text(rows.join(found, "document", "left"), replace_spans(F.col("row.text"), F.col("spans"), marker))
 
 
-def _document_key() -> Column:
-    """Tells documents apart even where ids are null or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("content")).alias("document")
-
-
 def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
     """One row per reported candidate of each document, with its verdict."""
     candidates = materialize(_candidates(docs, ownership))
@@ -117,7 +112,7 @@ def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
 def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     """One row per match, with the characters since the rule's last match. Too short a value has no hash."""
     texts = docs.select(
-        _document_key(),
+        document_key(),
         F.expr(ownership.repository).cast("string").alias("repository"),
         F.expr(ownership.owner).cast("string").alias("owner"),
         text_or_empty().alias("text"),

@@ -11,10 +11,11 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arrbook.llm.columns import packed, text_or_empty
 from arrbook.sources import files
 from arrbook.sources.scratch import new_folder
 
@@ -42,26 +43,6 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(named(name).cast("string"), F.lit(""))
-
-
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Unpack the struct ``row``, taking ``text`` where that is not null. ``n_chars`` follows, if present."""
-    row = F.col("row").withField("text", F.coalesce(text, "row.text"))
-    fields = docs.schema["row"].dataType
-    if "n_chars" in fields.names:
-        length = F.length(text).cast(fields["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    return docs.select(row.alias("row")).select("row.*")
-
-
 def map_texts(
     rows: DataFrame,
     compute: Callable[..., Sequence[pa.Array | np.ndarray]],
@@ -70,8 +51,8 @@ def map_texts(
     column: str = "text",
 ) -> DataFrame:
     """:func:`map_slices` over one text column, in which null reads as empty and broken UTF-8 as U+FFFD."""
-    row = F.struct(*map(named, keep)).alias("row")
-    return map_slices(rows.select(row, F.make_valid_utf8(text_or_empty(column)).alias("text")), compute, schema)
+    text = F.make_valid_utf8(text_or_empty(column)).alias("text")
+    return map_slices(rows.select(packed(*keep), text), compute, schema)
 
 
 def map_slices(
