@@ -2,7 +2,7 @@
 
 The model has a class ``unknown`` for ordinary prose and for licences outside its families. Its probabilities are
 calibrated on held-out paragraphs. A predicted family is confirmed only if the paragraph also holds most of the
-n-grams of one of that family's templates.
+word pairs of one of that family's templates.
 
 The model is fitted on a small labelled table and enters the plan as constants. Only built-in Spark functions
 run on the corpus, and a paragraph without any of the model's n-grams never reaches a shuffle.
@@ -32,7 +32,7 @@ _FOLDS, _PENALTY = 4, 1e-4
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated ``weights`` per n-gram and family, and each family's templates as lists of n-gram numbers."""
+    """Calibrated ``weights`` per n-gram and family, and each family's templates as numbers of word pairs."""
 
     families: list[str]
     grams: list[str]
@@ -54,9 +54,10 @@ def fit_license_model(spark: SparkSession, labelled: Sequence[tuple[str, str]] |
     examples = [sorted(numbers[gram] for gram in grams) for grams in found]
     labels = [families.index(family) for family, _ in labelled]
     templates = [[] for _ in families]
-    for grams, label in zip(examples, labels):
-        if grams and families[label] != UNKNOWN:
-            templates[label].append(grams)
+    for grams, label in zip(found, labels):
+        pairs = sorted(numbers[gram] for gram in grams if " " in gram)
+        if pairs and families[label] != UNKNOWN:
+            templates[label].append(pairs)
 
     # One word alone, met in any prose, is no licence.
     lone_words = [[], *([number] for gram, number in numbers.items() if " " not in gram)]
