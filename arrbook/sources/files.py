@@ -17,10 +17,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def modified_at(spark: SparkSession, location: str) -> int:
-    """When a file or folder last changed, in milliseconds; 0 where the file system does not say."""
+def file_stamp(spark: SparkSession, location: str) -> tuple[int, int] | None:
+    """A single file's size and time of change; ``None`` for a folder, whose own time says nothing reliable."""
     system, path = resolve(spark, location)
-    return system.getFileStatus(path).getModificationTime()
+    status = system.getFileStatus(path)
+    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -1,11 +1,10 @@
 """Read a source table from a folder of Parquet or CSV extracts."""
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.sources import csv_files, files
 from arrbook.sources.deliveries import read_delivered_lines
+from arrbook.sources.parquet_checks import schema_problems
 from arrbook.sources.schemas import SCHEMAS
 
 
@@ -23,35 +22,32 @@ def csv_location(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.csv")
 
 
+def source_location(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where the named table lies, if anywhere. Parquet goes before CSV."""
+    locations = parquet_location(folder, name), csv_location(folder, name)
+    return next((location for location in locations if files.exists(spark, location)), None)
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of ``<name>.parquet`` or, where there is none, ``<name>.csv``.
 
-    The extract lines may also lie in the folder as the files that were delivered, under ``deliveries``.
+    A missing or mistyped column in any Parquet file raises :class:`SchemaError` here, before a job has written
+    anything. The extract lines may also lie in the folder as the files that were delivered, under ``deliveries``.
     """
-    schema = SCHEMAS[name]
-    parquet, csv = parquet_location(folder, name), csv_location(folder, name)
-    if files.exists(spark, parquet):
-        _require_columns(spark, parquet, name, files.modified_at(spark, parquet))
-        return spark.read.schema(schema).parquet(parquet)
-    if files.exists(spark, csv):
-        return csv_files.read_csv(spark, csv, schema)
+    schema, location = SCHEMAS[name], source_location(spark, folder, name)
+    if location == parquet_location(folder, name):
+        if problems := schema_problems(spark, location, schema):
+            raise SchemaError(f"{name}: {'; '.join(problems)}")
+        return spark.read.schema(schema).parquet(location)
+    if location:
+        return csv_files.read_csv(spark, location, schema)
     deliveries = files.join(folder, "deliveries")
     if name == "raw_extract_lines" and files.exists(spark, deliveries):
         return read_delivered_lines(spark, deliveries)
-    raise FileNotFoundError(f"Neither {parquet} nor {csv} exists")
+    raise FileNotFoundError(f"Neither {parquet_location(folder, name)} nor {csv_location(folder, name)} exists")
 
 
-@lru_cache(maxsize=256)
-def _require_columns(spark: SparkSession, location: str, name: str, modified_at: int) -> None:
-    """Fail early; given only the declared schema, Spark would read a missing column as all nulls.
-
-    Reading the stored schema takes a Spark job, so a table passes once for each ``modified_at``.
-    """
-    types = dict(spark.read.parquet(location).dtypes)
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
-        for field in SCHEMAS[name]
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaError(f"{name}: {'; '.join(problems)}")
+def source_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The ``file_path``, ``file_size`` and ``file_modification_time`` of a table's files, none of which is read."""
+    listing = spark.read.load(source_location(spark, folder, name), "binaryFile", recursiveFileLookup=True)
+    return listing.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")

@@ -14,7 +14,15 @@ from arrbook.sources.schemas import SCHEMAS
 from arrbook.sources.tables import SchemaError
 from arrbook.warehouse.extracts import REJECTED_LINES, export_sources
 from arrbook.warehouse.store import CSV, QUARANTINE
-from tests.support import arrow_table, assert_matches_definition, rows_of, settings, source_frame, write_book
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    metric_rows,
+    rows_of,
+    settings,
+    source_frame,
+    write_book,
+)
 
 # Invoice lines made up for the test, most of them deliberately damaged.
 _LINES = {
@@ -54,6 +62,46 @@ def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
         Book(spark, tmp_path).table("raw_accounts")
 
 
+@pytest.mark.parametrize(
+    ("column", "kind", "message"),
+    [
+        ("arr_usd", None, "arr_usd is missing in .*1.parquet"),
+        ("arr_usd", pa.float64(), "disagree on the type"),
+        ("active_seats", pa.int32(), "disagree on the type"),
+    ],
+)
+def test_one_bad_file_stops_a_refresh_before_anything_is_replaced(spark, tmp_path, column, kind, message):
+    book, folder = write_book(tmp_path / "in"), tmp_path / "in" / "raw_monthly_metrics.parquet"
+    sound = arrow_table("raw_monthly_metrics", metric_rows("A", 100))
+    bad = sound.drop_columns(column)
+    folder.unlink()
+    folder.mkdir()
+    for number, part in enumerate([sound, bad.append_column(column, pa.array([1], kind)) if kind else bad, sound]):
+        pq.write_table(part, folder / f"{number}.parquet")
+    with pytest.raises(SchemaError, match=message):
+        loads.warehouse_refresh(spark, book, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("raw_metric_changes", ["account_id", "change_id", "changed_at", "csat_score", "is_deleted"]),
+        ("raw_invoices", ["days_to_pay", "invoice_date"]),
+    ],
+)
+def test_a_missing_column_of_any_type_is_told_from_nulls_and_extreme_values(spark, tmp_path, name, columns):
+    folder = tmp_path / f"{name}.parquet"
+    folder.mkdir()
+    extremes = {"csat_score": -999, "is_deleted": True, "invoice_date": "9998-01-01"}
+    pq.write_table(arrow_table(name, [{}]), folder / "nulls.parquet")
+    pq.write_table(arrow_table(name, [{column: extremes.get(column) for column in columns}]), folder / "edge.parquet")
+    assert Book(spark, tmp_path).table(name).count() == 2
+    pq.write_table(arrow_table(name, [{}]).drop_columns(columns), folder / "short.parquet")
+    with pytest.raises(SchemaError, match=".*".join(f"{column} is missing in" for column in columns)):
+        Book(spark, tmp_path).table(name)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_invoices"):
         Book(spark, tmp_path).table("raw_invoices")
