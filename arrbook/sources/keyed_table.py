@@ -1,19 +1,25 @@
 """Upserts and deletes on plain Parquet, for tables that change a little at a time."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from arrbook.functions.frames import join_null_safe
+from arrbook.functions.frames import join_null_safe, stack
 from arrbook.functions.numbers import sums
 from arrbook.sources import files
 
 REMOVED = "is_removed"
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.arrbook.keyedTable.buckets", 16
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
+# A folder of rows: changes or snapshots, the version, and the bucket's subfolder, which is empty without buckets.
+_Part = tuple[str, int, str]
+
 
 class KeyedTable:
     """A table with one row per key, stored as consecutively numbered versions from 0.
@@ -23,8 +29,12 @@ class KeyedTable:
     ``snapshot_every`` versions. A version counts once Spark has marked its folder as complete: readers
     never see a stopped commit, and the single writer resumes by committing the same version again.
 
-    ``cluster_by`` may name a date or month column by which snapshots are arranged, so that lookups of recent
-    rows can skip the files of older ones.
+    With ``bucket_by``, some of the key columns, the rows are partitioned by a hash of those. A lookup then reads
+    only the buckets of its keys, and only buckets that changed are merged on reading or renewed in a snapshot.
+    The first commit fixes their number, at ``spark.arrbook.keyedTable.buckets``.
+
+    ``cluster_by`` may name a date or month column by which files are ordered, so that lookups of recent rows can
+    skip the row groups of older ones.
     """
 
     def __init__(
@@ -35,6 +45,7 @@ class KeyedTable:
         key: Sequence[str],
         cluster_by: str | None = None,
         snapshot_every: int = 50,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.location = location
@@ -42,46 +53,51 @@ class KeyedTable:
         self.key = list(key)
         self.cluster_by = cluster_by
         self.snapshot_every = snapshot_every
+        self.bucket_by = list(bucket_by)
 
     @classmethod
-    def starting_from(cls, location: str, rows: DataFrame, key: Sequence[str]) -> "KeyedTable":
+    def starting_from(
+        cls, location: str, rows: DataFrame, key: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> "KeyedTable":
         """Open the table at ``location``, first storing ``rows`` as version 0 if it has none."""
-        table = cls(rows.sparkSession, location, rows.schema, key)
+        table = cls(rows.sparkSession, location, rows.schema, key, bucket_by=bucket_by)
         if table.latest_version() < 0:
             table.commit(0, rows)
         return table
 
     def latest_version(self) -> int:
         """The newest complete version, -1 before the first commit."""
-        return self._newest(_CHANGES)
+        return next(self._complete(_CHANGES), -1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest. Version -1 is the empty table."""
-        rows, later = self._snapshot(self.latest_version() if version is None else version)
+        bases, later = self._parts(self.latest_version() if version is None else version)
+        changed = {bucket for _, _, bucket in later}
+        rows = self._scan([part for part in bases if part[2] not in changed])
         if later:
-            changes = self._scan(_CHANGES, later)
-            untouched = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
-            rows = untouched.union(changes if len(later) == 1 else self._last_per_key(changes))
+            rows = rows.union(self._merged([part for part in bases if part[2] in changed], later))
         return self._present(rows)
 
     def lookup(self, version: int, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The rows as of a version that match ``wanted``, which holds non-null values of some key columns.
+        """The rows as of a version that match ``wanted``: non-null values of key columns that include ``bucket_by``.
 
-        They are picked straight from the scans, so a small batch does not shuffle the whole table. ``where``
-        narrows the scans further. Once it holds for a key, it must hold for the key's later versions too.
+        They are picked straight from the scans of their buckets, so a small batch neither reads nor shuffles the
+        whole table. ``where`` narrows the scans further. Once it holds for a key, it must hold for the key's later
+        versions too.
         """
-        rows, later = self._snapshot(version)
-        if later:
-            rows = rows.union(self._scan(_CHANGES, later))
-        if where is not None:
-            rows = rows.where(where)
+        bases, later = self._parts(version)
+        parts = bases + later
+        if self.bucket_by and parts:
+            buckets = {f"bucket={row[0]}" for row in wanted.select(self._bucket()).distinct().collect()}
+            parts = [part for part in parts if part[2] in buckets]
+        rows = self._scan(parts) if where is None else self._scan(parts).where(where)
         rows = rows.join(wanted, wanted.columns, "left_semi")
         # Callers go on to group by the wanted columns, and can then reuse this shuffle.
         return self._present(self._last_per_key(rows.repartition(*wanted.columns)) if later else rows)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version upserted."""
-        return self._present(self._scan(_CHANGES, [version]))
+        return self._present(self._scan(self._parts_of(_CHANGES, version)))
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Upsert ``rows``, which hold each key once. A true ``is_removed`` column deletes the key instead."""
@@ -102,18 +118,32 @@ class KeyedTable:
         self.commit(version, totals.where("is_changed"))
 
     def _take_snapshot(self, version: int) -> None:
-        if self._newest(_SNAPSHOTS) < version:
-            rows = self.read(version)
-            by_age = rows.repartitionByRange(self.cluster_by, *self.key) if self.cluster_by else rows
-            self._write(_SNAPSHOTS, version, by_age)
-
-    def _snapshot(self, version: int) -> tuple[DataFrame, range]:
-        """The newest snapshot up to a version, and the versions that have changed it since."""
+        """Renew the buckets that changed. Their new removals stay in, so an emptied bucket still has a folder."""
+        if next(self._complete(_SNAPSHOTS), 0) < version:
+            bases, later = self._parts(version)
+            changed = {bucket for _, _, bucket in later}
+            self._write(_SNAPSHOTS, version, self._merged([part for part in bases if part[2] in changed], later))
+
+    def _parts(self, version: int) -> tuple[list[_Part], list[_Part]]:
+        """Each bucket's newest snapshot up to a version, and the changes since."""
         if version < 0:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls, F.lit(False).alias(REMOVED)).limit(0), range(0)
-        base = max(self._newest(_SNAPSHOTS, up_to=version), 0)
-        return self._scan(_SNAPSHOTS if base else _CHANGES, [base]), range(base + 1, version + 1)
+            return [], []
+        snapshots = [(_SNAPSHOTS, number) for number in self._complete(_SNAPSHOTS) if number <= version]
+        oldest_first = [(_CHANGES, 0), *reversed(snapshots)]
+        bases = {part[2]: part for folder in oldest_first for part in self._parts_of(*folder)}
+        since = range(oldest_first[-1][1] + 1, version + 1)
+        return list(bases.values()), [part for number in since for part in self._parts_of(_CHANGES, number)]
+
+    def _parts_of(self, kind: str, version: int) -> list[_Part]:
+        if not self.bucket_by:
+            return [(kind, version, "")]
+        names = files.names_in(self.spark, self._folder(kind, version))
+        return [(kind, version, name) for name in names if name.startswith("bucket=")]
+
+    def _merged(self, bases: list[_Part], later: list[_Part]) -> DataFrame:
+        changes, standing = self._scan(later), self._scan(bases).where(~F.col(REMOVED))
+        untouched = join_null_safe(standing, changes.select(*self.key), self.key, "left_anti")
+        return untouched.union(self._last_per_key(changes) if len({part[1] for part in later}) > 1 else changes)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
@@ -122,26 +152,49 @@ class KeyedTable:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
-    def _folder(self, kind: str, version: int) -> str:
-        return files.join(self.location, kind, f"version={version}")
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.bucket_by), F.lit(self._buckets))
 
-    def _newest(self, kind: str, up_to: float = float("inf")) -> int:
+    @cached_property
+    def _buckets(self) -> int:
+        """The number of buckets, which the table keeps as the name of an empty file."""
+        for name in files.names_in(self.spark, self.location):
+            if name.startswith("buckets="):
+                return int(name.removeprefix("buckets="))
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        files.write_text(self.spark, files.join(self.location, f"buckets={count}"), "")
+        return count
+
+    def _folder(self, kind: str, version: int, bucket: str = "") -> str:
+        return files.join(self.location, kind, f"version={version}", bucket)
+
+    def _complete(self, kind: str) -> Iterator[int]:
+        """The complete versions, newest first."""
         names = files.names_in(self.spark, files.join(self.location, kind))
         versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
         for version in sorted(versions, reverse=True):
-            marker = files.join(self._folder(kind, version), "_SUCCESS")
-            if version <= up_to and files.exists(self.spark, marker):
-                return version
-        return -1
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
-        reader = self.spark.read.schema(schema).option("basePath", files.join(self.location, kind))
-        return reader.parquet(*(self._folder(kind, version) for version in versions))
+            if files.exists(self.spark, files.join(self._folder(kind, version), "_SUCCESS")):
+                yield version
+
+    def _scan(self, parts: Collection[_Part]) -> DataFrame:
+        schema, scans = StructType([*self.schema, StructField(REMOVED, BooleanType())]), []
+        for kind in sorted({part[0] for part in parts}):
+            reader = self.spark.read.schema(schema).option("basePath", files.join(self.location, kind))
+            scans.append(reader.parquet(*(self._folder(*part) for part in parts if part[0] == kind)).drop("bucket"))
+        if scans:
+            return stack(scans)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self.spark.range(1).select(*nulls, F.lit(0).alias("version")).limit(0)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        writer = rows.select(*columns, removed.alias(REMOVED)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(kind, version))
+        rows, folders = rows.select(*columns, removed.alias(REMOVED)), []
+        if self.bucket_by:
+            # Spark shuffles by the same hash, so with a multiple of the buckets each task writes only one.
+            tasks = self._buckets * math.ceil(self.spark.sparkContext.defaultParallelism / self._buckets)
+            rows, folders = rows.repartition(tasks, *self.bucket_by).withColumn("bucket", self._bucket()), ["bucket"]
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*folders, self.cluster_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(folders)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(kind, version))

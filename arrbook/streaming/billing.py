@@ -8,7 +8,6 @@ from arrbook.functions.months import month_of
 from arrbook.operators.facts import ACCOUNT_MONTH, billing_measures
 from arrbook.sources.keyed_table import KeyedTable
 from arrbook.sources.schemas import SCHEMAS
-from arrbook.streaming.copies import first_arrivals
 from arrbook.streaming.job import StreamJob
 
 _TOTALS = """
@@ -24,16 +23,17 @@ class InvoiceTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._totals = KeyedTable(spark, self.path("totals"), _TOTALS, ACCOUNT_MONTH)
+        self._totals = KeyedTable(spark, self.path("totals"), _TOTALS, ACCOUNT_MONTH, bucket_by=["account_id"])
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         is_usable = F.col("account_id").isNotNull() & F.col("invoice_date").isNotNull()
         totals = (
-            first_arrivals(feed.where(is_usable), ["invoice_id"])
+            feed.where(is_usable)
+            .dropDuplicates(["invoice_id"])
             .groupBy("account_id", month_of("invoice_date").alias("metric_month"))
             .agg(F.count("*").alias("invoice_count"), *billing_measures())
         )
-        unusable = first_arrivals(feed.where(~is_usable), ["invoice_id"])
+        unusable = feed.where(~is_usable).dropDuplicates(["invoice_id"])
         return {
             "totals": totals.writeStream.outputMode("update").foreachBatch(self._apply),
             "quarantine": unusable.writeStream.format("parquet").option("path", self.path("quarantine")),

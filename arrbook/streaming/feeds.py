@@ -1,46 +1,60 @@
-"""Streams of source rows: from a folder in which files land, or replayed from a stored table."""
+"""Streams of source rows. A job always reads its own landing folder, into which source files are taken once."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrbook.book import Book
 from arrbook.sources import files
+from arrbook.sources.keyed_table import KeyedTable
 from arrbook.sources.schemas import SCHEMAS
-from arrbook.sources.tables import parquet_location
+from arrbook.sources.tables import source_files
 from arrbook.streaming.job import StreamJob
 
+LANDING = "landing"
 MAX_FILES_PER_BATCH = 1000
+FILES_PER_INTAKE = 10_000
 BACKFILL_BATCHES = 2
 
 
-def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that land in or below ``folder``, as a stream with the declared schema of ``table``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.load(folder, "parquet", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
 
 
 def backfill(job: StreamJob, book: Book, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Run the book's stored table through a job, in at least ``batches`` steps, and return the job's result.
-
-    A Parquet folder with enough files is streamed where it lies. Anything else is first copied unchanged to
-    the job's landing folder; doing so again is harmless, since every job counts a repeated row once.
-    """
-    spark, rows = book.spark, book.table(job.source_table)
-    folder, file_count = parquet_location(book.source_dir, job.source_table), len(rows.inputFiles())
-    if file_count < max(batches, 2) or not files.exists(spark, folder):
-        folder = job.path("landing")
-        file_count = _land(rows, folder, batches * spark.sparkContext.defaultParallelism)
-    files_per_batch = min(max(math.ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
-    job.catch_up(read_feed(spark, folder, job.source_table, files_per_batch))
+    """Run what is new in the book's table through a job, in at least ``batches`` steps, and return its result."""
+    landed = take_in(job, book, batches)
+    files_per_batch = min(math.ceil(landed / batches) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
+    job.catch_up(read_feed(book.spark, job.path(LANDING), job.source_table, files_per_batch))
     return job.result()
 
 
-def _land(rows: DataFrame, folder: str, wanted_files: int) -> int:
-    """Append the rows to ``folder`` in their stored order, and return how many files that added."""
-    spark = rows.sparkSession
-    earlier = set(files.names_in(spark, folder))
-    rows_per_file = max(math.ceil(rows.count() / wanted_files), 1)
-    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return sum(name.endswith(".parquet") and name not in earlier for name in files.names_in(spark, folder))
+def take_in(job: StreamJob, book: Book, least_files: int = 1) -> int:
+    """Land the rows of the source files that are new or were rewritten, and return how many files that made.
+
+    Exact copies are merged on the way, starting before the shuffle. Spark's streaming deduplication would send
+    every copy to the task that holds their key, and a producer stuck in a retry loop would swamp that task.
+    """
+    spark, rows = book.spark, book.table(job.source_table)
+    listing = source_files(spark, book.source_dir, job.source_table)
+    taken, landed = KeyedTable(spark, job.path("intake"), listing.schema, listing.columns), 0
+    while True:
+        waiting = listing.join(taken.read(), listing.columns, "left_anti").orderBy("file_path")
+        paths, intake = [row.file_path for row in waiting.take(FILES_PER_INTAKE)], taken.latest_version() + 1
+        if paths or intake == 0:
+            folder = job.path(LANDING, f"{intake:08}")
+            landed += _land(rows.where(F.col("_metadata.file_path").isin(paths)), folder, least_files)
+            taken.commit(intake, listing.where(F.col("file_path").isin(paths)))
+        if len(paths) < FILES_PER_INTAKE:
+            return landed
+
+
+def _land(rows: DataFrame, folder: str, least_files: int) -> int:
+    """An intake that stopped before it was recorded has the same folder, and is replaced."""
+    (distinct,) = rows.agg(F.approx_count_distinct(F.xxhash64(*rows.columns))).first()
+    writer = rows.distinct().write.mode("overwrite")
+    writer.option("maxRecordsPerFile", math.ceil(distinct / least_files)).parquet(folder)
+    return sum(name.endswith(".parquet") for name in files.names_in(rows.sparkSession, folder))

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from arrbook.sources import files
 
+STATE_PARTITIONS_SETTING, DEFAULT_STATE_PARTITIONS = "spark.arrbook.stream.statePartitions", 32
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 # No job sets a watermark, because no row may be dropped for being late and copies may be any time apart.
 # The ids seen so far are therefore kept on disk, where they can outgrow the executors' memory.
 _STATE_SETTINGS = {
@@ -57,11 +63,13 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="5 minutes"``.
 
-        The first start fixes the number of state partitions for good, at ``spark.sql.shuffle.partitions``
-        or, if that was never set, at the number of cores.
+        The first start fixes the number of state partitions for good, so choose it for the ids of the years to
+        come: set ``spark.arrbook.stream.statePartitions``, or else ``spark.sql.shuffle.partitions``.
         """
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with _default_settings(feed.sparkSession, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+        conf = feed.sparkSession.conf
+        partitions = conf.get(STATE_PARTITIONS_SETTING, None) or conf.get(_SHUFFLE_PARTITIONS, None)
+        settings = {name: conf.get(name, None) or default for name, default in _STATE_SETTINGS.items()}
+        with _settings(feed.sparkSession, {**settings, _SHUFFLE_PARTITIONS: partitions or DEFAULT_STATE_PARTITIONS}):
             return [
                 writer.option("checkpointLocation", self.path("checkpoints", name)).trigger(**trigger).start()
                 for name, writer in self.writers(feed).items()
@@ -79,13 +87,17 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query copies the session's settings when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for a moment, one job at a time; a query copies the session's settings when it starts."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -16,7 +16,7 @@ class LiveBridge(StreamJob):
     """The bridge, corrected whenever a month arrives out of order.
 
     The bridge is a sum over accounts. Each batch adds the difference that it makes for its own accounts,
-    so no other account's history is shuffled again.
+    so it reads only their buckets and shuffles no other account's history.
     """
 
     source_table = "raw_monthly_metrics"
@@ -24,7 +24,7 @@ class LiveBridge(StreamJob):
     def __init__(self, spark: SparkSession, location: str, accounts: DataFrame) -> None:
         super().__init__(spark, location)
         self._accounts = accounts
-        self._balances = KeyedTable(spark, self.path("balances"), _BALANCES, ACCOUNT_MONTH)
+        self._balances = KeyedTable(spark, self.path("balances"), _BALANCES, ACCOUNT_MONTH, bucket_by=["account_id"])
         self._bridge = KeyedTable(spark, self.path("bridge"), _BRIDGE, ["metric_month"])
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:

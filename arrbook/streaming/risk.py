@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from arrbook.functions import signals
 from arrbook.operators import facts
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
-from arrbook.streaming.copies import first_arrivals
 from arrbook.streaming.job import StreamJob
 from arrbook.warehouse.incremental import metrics_target
 
@@ -30,7 +29,7 @@ class LiveRiskScores(StreamJob):
         self._accounts = accounts
         self._metrics = metrics_target(self.path("metrics"), metrics)
         starting_scores = self._score(self._metrics.rows())
-        self._scores = KeyedTable.starting_from(self.path("scores"), starting_scores, ["account_id"])
+        self._scores = KeyedTable.starting_from(self.path("scores"), starting_scores, ["account_id"], ["account_id"])
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"scores": feed.writeStream.foreachBatch(self._apply)}
@@ -75,7 +74,7 @@ class InterventionAlerts(StreamJob):
             .select(*facts.ACCOUNT_MONTH, "arr_usd", "renewal_window", "reasons")
         )
         accounts = self._accounts.select("account_id", "account_name", "region", "segment")
-        alerts = first_arrivals(flagged, facts.ACCOUNT_MONTH).join(accounts, "account_id")
+        alerts = flagged.dropDuplicates(facts.ACCOUNT_MONTH).join(accounts, "account_id")
         return {"alerts": alerts.writeStream.format("parquet").option("path", self.path("alerts"))}
 
     def result(self) -> DataFrame:

@@ -9,7 +9,6 @@ from arrbook.functions.months import month_of, utc_date
 from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.policy import MANY_TICKETS
 from arrbook.sources.keyed_table import KeyedTable
-from arrbook.streaming.copies import first_arrivals
 from arrbook.streaming.job import StreamJob
 
 _TALLIES = """
@@ -33,13 +32,15 @@ class TicketPressure(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._tallies = KeyedTable(spark, self.path("tallies"), _TALLIES, ACCOUNT_MONTH, "metric_month")
-        self._alerts = KeyedTable(spark, self.path("alerts"), _ALERTS, ACCOUNT_MONTH)
+        self._tallies = KeyedTable(
+            spark, self.path("tallies"), _TALLIES, ACCOUNT_MONTH, "metric_month", bucket_by=["account_id"]
+        )
+        self._alerts = KeyedTable(spark, self.path("alerts"), _ALERTS, ACCOUNT_MONTH, bucket_by=["account_id"])
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         owned = feed.where(F.col("account_id").isNotNull()).select("ticket_id", "account_id", "opened_at")
         month = month_of(utc_date("opened_at"))
-        tickets = first_arrivals(owned, ["ticket_id"]).withColumn("metric_month", month)
+        tickets = owned.dropDuplicates(["ticket_id"]).withColumn("metric_month", month)
         return {"alerts": tickets.writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:

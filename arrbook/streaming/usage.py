@@ -8,7 +8,6 @@ from arrbook.functions.frames import join_null_safe
 from arrbook.functions.months import utc_date
 from arrbook.operators import sessions
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
-from arrbook.streaming.copies import first_arrivals
 from arrbook.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 24
@@ -40,7 +39,9 @@ class DailyUsage(StreamJob):
         super().__init__(spark, location)
         self._accounts = accounts
         self._features = features
-        self._visits = KeyedTable(spark, self.path("visits"), _VISITS, _VISIT_KEY, cluster_by="usage_date")
+        self._visits = KeyedTable(
+            spark, self.path("visits"), _VISITS, _VISIT_KEY, "usage_date", bucket_by=["account_id"]
+        )
         self._days = KeyedTable(spark, self.path("days"), _DAYS, _DAY_KEY)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -52,7 +53,7 @@ class DailyUsage(StreamJob):
             utc_date("event_at").alias("usage_date"),
             (delay > LATE_AFTER_HOURS * 3_600_000_000).alias("is_late"),
         )
-        return {"days": first_arrivals(events, ["event_id"]).writeStream.foreachBatch(self._apply)}
+        return {"days": events.dropDuplicates(["event_id"]).writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -87,11 +88,13 @@ class UsageSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, _SESSION_KEY, "last_day")
+        self._sessions = KeyedTable(
+            spark, self.path("sessions"), _SESSIONS, _SESSION_KEY, "last_day", bucket_by=sessions.SEAT
+        )
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         events = feed.where(F.col("user_id").isNotNull()).select("event_id", *sessions.SEAT, "event_at")
-        return {"sessions": first_arrivals(events, ["event_id"]).writeStream.foreachBatch(self._apply)}
+        return {"sessions": events.dropDuplicates(["event_id"]).writeStream.foreachBatch(self._apply)}
 
     def result(self) -> DataFrame:
         return self._sessions.read().drop("last_day")

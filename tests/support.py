@@ -1,7 +1,8 @@
 """Helpers to build small source tables and to compare results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -11,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -75,6 +77,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def file_times(folder: Path | str) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def side_by_side(request: pytest.FixtureRequest, job: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``job`` for the ``name`` of each selected test that uses the fixture.
+
+    On tables this small each job mostly waits for Spark.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(job, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def metric_rows(account_id: str, *arr_by_month: object, **measures: object) -> list[Record]:
     """Active rows for consecutive months from 2024-01, one per ARR value."""
     return [

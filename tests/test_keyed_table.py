@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from arrbook.sources.keyed_table import KeyedTable
-from tests.support import rows_of
+from arrbook.sources.keyed_table import BUCKETS_SETTING, KeyedTable
+from tests.support import rows_of, settings
 
 
 @pytest.fixture
@@ -64,6 +64,21 @@ def test_a_lookup_sees_the_last_version_of_recent_wanted_rows(spark, tmp_path):
     assert rows_of(found) == [("recent", "2024-03"), ("renewed", "2024-04")]
 
 
+def test_snapshots_renew_only_changed_buckets_and_keep_an_emptied_one_empty(spark, tmp_path):
+    def opened():
+        schema = "name string, amount bigint"
+        return KeyedTable(spark, str(tmp_path), schema, ["name"], snapshot_every=2, bucket_by=["name"])
+
+    with settings(spark, {BUCKETS_SETTING: 31}):
+        _commit(opened(), 0, ("a", 0, False), ("b", 0, False), ("c", 0, False))
+    assert len(list(tmp_path.glob("changes/version=0/bucket=*"))) == 3
+    for version, row in enumerate([("a", 1, True), ("b", 2, False), ("b", 3, False), ("b", 4, False)], 1):
+        _commit(opened(), version, row)
+    assert sorted(path.parent.name for path in tmp_path.glob("snapshots/*/bucket=*")) == ["version=1", "version=3"]
+    assert rows_of(opened().read()) == [("b", 4), ("c", 0)]
+    assert rows_of(opened().lookup(3, spark.createDataFrame([("a",), ("b",)], "name string"))) == [("b", 3)]
+
+
 def test_versions_cannot_be_skipped(table):
     with pytest.raises(ValueError, match="cannot take version 1"):
         _commit(table, 1, ("a", 1, False))

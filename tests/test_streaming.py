@@ -1,20 +1,37 @@
 """Streaming jobs are current after every batch, and lose or double nothing when they are restarted."""
 
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from arrbook import Book
+from arrbook.plans import QUERIES
+from arrbook.sources.keyed_table import KeyedTable
+from arrbook.sources.schemas import SCHEMAS
 from arrbook.streaming.billing import InvoiceTotals
-from arrbook.streaming.feeds import backfill, read_feed
+from arrbook.streaming.feeds import backfill, read_feed, take_in
+from arrbook.streaming.job import STATE_PARTITIONS_SETTING
 from arrbook.streaming.revenue import LiveBridge
 from arrbook.streaming.risk import InterventionAlerts, LiveRiskScores
 from arrbook.streaming.support import TicketPressure
 from arrbook.streaming.usage import DailyUsage, UsageSessions
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_definition, rows_of, stop_after_commit, write_book
+from tests.cases import accounts, history
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    file_times,
+    rows_of,
+    settings,
+    side_by_side,
+    source_frame,
+    stop_after_commit,
+    write_book,
+)
 
 # Each job under the name of its SQL definition, with the fixed tables that it takes.
 _JOBS = {
@@ -25,6 +42,10 @@ _JOBS = {
     "stream_daily_usage": (DailyUsage, ["raw_accounts", "product_features"]),
     "stream_usage_sessions": (UsageSessions, []),
 }
+_SOURCE_TABLES = {
+    **{name: kind.source_table for name, (kind, _) in _JOBS.items()},
+    "stream_intervention_alerts": InterventionAlerts.source_table,
+}
 
 
 def _deliver(job, landing, records):
@@ -88,11 +109,61 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("file_count", [1, 6])
-def test_backfill_takes_two_batches_and_copies_only_a_single_file(spark, awkward_dir, tmp_path, file_count):
-    tickets = Book(spark, awkward_dir).table("raw_support_tickets")
-    tickets.repartition(file_count).write.parquet(str(tmp_path / "raw_support_tickets.parquet"))
-    result = backfill(TicketPressure(spark, tmp_path / "job"), Book(spark, tmp_path))
-    assert_matches_definition(result, "stream_ticket_pressure", awkward_dir)
-    assert len(list(tmp_path.glob("job/checkpoints/*/commits/[0-9]*"))) == 2
-    assert (tmp_path / "job" / "landing").exists() == (file_count == 1)
+@pytest.fixture(scope="module")
+def reruns(request, spark, tmp_path_factory):
+    """Each named query three times on one folder: on one file, after a second has come, and with nothing new."""
+    root = tmp_path_factory.mktemp("reruns")
+
+    def run(name):
+        table, tables = _SOURCE_TABLES[name], awkward_tables()
+        book, output = write_book(root / name, **tables), root / name / "out"
+        folder, parts = Path(book, f"{table}.parquet"), [tables[table][0::2], tables[table][1::2]]
+        folder.unlink()
+        folder.mkdir()
+        for number, records in enumerate(parts, 1):
+            pq.write_table(arrow_table(table, records), folder / f"{number}.parquet")
+            assert_matches_definition(QUERIES[name](spark, book, output), name, book)
+            batches = {path.name for path in output.glob("streams/*/checkpoints/*/commits/[0-9]*")}
+            assert len(batches) == 2 * number
+        written = file_times(output)
+        assert_matches_definition(QUERIES[name](spark, book, output), name, book)
+        assert not [path for path, _ in file_times(output).items() - written.items() if path.suffix == ".parquet"]
+        landed = sum(pq.read_metadata(path).num_rows for path in output.glob("streams/*/landing/*/*.parquet"))
+        assert landed == sum(len({repr(row) for row in arrow_table(table, part).to_pylist()}) for part in parts)
+
+    yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", _SOURCE_TABLES)
+def test_a_query_takes_in_each_file_of_a_growing_table_once(reruns, name):
+    reruns[name].result()
+
+
+def test_a_rewritten_csv_file_is_taken_in_again_and_copies_are_merged(spark, tmp_path):
+    job, header = InvoiceTotals(spark, tmp_path / "job"), ",".join(SCHEMAS["raw_invoices"].names)
+    for lines in (["I1,A,2024-01-01,10,,"] * 500, ["I1,A,2024-01-01,10,,", "I2,A,2024-01-02,5,,"]):
+        (tmp_path / "raw_invoices.csv").write_text("\n".join([header, *lines]))
+        take_in(job, Book(spark, tmp_path))
+    assert pq.read_table(tmp_path / "job" / "landing").num_rows == 3
+    with settings(spark, {STATE_PARTITIONS_SETTING: 3}):
+        assert rows_of(backfill(job, Book(spark, tmp_path)), "invoiced_amount_usd") == [(15,)]
+    assert sorted(path.name for path in tmp_path.glob("job/checkpoints/totals/state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_batch_of_one_account_reads_only_that_accounts_bucket(spark, tmp_path):
+    names = [f"A{number}" for number in range(60)]
+    job = LiveBridge(spark, tmp_path / "job", source_frame(spark, "raw_accounts", accounts(names)))
+    _deliver(job, tmp_path / "landing", [row for name in names for row in history(name, 100)])
+    lookup, read = KeyedTable.lookup, []
+
+    def watched(table, *arguments):
+        rows = lookup(table, *arguments)
+        read.extend(rows.inputFiles())
+        return rows
+
+    with patch.object(KeyedTable, "lookup", watched):
+        _deliver(job, tmp_path / "landing", history("A7", ..., 130))
+    assert len(list(tmp_path.glob("job/balances/changes/version=0/bucket=*"))) > 10
+    assert len({Path(path).parent.name for path in read}) == 1
+    assert rows_of(job.result(), "new_arr_usd", "expansion_arr_usd") == [(0, 30), (6000, 0)]
