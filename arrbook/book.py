@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from arrbook.functions.months import month_number
 from arrbook.functions.signals import is_active
 from arrbook.operators import channels, facts
-from arrbook.operators.totals import monthly_totals
+from arrbook.operators.totals import latest_totals, monthly_totals
 from arrbook.sources.schemas import CORE_SOURCES, SCHEMAS
-from arrbook.sources.tables import read_source
+from arrbook.sources.tables import read_source, source_location
 
 
 class Book:
-    """Lazy access to the tables in ``source_dir``. A table need exist only if something asks for it."""
+    """Lazy access to the tables in ``source_dir``. A table need exist only if something asks for it.
 
-    def __init__(self, spark: SparkSession, source_dir: str) -> None:
+    Tables given by name, such as ``raw_accounts=...``, take the place of those in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, **tables: DataFrame) -> None:
         self.spark = spark
         self.source_dir = str(source_dir)
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = tables
+
+    def has(self, name: str) -> bool:
+        """Whether there is such a table."""
+        return name in self._tables or source_location(self.spark, self.source_dir, name) is not None
 
     def table(self, name: str) -> DataFrame:
         """A source table as delivered, repeats included, checked against its declared schema."""
@@ -72,6 +79,10 @@ class Book:
         """The additive figures per month and dimensions."""
         return monthly_totals(self.months, *dimensions)
 
+    def latest_totals(self, dimension: str) -> DataFrame:
+        """The figures of the latest month per group, with at least the previous row of each of those groups."""
+        return latest_totals(self.accounts, self.metrics, self.latest_month, dimension)
+
     @cached_property
     def latest_month(self) -> Column:
         """The last month in which a known account reported."""
@@ -97,7 +108,7 @@ class BookWithFact(Book):
     """A book whose account-months are read from a stored fact instead of being derived again."""
 
     def __init__(self, book: Book, fact: DataFrame) -> None:
-        super().__init__(book.spark, book.source_dir)
+        super().__init__(book.spark, book.source_dir, **book._tables)
         self._fact = fact
         self._tables["raw_monthly_metrics"] = fact.select(*SCHEMAS["raw_monthly_metrics"].names)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrbook.functions.frames import join_null_safe
-from arrbook.functions.months import month_number, month_number_of, month_of
+from arrbook.functions.months import month_label, month_number, month_number_of, month_of
 from arrbook.functions.numbers import mean, ratio, rounded_ratio, total
 from arrbook.functions.signals import is_active
 from arrbook.operators.facts import distinct_invoices
@@ -23,11 +23,26 @@ def cohort_sizes(signups: DataFrame) -> DataFrame:
     return _members(signups).groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
 
 
-def cohort_retention(totals: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each cohort's active share in each month in which it has a row, from totals by ``cohort_start``."""
-    retained = F.sum("active_accounts").alias("retained_accounts")
-    active = totals.groupBy("cohort_start", "metric_month").agg(retained)
-    return active.join(sizes, month_of("cohort_start") == F.col("cohort_month")).select(
+def cohort_retention(accounts: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Each cohort's active share in each month in which it has a row, from one pass over both tables.
+
+    The metrics are shuffled once, as each account's set of months. That merges copies, and the calendar bounds
+    the set. Counting one element of each set gives the cohort's size.
+    """
+    state = (month_number("metric_month") * 2 + F.when(is_active(), 1).otherwise(0)).alias("state")
+    histories = metrics.groupBy("account_id").agg(F.collect_set(state).alias("states"))
+    members = histories.join(accounts.where(F.col("signup_date").isNotNull()), "account_id")
+    months = members.select(cohort_start(), F.posexplode("states").alias("place", "state"))
+    counts = months.groupBy("cohort_start", F.shiftright("state", 1).alias("month_no")).agg(
+        F.sum(F.col("state") % 2).alias("retained_accounts"), F.count_if(F.col("place") == 0).alias("members")
+    )
+    return counts.withColumns(
+        {
+            "cohort_month": month_of("cohort_start"),
+            "metric_month": month_label(F.col("month_no")),
+            "cohort_size": F.sum("members").over(Window.partitionBy("cohort_start")),
+        }
+    ).select(
         "cohort_month",
         "metric_month",
         (month_number("metric_month") - month_number("cohort_month")).alias("months_since_signup"),

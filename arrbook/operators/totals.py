@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrbook.functions import signals
+from arrbook.functions.frames import join_null_safe
+from arrbook.functions.months import month_label, month_number
 from arrbook.functions.numbers import rounded_ratio
+from arrbook.operators.facts import account_months
+from arrbook.operators.lookups import broadcast_if_small
+from arrbook.sources.scratch import materialize
 
 # The health measures, and the places to which their means are rounded.
 _HEALTH_PLACES = {"utilization_pct": 4, "feature_adoption_pct": 4, "csat_score": 2, "support_tickets": 2}
@@ -24,13 +29,28 @@ def cohort_start() -> Column:
 def monthly_totals(months: DataFrame, *dimensions: str) -> DataFrame:
     """The additive figures per month and dimensions. A sum without values is null.
 
-    A dimension is a column of the fact, ``cohort_start``, or ``renewal_window`` (null for inactive rows).
+    A dimension is a column of the fact, or ``renewal_window`` (null for inactive rows).
     """
-    derived = {"cohort_start": cohort_start, "renewal_window": _window_if_active}
-    groups = [derived[name]() if name in derived else name for name in dimensions]
+    groups = [_window_if_active() if name == "renewal_window" else name for name in dimensions]
     return months.groupBy("metric_month", *groups).agg(*_figures(months.sparkSession))
 
 
+def latest_totals(accounts: DataFrame, metrics: DataFrame, latest: Column, dimension: str) -> DataFrame:
+    """Enough monthly totals to report the ``latest`` month: its own, and each of its groups' previous row.
+
+    Only the last two months are read. For a group with no row in the month before, and for no other, the older
+    rows are looked up as well, since its previous row counts whatever the gap.
+    """
+    month, previous = F.col("metric_month"), month_label(month_number(latest) - 1)
+    recent = materialize(monthly_totals(account_months(accounts, metrics.where(month >= previous)), dimension))
+    gaps = recent.groupBy(dimension).agg(F.min(month).alias("since")).where(F.col("since") == latest)
+    if gaps.isEmpty():
+        return recent
+    members = join_null_safe(accounts, gaps, [dimension], "left_semi")
+    older = metrics.where(month < previous).join(broadcast_if_small(members.select("account_id")), "account_id")
+    return recent.unionByName(monthly_totals(account_months(members, older), dimension))
+
+
 def health_means() -> list[Column]:
     """Aggregates over monthly totals for the unweighted, rounded means of the health measures."""
     return [

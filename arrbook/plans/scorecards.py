@@ -6,7 +6,7 @@ from arrbook.book import Book
 from arrbook.operators import questions, scorecards, watchlists
 from arrbook.operators.totals import monthly_totals
 from arrbook.plans.catalog import query
-from arrbook.warehouse.marts import build_mart, refresh_mart
+from arrbook.warehouse.marts import refresh_mart
 from arrbook.warehouse.store import Warehouse
 
 
@@ -32,19 +32,22 @@ def region_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 @query
 def segment_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """All segments in the latest month, most renewal exposure first."""
-    return questions.segment_exposure(build_mart("segment_performance", Book(spark, source_dir)))
+    totals = Book(spark, source_dir).latest_totals("segment")
+    return questions.segment_exposure(scorecards.segment_performance(totals))
 
 
 @query
 def region_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six regions to watch, with their full scorecard."""
-    return watchlists.region_watchlist(build_mart("region_scorecard", Book(spark, source_dir)))
+    totals = Book(spark, source_dir).latest_totals("region")
+    return watchlists.region_watchlist(scorecards.region_scorecard(totals))
 
 
 @query
 def segment_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six segments to watch, with their full scorecard."""
-    return watchlists.segment_watchlist(build_mart("segment_performance", Book(spark, source_dir)))
+    totals = Book(spark, source_dir).latest_totals("segment")
+    return watchlists.segment_watchlist(scorecards.segment_performance(totals))
 
 
 @query

@@ -41,7 +41,6 @@ MARTS = {
 
 # The marts that are finished from monthly totals, with the dimensions that each needs the totals to have.
 _DIMENSIONS = {
-    "cohort_retention": ["cohort_start"],
     "revenue_bridge": [],
     "region_scorecard": ["region"],
     "segment_performance": ["segment"],
@@ -60,12 +59,13 @@ def store_fact(warehouse: Warehouse, health: DataFrame) -> DataFrame:
 
 def build_mart(name: str, book: Book, totals: DataFrame | None = None) -> DataFrame:
     """The rows of a mart. ``totals`` may offer monthly totals that were already computed."""
+    if name == "cohort_retention":
+        return cohorts.cohort_retention(book.accounts, book.metrics)
     if name == "channel_efficiency":
         return channels.channel_efficiency(book.signups, book.spend)
     if name == "at_risk_accounts":
         return risk.at_risk_accounts(book.current)
     finish = {
-        "cohort_retention": lambda rows: cohorts.cohort_retention(rows, cohorts.cohort_sizes(book.signups)),
         "revenue_bridge": revenue.revenue_bridge,
         "region_scorecard": scorecards.region_scorecard,
         "segment_performance": scorecards.segment_performance,
@@ -79,15 +79,20 @@ def refresh_mart(warehouse: Warehouse, book: Book, name: str, totals: DataFrame
     return warehouse.replace(name, build_mart(name, book, totals))
 
 
-def refresh_marts(warehouse: Warehouse, book: Book, names: Iterable[str] = MARTS) -> Marts:
-    """Replace several marts and return them as stored. The aggregated ones share one pass over the fact."""
+def refresh_marts(
+    warehouse: Warehouse, book: Book, names: Iterable[str] = MARTS, totals: DataFrame | None = None
+) -> Marts:
+    """Replace several marts and return them as stored.
+
+    The aggregated ones share one pass over the fact, or need none if its monthly ``totals`` are given.
+    """
     spark, wanted = warehouse.spark, list(names)
     aggregated = [name for name in wanted if name in _DIMENSIONS]
 
     def refresh_aggregated() -> Marts:
         dimensions = sorted({dimension for name in aggregated for dimension in _DIMENSIONS[name]})
-        totals = materialize(book.totals(*dimensions)) if len(aggregated) > 1 else None
-        return for_each(spark, aggregated, lambda name: refresh_mart(warehouse, book, name, totals))
+        shared = materialize(book.totals(*dimensions)) if totals is None and len(aggregated) > 1 else totals
+        return for_each(spark, aggregated, lambda name: refresh_mart(warehouse, book, name, shared))
 
     def refresh_others() -> Marts:
         others = [name for name in wanted if name not in aggregated]
@@ -97,6 +102,13 @@ def refresh_marts(warehouse: Warehouse, book: Book, names: Iterable[str] = MARTS
     return {**first, **second}
 
 
+def stored_marts(warehouse: Warehouse, book: Book, names: Iterable[str] = MARTS) -> Marts:
+    """The marts as stored. Only absent ones are built; no stored mart is rewritten and no source read for it."""
+    wanted = list(names)
+    built = refresh_marts(warehouse, book, [name for name in wanted if not warehouse.has(name)])
+    return {name: built[name] if name in built else warehouse.table(name) for name in wanted}
+
+
 def reporting_month(marts: Marts) -> Column:
     """The month that the reports describe, as a scalar subquery: the last one in the region scorecard."""
     return marts["region_scorecard"].agg(F.max("metric_month")).scalar()

@@ -9,7 +9,7 @@ from arrbook.sources import files, scratch
 from arrbook.sources.tables import csv_location, parquet_location
 
 TABLES, CSV, REPORTS, ANSWERS = "tables", "csv", "reports", "answers"
-QUARANTINE, MODELS, LOADS, STREAMS = "quarantine", "models", "loads", "streams"
+QUARANTINE, MODELS, LOADS, STREAMS, RELEASES = "quarantine", "models", "loads", "streams", "releases"
 
 
 class Warehouse:
@@ -39,21 +39,30 @@ class Warehouse:
         entries = files.names_in(self.spark, self.path(TABLES))
         return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
 
+    def has(self, name: str) -> bool:
+        """Whether a table is stored. What a stopped write leaves behind does not count."""
+        return any(not entry.startswith(("_", ".")) for entry in self._entries(name))
+
+    def is_by_month(self, name: str) -> bool:
+        """Whether a table is stored with a folder per month."""
+        return any(entry.startswith("metric_month=") for entry in self._entries(name))
+
     def replace(self, name: str, rows: DataFrame, area: str = TABLES) -> DataFrame:
         """Replace a table with ``rows`` and return it as stored."""
         location = parquet_location(self.path(area), name)
         rows.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
-    def replace_months(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the months that occur in ``rows``, leave the others alone and return the whole table."""
-        location = parquet_location(self.path(TABLES), name)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy("metric_month").parquet(location)
-        if not any(entry.startswith("metric_month=") for entry in files.names_in(self.spark, location)):
-            # Without a single file, readers could not tell the table's columns.
-            rows.drop("metric_month").limit(0).write.parquet(files.join(location, "metric_month=none"))
-        return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    def replace_by_month(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with ``rows``, in a folder per month, and return it as stored."""
+        return self._write_months(name, rows, "static")
+
+    def replace_months(self, name: str, rows: DataFrame, emptied: Iterable[str] = ()) -> DataFrame:
+        """Replace the months that occur in ``rows``, clear the ``emptied`` ones and return the whole table."""
+        for month in emptied:
+            folder = files.join(parquet_location(self.path(TABLES), name), f"metric_month={month}")
+            rows.drop("metric_month").limit(0).write.mode("overwrite").parquet(folder)
+        return self._write_months(name, rows, "dynamic")
 
     def register_views(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Make stored tables, by default all of them, queryable by name in ``spark.sql``, and return them."""
@@ -61,3 +70,15 @@ class Warehouse:
         for name, table in tables.items():
             table.createOrReplaceTempView(name)
         return tables
+
+    def _entries(self, name: str) -> list[str]:
+        return files.names_in(self.spark, parquet_location(self.path(TABLES), name))
+
+    def _write_months(self, name: str, rows: DataFrame, overwrite_mode: str) -> DataFrame:
+        location = parquet_location(self.path(TABLES), name)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").partitionBy("metric_month").parquet(location)
+        if not self.is_by_month(name):
+            # Without a single file, readers could not tell the table's columns.
+            rows.drop("metric_month").limit(0).write.parquet(files.join(location, "metric_month=none"))
+        return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
