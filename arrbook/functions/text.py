@@ -3,15 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"[\p{L}\p{M}]+"
-_CLAUSE_BREAK = r"[.,;:!?\r\n。、！？]+"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+_CLAUSE_BREAK = r"[;!?()\r\n。、！？]+|[.,:](?![0-9])"
 
 
 def words(text: Column | str) -> Column:
-    """The runs of letters in the text, in lower case. Numbers and symbols are left out."""
+    """The runs of letters and digits in the text, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def clauses(text: Column | str) -> Column:
-    """The stretches of text between punctuation and line breaks, with every number written as 0."""
-    return F.split(F.regexp_replace(text, "[0-9]+", "0"), _CLAUSE_BREAK)
+    """The stretches of text between punctuation and line breaks. A number such as 2.4 is not cut."""
+    return F.split(text, _CLAUSE_BREAK)

@@ -1,109 +1,158 @@
-"""Find what high-risk accounts keep writing about, in their own words instead of the agents' themes.
+"""Find what high-risk accounts keep writing about that the agents' themes do not cover.
 
-A topic is a set phrase: words that usually occur together, taken at the longest extent to which they do.
-"Licence pack" is no topic if it is mostly part of "extra licence pack"; nor is "password reset fails",
-if password resets are mostly mentioned with something else.
+1. A seed is a word, or a pair of words, that more high-risk accounts use than chance explains.
+2. Each seed grows to the longest phrase, of any length, on which most of those accounts agree.
+3. Where phrases overlap in a clause, the one with the best evidence takes it. A fragment such as "error", or a
+   topic with an opening such as "I wonder about", thus loses the mentions that made it stand out.
+4. A phrase that still goes with risk, and that no theme covers, is a topic.
+
+Evidence counts accounts, so neither the many tickets nor the footer of one busy account can make a topic.
 """
 
+import math
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrbook.functions.numbers import ratio, sums
+from arrbook.functions.numbers import ratio
 from arrbook.functions.text import clauses, words
-from arrbook.operators.lookups import broadcast_if_small, busiest_keys, salted_lookup
+from arrbook.operators.lookups import matching_rows
 from arrbook.sources.scratch import materialize
 
 HIGH_RISK_SCORE = 30
 MIN_ACCOUNTS = 3
-MAX_PHRASE_WORDS = 6
 
-_SCATTERED_BELOW = 0.5
-# Many phrases are tested at once, so the bar is three standard deviations and not two.
-_BEYOND_CHANCE = 3
+_AGREEMENT = 0.6
+_COVERED_ABOVE = 0.5
+_QUOTED_LINE = r"(?m)^\s*>.*$"
 
 
 def discover_topics(
     scored: DataFrame,
     tickets: DataFrame,
+    messages: DataFrame | None = None,
     min_score: float = HIGH_RISK_SCORE,
     min_accounts: int = MIN_ACCOUNTS,
 ) -> DataFrame:
-    """The topics that at least ``min_accounts`` high-risk accounts raise, the most telling first.
+    """The topics that at least ``min_accounts`` high-risk accounts raise in tickets or their later ``messages``.
 
-    ``lift`` is a topic's share of high-risk tickets over its share of all tickets, and ``z_score`` says how
-    far beyond chance that is. ``nearest_theme`` is the label that agents most often give such tickets; a low
-    ``theme_share`` means that they scatter the topic and may need a new theme for it. Left out are phrases
-    that contain a theme's name, and stock phrases such as greetings, which go with neither a theme nor risk.
+    ``lift`` is the high-risk share of a topic's tickets over that of all texts, and is always above 1.
+    ``evidence``, by which the topics are ordered, is the log likelihood ratio of its accounts against chance.
+    ``nearest_theme`` is the label that agents give its tickets most often, with its ``theme_share``. A theme
+    covers a phrase that contains its name or mostly gets its label. Tickets without an account are left out.
     """
-    marked = materialize(_mark_risky(tickets, scored.where(F.col("risk_score") >= min_score)))
-    mentions = materialize(_topic_mentions(marked, min_mentions=min_accounts))
-    risky_share = marked.agg(ratio(F.count_if("is_risky"), F.count("*"))).scalar()
-    observed, expected = F.col("high_risk_tickets"), F.col("all_tickets") * risky_share
-    z_score = ratio(observed - expected, F.sqrt(expected * (1 - risky_share)))
-    is_stock_phrase = (F.col("theme_share") < _SCATTERED_BELOW) & (F.col("z_score") < _BEYOND_CHANCE)
-    return (
-        _describe(mentions)
-        .withColumns({"lift": ratio(observed, expected), "z_score": z_score})
-        .where((F.col("high_risk_accounts") >= min_accounts) & ~is_stock_phrase.eqNullSafe(True))
-        .orderBy(F.desc("z_score"), "topic")
-    )
+    texts = materialize(_texts(tickets, messages, scored.where(F.col("risk_score") >= min_score)))
+    (risky_share,) = texts.agg(F.coalesce(ratio(F.count_if("is_risky"), F.count("*")), F.lit(0.0))).first()
+    said = texts.withColumn("clause", F.explode(clauses(F.regexp_replace("body", _QUOTED_LINE, ""))))
+    uses = _seeds_in(said.withColumn("words", words("clause")).drop("body", "clause"))
+
+    reach = materialize(_reach(uses, "seed", risky_share).where(F.col("accounts") >= min_accounts))
+    # At this bar, chance alone is expected to bring up less than one of all the seeds that were tested.
+    stands_out = (F.col("evidence") > math.log1p(reach.count())) & (F.col("high_risk_accounts") >= min_accounts)
+    seeds = reach.where(stands_out).select("seed", "evidence", "high_risk_accounts")
+    seed_uses = materialize(matching_rows(uses, seeds, "seed", spread_by="ticket_id"))
+
+    mentions = materialize(_mentions(seed_uses, _grown(seed_uses)))
+    topics = _reach(mentions, "topic", risky_share).where(stands_out).join(_describe(mentions), "topic")
+    lift = ratio("high_risk_tickets", F.col("all_tickets") * risky_share)
+    is_new = (F.col("lift") > 1) & (F.coalesce("theme_share", F.lit(0)) <= _COVERED_ABOVE)
+    unnamed = topics.join(_naming_a_theme(mentions, texts), "topic", "left_anti")
+    return unnamed.withColumn("lift", lift).where(is_new).orderBy(F.desc("evidence"), "topic")
+
+
+def _texts(tickets: DataFrame, messages: DataFrame | None, risky_accounts: DataFrame) -> DataFrame:
+    """One row per ticket and per message, with the ticket's id, account, theme and whether it is risky."""
+    owned = tickets.where(F.col("account_id").isNotNull()).select("ticket_id", "account_id", "theme", "body")
+    marks = risky_accounts.select("account_id", F.lit(True).alias("is_risky"))
+    marked = matching_rows(owned.distinct(), marks, "account_id", "ticket_id", "left").fillna(False, "is_risky")
+    if messages is None:
+        return marked
+    later = messages.select("message_id", "ticket_id", "body").distinct()
+    return marked.unionByName(matching_rows(later, marked.drop("body"), "ticket_id", "message_id").drop("message_id"))
 
 
-def _mark_risky(tickets: DataFrame, risky_accounts: DataFrame) -> DataFrame:
-    distinct = tickets.select("ticket_id", "account_id", "theme", "body").distinct()
-    marks = risky_accounts.select("account_id", F.lit(True).alias("is_risky"))
-    busy = busiest_keys(tickets, "account_id")
-    return salted_lookup(distinct, marks, "account_id", busy, spread_by="ticket_id")
-
-
-def _topic_mentions(tickets: DataFrame, min_mentions: int) -> DataFrame:
-    """One row per ticket and topic in it. Clauses repeat a lot, so each is cut into phrases only once."""
-    said = tickets.withColumn("clause", F.explode(F.array_distinct(clauses("body")))).drop("body")
-    wordings = said.groupBy("clause").agg(F.count_if("is_risky").alias("mentions"))
-    phrases = materialize(_phrases_in(wordings, "clause"))
-    themes = tickets.select("theme").distinct().select(F.array_join(words("theme"), " ").alias("phrase"))
-    topics = phrases.join(_set_phrases(phrases, themes, min_mentions), "phrase")
-    by_clause = broadcast_if_small(topics.select("clause", F.col("phrase").alias("topic")))
-    return said.join(by_clause, "clause").drop("clause").distinct()
-
-
-def _phrases_in(rows: DataFrame, text: str) -> DataFrame:
-    """Add a row for each ``phrase`` in the text: a run of words with no stop word at either end."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    run = F.slice("words", F.col("start") + 1, MAX_PHRASE_WORDS)
-    return (
-        rows.withColumn("words", words(text))
-        .select("*", F.posexplode("words").alias("start", "first_word"))
-        .where(~F.col("first_word").isin(stop_words))
-        .select(*rows.columns, run.alias("run"))
-        .select("*", F.posexplode("run").alias("end", "last_word"))
-        .where(~F.col("last_word").isin(stop_words))
-        .select(*rows.columns, F.array_join(F.slice("run", 1, F.col("end") + 1), " ").alias("phrase"))
+def _is_content(word: Column) -> Column:
+    return ~word.isin(StopWordsRemover.loadDefaultStopWords("english"))
+
+
+def _seeds_in(said: DataFrame) -> DataFrame:
+    """A row for each ``seed`` in a clause's ``words``, with its ``place``: a content word, alone or with the next."""
+    placed = said.select("*", F.posexplode_outer("words").alias("place", "word")).where(_is_content(F.col("word")))
+    pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
+    return placed.withColumn("seed", F.explode(F.array("word", pair))).dropna(subset="seed").drop("word")
+
+
+def _reach(uses: DataFrame, phrase: str, risky_share: float) -> DataFrame:
+    """Per phrase: its accounts, those at high risk, and the evidence that these are more than their share."""
+    counted = uses.select(phrase, "account_id", "is_risky").distinct().groupBy(phrase)
+    accounts, risky = F.count("*"), F.count_if("is_risky")
+
+    def surprise(observed: Column, share: float) -> Column:
+        return F.coalesce(observed * F.log(ratio(observed, accounts * share)), F.lit(0.0))
+
+    evidence = surprise(risky, risky_share) + surprise(accounts - risky, 1 - risky_share)
+    evidence = F.when(risky > accounts * risky_share, evidence).otherwise(0.0)
+    return counted.agg(accounts.alias("accounts"), risky.alias("high_risk_accounts"), evidence.alias("evidence"))
+
+
+def _grown(seed_uses: DataFrame) -> DataFrame:
+    """Per seed, its ``phrase`` and how many words after the seed's place that ``begins`` (zero or fewer).
+
+    Each high-risk account votes, with one of its uses, for the word at every distance from the seed. The phrase is
+    the unbroken run of winners around the seed, without stop words at its ends.
+    """
+    ballot = F.min_by(F.struct("words", "place"), F.xxhash64("ticket_id", "words", "place")).alias("ballot")
+    ballots = seed_uses.where("is_risky").groupBy("seed", "high_risk_accounts", "account_id").agg(ballot)
+    votes = ballots.select("*", F.posexplode("ballot.words").alias("at", "word"))
+    distance = (F.col("at") - F.col("ballot.place")).alias("distance")
+    tallies = votes.groupBy("seed", "high_risk_accounts", distance, "word").count()
+    winners = tallies.where(F.col("count") > _AGREEMENT * F.col("high_risk_accounts"))
+
+    run = F.col("distance") - F.row_number().over(Window.partitionBy("seed").orderBy("distance"))
+    of_content = F.when(_is_content(F.col("word")), F.col("distance"))
+    runs = winners.withColumn("run", run).groupBy("seed", "run")
+    runs = runs.agg(
+        F.min(of_content).alias("begins"),
+        F.max(of_content).alias("ends"),
+        F.sort_array(F.collect_list(F.struct("distance", "word"))).alias("winners"),
     )
+    phrase = F.filter("winners", lambda winner: winner.distance.between(F.col("begins"), F.col("ends")))["word"]
+    return runs.where((F.col("begins") <= 0) & (F.col("ends") >= 0)).select("seed", "begins", phrase.alias("phrase"))
 
 
-def _set_phrases(phrases: DataFrame, theme_names: DataFrame, min_mentions: int) -> DataFrame:
-    """The phrases that are the usual context of one of their words and have no usual context themselves."""
-    counted = phrases.groupBy("phrase").agg(*sums("mentions"))
-    frequent = materialize(counted.where(F.col("mentions") >= min_mentions))
-    parts = _phrases_in(frequent.toDF("whole", "whole_mentions"), "whole")
-    usual_contexts = parts.join(frequent, "phrase").where(
-        (F.col("phrase") != F.col("whole")) & (F.col("whole_mentions") * 2 > F.col("mentions"))
+def _mentions(seed_uses: DataFrame, phrases: DataFrame) -> DataFrame:
+    """One row per ticket and topic that it has in full, and that no better phrase overlaps there."""
+    start, length = F.col("place") + F.col("begins"), F.size("phrase")
+    whole = matching_rows(seed_uses, phrases, "seed", spread_by="ticket_id").where(
+        (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("phrase"))
     )
-    whole = F.col("whole").alias("phrase")
-    naming_a_theme = parts.join(theme_names, "phrase", "left_semi").select(whole)
-    cohesive = usual_contexts.where(~F.col("phrase").contains(" ")).select(whole)
-    return cohesive.subtract(usual_contexts.select("phrase").union(naming_a_theme))
+    merit = F.struct("evidence", length.alias("length"), F.array_join("phrase", " ").alias("topic"))
+    claim = F.struct(merit.alias("merit"), start.alias("start"), (start + length).alias("end"))
+    per_clause = whole.groupBy("ticket_id", "account_id", "is_risky", "theme", F.xxhash64("words"))
+
+    def is_beaten(own: Column) -> Column:
+        rivals = F.filter("claims", lambda other: (other.start < own.end) & (own.start < other.end))
+        return F.exists(rivals, lambda rival: rival.merit > own.merit)
+
+    won = F.explode(F.filter("claims", lambda own: ~is_beaten(own))["merit"]["topic"]).alias("topic")
+    claimed = per_clause.agg(F.collect_set(claim).alias("claims"))
+    return claimed.select("ticket_id", "account_id", "is_risky", "theme", won).distinct()
+
+
+def _naming_a_theme(mentions: DataFrame, texts: DataFrame) -> DataFrame:
+    names = texts.select("theme").distinct().select(words("theme").alias("name"))
+    topics = mentions.select("topic").distinct().withColumn("word", F.explode(F.split("topic", " ")))
+    space = F.lit(" ")
+    is_named = F.concat(space, "topic", space).contains(F.concat(space, F.array_join("name", " "), space))
+    return topics.join(names, F.col("word") == F.get("name", 0)).where(is_named).select("topic")
 
 
 def _describe(mentions: DataFrame) -> DataFrame:
-    is_risky = F.col("is_risky")
-    reach = mentions.groupBy("topic").agg(
-        F.count_distinct(F.when(is_risky, F.col("account_id"))).alias("high_risk_accounts"),
-        F.count_if(is_risky).alias("high_risk_tickets"),
+    tickets = mentions.groupBy("topic").agg(
+        F.count_if("is_risky").alias("high_risk_tickets"),
         F.count("*").alias("all_tickets"),
-        F.min(F.when(is_risky, F.col("ticket_id"))).alias("example_ticket_id"),
+        F.min(F.when(F.col("is_risky"), F.col("ticket_id"))).alias("example_ticket_id"),
     )
     labels = (
         mentions.where(F.col("theme").isNotNull())
@@ -115,4 +164,4 @@ def _describe(mentions: DataFrame) -> DataFrame:
             ratio(F.max("count"), F.sum("count")).alias("theme_share"),
         )
     )
-    return reach.join(labels, "topic", "left")
+    return tickets.join(labels, "topic", "left")

@@ -27,9 +27,9 @@ def busiest_keys(rows: DataFrame, key: str) -> list[str | None]:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, busy: list[str | None], spread_by: str
+    rows: DataFrame, table: DataFrame, key: str, busy: list[str | None], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Left-join ``table``, which holds each key once, spreading the rows of ``busy`` keys over many tasks.
+    """Join ``table``, which holds each key once, spreading the rows of ``busy`` keys over many tasks.
 
     Only the table's rows for those keys are copied. The result is the same whichever keys are named.
     """
@@ -37,4 +37,12 @@ def salted_lookup(
     salt = F.when(is_busy, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0)))
     copies = table.withColumn("salt", every_salt)
-    return rows.withColumn("salt", salt).join(copies, [key, "salt"], "left").drop("salt")
+    return rows.withColumn("salt", salt).join(copies, [key, "salt"], how).drop("salt")
+
+
+def matching_rows(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Inner- or left-join a narrow ``table`` that holds each key once: broadcast if it is small, salted if not."""
+    stored = materialize(table)
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_lookup(rows, stored, key, busiest_keys(rows, key), spread_by, how)

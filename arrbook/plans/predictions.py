@@ -64,6 +64,7 @@ def ticket_theme_classification(
 
 @query
 def ticket_topic_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recurring topics in the tickets of high-risk accounts that the agents' themes do not name."""
+    """Recurring topics in the tickets and messages of high-risk accounts that the agents' themes do not name."""
     book = Book(spark, source_dir)
-    return ticket_topics.discover_topics(at_risk_accounts(book.current), book.table("raw_support_tickets"))
+    messages = book.table("raw_ticket_messages") if book.has("raw_ticket_messages") else None
+    return ticket_topics.discover_topics(at_risk_accounts(book.current), book.table("raw_support_tickets"), messages)

@@ -69,6 +69,9 @@ SCHEMAS = {
         csat_score=_RATING,
         body=_TEXT,
     ),
+    "raw_ticket_messages": _table(
+        message_id=_LONG, ticket_id=_LONG, sent_at=_INSTANT, received_at=_INSTANT, body=_TEXT
+    ),
     "raw_usage_events": _table(
         event_id=_LONG,
         account_id=_TEXT,

@@ -160,7 +160,8 @@ def test_themes_with_one_label_or_none_to_learn_from(spark, tmp_path, earlier_th
 def test_only_the_planted_topic_is_found_and_it_is_found_whole(spark):
     # Ticket texts made up for the test: a greeting from everyone, a phrase that names a theme, a wish of
     # healthy accounts, one account's pet complaint, and the topic.
-    worry = "Kind regards. The data residency rules\nBilling portal"
+    topic = "data residency rules for our offices in region 5"
+    worry = f"Kind regards. The {topic}\nBilling portal"
     themes = ["billing", "access", "speed"]
     tickets = [(f"R{n}", themes[n % 3], worry.upper() if n else worry) for n in range(12)]
     tickets += [(f"S{n}", themes[n % 3], "Kind regards. Dark mode") for n in range(16)]
@@ -176,13 +177,35 @@ def test_only_the_planted_topic_is_found_and_it_is_found_whole(spark):
         source_frame(spark, "raw_support_tickets", records * 2),
     )
     found = rows_of(topics, "topic", "high_risk_accounts", "all_tickets", "theme_share", "lift")
-    assert_same_rows(found, [("data residency rules", 12, 12, 1 / 3, 2)])
+    assert_same_rows(found, [(topic, 12, 12, 1 / 3, 2)])
+
+
+def test_topics_are_told_from_their_openings_their_look_alikes_and_themed_phrases(spark, tmp_path):
+    # Texts made up for the test. Only high-risk accounts meet error 500 and want to end their contract.
+    openings, themes = ["we keep seeing", "just got", "what about"], ["billing", "access", "speed"]
+    names, tickets, messages = [f"{kind}{number}" for kind in "RS" for number in range(24)], [], []
+    for number, name in enumerate(names):
+        code, wish = (500, "ending the contract") if name[0] == "R" else (404, "more seats")
+        tickets.append({"ticket_id": number, "account_id": name, "theme": themes[number % 3], "body": "Hello"})
+        tickets.append({"ticket_id": 100 + number, "account_id": name, "theme": "sales", "body": wish})
+        messages.append({"message_id": number, "ticket_id": number, "body": f"{openings[number % 3]} error {code}!"})
+    book = write_book(
+        tmp_path,
+        raw_accounts=[{"account_id": name} for name in names],
+        raw_monthly_metrics=[metric_rows(name, 1, support_tickets=20 if name[0] == "R" else 0)[0] for name in names],
+        raw_support_tickets=tickets,
+        raw_ticket_messages=messages,
+    )
+    found = rows_of(predictions.ticket_topic_discovery(spark, book), "topic", "high_risk_accounts", "lift")
+    assert found == [("error 500", 24, 2)]
 
 
-def test_every_topic_is_quoted_by_its_example_ticket(spark, any_dir, large_dir):
-    bodies = dict(_select(any_dir, "ticket_id, lower(body)", "distinct_tickets"))
-    topics = rows_of(predictions.ticket_topic_discovery(spark, any_dir), "topic", "example_ticket_id")
-    assert all(word in bodies[ticket] for topic, ticket in topics for word in topic.split())
+def test_every_topic_goes_with_risk_and_is_quoted_by_its_example_ticket(spark, any_dir, large_dir):
+    texts = "SELECT ticket_id, body FROM raw_support_tickets UNION SELECT ticket_id, body FROM raw_ticket_messages"
+    bodies = dict(run_sql(any_dir, f"SELECT ticket_id, lower(string_agg(body, ' ')) FROM ({texts}) GROUP BY 1"))
+    topics = predictions.ticket_topic_discovery(spark, any_dir).collect()
+    assert all(word in bodies[row.example_ticket_id] for row in topics for word in row.topic.split())
+    assert all(row.lift > 1 and (row.theme_share or 0) <= 0.5 for row in topics)
     assert topics or any_dir != large_dir
 
 
