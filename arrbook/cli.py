@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from arrbook.plans import QUERIES
 from arrbook.session import session_builder
+from arrbook.warehouse.review import review_warehouse
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per query, described by the first line of its docstring."""
+    """One subcommand per query, described by the first line of its docstring, and ``review``."""
     parser = argparse.ArgumentParser(prog="arrbook", description="Subscription analytics on Spark.")
     commands = parser.add_subparsers(dest="query", metavar="QUERY", required=True)
     for name, plan in sorted(QUERIES.items()):
@@ -18,6 +19,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source_dir", help="folder that holds the source tables as Parquet or CSV")
         if "output_dir" in inspect.signature(plan).parameters:
             command.add_argument("output_dir", help="warehouse folder in which the job keeps what it writes")
+    purpose = "Run the checks and questions on a built warehouse, without any source table."
+    review = commands.add_parser("review", help=purpose, description=purpose)
+    review.add_argument("source_dir", metavar="warehouse_dir", help="warehouse folder, which is only read")
+    review.add_argument("output_dir", help="folder for the answers and the offending rows")
+    for command in commands.choices.values():
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many rows to print")
     return parser
@@ -28,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     folders = [options.source_dir, options.output_dir] if "output_dir" in options else [options.source_dir]
     spark = session_builder(f"arrbook {options.query}").getOrCreate()
-    result = QUERIES[options.query](spark, *folders)
+    result = {**QUERIES, "review": review_warehouse}[options.query](spark, *folders)
     if options.save:
         result.write.parquet(options.save)
     else:

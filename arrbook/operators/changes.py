@@ -54,6 +54,14 @@ def corrected_metrics(unique_metrics: DataFrame, metric_changes: DataFrame) -> D
     return unique_metrics.join(winners, ACCOUNT_MONTH, "left_anti").unionByName(surviving)
 
 
+def corrected_accounts(accounts: DataFrame, account_changes: DataFrame) -> DataFrame:
+    """The accounts with a whole CRM feed applied at once. Those known only from the feed have no signup values."""
+    winners = winning_changes(account_changes, ["account_id"]).select("account_id", F.struct(*CRM_FIELDS).alias("crm"))
+    edited = [name for name in CRM_FIELDS if name in accounts.columns]
+    current = {name: F.when(F.isnull("crm"), F.col(name)).otherwise(F.col("crm")[name]) for name in edited}
+    return accounts.join(winners, "account_id", "full").withColumns(current).select(*accounts.columns)
+
+
 def account_history(account_changes: DataFrame) -> DataFrame:
     """The CRM feed as numbered versions with validity periods. A save that changes nothing opens none.
 

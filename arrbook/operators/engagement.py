@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrbook.functions.frames import stack
 from arrbook.functions.months import month_of, utc_date
 from arrbook.functions.numbers import mean, rounded_mean, rounded_ratio
+from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.operators.slices import with_running_totals
+from arrbook.sources.scratch import materialize
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -59,3 +62,56 @@ def monthly_support_extract(tickets: DataFrame) -> DataFrame:
         rounded_mean("csat_score", 2).alias("csat_score"),
         (mean(F.when(is_middle, F.col("duration"))) / _MICROSECONDS_PER_HOUR).alias("median_hours_to_close"),
     )
+
+
+def with_derived_measures(unique_metrics: DataFrame, extract: DataFrame, **without_row: int | None) -> DataFrame:
+    """The metrics with the named measures taken from an extract, in every month in which that has any row.
+
+    Each measure is named with its value for an account that the extract lacks in such a month.
+    """
+    # At most one row per month.
+    covered = F.broadcast(extract.select("metric_month", F.lit(True).alias("is_covered")).distinct())
+    derived = extract.select(*ACCOUNT_MONTH, F.struct(*without_row).alias("derived"))
+    measures = {
+        name: F.when(F.isnull("is_covered"), F.col(name))
+        .when(F.isnull("derived"), F.lit(default))
+        .otherwise(F.col("derived")[name])
+        .cast(unique_metrics.schema[name].dataType)
+        for name, default in without_row.items()
+    }
+    joined = unique_metrics.join(covered, "metric_month", "left").join(derived, ACCOUNT_MONTH, "left")
+    return joined.withColumns(measures).select(*unique_metrics.columns)
+
+
+def reported_usage_audit(metrics: DataFrame, events: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Reported against derived active seats and tickets, per account in each month that has events or tickets."""
+    owned = tickets.where(F.col("account_id").isNotNull())
+    sources = {"active_seats": (events, "event_at", "user_id"), "support_tickets": (owned, "opened_at", "ticket_id")}
+    key = ["metric_month", "account_id", "measure_name"]
+    derived = materialize(
+        stack(
+            rows.groupBy(F.trunc(utc_date(instant), "month").alias("month"), "account_id")
+            .agg(F.count_distinct(counted).alias("derived"))
+            .select(month_of("month"), "account_id", F.lit(measure), "derived")
+            .toDF(*key, "derived")
+            for measure, (rows, instant, counted) in sources.items()
+        )
+    )
+    # At most two rows per month.
+    audited = F.broadcast(derived.select("metric_month", "measure_name").distinct())
+    reported = metrics.unpivot(ACCOUNT_MONTH, list(sources), "measure_name", "reported").join(audited, audited.columns)
+    sides = stack([reported.withColumn("has_row", F.lit(True)), derived]).groupBy(*key)
+    compared = sides.agg(
+        F.max("reported").alias("reported_value"),
+        F.coalesce(F.max("derived"), F.lit(0)).alias("derived_value"),
+        F.max("has_row").alias("has_row"),
+    )
+    difference = F.col("reported_value") - F.col("derived_value")
+    status = (
+        F.when(F.isnull("has_row"), "no_metrics_row")
+        .when(F.isnull("reported_value"), "not_reported")
+        .when(difference > 0, "over_reported")
+        .when(difference < 0, "under_reported")
+        .otherwise("agrees")
+    )
+    return compared.withColumns({"difference": difference, "status": status}).drop("has_row")

@@ -5,11 +5,13 @@ even a huge group of copies never meets in one task. After that an account has a
 and the calendar bounds every window over an account.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arrbook.functions.frames import stack
-from arrbook.functions.months import month_number, month_of
+from arrbook.functions.months import month_label, month_number, month_of, month_start
 from arrbook.functions.numbers import mean, or_zero
 from arrbook.functions.signals import utilization
 
@@ -131,22 +133,35 @@ def account_monthly_health(accounts: DataFrame, unique_metrics: DataFrame, billi
     )
 
 
-def rewritten_months(stored: DataFrame, fresh: DataFrame, deleted: DataFrame) -> DataFrame:
-    """The fact rows to write once ``fresh`` rows join whole ``stored`` histories and ``deleted`` keys go.
+def health_of_months(
+    accounts: DataFrame, metrics: DataFrame, invoices: DataFrame, months: Collection[str] | None
+) -> DataFrame:
+    """The rows of the published fact in some ``yyyy-MM`` months, or in all if ``None`` is given.
 
-    These are the fresh rows with their true prior values, and the stored rows whose prior values move.
+    The months' range reaches the scans of both metrics and invoices. Of the time before it, only each account's
+    last values are shuffled.
     """
-    priors, was_stored = F.struct(*_PRIOR_VALUES.values()), F.col("stored_priors").isNotNull()
-    versions_of_month = F.count("*").over(timeline().rangeBetween(Window.currentRow, Window.currentRow))
-    return (
-        stack([stored.withColumn("stored_priors", priors), fresh, deleted.withColumn("is_gone", F.lit(True))])
-        .withColumn("month_no", month_number("metric_month"))
-        .withColumn("is_gone", F.coalesce("is_gone", was_stored & (versions_of_month > 1)))
-        .where(~F.col("is_gone"))
-        .withColumns(_prior_values())
-        .where(~priors.eqNullSafe(F.col("stored_priors")))
-        .select(*fresh.columns)
-    )
+    if months is None:
+        return account_monthly_health(accounts, distinct_metrics(metrics), invoice_monthly(invoices))
+    month, first, last = F.col("metric_month"), F.lit(min(months)), F.lit(max(months))
+    last_values = (F.max_by(name, month_number(month)).alias(name) for name in _PRIOR_VALUES)
+    opening = metrics.where(month < first).groupBy("account_id")
+    opening = opening.agg(month_label(F.max(month_number(month))).alias("metric_month"), *last_values)
+    span = stack([distinct_metrics(metrics.where(month.between(first, last))), opening])
+    days = month_start(month_number(first)), F.last_day(month_start(month_number(last)))
+    billed = invoices.where(F.col("invoice_date").between(*days) & month_of("invoice_date").isin(*months))
+    return account_monthly_health(accounts, span, invoice_monthly(billed)).where(month.isin(*months))
+
+
+def months_touched(metrics: DataFrame, changed: DataFrame) -> DataFrame:
+    """The months of the ``changed`` account-months, and of the row after each in ``metrics``, whose priors move."""
+    (earliest,) = changed.agg(F.min("metric_month")).first()
+    later = metrics.where(F.col("metric_month") > F.lit(earliest)).select(*ACCOUNT_MONTH).distinct()
+    hits = changed.select(*ACCOUNT_MONTH, F.lit(True).alias("hit"))
+    rows = stack([later.join(changed, "account_id", "left_semi"), hits])
+    keys = rows.groupBy(*ACCOUNT_MONTH).agg(F.max("hit").alias("hit"))
+    follows = F.lag("hit").over(Window.partitionBy("account_id").orderBy("metric_month"))
+    return keys.withColumn("follows", follows).where("hit OR follows").select("metric_month")
 
 
 def _prior_values() -> dict[str, Column]:

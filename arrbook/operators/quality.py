@@ -4,7 +4,7 @@ A comparison with null never offends.
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +42,18 @@ def check_intervention_counts(windows: DataFrame) -> DataFrame:
     return windows.withColumn(VIOLATION, F.col("intervention_accounts") > F.col("accounts_due"))
 
 
+def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row that counts the rows that were added, removed, changed and left unchanged. Null keys match."""
+    sides = (rows.select(*key, F.struct(*old.columns).alias(name)) for name, rows in (("old", old), ("new", new)))
+    pairs = stack(sides).groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return pairs.agg(
+        F.count_if(F.isnull("old")).alias("added_rows"),
+        F.count_if(F.isnull("new")).alias("removed_rows"),
+        F.count_if(F.col("old") != F.col("new")).alias("changed_rows"),
+        F.count_if(F.col("old") == F.col("new")).alias("unchanged_rows"),
+    )
+
+
 def offending_rows(checked: DataFrame) -> DataFrame:
     """The rows that a check marked, with all the mart's columns."""
     return checked.where(VIOLATION).drop(VIOLATION)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrbook.book import Book, BookWithFact
+from arrbook.book import Book
 from arrbook.plans.catalog import query
-from arrbook.warehouse import extracts, incremental, marts, refresh
+from arrbook.warehouse import extracts, health, incremental, marts, refresh, releases
 from arrbook.warehouse.store import LOADS, Warehouse
 
 
@@ -68,10 +68,22 @@ def accounts_upsert(spark: SparkSession, source_dir: str, output_dir: str | None
 def health_incremental_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored fact up to date with the metric changes, and then the marts with the fact."""
+    """Rewrite the months of the stored fact that changes or late source rows touch, and then the marts."""
     book, warehouse = Book(spark, source_dir), Warehouse(spark, output_dir)
-    target = incremental.HealthTarget(warehouse.path(LOADS, "health"), book)
+    target = health.HealthTarget(warehouse.path(LOADS, "health"), book, warehouse)
     incremental.apply_feed(target, book.table("raw_metric_changes"))
-    fact = marts.store_fact(warehouse, target.rows())
-    marts.refresh_marts(warehouse, BookWithFact(book, fact))
-    return fact
+    target.refresh_marts()
+    return target.rows()
+
+
+@query
+def feed_warehouse_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the warehouse from the CRM, billing, product, help desk and marketing feeds; return its renewals."""
+    return refresh.build_from_feeds(Warehouse(spark, output_dir), Book(spark, source_dir))["renewal_windows"]
+
+
+@query
+def warehouse_release(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the marts with all changes beside the published ones, and switch readers over if the checks pass."""
+    book = Book(spark, source_dir)
+    return releases.release(Warehouse(spark, output_dir), book, refresh.with_changes_applied(book))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.book import Book
-from arrbook.operators import quality
+from arrbook.operators import engagement, quality
 from arrbook.plans.catalog import query
 from arrbook.warehouse import review
-from arrbook.warehouse.marts import refresh_marts
+from arrbook.warehouse.marts import stored_marts
 from arrbook.warehouse.store import QUARANTINE, Warehouse
 
 
@@ -28,15 +28,23 @@ def category_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @query
 def mart_quality_checks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store four marts, check them as stored and quarantine the offending rows."""
+    """Check four marts as stored, building only absent ones, and quarantine the offending rows."""
     warehouse = Warehouse(spark, output_dir)
-    refresh_marts(warehouse, Book(spark, source_dir), [check.mart for check in review.CHECKS.values()])
-    return review.run_checks(warehouse)
+    marts = stored_marts(warehouse, Book(spark, source_dir), [check.mart for check in review.CHECKS.values()])
+    return review.run_checks(warehouse, marts)
 
 
 @query
 def mart_reconciliation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store four marts and show month by month that they agree, and what the bridge leaves unexplained."""
+    """Show month by month whether four stored marts agree, and what the bridge leaves unexplained."""
     names = ("revenue_bridge", "region_scorecard", "segment_performance", "renewal_windows")
-    marts = refresh_marts(Warehouse(spark, output_dir), Book(spark, source_dir), names)
+    marts = stored_marts(Warehouse(spark, output_dir), Book(spark, source_dir), names)
     return quality.mart_reconciliation(*(marts[name] for name in names))
+
+
+@query
+def reported_usage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the reported active seats and tickets with those derived from events and the help desk."""
+    book = Book(spark, source_dir)
+    events, tickets = book.table("raw_usage_events"), book.table("raw_support_tickets")
+    return engagement.reported_usage_audit(book.metrics, events, tickets)

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.book import Book
+from arrbook.functions.frames import stack
 from arrbook.operators import watchlists
+from arrbook.operators.totals import monthly_totals
 from arrbook.plans.catalog import query
 from arrbook.warehouse import executive, findings, review, snapshot
-from arrbook.warehouse.marts import refresh_marts
+from arrbook.warehouse.marts import MARTS, refresh_marts, stored_marts
 from arrbook.warehouse.store import Warehouse
 
 
 @query
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest month's accounts, ARR, renewal exposure, and new and churned ARR."""
-    return watchlists.kpi_summary(Book(spark, source_dir).totals("region", "segment"))
+    book = Book(spark, source_dir)
+    ever_reported = book.accounts.join(book.metrics.select("account_id").distinct(), "account_id")
+    groups = ever_reported.select("region", "segment").distinct()
+    return watchlists.kpi_summary(stack([monthly_totals(book.current), groups]))
 
 
 @query
@@ -41,7 +46,21 @@ def executive_summary(spark: SparkSession, source_dir: str, output_dir: str | No
 
 @query
 def business_question_pack(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the marts, then write the answers to the six standing questions from those alone."""
+    """Answer the six standing questions from the stored marts alone, building only marts that are absent."""
     warehouse = Warehouse(spark, output_dir)
-    refresh_marts(warehouse, Book(spark, source_dir))
+    stored_marts(warehouse, Book(spark, source_dir))
     return review.answer_questions(warehouse)
+
+
+@query
+def stored_warehouse_review(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, review_dir: str | None = None
+) -> DataFrame:
+    """Run the checks and questions on the warehouse as it is; it is built first only if it holds no mart.
+
+    Offending rows and answers go to ``review_dir``, by default a new shared folder, and not into the warehouse.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not any(map(warehouse.has, MARTS)):
+        refresh_marts(warehouse, Book(spark, source_dir))
+    return review.review_warehouse(spark, warehouse.location, review_dir)

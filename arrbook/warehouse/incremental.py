@@ -7,18 +7,16 @@ A run that stopped anywhere in between repeats that delivery and ends with the s
 import json
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrbook.book import Book
-from arrbook.functions.frames import stack
-from arrbook.functions.months import month_of
 from arrbook.operators import facts
 from arrbook.operators.changes import upserts
 from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.sources import files
-from arrbook.sources.keyed_table import REMOVED, KeyedTable
+from arrbook.sources.keyed_table import KeyedTable
 
 DELIVERIES = 2
 
@@ -26,6 +24,15 @@ _PROGRESS = "progress"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+class Target(Protocol):
+    """Stored rows to which a feed is applied. Its progress is recorded under ``location``."""
+
+    location: str
+
+    def apply(self, delivery: int, changes: DataFrame) -> None:
+        """Apply the changes of a delivery, counted from 1. The last one may be applied again."""
+
+
 class MergeTarget:
     """A stored table into which changes are merged. It is stored from ``starting_rows`` on first use.
 
@@ -38,7 +45,7 @@ class MergeTarget:
             {"last_change_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp")}
         )
         self.location = location
-        self.table = KeyedTable.starting_from(location, start, key)
+        self.table = KeyedTable.starting_from(location, start, key, bucket_by=["account_id"])
 
     def apply(self, delivery: int, changes: DataFrame) -> None:
         """Merge the changes of a delivery, counted from 1."""
@@ -72,62 +79,43 @@ def accounts_target(location: str, accounts: DataFrame) -> MergeTarget:
     return MergeTarget(location, accounts.withColumn("owner_id", F.lit(None).cast("bigint")), ["account_id"])
 
 
-class HealthTarget:
-    """The stored account-month fact, kept equal to a full rebuild while metric changes arrive.
-
-    The fact itself holds the current metrics, so beside it only the winning changes are kept. A row takes the
-    account's attributes and invoices as they are when it is written.
-    """
-
-    def __init__(self, location: str, book: Book) -> None:
-        self.location = location
-        self._book = book
-        self._winners = metrics_target(files.join(location, "winners"), book.metrics.limit(0))
-        self._fact = KeyedTable.starting_from(files.join(location, "fact"), book.health, ACCOUNT_MONTH)
-
-    def apply(self, delivery: int, changes: DataFrame) -> None:
-        """Rewrite the rows that a delivery changes, and the row after each, whose prior values move."""
-        self._winners.apply(delivery, changes)
-        applied = self._winners.table.changes(delivery)
-        stored = self._fact.lookup(delivery - 1, self._winners.changed_accounts(delivery))
-        deleted = applied.where("is_deleted").select(*ACCOUNT_MONTH)
-        rewritten = facts.rewritten_months(stored, self._fact_rows(_surviving(applied)), deleted)
-        self._fact.commit(delivery, stack([rewritten, deleted.withColumn(REMOVED, F.lit(True))]))
-
-    def rows(self) -> DataFrame:
-        """The fact after the last delivery."""
-        return self._fact.read()
+class Progress(NamedTuple):
+    """The last finished delivery, the ``received_at`` it went through, and the rows received at that instant."""
 
-    def _fact_rows(self, metrics: DataFrame) -> DataFrame:
-        invoices = self._book.invoices.withColumn("metric_month", month_of("invoice_date"))
-        billing = facts.invoice_monthly(invoices.join(metrics, ACCOUNT_MONTH, "left_semi"))
-        return facts.account_monthly_health(self._book.accounts, metrics, billing)
+    delivery: int = 0
+    applied_through: datetime | None = None
+    rows_at_instant: int | None = None
 
 
-def apply_feed(target: MergeTarget | HealthTarget, feed: DataFrame, deliveries: int = DELIVERIES) -> None:
+def apply_feed(target: Target, feed: DataFrame, deliveries: int = DELIVERIES) -> None:
     """Cut what was received since the last run into deliveries of similar size and apply each in turn.
 
-    A run starts at the recorded instant, not after it: more changes may have been received at that very
-    instant, and applying one twice is harmless.
+    If more changes have since been received at the very instant that was recorded, the run starts at that
+    instant, as applying a change twice is harmless. With nothing new, nothing is written.
     """
     spark, received = feed.sparkSession, F.col("received_at")
-    last_delivery, applied_through = feed_progress(spark, target.location)
-    pending = feed if applied_through is None else feed.where(received >= applied_through)
+    last_delivery, applied_through, rows_at_instant = feed_progress(spark, target.location)
+    pending = feed
+    if applied_through is not None:
+        is_closed = feed.where(received == applied_through).count() == rows_at_instant
+        pending = feed.where(received > applied_through if is_closed else received >= applied_through)
     for delivery, cut in enumerate(_cuts(pending, deliveries), start=last_delivery + 1):
         target.apply(delivery, pending.where(received <= cut))
-        record = json.dumps({"delivery": delivery, "applied_through": cut.isoformat(timespec="microseconds")})
+        progress = Progress(delivery, cut, feed.where(received == cut).count())
+        record = json.dumps(progress._asdict(), default=lambda instant: instant.isoformat(timespec="microseconds"))
         files.write_text(spark, files.join(target.location, _PROGRESS, f"{delivery:08}.json"), record + "\n")
         pending = feed.where(received > cut)
 
 
-def feed_progress(spark: SparkSession, location: str) -> tuple[int, datetime | None]:
-    """A target's last finished delivery and the ``received_at`` it went through. Torn records are ignored."""
+def feed_progress(spark: SparkSession, location: str) -> Progress:
+    """How far the feed has been applied to a target. Torn records are ignored."""
     progress_dir = files.join(location, _PROGRESS)
     if not files.exists(spark, progress_dir):
-        return 0, None
-    records = spark.read.schema("delivery int, applied_through timestamp").json(progress_dir).dropna()
-    last = records.select("delivery", F.unix_micros("applied_through")).orderBy(F.desc("delivery")).first()
-    return (0, None) if last is None else (last[0], _instant(last[1]))
+        return Progress()
+    records = spark.read.schema("delivery int, applied_through timestamp, rows_at_instant bigint").json(progress_dir)
+    whole = records.dropna(subset="applied_through").withColumn("applied_through", F.unix_micros("applied_through"))
+    last = whole.orderBy(F.desc("delivery")).first()
+    return Progress() if last is None else Progress(last[0], _instant(last[1]), last[2])
 
 
 def _cuts(pending: DataFrame, deliveries: int) -> list[datetime]:

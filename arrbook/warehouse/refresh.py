@@ -10,8 +10,11 @@ from arrbook.book import Book, BookWithFact
 from arrbook.concurrency import for_each, together
 from arrbook.functions.frames import stack
 from arrbook.functions.numbers import total
+from arrbook.operators import changes, engagement
+from arrbook.operators.facts import distinct_metrics
 from arrbook.sources import files
 from arrbook.sources.schemas import CORE_SOURCES
+from arrbook.sources.scratch import materialize
 from arrbook.warehouse.executive import publish_executive_summary
 from arrbook.warehouse.extracts import export_sources, load_extracts
 from arrbook.warehouse.findings import publish_findings
@@ -36,11 +39,8 @@ def refresh_warehouse(warehouse: Warehouse, book: Book) -> Mapping[str, DataFram
 
     Returns the stored sources and marts by name. The sources are checked before anything is replaced.
     """
-    spark = warehouse.spark
-    replaced = {files.qualified(spark, warehouse.path(area)) for area in (TABLES, CSV)}
-    if files.qualified(spark, book.source_dir) in replaced:
-        raise ValueError(f"A refresh would overwrite its own sources in {book.source_dir}")
-    sources = book.core_sources
+    _refuse_own_sources(warehouse, book)
+    spark, sources = warehouse.spark, book.core_sources
 
     def copy_sources() -> Mapping[str, DataFrame]:
         stored = for_each(spark, sources, lambda name: warehouse.replace(name, sources[name]))
@@ -63,6 +63,38 @@ def build_from_extracts(warehouse: Warehouse, lines: DataFrame) -> Marts:
     return refresh_marts(warehouse, Book(warehouse.spark, warehouse.path(TABLES)))
 
 
+def with_changes_applied(book: Book) -> Book:
+    """The book as it stands after all CRM edits and all corrections of the metrics."""
+    accounts = changes.corrected_accounts(book.accounts, book.table("raw_account_changes"))
+    metrics = changes.corrected_metrics(distinct_metrics(book.metrics), book.table("raw_metric_changes"))
+    accounts, metrics = together(book.spark, partial(materialize, accounts), partial(materialize, metrics))
+    return Book(book.spark, book.source_dir, raw_accounts=accounts, raw_monthly_metrics=metrics)
+
+
+def build_from_feeds(warehouse: Warehouse, book: Book) -> Marts:
+    """Assemble the four sources from the feeds, store them, and rebuild the fact and the marts from those.
+
+    Seats and adoption come from product events, and tickets and ratings from the help desk, in the months that
+    those feeds cover. All feeds are checked before anything is replaced.
+    """
+    _refuse_own_sources(warehouse, book)
+    spark, corrected = warehouse.spark, with_changes_applied(book)
+    events, features, tickets = map(book.table, ("raw_usage_events", "product_features", "raw_support_tickets"))
+    usage, support = together(
+        spark,
+        lambda: materialize(engagement.monthly_usage_extract(events, features)),
+        lambda: materialize(engagement.monthly_support_extract(tickets)),
+    )
+    metrics = engagement.with_derived_measures(corrected.metrics, usage, active_seats=0, feature_adoption_pct=0)
+    metrics = engagement.with_derived_measures(metrics, support, support_tickets=0, csat_score=None)
+    sources = {**corrected.core_sources, "raw_monthly_metrics": metrics}
+    stored = for_each(spark, sources, lambda name: warehouse.replace(name, sources[name]))
+    assembled = Book(spark, warehouse.path(TABLES), **stored)
+    marts = refresh_marts(warehouse, BookWithFact(assembled, store_fact(warehouse, assembled.health)))
+    warehouse.register_views([*CORE_SOURCES, FACT, *MARTS])
+    return marts
+
+
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row count and control total of each stored source or mart."""
     return stack(
@@ -73,3 +105,9 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     )
+
+
+def _refuse_own_sources(warehouse: Warehouse, book: Book) -> None:
+    replaced = {files.qualified(warehouse.spark, warehouse.path(area)) for area in (TABLES, CSV)}
+    if files.qualified(warehouse.spark, book.source_dir) in replaced:
+        raise ValueError(f"A refresh would overwrite its own sources in {book.source_dir}")

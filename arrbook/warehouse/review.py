@@ -1,9 +1,10 @@
 """What analysts run against stored marts: the quality checks and the standing business questions."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrbook.concurrency import for_each
@@ -12,7 +13,7 @@ from arrbook.operators import quality, questions
 from arrbook.operators.channels import CAMPAIGN
 from arrbook.operators.renewals import RENEWAL_GROUP
 from arrbook.operators.selection import row_key
-from arrbook.warehouse.marts import MARTS
+from arrbook.warehouse.marts import MARTS, Marts
 from arrbook.warehouse.store import ANSWERS, QUARANTINE, Warehouse
 
 
@@ -48,11 +49,15 @@ QUESTIONS = {
 }
 
 
-def run_checks(warehouse: Warehouse) -> DataFrame:
-    """Quarantine each check's offending rows and return one outcome per check. A failure stops nothing."""
+def run_checks(warehouse: Warehouse, marts: Marts | None = None) -> DataFrame:
+    """Quarantine each check's offending rows and return one outcome per check. A failure stops nothing.
+
+    The marts are those of the warehouse, unless others are given.
+    """
 
     def run(name: str) -> DataFrame:
-        checked = CHECKS[name].mark(warehouse.table(CHECKS[name].mart))
+        mart, mark = CHECKS[name]
+        checked = mark(marts[mart] if marts else warehouse.table(mart))
         warehouse.replace(name, quality.offending_rows(checked), QUARANTINE)
         return quality.check_outcome(name, checked)
 
@@ -62,12 +67,42 @@ def run_checks(warehouse: Warehouse) -> DataFrame:
 def answer_questions(warehouse: Warehouse) -> DataFrame:
     """Write each question's full answer and return the position and key of every written row."""
     marts = warehouse.register_views(MARTS)
+    return stack(for_each(warehouse.spark, QUESTIONS, partial(_write_answer, warehouse, marts)).values())
+
 
-    def write_answer(name: str) -> DataFrame:
-        question = QUESTIONS[name]
-        written = warehouse.replace(name, question.answer(marts[question.mart]), ANSWERS)
-        return written.select(
-            F.lit(name).alias("question_name"), "list_position", row_key(question.key).alias("row_key")
+def review_warehouse(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all checks and questions on a built warehouse, which is only read, and return one row for each.
+
+    Offending rows and answers are written to ``output_dir``. No source table is needed.
+    """
+    warehouse, output = Warehouse(spark, warehouse_dir), Warehouse(spark, output_dir)
+    if missing := [name for name in MARTS if not warehouse.has(name)]:
+        raise FileNotFoundError(f"The warehouse {warehouse_dir} lacks the mart {' and '.join(missing)}")
+    marts = warehouse.register_views(MARTS)
+
+    def examine(name: str) -> DataFrame:
+        if name in CHECKS:
+            kind, mart, first_key = "check", CHECKS[name].mart, F.lit(None).cast("string")
+            results = output.replace(name, quality.offending_rows(CHECKS[name].mark(marts[mart])), QUARANTINE)
+        else:
+            kind, mart, first_key = "question", QUESTIONS[name].mart, F.expr("if(list_position = 1, row_key, NULL)")
+            results = _write_answer(output, marts, name)
+        month = F.col("metric_month" if "metric_month" in marts[mart].columns else "cohort_month")
+        results = results.select(F.lit(True).alias("is_result"), first_key.alias("first_key"))
+        return stack([marts[mart].select(month.alias("month")), results]).agg(
+            F.lit(kind).alias("item_kind"),
+            F.lit(name).alias("item_name"),
+            F.lit(mart).alias("mart_name"),
+            F.count_if(F.isnull("is_result")).alias("mart_rows"),
+            F.max("month").alias("latest_month"),
+            F.count("is_result").alias("result_rows"),
+            F.max("first_key").alias("first_row_key"),
         )
 
-    return stack(for_each(warehouse.spark, QUESTIONS, write_answer).values())
+    return stack(for_each(spark, [*CHECKS, *QUESTIONS], examine).values())
+
+
+def _write_answer(output: Warehouse, marts: Marts, name: str) -> DataFrame:
+    question = QUESTIONS[name]
+    written = output.replace(name, question.answer(marts[question.mart]), ANSWERS)
+    return written.select(F.lit(name).alias("question_name"), "list_position", row_key(question.key).alias("row_key"))

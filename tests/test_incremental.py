@@ -10,6 +10,7 @@ from arrbook.plans import engagement, loads, revenue
 from arrbook.plans.definitions import definition
 from arrbook.sources.schemas import SCHEMAS
 from arrbook.warehouse import incremental
+from arrbook.warehouse.health import HealthTarget
 from arrbook.warehouse.marts import MARTS
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -31,7 +32,7 @@ _LOADS = {
         "raw_account_changes",
         lambda folder, book: incremental.accounts_target(folder, book.accounts),
     ),
-    "health_incremental_refresh": ("raw_metric_changes", incremental.HealthTarget),
+    "health_incremental_refresh": ("raw_metric_changes", HealthTarget),
 }
 
 
@@ -56,7 +57,7 @@ def test_a_load_that_stops_mid_delivery_resumes_on_a_grown_feed(spark, awkward_d
     resumed = open_target(folder, book)
     incremental.apply_feed(resumed, feed)
     assert_matches_definition(resumed.rows(), name, awkward_dir)
-    _, applied_through = incremental.feed_progress(spark, folder)
+    applied_through = incremental.feed_progress(spark, folder).applied_through
     assert [(applied_through.replace(tzinfo=None),)] == rows_of(feed.agg(F.max("received_at")))
 
 
@@ -93,11 +94,11 @@ def test_marts_follow_the_incrementally_refreshed_fact(spark, awkward_dir, merge
 def test_a_later_run_gives_a_new_month_the_invoices_that_came_since(spark, tmp_path):
     january, february = metric_rows("A", 100, 120)
     start = {"raw_accounts": [{"account_id": "A"}], "raw_monthly_metrics": [january]}
-    incremental.HealthTarget(str(tmp_path / "fact"), Book(spark, write_book(tmp_path / "then", **start)))
+    HealthTarget(str(tmp_path / "fact"), Book(spark, write_book(tmp_path / "then", **start)))
 
     invoice = {"invoice_id": "I", "account_id": "A", "invoice_date": "2024-02-29", "amount_usd": 10}
     book = Book(spark, write_book(tmp_path / "now", **start, raw_invoices=[invoice]))
-    target = incremental.HealthTarget(str(tmp_path / "fact"), book)
+    target = HealthTarget(str(tmp_path / "fact"), book)
     change = {**february, "change_id": 1, "changed_at": "2024-03-01", "is_deleted": False}
     target.apply(1, source_frame(spark, "raw_metric_changes", [change]))
     assert rows_of(target.rows(), "arr_usd", "prior_arr_usd", "invoiced_amount_usd") == [

@@ -1,16 +1,18 @@
 """What only shows on a cluster: groups cut over many slices, joins without broadcasts, and lean scans."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from arrbook import Book
+from arrbook.operators import totals
 from arrbook.operators.lookups import BROADCAST_ROWS, broadcast_if_small, busiest_keys, salted_lookup
 from arrbook.operators.slices import with_running_totals
 from arrbook.plans import QUERIES
 from arrbook.warehouse.marts import build_mart
-from tests.support import assert_matches_definition, metric_rows, physical_plan, settings, write_book
+from tests.support import assert_matches_definition, metric_rows, physical_plan, rows_of, settings, write_book
 
 _ROWS = 30_000
 
@@ -97,3 +99,19 @@ def test_the_fact_shuffles_metrics_and_invoices_twice_each_and_accounts_once(spa
 def test_current_scores_filter_in_the_scan_and_need_no_window(spark, sample_dir):
     plan = physical_plan(build_mart("at_risk_accounts", Book(spark, sample_dir)))
     assert "EqualTo(metric_month," in plan and "Window" not in plan
+
+
+def test_the_latest_scorecards_read_two_months(spark, large_dir):
+    with patch.object(totals, "materialize", wraps=totals.materialize) as computed:
+        months = rows_of(Book(spark, large_dir).latest_totals("segment").select("metric_month").distinct())
+    assert len(months) == 2
+    assert f"GreaterThanOrEqual(metric_month,{months[0][0]})" in physical_plan(computed.call_args.args[0])
+
+
+def test_the_headline_figures_filter_in_the_scan_and_need_no_window(spark, sample_dir):
+    plan = physical_plan(QUERIES["kpi_summary"](spark, sample_dir))
+    assert "EqualTo(metric_month," in plan and "Window" not in plan
+
+
+def test_the_cohort_mart_scans_each_source_once(spark, sample_dir):
+    assert physical_plan(build_mart("cohort_retention", Book(spark, sample_dir))).count("ReadSchema") == 2

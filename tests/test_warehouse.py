@@ -1,18 +1,19 @@
 """The full refresh, the reports that it publishes, the checks on it and the command line."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from arrbook import Warehouse, cli
-from arrbook.plans import QUERIES, loads, quality
+from arrbook.plans import QUERIES, loads, quality, reports
 from arrbook.sources.schemas import CORE_SOURCES
 from arrbook.warehouse import executive, findings, review, snapshot
 from arrbook.warehouse.marts import FACT, MARTS
 from arrbook.warehouse.store import ANSWERS, QUARANTINE, REPORTS, TABLES
-from tests.support import assert_matches_definition, metric_rows, rows_of, settings, write_book
+from tests.support import assert_matches_definition, file_times, metric_rows, rows_of, settings, write_book
 
 # Made up for the test: a name that would break a page or a note if it were not escaped.
 _HOSTILE_NAME = "<script>*x*</script>"
@@ -88,12 +89,9 @@ def test_values_at_the_edge_of_their_types_do_not_stop_a_refresh(spark, tmp_path
 
 
 def test_answers_are_written_whole_and_leave_the_marts_alone(built, awkward_dir):
-    def stored_files():
-        return {path: path.stat().st_mtime_ns for path in Path(built.path(TABLES)).rglob("*")}
-
-    before = stored_files()
-    review.answer_questions(built)
-    assert stored_files() == before
+    before = file_times(built.path(TABLES))
+    reports.business_question_pack(built.spark, "no sources", built.location)
+    assert file_times(built.path(TABLES)) == before
     for name in review.QUESTIONS:
         assert_matches_definition(built.table(name, ANSWERS), name, awkward_dir)
 
@@ -118,6 +116,35 @@ def test_each_check_catches_a_planted_violation(spark, built):
         assert rows_of(offenders, column) == [(value,)]
 
 
+def test_checks_report_damage_to_stored_marts_and_leave_it_there(spark, built, tmp_path):
+    shutil.copytree(built.path(TABLES), tmp_path / TABLES)
+    damaged, months = Warehouse(spark, tmp_path), built.table("revenue_bridge").count()
+    damaged.replace("revenue_bridge", built.table("revenue_bridge").withColumn("churn_arr_usd", F.lit(-1)))
+    damaged.replace("region_scorecard", built.table("region_scorecard").withColumn("arr_usd", F.lit(-7)))
+    before = file_times(damaged.path(TABLES))
+    checks = quality.mart_quality_checks(spark, "no sources", tmp_path)
+    assert ("negative_movements", months, months, False) in rows_of(checks)
+    assert set(rows_of(quality.mart_reconciliation(spark, "no sources", tmp_path), "totals_agree")) == {(False,)}
+    reviewed = reports.stored_warehouse_review(spark, "no sources", tmp_path)
+    assert ("negative_movements", months) in rows_of(reviewed, "item_name", "result_rows")
+    assert file_times(damaged.path(TABLES)) == before
+
+
+def test_a_review_names_the_mart_that_a_built_warehouse_lacks(spark, built, awkward_dir, tmp_path):
+    shutil.copytree(built.path(TABLES), tmp_path / TABLES, ignore=shutil.ignore_patterns("renewal_windows.*"))
+    with pytest.raises(FileNotFoundError, match="renewal_windows"):
+        reports.stored_warehouse_review(spark, awkward_dir, tmp_path)
+
+
+def test_command_line_answers_the_questions_from_a_warehouse_alone(spark, built, awkward_dir, tmp_path):
+    before = file_times(built.location)
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        cli.main(["review", built.location, str(tmp_path)])
+    assert file_times(built.location) == before
+    for name in review.QUESTIONS:
+        assert_matches_definition(Warehouse(spark, tmp_path).table(name, ANSWERS), name, awkward_dir)
+
+
 def test_source_quarantine_holds_each_offending_row_with_its_rules(spark, tmp_path):
     book = write_book(tmp_path / "in", raw_monthly_metrics=metric_rows("stranger", -1) * 3)
     quality.source_quality_report(spark, book, tmp_path / "out")
