@@ -16,7 +16,10 @@ class DecisionTree:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> "DecisionTree":
-        """Grow greedily by Gini impurity. Ties go to the first feature and the lowest threshold."""
+        """Grow greedily by Gini impurity. Ties go to the first feature and the lowest threshold.
+
+        A subtree is pruned unless it gets at least ``min_leaf`` more rows right than a leaf would.
+        """
         rows, positives = len(labels), int(labels.sum())
         leaf = cls(2 * positives > rows)
         if depth == 0 or positives in (0, rows):
@@ -33,7 +36,9 @@ class DecisionTree:
         threshold = float(values[cut : cut + 2, feature].mean(dtype=float))
         low = features[:, feature] <= values[cut, feature]
         branches = tuple(cls.fit(features[side], labels[side], depth - 1, min_leaf) for side in (low, ~low))
-        return branches[0] if branches[0] == branches[1] else cls(leaf.label, feature, threshold, branches)
+        tree = cls(leaf.label, feature, threshold, branches)
+        gain = np.sum(tree.predict(features) == labels) - np.sum(labels == leaf.label)
+        return tree if gain >= min_leaf else leaf
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The label of each row."""

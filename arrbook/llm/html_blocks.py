@@ -1,29 +1,15 @@
-"""Cut a page into a flat sequence of text blocks, and describe each block by shallow features.
+"""Cut a page into a flat sequence of text blocks.
 
 No document tree is built. One forgiving pass over the tags keeps a stack of what the open elements imply.
 """
 
 import html
 import re
+import sys
 from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
-import numpy as np
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "in_furniture",
-    "in_main_region",
-    "container_share",
-    "is_prose",
-)
-
 # Elements by their role in HTML.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -59,16 +45,27 @@ _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _
 _HUGE_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
+class Container:
+    """An element that groups the blocks from ``first`` up to ``stop``.
+
+    ``rank`` says how surely its markup calls it main text. ``region`` is the nearest container of the highest rank
+    among itself and those around it, or the whole page if none has any.
+    """
+
+    def __init__(self, first: int = 0, rank: int = 0, parent: "Container | None" = None) -> None:
+        self.first, self.stop, self.rank, self.parent = first, sys.maxsize, rank, parent
+        self.region = parent.region if parent and rank < max(parent.region.rank, 1) else self
+
+
 class Context(NamedTuple):
-    """What the open elements say about text inside them. ``region`` ranks how surely it is marked as main."""
+    """What the open elements say about text inside them."""
 
+    container: Container
     furniture: bool = False
     form: bool = False
     unseen: bool = False
     link: bool = False
     prose: bool = False
-    region: int = 0
-    container: int = 0
     block_tag: str = ""
 
 
@@ -79,6 +76,11 @@ class Block(NamedTuple):
     link_density: float
     context: Context
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether markup puts it in a menu, advert, form or the like."""
+        return self.context.furniture or self.context.form
+
 
 def split_blocks(page: str) -> list[Block]:
     """The visible, non-empty blocks of a page in order. Broken or cut-off markup is read as far as it goes."""
@@ -92,45 +94,16 @@ def split_blocks(page: str) -> list[Block]:
         elif tag in _RAW:
             position = position if attributes.endswith("/") else _RAW_END[tag].search(page, position).end()
         elif tag:
-            reader.open(tag, attributes, position)
+            reader.open(tag, attributes)
     reader.text(page[position:])
     reader.end_block()
     return reader.blocks
 
 
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of :data:`FEATURES` for each block of a page.
-
-    ``in_main_region`` is 1 in the page's best marked region, -1 outside it and 0 on a page without one.
-    ``container_share`` compares the plain words in the block's container with those in the fullest container.
-    """
-    words = [block.text.count(" ") + 1 for block in blocks]
-    plain, best_region = Counter(), 0
-    for count, (_, density, context) in zip(words, blocks):
-        if not (context.furniture or context.form):
-            plain[context.container] += count * (1 - density)
-            best_region = max(best_region, context.region)
-    fullest = max([1, *plain.values()])
-    shallow = [(0, 0), *((count, block.link_density) for count, block in zip(words, blocks)), (0, 0)]
-    rows = [
-        (
-            *own,
-            *before,
-            *after,
-            context.furniture or context.form,
-            best_region and (1 if context.region == best_region else -1),
-            plain[context.container] / fullest,
-            context.prose,
-        )
-        for before, own, after, (_, _, context) in zip(shallow, shallow[1:], shallow[2:], blocks)
-    ]
-    return np.array(rows, np.float32).reshape(-1, len(FEATURES))
-
-
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._context, self._outer, self._open = Context(), [], Counter()
+        self._context, self._outer, self._open = Context(Container()), [], Counter()
         self._parts, self._link_parts = [], []
 
     def text(self, raw: str) -> None:
@@ -139,8 +112,8 @@ class _Reader:
             if self._context.link:
                 self._link_parts.append(self._parts[-1])
 
-    def open(self, tag: str, attributes: str, position: int) -> None:
-        changes = _implied_by(tag, attributes)
+    def open(self, tag: str, attributes: str) -> None:
+        changes, rank = _implied_by(tag, attributes)
         if tag not in _INLINE or "furniture" in changes:
             self.end_block()
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
@@ -149,18 +122,25 @@ class _Reader:
             self.close(self._context.block_tag)
         self._outer.append((tag, self._context))
         self._open[tag] += 1
-        container = position if tag in _CONTAINERS else self._context.container
-        region = max(self._context.region, changes.get("region", 0))
-        self._context = self._context._replace(**{**changes, "container": container, "region": region})
+        container = self._context.container
+        if rank or tag in _CONTAINERS:
+            container = Container(len(self.blocks), rank, container)
+        self._context = self._context._replace(container=container, **changes)
 
     def close(self, tag: str) -> None:
         context, closed = self._context, None
         while self._open[tag] and closed != tag:
+            if tag in _INLINE and self._outer[-1][0] not in _INLINE:
+                # A stray or misnested inline end tag ends no block-level element.
+                context = context._replace(link=context.link and tag != "a")
+                break
             closed, context = self._outer.pop()
             self._open[closed] -= 1
         if tag not in _INLINE or context.furniture != self._context.furniture:
             self.end_block()
-        self._context = context
+        ended, self._context = self._context.container, context
+        while ended is not context.container:
+            ended.stop, ended = len(self.blocks), ended.parent
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
@@ -175,8 +155,8 @@ def _decoded(raw: str) -> str:
 
 
 @lru_cache(maxsize=1024)
-def _implied_by(tag: str, attributes: str) -> dict[str, object]:
-    """The fields of the context that an element sets for everything inside it."""
+def _implied_by(tag: str, attributes: str) -> tuple[dict[str, object], int]:
+    """The fields of the context that an element sets for everything inside it, and its rank as main text."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     parts = [re.findall("[a-z]+", name) for name in names if tag not in ("html", "body", "main")]
@@ -189,13 +169,14 @@ def _implied_by(tag: str, attributes: str) -> dict[str, object]:
     if tag in _FURNITURE or hints & (_ADVERT_HINTS if tag in _INLINE else _FURNITURE_HINTS):
         changes["furniture"] = True
     if tag in _INLINE or tag in _UNSEEN:
-        return changes
+        return changes, 0
+    rank = _REGION_RANKS.get(tag, int(tag in _CONTAINERS and not hints.isdisjoint(_CONTENT_HINTS)))
     changes["block_tag"] = tag
     if tag in _PROSE:
         changes["prose"] = True
-    if tag == "form":
-        changes["form"] = True
-    elif tag in _REGION_RANKS or hints & _CONTENT_HINTS:
-        # Some frameworks wrap the whole page in a form.
-        changes.update(form=False, region=_REGION_RANKS.get(tag, 1))
-    return changes
+    # Some frameworks wrap the whole page in a form, or in an element that is named after its sidebar.
+    if tag == "form" or rank:
+        changes["form"] = tag == "form"
+    if tag == "main":
+        changes["furniture"] = False
+    return changes, rank

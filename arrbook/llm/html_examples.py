@@ -15,6 +15,13 @@ _LAYOUTS = (
     '<div class="header">{line}{links}</div>{extra}<div>{story}</div>{comments}<div class="footer">{prose}</div>',
     "<div>{menu}</div>{line}<div>{story}</div><div>{line}{menu}</div>{links}{line}",
     "<table><tr><td>{menu}</td><td>{story}</td><td>{line}{links}</td></tr></table>{line}",
+    "<div>{prose}</div><div><div>{story}</div><div>{line}{prose}{menu}</div></div>{remarks}<div>{prose}</div>",
+    "{links}<div>{headline}<div>{body}</div>{remarks}</div>{line}<div>{prose}{links}</div>",
+    '<div id="main"><div>{story}</div>{remarks}<div>{prose}{menu}</div></div>{line}',
+    '{masthead}<div class="post">{headline}<div class="entry-content">{body}</div>{links}</div>{teaser}{line}',
+    "{masthead}<main><div>{story}</div>{remarks}{teaser}</main>",
+    "{masthead}<article><header>{headline}{line}</header><section>{body}</section><section>{body}</section></article>",
+    "{masthead}<div>{story}</div>{line}",
     "{story}",
     "<article>{story}</article>",
 )
@@ -28,7 +35,7 @@ _EXTRAS = (
 )
 
 
-def labelled_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 850, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page and a text that holds each of its main blocks."""
     writer = _Writer(Random(seed))
     return [writer.page(_LAYOUTS[number % len(_LAYOUTS)]) for number in range(count)]
@@ -65,10 +72,26 @@ class _Writer:
     def comments(self) -> str:
         return f'<section class="comments"><h3>{self._words(1, 3)}</h3><article>{self.prose()}</article></section>'
 
+    def remarks(self) -> str:
+        entries = (f"<div>{self.line()}{self.prose()}</div>" for _ in range(self._random.randint(1, 4)))
+        return f"<div><h3>{self._words(1, 3)}</h3>{''.join(entries)}</div>"
+
+    def teaser(self) -> str:
+        return f"<article><h2>{self._link()}</h2><p>{self._words(5, 25)}</p></article>"
+
+    def masthead(self) -> str:
+        return f"<header><h1>{self._words(1, 4)}</h1></header>"
+
+    def headline(self) -> str:
+        return f"<h1>{self._told(1, 14)}</h1>"
+
     def story(self) -> str:
-        parts = [f"<h1>{self._told(1, 14)}</h1>"] if self._random.random() < 0.8 else []
-        for _ in range(self._count(1, 14)):
-            parts.append(f"<p>{self._told(1, 400)}</p>")
+        return (self.headline() if self._random.random() < 0.8 else "") + self.body()
+
+    def body(self) -> str:
+        parts, tag = [], self._random.choice(["p", "p", "p", "div"])
+        for _ in range(self._count(3, 14)):
+            parts.append(f"<{tag}>{self._told(1, 400)}</{tag}>")
             if self._random.random() < 0.4:
                 parts.append(self._insert())
         return "".join(parts)

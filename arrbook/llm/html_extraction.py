@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrbook.llm.decision_tree import DecisionTree
-from arrbook.llm.html_blocks import block_features, split_blocks
+from arrbook.llm.html_blocks import split_blocks
 from arrbook.llm.html_examples import labelled_pages
+from arrbook.llm.html_features import block_features
 from arrbook.llm.tasks import map_texts, offsets_of
 
 TRAINING_PAGES = 1000
 
-_DEPTH, _MIN_LEAF = 8, 5
+_DEPTH, _MIN_LEAF = 8, 15
 
 
 def extract_main_text(

@@ -8,13 +8,15 @@ import pytest
 
 from arrbook.llm import queries
 from arrbook.llm.decision_tree import DecisionTree
-from arrbook.llm.html_blocks import FEATURES, block_features, split_blocks
+from arrbook.llm.html_blocks import split_blocks
 from arrbook.llm.html_examples import labelled_pages
 from arrbook.llm.html_extraction import default_tree, extract_main_text, fit_block_tree
+from arrbook.llm.html_features import FEATURES, block_features
 from tests.llm.support import with_clashing_columns
 
 _PAGES = "page_id long, url string, html string"
 _STORY = "The harbour reopened on Monday after three weeks of repairs to the northern wall and its two old cranes."
+_REMARK = "I have read this twice now and still do not agree with a single word of it."
 _MENU = '<a href="/a">Home</a> <a href="/b">World news</a> <a href="/c">Sport</a>'
 
 # Made-up pages and their main text.
@@ -28,6 +30,18 @@ _CASES = {
         f"<div>{_MENU}</div><div><h1>Open</h1><p>{_STORY}</p><p>{_STORY}</p></div><div>Made in 2020</div>",
         f"Open {_STORY} {_STORY}",
     ),
+    "meaningless class names": (
+        f"<div class=a1><p>{_REMARK}</p></div><div class=b2><div class=c3><h1>Open</h1><div>{_STORY}</div><div>Yes."
+        f"</div><div>{_STORY}</div></div><div class=d4><h3>3 replies</h3>{f'<div><b>Al</b><p>{_REMARK}</div>' * 3}"
+        f"</div></div><div class=e5><p>{_REMARK}</p>{_MENU}</div>",
+        f"Open {_STORY} Yes. {_STORY}",
+    ),
+    "teasers marked as articles": (
+        f'<h1>Open</h1><div class="post">{f"<p>{_STORY}" * 3}<table><tr><td>Ships<td>12</table></div>'
+        f'<div><article><h2><a href="/">Next</a></h2><p>{_REMARK}</article></div>',
+        f"Open {_STORY} {_STORY} {_STORY} Ships 12",
+    ),
+    "misnested": (f"<b><article><p>{_STORY}</b><p>Yes.</article><div>Bye</div>", f"{_STORY} Yes."),
     "references and space": (
         "<article><p> a&amp;b\n\t&lt;c&gt;&nbsp;&#233;&#x1F600; <b>bo</b>ld<br>next &amp;lt;</p></article>",
         "a&b <c> é😀 bold next &lt;",
