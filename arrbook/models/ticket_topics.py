@@ -100,7 +100,7 @@ def _grown(seed_uses: DataFrame) -> DataFrame:
     """Per seed, its ``phrase`` and how many words after the seed's place that ``begins`` (zero or fewer).
 
     Each high-risk account votes, with one of its uses, for the word at every distance from the seed. The phrase is
-    the unbroken run of winners around the seed, without stop words at its ends.
+    the unbroken run of winners around the seed, without stop words at its start.
     """
     ballot = F.min_by(F.struct("words", "place"), F.xxhash64("ticket_id", "words", "place")).alias("ballot")
     ballots = seed_uses.where("is_risky").groupBy("seed", "high_risk_accounts", "account_id").agg(ballot)
@@ -114,10 +114,10 @@ def _grown(seed_uses: DataFrame) -> DataFrame:
     runs = winners.withColumn("run", run).groupBy("seed", "run")
     runs = runs.agg(
         F.min(of_content).alias("begins"),
-        F.max(of_content).alias("ends"),
+        F.max("distance").alias("ends"),
         F.sort_array(F.collect_list(F.struct("distance", "word"))).alias("winners"),
     )
-    phrase = F.filter("winners", lambda winner: winner.distance.between(F.col("begins"), F.col("ends")))["word"]
+    phrase = F.filter("winners", lambda winner: winner.distance >= F.col("begins"))["word"]
     return runs.where((F.col("begins") <= 0) & (F.col("ends") >= 0)).select("seed", "begins", phrase.alias("phrase"))
 
 
