@@ -22,7 +22,8 @@ from arrbook.llm.tasks import map_texts, offsets_of
 
 TRAINING_PAGES = 1000
 
-_DEPTH, _MIN_LEAF = 8, 15
+_DEPTH = 8
+_LEAST_LEAF_SHARE = 0.001
 
 
 def extract_main_text(
@@ -60,7 +61,8 @@ def _fit(pages: Iterable[tuple[str, str]]) -> DecisionTree:
         blocks, main = split_blocks(page), f" {' '.join(main_text.split())} "
         features.append(block_features(blocks))
         labels.extend(f" {block.text} " in main for block in blocks)
-    return DecisionTree.fit(np.concatenate(features), np.array(labels, bool), _DEPTH, _MIN_LEAF)
+    min_leaf = max(2, int(_LEAST_LEAF_SHARE * len(labels)))
+    return DecisionTree.fit(np.concatenate(features), np.array(labels, bool), _DEPTH, min_leaf)
 
 
 def _extract(tree: DecisionTree, pages: pa.Array) -> list:
