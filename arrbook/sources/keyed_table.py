@@ -165,6 +165,10 @@ class KeyedTable:
         files.write_text(self.spark, files.join(self.location, f"buckets={count}"), "")
         return count
 
+    def _parallelism(self) -> int:
+        chosen = self.spark.conf.get("spark.sql.shuffle.partitions", None)
+        return int(chosen or self.spark.sparkContext.defaultParallelism)
+
     def _folder(self, kind: str, version: int, bucket: str = "") -> str:
         return files.join(self.location, kind, f"version={version}", bucket)
 
@@ -192,7 +196,7 @@ class KeyedTable:
         rows, folders = rows.select(*columns, removed.alias(REMOVED)), []
         if self.bucket_by:
             # Spark shuffles by the same hash, so with a multiple of the buckets each task writes only one.
-            tasks = self._buckets * math.ceil(self.spark.sparkContext.defaultParallelism / self._buckets)
+            tasks = self._buckets * math.ceil(self._parallelism() / self._buckets)
             rows, folders = rows.repartition(tasks, *self.bucket_by).withColumn("bucket", self._bucket()), ["bucket"]
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*folders, self.cluster_by)

@@ -9,7 +9,7 @@ from arrbook.book import Book
 from arrbook.sources import files
 from arrbook.sources.keyed_table import KeyedTable
 from arrbook.sources.schemas import SCHEMAS
-from arrbook.sources.tables import source_files
+from arrbook.sources.tables import read_source, source_files
 from arrbook.streaming.job import StreamJob
 
 LANDING = "landing"
@@ -38,8 +38,10 @@ def take_in(job: StreamJob, book: Book, least_files: int = 1) -> int:
     Exact copies are merged on the way, starting before the shuffle. Spark's streaming deduplication would send
     every copy to the task that holds their key, and a producer stuck in a retry loop would swamp that task.
     """
-    spark, rows = book.spark, book.table(job.source_table)
+    spark = book.spark
+    # Listed first, so that a file which arrives meanwhile is never recorded without having been read.
     listing = source_files(spark, book.source_dir, job.source_table)
+    rows = read_source(spark, book.source_dir, job.source_table)
     taken, landed = KeyedTable(spark, job.path("intake"), listing.schema, listing.columns), 0
     while True:
         waiting = listing.join(taken.read(), listing.columns, "left_anti").orderBy("file_path")
@@ -53,8 +55,8 @@ def take_in(job: StreamJob, book: Book, least_files: int = 1) -> int:
 
 
 def _land(rows: DataFrame, folder: str, least_files: int) -> int:
-    """An intake that stopped before it was recorded has the same folder, and is replaced."""
+    """An intake that stopped before it was recorded lands again, which is harmless: jobs count a row once."""
     (distinct,) = rows.agg(F.approx_count_distinct(F.xxhash64(*rows.columns))).first()
-    writer = rows.distinct().write.mode("overwrite")
+    writer = rows.distinct().write.mode("append")
     writer.option("maxRecordsPerFile", math.ceil(distinct / least_files)).parquet(folder)
     return sum(name.endswith(".parquet") for name in files.names_in(rows.sparkSession, folder))

@@ -19,6 +19,7 @@ from arrbook.operators.renewals import RENEWAL_GROUP
 from arrbook.operators.totals import monthly_totals
 from arrbook.sources import files
 from arrbook.sources.keyed_table import REMOVED, KeyedTable
+from arrbook.sources.schemas import CORE_SOURCES
 from arrbook.sources.scratch import materialize
 from arrbook.sources.tables import source_files
 from arrbook.warehouse.incremental import metrics_target
@@ -39,10 +40,12 @@ class HealthTarget:
 
     def __init__(self, location: str, book: Book, warehouse: Warehouse | None = None) -> None:
         self.location = location
-        self._book = book
+        # Listed first, so that a file which arrives meanwhile is never recorded without having been read.
+        self._listings = {name: source_files(book.spark, book.source_dir, name) for name in CORE_SOURCES}
+        self._book = Book(book.spark, book.source_dir)
         self._own = Warehouse(book.spark, location)
         self._warehouse = warehouse or self._own
-        self._winners = metrics_target(self._own.path("winners"), book.metrics.limit(0))
+        self._winners = metrics_target(self._own.path("winners"), self._book.metrics.limit(0))
         self._seen = KeyedTable(book.spark, self._own.path("sources"), _DIGESTS, ["source", "item"])
         self._follow_sources()
 
@@ -71,11 +74,9 @@ class HealthTarget:
             # A full refresh has replaced the fact, so nothing is known about it any more.
             self._record(self._seen.read().where(is_listing).withColumn(REMOVED, F.lit(True)))
         seen = self._seen.read()
-        listings = stack(
-            _digests(source_files(book.spark, book.source_dir, name), _FILES, F.lit(name)) for name in book.core_sources
-        )
+        listings = stack(_digests(listing, _FILES, F.lit(name)) for name, listing in self._listings.items())
         now, before = ({row.item: row.digest for row in rows.collect()} for rows in (listings, seen.where(is_listing)))
-        changed = [name for name in book.core_sources if not before or now.get(name) != before.get(name)]
+        changed = [name for name in CORE_SOURCES if not before or now.get(name) != before.get(name)]
         if not changed:
             return
 
