@@ -21,6 +21,7 @@ _CLASS_OF = bytes(
     next((number for number, codes in enumerate(_CHARACTER_CLASSES.values()) if code in codes), 7)
     for code in range(256)
 )
+_CLASS = {name: number for number, name in enumerate(_CHARACTER_CLASSES)}
 
 FEATURES = (
     *_CHARACTER_CLASSES,
@@ -28,6 +29,8 @@ FEATURES = (
     "log_words",
     "log_word_length",
     "short_words",
+    "shouted_words",
+    "irregular_gaps",
     "repeated_words",
     "repeated_pairs",
     "stutters",
@@ -68,6 +71,8 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         np.log1p(word_counts),
         np.log1p(per_word(lengths)),
         per_word(lengths <= 3),
+        per_word((lengths > 1) & (classes[words.ends - 1] == _CLASS["capitals"])),
+        per_word(~_has_plain_gap(words, classes)),
         _repeated_share(line_of_word, words.ids, word_counts),
         _repeated_share(line_of_word, pairs, word_counts),
         per_word(words.ids == following),
@@ -79,6 +84,13 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack(columns), sizes, lines_per_text
 
 
+def _has_plain_gap(words: Words, classes: np.ndarray) -> np.ndarray:
+    """Whether each word is followed, up to the next, by one character or by a punctuation mark and one more."""
+    gaps = np.append(words.starts, len(classes))[1:] - words.ends
+    gaps = np.minimum(gaps, words.text_starts[words.text_of + 1] - words.ends)
+    return (gaps == 1) | ((gaps == 2) & (classes[words.ends] == _CLASS["punctuation"]))
+
+
 def _repeated_share(groups: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The share of each group's values that occurred in it before."""
     keys = np.sort(groups << 32 | values)
