@@ -24,6 +24,7 @@ from arrbook.llm.chosen_path import ChosenPaths, Split, bit_distances, overlaps
 from arrbook.llm.columns import packed, text_or_empty
 from arrbook.llm.components import connected_components
 from arrbook.llm.hot_keys import spread_lookup, with_group_totals
+from arrbook.llm.sieve import sieve
 from arrbook.llm.tasks import SLICE_BYTES, bounded_runs, map_texts, offsets_of
 from arrbook.sources.scratch import materialize
 
@@ -130,7 +131,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, documents: DataFrame, path
     """Per tile and linked text: ``doc_id``, its ``links`` there, and the least id that they lead to."""
     wanted = candidates.join(sets.select("doc_id", "digest", "copies"), "doc_id")
     keys = ["doc_id", "digest"]
-    texts = documents.join(wanted.select(keys), keys, "left_semi").dropDuplicates(keys)
+    likely, _ = sieve(documents, candidates, ["doc_id"])
+    texts = likely.join(wanted.select(keys), keys, "left_semi").dropDuplicates(keys)
     text = F.make_valid_utf8("text").alias("text")
     tiled = wanted.join(texts, keys).select(*_TILE, "on_right", "doc_id", "partners", "copies", text)
     return _map_tiles(tiled, partial(_verify_tiles, paths), "doc_id long, links long, leader long")
