@@ -21,26 +21,50 @@ MARKER = "[SECRET]"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of candidate. Its value is ``group`` of a match, which ends the match and has a least length."""
+    """A kind of candidate. Its value is ``group`` of a match, which ends the match and has a least length.
+
+    ``trace`` is a pattern that is quicker to search for and that occurs in every match with such a value. Texts
+    without it are not searched further.
+    """
 
     kind: str
+    trace: str
     pattern: str
     group: int = 0
     min_length: int = 0
 
 
+_LONG_RUN = r"[\w+/.-]{23}"
+_ASSIGNED = r"""[:=] *["']?"""
+_VENDOR_PREFIXES = "gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ"
+
 # Matches of these rules are always reported, whatever their verdict.
 BASE_RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
-    Rule("access", r"AKIA[A-Z0-9]{12,}"),
-    Rule("hex", r"[0-9a-f]{32,}"),
+    Rule(
+        "assign",
+        _ASSIGNED + "[A-Za-z0-9+/_.=-]{8}",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *""" + _ASSIGNED + "([A-Za-z0-9+/_.=-]+)",
+        group=1,
+        min_length=8,
+    ),
+    Rule("access", "AKIA", "AKIA[A-Z0-9]{12,}"),
+    Rule("hex", _LONG_RUN, "[0-9a-f]{32,}"),
 )
 # Matches of these looser rules are reported only if they are live.
 WIDER_RULES = (
-    Rule("vendor", r"(?<![\w-])(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ)[\w.-]{19,}\w"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=]++-----END [A-Z ]{0,31}-----"),
-    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 8),
-    Rule("opaque", r"(?<![\w+/-])(?=[\w+/-]{32})(?=[\w+/-]*[a-z][A-Z])(?=(?:[A-Za-z_+/-]*+\d++){3})[\w+/-]+=*"),
+    Rule("vendor", _LONG_RUN, rf"(?<![\w-])(?:{_VENDOR_PREFIXES})[\w.-]{{19,}}\w"),
+    Rule(
+        "private_key",
+        "PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=]++-----END [A-Z ]{0,31}-----",
+    ),
+    Rule("url_password", "://", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=8),
+    # A long token that mixes cases and has digits in at least three places.
+    Rule(
+        "opaque",
+        _LONG_RUN,
+        r"(?<![\w+/-])(?=[\w+/-]{32})(?=[\w+/-]*[a-z][A-Z])(?=(?:[A-Za-z_+/-]*+\d++){3})[\w+/-]+=*",
+    ),
 )
 RULES = BASE_RULES + WIDER_RULES
 BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
@@ -117,8 +141,11 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
         F.expr(ownership.owner).cast("string").alias("owner"),
         text_or_empty().alias("text"),
     )
-    matches = F.array(*(F.regexp_extract_all("text", F.lit(rule.pattern), 0) for rule in RULES))
-    matched = texts.select("*", F.posexplode_outer(matches).alias("rule", "matches")).where(F.size("matches") > 0)
+    traces = {rule.trace: f"has_{rule.kind}" for rule in RULES}
+    traced = texts.withColumns({name: F.col("text").rlike(trace) for trace, name in traces.items()})
+    found = (F.when(F.col(traces[rule.trace]), F.regexp_extract_all("text", F.lit(rule.pattern), 0)) for rule in RULES)
+    per_rule = F.posexplode_outer(F.array(*found)).alias("rule", "matches")
+    matched = traced.select("*", per_rule).where(F.size("matches") > 0)
     parts = F.coalesce(*(F.when(F.col("rule") == number, _parts(rule)) for number, rule in enumerate(RULES)))
     each = matched.select("document", "repository", "owner", "rule", F.posexplode_outer(parts).alias("number", "at"))
     value, min_length = F.col("at.value"), F.lit([rule.min_length for rule in RULES])[F.col("rule")]
