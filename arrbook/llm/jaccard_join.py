@@ -25,7 +25,7 @@ from arrbook.llm.columns import packed, text_or_empty
 from arrbook.llm.components import connected_components
 from arrbook.llm.hot_keys import spread_lookup, with_group_totals
 from arrbook.llm.sieve import sieve
-from arrbook.llm.tasks import SLICE_BYTES, bounded_runs, map_texts, offsets_of
+from arrbook.llm.tasks import SLICE_BYTES, bounded_runs, map_batches, map_texts, offsets_of
 from arrbook.sources.scratch import materialize
 
 _TILE = ["bucket", "left_block", "right_block"]
@@ -154,7 +154,8 @@ def _map_tiles(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator], s
 
     # The work of a tile is not in proportion to its bytes, so small partitions must not be merged.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, "on_right", "doc_id").mapInArrow(run, schema)
+    ordered = rows.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, "on_right", "doc_id")
+    return map_batches(ordered, run, schema)
 
 
 def _tile_bounds(batch: pa.RecordBatch) -> list[int]:

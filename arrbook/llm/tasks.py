@@ -22,6 +22,9 @@ from arrbook.sources.scratch import new_folder
 # Working memory follows this size or the longest single text, not the size of a partition.
 SLICE_BYTES = 2 << 20
 
+# Spark's own limit of 64 MB costs several times that per task outside the heap, in the JVM and in Python.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 _shipped_to = WeakSet()
 
 
@@ -63,7 +66,6 @@ def map_slices(
     The first column is the struct ``row`` of whatever the caller wants back, so no name of theirs can clash.
     Slices are measured by the bytes of the second. Each task works with its own copy of ``compute``.
     """
-    ship_library(rows.sparkSession)
     result = T.StructType([rows.schema.fields[0], *T.StructType.fromDDL(schema)])
     names = result.names
 
@@ -74,7 +76,22 @@ def map_slices(
                 row, *inputs = batch.slice(start, stop - start).columns
                 yield pa.record_batch([row, *compute(*inputs)], names=names)
 
-    return rows.mapInArrow(run, result)
+    return map_batches(rows, run, result)
+
+
+def map_batches(rows: DataFrame, run: Callable[[Iterator], Iterator], schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` in little memory. Unless the session has set its own, this lowers the limit on a batch."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # The worker outlives the task, and would sit on its pool while later stages need the room.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
