@@ -5,7 +5,6 @@ from functools import lru_cache
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrbook.functions.frames import stack
@@ -49,20 +48,25 @@ def _missing_in_some_file(spark: SparkSession, location: str, schema: T.StructTy
     A file lacks the column exactly if its first row takes on each of two different defaults. These lie far
     outside real values, so the statistics of a sound file rule them out and its rows are not read.
     """
-
-    def taking_on(variant: int) -> DataFrame:
-        return stack(_files_with_default(spark, location, field, variant) for field in schema)
-
-    suspects = taking_on(1)
-    missing = suspects.intersect(taking_on(2)).take(_REPORTED_FILES) if suspects.count() else []
-    return [f"{column} is missing in {path}" for column, path in sorted(missing)]
-
-
-def _files_with_default(spark: SparkSession, location: str, field: T.StructField, variant: int) -> DataFrame:
-    default = _far_value(field.dataType, variant)
-    schema = T.StructType([T.StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})])
-    rows = spark.read.schema(schema).parquet(location).where(f"{field.name} = {default} AND _metadata.row_index = 0")
-    return rows.select(F.lit(field.name).alias("column"), "_metadata.file_path")
+    # A filter is pushed down only if all its parts can be, so types for which that may fail get a scan of their own.
+    is_awkward = [field.dataType.simpleString() in ("boolean", "timestamp") for field in schema]
+    groups = [[field for field, awkward in zip(schema, is_awkward) if awkward == wanted] for wanted in set(is_awkward)]
+    taken = stack(_defaults_taken(spark, location, fields, variant) for fields in groups for variant in (1, 2))
+    missing = taken.groupBy("column", "file_path").count().where("count = 2").orderBy("column", "file_path")
+    return [f"{row.column} is missing in {row.file_path}" for row in missing.take(_REPORTED_FILES)]
+
+
+def _defaults_taken(spark: SparkSession, location: str, fields: list[T.StructField], variant: int) -> DataFrame:
+    """Each ``column`` and ``file_path`` whose first row reads as the column's default."""
+    defaults = {field.name: _far_value(field.dataType, variant) for field in fields}
+    schema = T.StructType()
+    for field in fields:
+        schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": defaults[field.name]})
+    tests = {name: f"{name} = {default}" for name, default in defaults.items()}
+    rows = spark.read.schema(schema).parquet(location).where(" OR ".join(tests.values()))
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
+    first_rows = rows.where("_metadata.row_index = 0")
+    return first_rows.selectExpr(f"explode(array_compact(array({names}))) AS column", "_metadata.file_path")
 
 
 def _far_value(kind: T.DataType, variant: int) -> str:
