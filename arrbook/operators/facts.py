@@ -134,15 +134,13 @@ def account_monthly_health(accounts: DataFrame, unique_metrics: DataFrame, billi
 
 
 def health_of_months(
-    accounts: DataFrame, metrics: DataFrame, invoices: DataFrame, months: Collection[str] | None
+    accounts: DataFrame, metrics: DataFrame, invoices: DataFrame, months: Collection[str]
 ) -> DataFrame:
-    """The rows of the published fact in some ``yyyy-MM`` months, or in all if ``None`` is given.
+    """The rows of the published fact in one or more ``yyyy-MM`` months.
 
     The months' range reaches the scans of both metrics and invoices. Of the time before it, only each account's
     last values are shuffled.
     """
-    if months is None:
-        return account_monthly_health(accounts, distinct_metrics(metrics), invoice_monthly(invoices))
     month, first, last = F.col("metric_month"), F.lit(min(months)), F.lit(max(months))
     last_values = (F.max_by(name, month_number(month)).alias(name) for name in _PRIOR_VALUES)
     opening = metrics.where(month < first).groupBy("account_id")

@@ -5,11 +5,13 @@ from the sources and the winning changes, never from its stored rows, so a stopp
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrbook.book import Book, BookWithFact
+from arrbook.concurrency import together
 from arrbook.functions.frames import stack
 from arrbook.functions.months import month_of
 from arrbook.operators import facts
@@ -45,14 +47,15 @@ class HealthTarget:
         self._book = Book(book.spark, book.source_dir)
         self._own = Warehouse(book.spark, location)
         self._warehouse = warehouse or self._own
-        self._winners = metrics_target(self._own.path("winners"), self._book.metrics.limit(0))
+        self._winners = metrics_target(self._own.path("winners"), self._book.metrics.limit(0), bucket_by=())
         self._seen = KeyedTable(book.spark, self._own.path("sources"), _DIGESTS, ["source", "item"])
         self._follow_sources()
 
     def apply(self, delivery: int, changes: DataFrame) -> None:
         """Rewrite the months in which a delivery changes a row, or the prior values of the row after it."""
         self._winners.apply(delivery, changes)
-        self._rewrite(_values(facts.months_touched(self._metrics(), self._winners.table.changes(delivery))))
+        metrics = self._metrics()
+        self._rewrite(metrics, _values(facts.months_touched(metrics, self._winners.table.changes(delivery))))
 
     def rows(self) -> DataFrame:
         """The fact after the last delivery."""
@@ -87,42 +90,58 @@ class HealthTarget:
         }
         new = stack([listings, *(_digests(book.table(name), name, items[name]) for name in changed if name in items)])
         differences = materialize(_differences(new, seen.where(F.col("source").isin(_FILES, *changed))))
-        self._rewrite(self._months_of(differences) if before else None)
+        metrics = self._metrics()
+        if before:
+            self._rewrite(metrics, _months_of(differences, metrics))
+        else:
+            self._rebuild(metrics)
         self._record(differences)
 
-    def _months_of(self, differences: DataFrame) -> list[str]:
-        months = differences.where(F.col("source").isin("raw_monthly_metrics", "raw_invoices")).select("item")
-        accounts = differences.where(F.col("source") == "raw_accounts").select(F.col("item").alias("account_id"))
-        if not accounts.isEmpty():
-            reported = self._metrics().select(*ACCOUNT_MONTH).distinct()
-            months = months.union(reported.join(accounts, "account_id").select("metric_month"))
-        return _values(months)
-
     def _record(self, digests: DataFrame) -> None:
         self._seen.commit(self._seen.latest_version() + 1, digests)
 
     def _metrics(self) -> DataFrame:
         """The source's metrics with the winning changes applied. Copies are merged only ahead of a shuffle."""
-        winners, metrics = self._winners.table.read(), self._book.metrics
+        winners, metrics = materialize(self._winners.table.read()), self._book.metrics
         if winners.count() <= BROADCAST_ROWS:
             unchanged = metrics.join(F.broadcast(winners.select(*ACCOUNT_MONTH)), ACCOUNT_MONTH, "left_anti")
         else:
             unchanged = facts.distinct_metrics(metrics).join(winners, ACCOUNT_MONTH, "left_anti")
         return unchanged.unionByName(winners.where(~F.col("is_deleted")).select(*metrics.columns))
 
-    def _rewrite(self, months: Collection[str] | None) -> None:
-        """Replace these months of the fact and of its totals; ``None`` stands for the whole tables."""
-        if months is not None and not months:
-            return
-        rows = facts.health_of_months(self._book.accounts, self._metrics(), self._book.invoices, months)
-        if months is None:
-            fact = self._warehouse.replace_by_month(FACT, rows.hint("rebalance", "metric_month"))
-            self._own.replace_by_month(_TOTALS, monthly_totals(fact, *RENEWAL_GROUP))
+    def _rebuild(self, metrics: DataFrame) -> None:
+        billing = facts.invoice_monthly(self._book.invoices)
+        rows = facts.account_monthly_health(self._book.accounts, facts.distinct_metrics(metrics), billing)
+        fact = self._warehouse.replace_by_month(FACT, rows.hint("rebalance", "metric_month"))
+        self._own.replace_by_month(_TOTALS, monthly_totals(fact, *RENEWAL_GROUP))
+
+    def _rewrite(self, metrics: DataFrame, months: Collection[str]) -> None:
+        """Replace these months of the fact and of its totals."""
+        if not months:
             return
-        emptied = set(months) - set(_values(rows.select("metric_month")))
-        fact = self._warehouse.replace_months(FACT, rows.hint("rebalance", "metric_month"), emptied)
-        totals = monthly_totals(fact.where(F.col("metric_month").isin(*months)), *RENEWAL_GROUP)
-        self._own.replace_months(_TOTALS, totals, emptied)
+        book, is_wanted = self._book, F.col("metric_month").isin(*months)
+        rows = facts.health_of_months(book.accounts, metrics, book.invoices, months)
+        known = metrics.where(is_wanted).select(*ACCOUNT_MONTH).distinct().join(book.accounts, "account_id")
+        fact, filled = together(
+            book.spark,
+            partial(self._warehouse.replace_months, FACT, rows.hint("rebalance", "metric_month")),
+            partial(_values, known.select("metric_month")),
+        )
+        totals = monthly_totals(fact.where(F.col("metric_month").isin(filled)), *RENEWAL_GROUP)
+        self._own.replace_months(_TOTALS, totals)
+        for month in set(months) - set(filled):
+            self._warehouse.clear_month(FACT, month, like=fact)
+            self._own.clear_month(_TOTALS, month, like=totals)
+
+
+def _months_of(differences: DataFrame, metrics: DataFrame) -> list[str]:
+    """The months whose metrics or invoices differ, and those in which an account that differs has a row."""
+    months = differences.where(F.col("source").isin("raw_monthly_metrics", "raw_invoices")).select("item")
+    accounts = differences.where(F.col("source") == "raw_accounts").select(F.col("item").alias("account_id"))
+    if not accounts.isEmpty():
+        reported = metrics.select(*ACCOUNT_MONTH).distinct()
+        months = months.union(reported.join(accounts, "account_id").select("metric_month"))
+    return _values(months)
 
 
 def _digests(rows: DataFrame, source: str, item: Column) -> DataFrame:

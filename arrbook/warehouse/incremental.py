@@ -18,7 +18,7 @@ from arrbook.operators.facts import ACCOUNT_MONTH
 from arrbook.sources import files
 from arrbook.sources.keyed_table import KeyedTable
 
-DELIVERIES = 2
+BACKLOG_DELIVERIES = 2
 
 _PROGRESS = "progress"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -40,12 +40,12 @@ class MergeTarget:
     that arrives later cannot bring them back.
     """
 
-    def __init__(self, location: str, starting_rows: DataFrame, key: Sequence[str]) -> None:
+    def __init__(self, location: str, starting_rows: DataFrame, key: Sequence[str], bucket_by: Sequence[str]) -> None:
         start = starting_rows.withColumns(
             {"last_change_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp")}
         )
         self.location = location
-        self.table = KeyedTable.starting_from(location, start, key, bucket_by=["account_id"])
+        self.table = KeyedTable.starting_from(location, start, key, bucket_by)
 
     def apply(self, delivery: int, changes: DataFrame) -> None:
         """Merge the changes of a delivery, counted from 1."""
@@ -68,15 +68,16 @@ class MergeTarget:
         return self.table.changes(delivery).select("account_id").distinct()
 
 
-def metrics_target(location: str, metrics: DataFrame) -> MergeTarget:
+def metrics_target(location: str, metrics: DataFrame, bucket_by: Sequence[str] = ("account_id",)) -> MergeTarget:
     """The monthly metrics as a target for the metric change feed."""
     start = facts.distinct_metrics(metrics).withColumn("is_deleted", F.lit(False))
-    return MergeTarget(location, start, ACCOUNT_MONTH)
+    return MergeTarget(location, start, ACCOUNT_MONTH, bucket_by)
 
 
 def accounts_target(location: str, accounts: DataFrame) -> MergeTarget:
     """The accounts, as yet without owners, as a target for the CRM change feed."""
-    return MergeTarget(location, accounts.withColumn("owner_id", F.lit(None).cast("bigint")), ["account_id"])
+    start = accounts.withColumn("owner_id", F.lit(None).cast("bigint"))
+    return MergeTarget(location, start, ["account_id"], bucket_by=["account_id"])
 
 
 class Progress(NamedTuple):
@@ -87,11 +88,12 @@ class Progress(NamedTuple):
     rows_at_instant: int | None = None
 
 
-def apply_feed(target: Target, feed: DataFrame, deliveries: int = DELIVERIES) -> None:
+def apply_feed(target: Target, feed: DataFrame, deliveries: int | None = None) -> None:
     """Cut what was received since the last run into deliveries of similar size and apply each in turn.
 
-    If more changes have since been received at the very instant that was recorded, the run starts at that
-    instant, as applying a change twice is harmless. With nothing new, nothing is written.
+    By default the first run's backlog makes two deliveries and a later run one. If more changes have since been
+    received at the very instant that was recorded, the run starts at that instant, as applying a change twice is
+    harmless. With nothing new, nothing is written.
     """
     spark, received = feed.sparkSession, F.col("received_at")
     last_delivery, applied_through, rows_at_instant = feed_progress(spark, target.location)
@@ -99,6 +101,7 @@ def apply_feed(target: Target, feed: DataFrame, deliveries: int = DELIVERIES) ->
     if applied_through is not None:
         is_closed = feed.where(received == applied_through).count() == rows_at_instant
         pending = feed.where(received > applied_through if is_closed else received >= applied_through)
+    deliveries = deliveries or (1 if last_delivery else BACKLOG_DELIVERIES)
     for delivery, cut in enumerate(_cuts(pending, deliveries), start=last_delivery + 1):
         target.apply(delivery, pending.where(received <= cut))
         progress = Progress(delivery, cut, feed.where(received == cut).count())

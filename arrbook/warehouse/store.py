@@ -57,13 +57,15 @@ class Warehouse:
         """Replace a table with ``rows``, in a folder per month, and return it as stored."""
         return self._write_months(name, rows, "static")
 
-    def replace_months(self, name: str, rows: DataFrame, emptied: Iterable[str] = ()) -> DataFrame:
-        """Replace the months that occur in ``rows``, clear the ``emptied`` ones and return the whole table."""
-        for month in emptied:
-            folder = files.join(parquet_location(self.path(TABLES), name), f"metric_month={month}")
-            rows.drop("metric_month").limit(0).write.mode("overwrite").parquet(folder)
+    def replace_months(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the months that occur in ``rows``, leave the others alone and return the whole table."""
         return self._write_months(name, rows, "dynamic")
 
+    def clear_month(self, name: str, month: str, like: DataFrame) -> None:
+        """Replace one month of a table with a file that has the columns of ``like`` and no rows."""
+        folder = files.join(parquet_location(self.path(TABLES), name), f"metric_month={month}")
+        like.drop("metric_month").limit(0).write.mode("overwrite").parquet(folder)
+
     def register_views(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Make stored tables, by default all of them, queryable by name in ``spark.sql``, and return them."""
         tables = for_each(self.spark, self.table_names() if names is None else names, self.table)
@@ -80,5 +82,5 @@ class Warehouse:
         writer.mode("overwrite").partitionBy("metric_month").parquet(location)
         if not self.is_by_month(name):
             # Without a single file, readers could not tell the table's columns.
-            rows.drop("metric_month").limit(0).write.parquet(files.join(location, "metric_month=none"))
+            self.clear_month(name, "none", like=rows)
         return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
