@@ -3,11 +3,14 @@
 After Kiveris and others, "Connected components in MapReduce and beyond" (2014).
 """
 
+from functools import partial
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrbook.llm.hot_keys import with_group_totals
-from arrbook.sources.scratch import materialize
+from arrbook.llm.steps import materialize_narrow
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     never grows, and each step is written to the shared folder.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    store = partial(materialize_narrow, about_rows=edges.count())
+    links = store(links.where(F.col("node") != F.col("root")).distinct())
+    for step in cycle([_large_star, _small_star]):
+        if _are_stars(links):
+            break
+        links = store(step(links).distinct())
     return links
 
 
@@ -34,7 +40,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     seen = with_group_totals(links, "node", "root", least=(F.min, "root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return seen.select(moved, "least").toDF("node", "root").distinct()
+    return seen.select(moved, "least").toDF("node", "root")
 
 
 def _are_stars(links: DataFrame) -> bool:

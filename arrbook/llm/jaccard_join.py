@@ -25,9 +25,11 @@ from arrbook.llm.columns import packed, text_or_empty
 from arrbook.llm.components import connected_components
 from arrbook.llm.hot_keys import spread_lookup, with_group_totals
 from arrbook.llm.sieve import sieve
+from arrbook.llm.steps import materialize_narrow
 from arrbook.llm.tasks import SLICE_BYTES, bounded_runs, map_batches, map_texts, offsets_of
 from arrbook.sources.scratch import materialize
 
+_TEXT = ["doc_id", "digest"]
 _TILE = ["bucket", "left_block", "right_block"]
 
 
@@ -42,18 +44,19 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
     Null reads as the empty text, and a text without words is linked only to its copies. Rows without a
     ``doc_id`` are left out. Rows that share one are one document, with the text of least MD5 digest.
     """
-    members = materialize(_documents(docs).groupBy("doc_id").agg(F.min("digest").alias("digest")))
-    originals = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     schema = "size long, tokens array<int>, sketch array<long>"
-    sampled = map_texts(_documents(docs), paths.sample, schema, ["doc_id", "digest"])
-    sampled = sampled.select("row.*", "size", "tokens", "sketch")
-    sets = materialize(sampled.join(originals, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
-
-    candidates = materialize(_candidates(sets, _final_buckets(sets, paths), paths))
-    links = materialize(_verified(candidates, sets, _documents(docs), paths))
+    sampled = map_texts(_documents(docs), paths.sample, schema, _TEXT).select("row.*", "size", "tokens", "sketch")
+    sampled = materialize(sampled)
+    store = partial(materialize_narrow, about_rows=sampled.count())
+    members = sampled.groupBy("doc_id").agg(F.min("digest").alias("digest"))
+    originals = store(members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    sets = sampled.join(originals, _TEXT).dropDuplicates(_TEXT)
+
+    candidates = store(_candidates(sets, _final_buckets(sets, paths, store), paths))
+    links = store(_verified(candidates, originals, _documents(docs), paths))
     roots = connected_components(links.select("doc_id", "leader")).toDF("doc_id", "root")
     counts = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    classes = sets.join(roots, "doc_id", "left").join(counts, "doc_id", "left").select(
+    classes = originals.join(roots, "doc_id", "left").join(counts, "doc_id", "left").select(
         "digest",
         F.coalesce("root", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -75,7 +78,7 @@ def _documents(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.where(doc_id.isNotNull()).select(doc_id, digest, text.alias("text"), *more)
 
 
-def _final_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
+def _final_buckets(sets: DataFrame, paths: ChosenPaths, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``doc_id`` and ``bucket`` for each bucket that is not split further, with its number of ``blocks``."""
     crowded = sets.where(F.col("size") > 0).withColumns({"bucket": F.lit(0).cast("long"), "split": F.lit(0)})
     blocks = F.ceil(F.greatest(F.col("sets") / paths.tile_sets, F.col("shingles") / paths.tile_shingles))
@@ -83,7 +86,7 @@ def _final_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     for level in range(1, paths.depth + 1):
         parted = _split(crowded, paths.root)
         counted = with_group_totals(parted, "bucket", "doc_id", sets=(F.sum, F.lit(1)), shingles=(F.sum, "size"))
-        shared = materialize(counted.where(F.col("sets") > 1))
+        shared = store(counted.where(F.col("sets") > 1))
         is_final = (F.col("sets") <= paths.small_bucket) | F.lit(level == paths.depth)
         final.append(shared.where(is_final).select("doc_id", "bucket", blocks.cast("int").alias("blocks")))
         crowded = shared.where(~is_final)
@@ -127,14 +130,13 @@ def _candidates(sets: DataFrame, buckets: DataFrame, paths: ChosenPaths) -> Data
     return _map_tiles(tiled, partial(_screen_tiles, paths), schema)
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, documents: DataFrame, paths: ChosenPaths) -> DataFrame:
+def _verified(candidates: DataFrame, originals: DataFrame, documents: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Per tile and linked text: ``doc_id``, its ``links`` there, and the least id that they lead to."""
-    wanted = candidates.join(sets.select("doc_id", "digest", "copies"), "doc_id")
-    keys = ["doc_id", "digest"]
+    wanted = candidates.join(originals, "doc_id")
     likely, _ = sieve(documents, candidates, ["doc_id"])
-    texts = likely.join(wanted.select(keys), keys, "left_semi").dropDuplicates(keys)
+    texts = likely.join(wanted.select(_TEXT), _TEXT, "left_semi").dropDuplicates(_TEXT)
     text = F.make_valid_utf8("text").alias("text")
-    tiled = wanted.join(texts, keys).select(*_TILE, "on_right", "doc_id", "partners", "copies", text)
+    tiled = wanted.join(texts, _TEXT).select(*_TILE, "on_right", "doc_id", "partners", "copies", text)
     return _map_tiles(tiled, partial(_verify_tiles, paths), "doc_id long, links long, leader long")
 
 
