@@ -2,7 +2,7 @@
 
 1. Equal texts are reduced to one set, which samples a token for every split of every run.
 2. Level by level, sets that sampled the same token share a bucket. A set that is alone drops out, a small
-   bucket is final, and a crowded one is split again.
+   bucket is final, and a crowded one is split again unless its sets are mostly alike.
 3. Final buckets are compared by brute force, large ones in tiles: first on sketches, and then, for the few
    texts that still have a candidate, exactly. A pair is compared only in the first bucket that it shares.
 4. A tile reports each text's number of links and a spanning forest of them, never the pairs themselves, so a
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from arrbook.functions.frames import stack
 from arrbook.llm.chosen_path import ChosenPaths, Split, bit_distances, overlaps
-from arrbook.llm.columns import packed, text_or_empty
+from arrbook.llm.columns import constant, packed, text_or_empty
 from arrbook.llm.components import connected_components
 from arrbook.llm.hot_keys import spread_lookup, with_group_totals
 from arrbook.llm.sieve import sieve
@@ -29,6 +29,9 @@ from arrbook.llm.steps import materialize_narrow
 from arrbook.llm.tasks import SLICE_BYTES, bounded_runs, map_batches, map_texts, offsets_of
 from arrbook.sources.scratch import materialize
 
+# Splitting cannot shrink a bucket whose mean similarity is this share of the threshold.
+_TOO_ALIKE = 0.9
+
 _TEXT = ["doc_id", "digest"]
 _TILE = ["bucket", "left_block", "right_block"]
 
@@ -80,33 +83,46 @@ def _documents(docs: DataFrame, *more: Column) -> DataFrame:
 
 def _final_buckets(sets: DataFrame, paths: ChosenPaths, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``doc_id`` and ``bucket`` for each bucket that is not split further, with its number of ``blocks``."""
-    crowded = sets.where(F.col("size") > 0).withColumns({"bucket": F.lit(0).cast("long"), "split": F.lit(0)})
-    blocks = F.ceil(F.greatest(F.col("sets") / paths.tile_sets, F.col("shingles") / paths.tile_shingles))
-    final = []
+    unknown = F.lit(None).cast("int")
+    start = {"bucket": F.lit(0).cast("long"), "split": F.lit(0), "glimpse": F.col("sketch")[0], "blocks": unknown}
+    placed, final = _split(sets.where(F.col("size") > 0).withColumns(start), paths.root), []
+    blocks = F.ceil(F.greatest(F.col("sets") / paths.tile_sets, F.col("shingles") / paths.tile_shingles)).cast("int")
     for level in range(1, paths.depth + 1):
-        parted = _split(crowded, paths.root)
-        counted = with_group_totals(parted, "bucket", "doc_id", sets=(F.sum, F.lit(1)), shingles=(F.sum, "size"))
-        shared = store(counted.where(F.col("sets") > 1))
-        is_final = (F.col("sets") <= paths.small_bucket) | F.lit(level == paths.depth)
-        final.append(shared.where(is_final).select("doc_id", "bucket", blocks.cast("int").alias("blocks")))
-        crowded = shared.where(~is_final)
-        if crowded.isEmpty():
+        # Nearly all buckets of the first level hold one set, and are not worth the sums for their likeness.
+        sums, likeness = _likeness() if level > 1 else ({}, F.lit(0))
+        sums.update(sets=(F.sum, F.lit(1)), shingles=(F.sum, "size"))
+        shared = with_group_totals(placed, "bucket", "doc_id", **sums).where(F.col("sets") > 1)
+        is_final = (F.col("sets") <= paths.small_bucket) | (likeness >= _TOO_ALIKE * paths.threshold)
+        judged = shared.withColumn("blocks", F.when(is_final | (level == paths.depth), blocks))
+        stored = store(_split(judged, paths.root))
+        final.append(stored.select("doc_id", "bucket", "blocks").dropna())
+        placed = stored.where(F.isnull("blocks"))
+        if placed.isEmpty():
             break
     return stack(final)
 
 
+def _likeness() -> tuple[dict, Column]:
+    """Sums over a bucket, and the mean similarity of its sets that they give.
+
+    A ``glimpse`` has bits of 16 sampled tokens. The more lopsided such a bit is, the more pairs share the token.
+    """
+    sums = {f"ones{bit}": (F.sum, F.shiftright("glimpse", bit).bitwiseAND(1)) for bit in range(0, 64, 4)}
+    return sums, sum((2 * F.col(name) / F.col("sets") - 1) ** 2 for name in sums) / len(sums)
+
+
 def _split(rows: DataFrame, root: Split) -> DataFrame:
-    """Move each row into the next splits. It carries only the tokens of the splits that are still to come."""
+    """Move each row without ``blocks`` into the next splits, with the tokens of the splits still to come."""
     steps = []
     for split in root.walk():
         places = offsets_of([1 + child.descendants for child in split.children]) + 1
-        children = (f"array({place}, {child.descendants})" for place, child in zip(places, split.children))
-        steps.append(f"array({', '.join(children)})")
+        steps.append([[int(place), child.descendants] for place, child in zip(places, split.children)])
+    onward = F.when(F.isnull("blocks"), constant(steps, "array<array<array<int>>>")[F.col("split")])
     place, descendants = F.col("step")[0], F.col("step")[1]
-    return rows.withColumn("step", F.explode(F.expr(f"array({', '.join(steps)})[split]"))).select(
-        "doc_id",
-        "size",
-        F.xxhash64("bucket", F.col("split") + place, F.element_at("tokens", place)).alias("bucket"),
+    bucket = F.xxhash64("bucket", F.col("split") + place, F.element_at("tokens", place))
+    return rows.withColumn("step", F.explode_outer(onward)).select(
+        *("doc_id", "size", "glimpse", "blocks"),
+        F.when(F.isnull("blocks"), bucket).otherwise(F.col("bucket")).alias("bucket"),
         (F.col("split") + place).alias("split"),
         F.slice("tokens", place + 1, descendants).alias("tokens"),
     )
