@@ -69,10 +69,13 @@ def similarity_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> D
 
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class of :func:`similarity_classes`: its least id."""
-    kept = similarity_classes(docs, paths).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    rows = _documents(docs, packed(*docs.columns)).drop("text")
-    once = rows.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("row", "digest").alias("row"))
-    return once.select("row.*")
+    copies = similarity_classes(docs, paths).where(F.col("doc_id") != F.col("class_id")).select("doc_id", "class_id")
+    repeated = _documents(docs).groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    affected = materialize_narrow(stack([copies, repeated]), docs.count())
+    likely, untouched = sieve(_documents(docs, packed(*docs.columns)), affected, ["doc_id"])
+    kept = likely.join(affected.where(F.col("class_id").isNotNull()), "doc_id", "left_anti")
+    once = kept.groupBy("doc_id").agg(F.min_by("row", "digest").alias("row"))
+    return untouched.select("row").union(once.select("row")).select("row.*")
 
 
 def _documents(docs: DataFrame, *more: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Patterns yield candidates. The hashes of their values are aggregated over the whole corpus by distinct
 repositories and owners. A value that many owners hold is an ``example``. Any other is ``live`` if it looks like
-a real credential and a ``placeholder`` if not. Only built-in Spark functions run on the rows, and only hashes
-of the values are shuffled or stored on the way.
+a real credential and a ``placeholder`` if not. Only built-in Spark functions run on the rows, and a scan
+shuffles and stores only hashes of the values.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arrbook.llm.columns import document_key, packed, text_or_empty, with_text
 from arrbook.llm.hot_keys import spread_lookup
+from arrbook.llm.sieve import sieve
 from arrbook.llm.spans import replace_spans
 from arrbook.sources.scratch import materialize
 
@@ -112,9 +113,11 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), marker:
     opens = F.coalesce(F.col("value_start") >= reach, F.lit(True)).cast("int")
     runs = _findings(docs, ownership).withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_order))
     merged = runs.groupBy("document", "run").agg(F.min("value_start").alias("start"), F.max("end").alias("end"))
-    found = merged.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    rows = docs.select(packed(*docs.columns), document_key())
-    return with_text(rows.join(found, "document", "left"), replace_spans(F.col("row.text"), F.col("spans"), marker))
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    found = materialize(merged.groupBy("document").agg(spans))
+    likely, clean = sieve(docs.select(packed(*docs.columns), document_key()), found, ["document"])
+    redacted = replace_spans(F.col("row.text"), F.col("spans"), marker)
+    return clean.select("row.*").union(with_text(likely.join(found, "document", "left"), redacted))
 
 
 def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
