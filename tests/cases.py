@@ -63,7 +63,8 @@ def corrections(rows, received_at="2026-01-01", first_id=1, is_deleted=False):
 
 
 def _spend(*rows):
-    return [dict(zip("spend_month region channel spend_usd leads_generated sql_generated".split(), row)) for row in rows]
+    columns = "spend_month region channel spend_usd leads_generated sql_generated".split()
+    return [dict(zip(columns, row)) for row in rows]
 
 
 def _case(expected, metrics=(), **tables):
