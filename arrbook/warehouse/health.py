@@ -29,7 +29,7 @@ from arrbook.warehouse.marts import FACT, refresh_marts
 from arrbook.warehouse.store import Warehouse
 
 _TOTALS = "monthly_totals"
-_FILES = "files"
+_FILES, _HISTORIES = "files", "histories"
 _DIGESTS = "source string, item string, digest decimal(38,0)"
 
 
@@ -84,12 +84,14 @@ class HealthTarget:
             return
 
         items = {
-            "raw_accounts": F.col("account_id"),
-            "raw_monthly_metrics": F.col("metric_month"),
-            "raw_invoices": month_of("invoice_date"),
+            "raw_accounts": ("raw_accounts", F.col("account_id")),
+            "raw_monthly_metrics": ("raw_monthly_metrics", F.col("metric_month")),
+            _HISTORIES: ("raw_monthly_metrics", F.col("account_id")),
+            "raw_invoices": ("raw_invoices", month_of("invoice_date")),
         }
-        new = stack([listings, *(_digests(book.table(name), name, items[name]) for name in changed if name in items)])
-        differences = materialize(_differences(new, seen.where(F.col("source").isin(_FILES, *changed))))
+        new = {kind: _digests(book.table(name), kind, item) for kind, (name, item) in items.items() if name in changed}
+        old = seen.where(F.col("source").isin(_FILES, *new))
+        differences = materialize(_differences(stack([listings, *new.values()]), old))
         metrics = self._metrics()
         if before:
             self._rewrite(metrics, _months_of(differences, metrics))
@@ -135,9 +137,18 @@ class HealthTarget:
 
 
 def _months_of(differences: DataFrame, metrics: DataFrame) -> list[str]:
-    """The months whose metrics or invoices differ, and those in which an account that differs has a row."""
-    months = differences.where(F.col("source").isin("raw_monthly_metrics", "raw_invoices")).select("item")
-    accounts = differences.where(F.col("source") == "raw_accounts").select(F.col("item").alias("account_id"))
+    """The months whose metrics or invoices differ, and those in which an account that differs has a row.
+
+    Where an account's metrics differ, so do the prior values of its next row, however much later that comes.
+    """
+
+    def differing(*sources: str) -> DataFrame:
+        return differences.where(F.col("source").isin(*sources)).select("item")
+
+    months, accounts = differing("raw_monthly_metrics", "raw_invoices"), differing("raw_accounts").toDF("account_id")
+    if edited := _values(differing("raw_monthly_metrics")):
+        suspects = differing(_HISTORIES).select("item", F.explode(F.lit(edited))).toDF(*ACCOUNT_MONTH)
+        months = months.union(facts.months_touched(metrics, suspects))
     if not accounts.isEmpty():
         reported = metrics.select(*ACCOUNT_MONTH).distinct()
         months = months.union(reported.join(accounts, "account_id").select("metric_month"))

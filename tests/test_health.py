@@ -48,6 +48,14 @@ def test_each_run_rewrites_only_the_months_that_it_must(spark, refresh, tmp_path
     assert bridge == [(JAN, 0), (FEB, 15), (MAR, 0), (APR, 15), (JUN, 30)]
 
 
+def test_an_edited_extract_also_corrects_the_prior_values_of_the_next_row(spark, refresh, tmp_path):
+    others = history("B", ..., ..., 30) + history("C", ..., ..., 5)
+    assert refresh(raw_monthly_metrics=history("A", 100, 110, 125, 130, 140) + others) == [MAR, APR]
+    assert refresh(raw_monthly_metrics=history("A", ..., 110, 125, 130, 140) + others) == [JAN, FEB]
+    bridge = Warehouse(spark, tmp_path / "out").table("revenue_bridge")
+    assert rows_of(bridge, "metric_month", "expansion_arr_usd") == [(FEB, 0), (MAR, 15), (APR, 5), (MAY, 10)]
+
+
 def test_the_fact_is_stored_anew_after_another_job_has_replaced_it(spark, refresh, tmp_path):
     Warehouse(spark, tmp_path / "out").replace(FACT, spark.range(1))
     assert refresh() == [JAN, FEB, MAR, APR, MAY]
