@@ -21,6 +21,7 @@ from arrbook.sources.keyed_table import KeyedTable
 BACKLOG_DELIVERIES = 2
 
 _PROGRESS = "progress"
+_PROGRESS_COLUMNS = "delivery int, applied_through timestamp, rows_at_instant bigint, rows_before bigint"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -81,30 +82,27 @@ def accounts_target(location: str, accounts: DataFrame) -> MergeTarget:
 
 
 class Progress(NamedTuple):
-    """The last finished delivery, the ``received_at`` it went through, and the rows received at that instant."""
+    """The last finished delivery, the ``received_at`` it went through, and the feed's rows at and before that."""
 
     delivery: int = 0
     applied_through: datetime | None = None
     rows_at_instant: int | None = None
+    rows_before: int | None = None
 
 
 def apply_feed(target: Target, feed: DataFrame, deliveries: int | None = None) -> None:
     """Cut what was received since the last run into deliveries of similar size and apply each in turn.
 
-    By default the first run's backlog makes two deliveries and a later run one. If more changes have since been
-    received at the very instant that was recorded, the run starts at that instant, as applying a change twice is
-    harmless. With nothing new, nothing is written.
+    By default the first run's backlog makes two deliveries and a later run one. Changes that reach the feed after
+    their ``received_at`` was passed are applied too. With nothing new, nothing is written.
     """
     spark, received = feed.sparkSession, F.col("received_at")
-    last_delivery, applied_through, rows_at_instant = feed_progress(spark, target.location)
-    pending = feed
-    if applied_through is not None:
-        is_closed = feed.where(received == applied_through).count() == rows_at_instant
-        pending = feed.where(received > applied_through if is_closed else received >= applied_through)
-    deliveries = deliveries or (1 if last_delivery else BACKLOG_DELIVERIES)
-    for delivery, cut in enumerate(_cuts(pending, deliveries), start=last_delivery + 1):
+    last = feed_progress(spark, target.location)
+    pending = _pending(feed, last)
+    deliveries = deliveries or (1 if last.delivery else BACKLOG_DELIVERIES)
+    for delivery, cut in enumerate(_cuts(pending, deliveries), start=last.delivery + 1):
         target.apply(delivery, pending.where(received <= cut))
-        progress = Progress(delivery, cut, feed.where(received == cut).count())
+        progress = Progress(delivery, cut, *_rows_at_and_before(feed, cut))
         record = json.dumps(progress._asdict(), default=lambda instant: instant.isoformat(timespec="microseconds"))
         files.write_text(spark, files.join(target.location, _PROGRESS, f"{delivery:08}.json"), record + "\n")
         pending = feed.where(received > cut)
@@ -115,10 +113,26 @@ def feed_progress(spark: SparkSession, location: str) -> Progress:
     progress_dir = files.join(location, _PROGRESS)
     if not files.exists(spark, progress_dir):
         return Progress()
-    records = spark.read.schema("delivery int, applied_through timestamp, rows_at_instant bigint").json(progress_dir)
+    records = spark.read.schema(_PROGRESS_COLUMNS).json(progress_dir)
     whole = records.dropna(subset="applied_through").withColumn("applied_through", F.unix_micros("applied_through"))
     last = whole.orderBy(F.desc("delivery")).first()
-    return Progress() if last is None else Progress(last[0], _instant(last[1]), last[2])
+    return Progress() if last is None else Progress(last[0], _instant(last[1]), *last[2:])
+
+
+def _pending(feed: DataFrame, last: Progress) -> DataFrame:
+    """The later changes, and earlier ones again if their number has changed. Applying a change twice is harmless."""
+    if last.applied_through is None:
+        return feed
+    at_instant, before = _rows_at_and_before(feed, last.applied_through)
+    if before != last.rows_before:
+        return feed
+    received, is_closed = F.col("received_at"), at_instant == last.rows_at_instant
+    return feed.where(received > last.applied_through if is_closed else received >= last.applied_through)
+
+
+def _rows_at_and_before(feed: DataFrame, instant: datetime) -> tuple[int, int]:
+    received = F.col("received_at")
+    return feed.agg(F.count_if(received == instant), F.count_if(received < instant)).first()
 
 
 def _cuts(pending: DataFrame, deliveries: int) -> list[datetime]:

@@ -85,6 +85,18 @@ def test_a_change_received_at_the_recorded_instant_is_not_lost(spark, tmp_path):
     assert rows_of(target.rows(), "account_id", "last_change_id") == [("A1", 1), ("A2", 2)]
 
 
+def test_a_file_that_lands_after_its_time_has_passed_is_applied_once(spark, tmp_path):
+    edits = [
+        {"change_id": number, "account_id": account, "changed_at": day, "received_at": day}
+        for number, (account, day) in enumerate([("A", "2024-03-05"), ("A", "2024-03-01"), ("B", "2024-03-01")])
+    ]
+    target = incremental.accounts_target(str(tmp_path), source_frame(spark, "raw_accounts", []))
+    for landed in (edits[:1], edits, edits):
+        incremental.apply_feed(target, source_frame(spark, "raw_account_changes", landed))
+    assert rows_of(target.rows(), "account_id", "last_change_id") == [("A", 0), ("B", 2)]
+    assert target.table.latest_version() == 2 and rows_of(target.changed_accounts(2)) == [("B",)]
+
+
 def test_marts_follow_the_incrementally_refreshed_fact(spark, awkward_dir, merged_dir, tmp_path):
     loads.health_incremental_refresh(spark, awkward_dir, tmp_path)
     for name in MARTS:
