@@ -64,9 +64,9 @@ def with_churn_label(months: DataFrame, latest_month: Column) -> DataFrame:
 
 
 def risk_score_backtest(months: DataFrame, latest_month: Column, band_width: int = 10) -> DataFrame:
-    """How often churn followed past scores, per segment and band of scores."""
+    """How often churn followed past scores, per segment and band. A score beyond bigint is in the null band."""
     churned = F.col("churned") == 1
-    band = (F.floor(risk_score() / band_width) * band_width).cast("bigint")
+    band = (F.floor(risk_score() / band_width) * band_width).try_cast("bigint")
     return (
         with_churn_label(months, latest_month)
         .where(F.col("churned").isNotNull())

@@ -4,7 +4,7 @@
 --   churned_arr_usd double
 SELECT
     segment,
-    floor(risk_score / 10) * 10 AS score_band,
+    try_cast(floor(risk_score / 10) * 10 AS BIGINT) AS score_band,
     count(*) AS scored_rows,
     sum(churned) AS churned_rows,
     avg(churned) AS churn_pct,

@@ -168,8 +168,10 @@ CASES = {
         raw_accounts=accounts("A", segment="S", **_EU_ADS) + accounts("B", segment="S", acquisition_channel="ads"),
     ),
     "risk_score_backtest": _case(
-        [(None, 10, 2, 1, 0.5, 100), (None, None, 1, 0, 0, 0)],
-        history("A", 90, 100, 100, 100, 0, support_tickets=0, renewal_due_in_days=90) + history("B", 50),
+        [(None, 10, 2, 1, 0.5, 100), (None, None, 2, 0, 0, 0)],
+        history("A", 90, 100, 100, 100, 0, support_tickets=0, renewal_due_in_days=90)
+        + history("B", 50)
+        + history("C", 50, support_tickets=2**63 - 1),
     ),
     "annual_revenue_retention": _case(
         [("2025-01", None, 3, 2, 400, 0.375, 0.5)],
