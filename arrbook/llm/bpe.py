@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from arrbook.llm.columns import packed
 from arrbook.llm.tasks import bounded_runs, map_slices, map_texts, offsets_of
+from arrbook.llm.word_split import SPLIT_PATTERN, split_words
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The recursion takes a step per merge, which is quadratic in a word's length. Longer words get the same
 # merges, in the same order, from a heap.
@@ -143,7 +143,7 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> list:
         """The number of tokens and the packed ids of each text."""
-        per_text = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+        per_text = split_words(self._pattern, texts)
         words = pa.concat_arrays(per_text).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         bounds = ids.offsets.to_numpy()[offsets_of([len(found) for found in per_text])]

@@ -5,11 +5,14 @@ import hashlib
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 
 from arrbook.llm import bpe, queries
+from arrbook.llm.word_split import split_words
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import physical_plan
 
@@ -30,7 +33,7 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, li
     texts = ODD_TEXTS + ["".join(random.choices(parts, k=60)) for _ in range(200)] * 2
     for size in (bpe.LONG_WORD_BYTES, bpe.LONG_WORD_BYTES + 1, 3000):
         texts += ["a" * size, " " * size, "".join(random.choices("etaoin", k=size))]
-    texts.append("é," * bpe.ROWS_PER_QUERY)
+    texts += ["é," * bpe.ROWS_PER_QUERY, "it\u0558's \U000323b0'll 1\U00011de0's"]
     encoded = bpe.round_trip(with_clashing_columns(documents(spark, texts, [None] * len(texts))))
     expected = [library.encode_ordinary(text or "") for text in texts]
     assert encoded.collect() == [
@@ -39,6 +42,15 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, li
     assert "Exchange" not in physical_plan(encoded)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_class_that_the_library_gives_it(pattern):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    ranks = {bytes([code]): code for code in range(256)}
+    plain_bytes = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    (words,) = split_words(regex.compile(pattern), pa.array([text]))
+    assert set(words.cast(pa.string()).to_pylist()) == set(bytes(plain_bytes.encode_ordinary(text)).decode())
+
+
 def test_the_leftmost_pair_of_lowest_rank_is_merged_first(spark, tmp_path):
     tokens = [*(bytes([code]) for code in range(256)), b"bc", b"aa", b"ab", b"aaaa", b"xyz"]
     path = tmp_path / "ranks.tiktoken"
