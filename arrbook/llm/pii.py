@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arrbook.llm import pii_patterns
+from arrbook.llm.columns import with_text
 from arrbook.llm.pii_examples import labelled_texts
 from arrbook.llm.pii_features import N_FEATURES, token_graph, tokenize
 from arrbook.llm.skip_chain import SkipChainModel
@@ -40,6 +42,16 @@ def find_personal_data(docs: DataFrame, model: SkipChainModel | None = None) ->
     return found.select("row.doc_id", "spans")
 
 
+def redact_personal_data(docs: DataFrame, model: SkipChainModel | None = None) -> DataFrame:
+    """``docs`` with each span of :func:`find_personal_data` replaced by its kind, such as ``[EMAIL]``.
+
+    Overlapping spans become one marker, that of the first, and ``n_chars`` is brought up to date. No row is dropped.
+    Clean rows, null texts and other columns stay as they are.
+    """
+    redacted = map_texts(docs, partial(_redact, model or default_model()), "redacted string", docs.columns)
+    return with_text(redacted, F.col("redacted"))
+
+
 def fit_pii_model(labelled: Sequence[tuple[str, Sequence[Span]]]) -> SkipChainModel:
     """Train on texts with the kind, start and end of their personal data. Kinds are those of :data:`LABELS`."""
     words = tokenize(pa.array([text for text, _ in labelled], pa.string()))
@@ -74,6 +86,24 @@ def entity_spans(model: SkipChainModel, texts: pa.Array) -> list[list[Span]]:
 
 
 def _find(model: SkipChainModel, texts: pa.Array) -> list:
+    return [pa.array(_all_spans(model, texts), _SPANS)]
+
+
+def _redact(model: SkipChainModel, texts: pa.Array) -> list:
+    found = zip(texts, _all_spans(model, texts))
+    return [pa.array([_with_markers(text.as_py(), spans) if spans else None for text, spans in found], pa.string())]
+
+
+def _with_markers(text: str, spans: list[Span]) -> str:
+    parts, reach = [], 0
+    for kind, start, end in spans:
+        if start >= reach:
+            parts += [text[reach:start], f"[{kind.upper()}]"]
+        reach = max(reach, end)
+    return "".join(parts) + text[reach:]
+
+
+def _all_spans(model: SkipChainModel, texts: pa.Array) -> list[list[Span]]:
     spans = entity_spans(model, texts)
     for number in pc.indices_nonzero(pc.match_substring_regex(texts, pii_patterns.TRIGGER)).to_pylist():
         text = texts[number].as_py()
@@ -82,4 +112,4 @@ def _find(model: SkipChainModel, texts: pa.Array) -> list:
             uncovered[start:end] = False
         added = [(kind, start, end) for kind, start, end in spans[number] if uncovered[start:end].any()]
         spans[number] = sorted(matches + added, key=lambda span: (span[1], _ORDER[span[0]]))
-    return [pa.array(spans, _SPANS)]
+    return spans

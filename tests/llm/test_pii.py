@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arrbook.llm import queries
-from arrbook.llm.pii import default_model, entity_spans, find_personal_data
+from arrbook.llm.pii import default_model, entity_spans, find_personal_data, redact_personal_data
 from arrbook.llm.pii_examples import labelled_texts
 from arrbook.llm.pii_patterns import pattern_spans
 from arrbook.llm.skip_chain import Graph, SkipChainModel
@@ -100,6 +100,16 @@ def test_spans_count_code_points_and_odd_rows_have_none(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
+def test_redaction_marks_overlapping_spans_once_and_keeps_the_rest(spark):
+    dirty = "😀 Mail jane.roe@mail.example or root@192.0.2.7 today. Roe paid 4111 1111 1111 1111"
+    clean = "😀 Mail [EMAIL] or [EMAIL] today. [PERSON] paid [CARD]"
+    ids = [0, 0, *[None] * len(ODD_TEXTS)]
+    before, after = (with_clashing_columns(documents(spark, [text, text, *ODD_TEXTS], ids)) for text in (dirty, clean))
+    redacted = redact_personal_data(before)
+    assert redacted.dtypes == before.dtypes and redacted.collect() == after.collect()
+    assert redact_personal_data(documents(spark, [])).collect() == []
+
+
 def test_the_sample_digests_equal_the_plain_definition(spark, sample_dir):
     expected = []
     for row in queries.read_table(spark, sample_dir, "documents").collect():
