@@ -1,8 +1,15 @@
-"""Intermediate tables of the iterative operators."""
+"""Intermediate tables of the iterative operators, and results that outlive a stopped job."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable, Iterable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arrbook.functions.frames import stack
+from arrbook.sources import files
 from arrbook.sources.scratch import materialize
+from arrbook.sources.tables import source_files
 
 _ROWS_PER_FILE = 100_000
 
@@ -13,3 +20,22 @@ def materialize_narrow(rows: DataFrame, about_rows: int) -> DataFrame:
     files = max(spark.sparkContext.defaultParallelism, about_rows // _ROWS_PER_FILE)
     is_scattered = files < int(spark.conf.get("spark.sql.shuffle.partitions"))
     return materialize(rows.repartition(files) if is_scattered else rows)
+
+
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """Where the rows of ``compute`` lie in ``folder``. They are computed only if no earlier attempt has finished.
+
+    Each attempt writes a new subfolder, so what a stopped one left behind is neither read nor removed.
+    """
+    for name in files.names_in(spark, folder):
+        if files.exists(spark, files.join(folder, name, "_SUCCESS")):
+            return files.join(folder, name)
+    attempt = files.join(folder, f"attempt-{uuid.uuid4().hex}")
+    compute().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(attempt)
+    return attempt
+
+
+def input_version(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:
+    """A name that changes when any file of the tables is added, rewritten or removed. No file is read."""
+    listing = stack(source_files(spark, folder, name) for name in tables)
+    return listing.agg(F.format_string("inputs-%016x", F.bit_xor(F.xxhash64(*listing.columns)))).first()[0]
