@@ -5,10 +5,17 @@ Each stage takes a session, the documents that the stage before it kept, and the
 as empty, and an empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrbook.llm import bpe, decontamination, jaccard_join, quality, secret_scan
 from arrbook.llm.queries import read_table, token_digests, training_labels
+from arrbook.llm.steps import input_version, store_once
+from arrbook.session import session_builder
+from arrbook.sources import files
 from arrbook.sources.scratch import materialize
 
 
@@ -52,3 +59,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Like :func:`run`, but keep every stage's result under ``output_dir``, and return the locations by stage.
+
+    A job that stopped resumes after its last finished stage. If an input file has changed since, all stages run
+    again, into another subfolder. Use a new ``output_dir`` after changing a stage or the tokenizer.
+    """
+    folder = files.join(output_dir, input_version(spark, sf_dir, ["documents", "labels", "benchmark"]))
+    docs, locations = read_table(spark, sf_dir, "documents"), {}
+    for number, (name, stage) in enumerate(STAGES, 1):
+        locations[name] = store_once(spark, files.join(folder, f"{number}-{name}"), partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(locations[name])
+    return locations
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a corpus from the command line, and print how many documents each stage kept and where."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output_dir", help="folder for the stages' results; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = session_builder("arrbook corpus").getOrCreate()
+    for name, location in build(spark, options.corpus_dir, options.output_dir).items():
+        print(name, spark.read.parquet(location).count(), location, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
