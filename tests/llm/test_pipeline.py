@@ -1,5 +1,8 @@
 """Every stage of the pipeline takes effect, and clean documents come through whole."""
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from arrbook.llm import bpe
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -32,5 +35,28 @@ def test_planted_cases_are_caught_and_clean_documents_kept(spark, tmp_path):
     }
 
 
+def test_a_build_resumes_after_its_last_finished_stage_unless_an_input_changed(spark, tmp_path, monkeypatch):
+    folder, output = _write_corpus(spark, tmp_path / "in", ["a", "b", "c"], [], []), str(tmp_path / "out")
+    conditions, calls = {"first": "doc_id > 0", "second": "raise_error('stopped') IS NULL"}, []
+
+    def stage(name):
+        def keep(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(conditions[name])
+
+        return name, keep
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.build(spark, folder, output)
+    conditions["second"] = "doc_id < 2"
+    locations = corpus_pipeline.build(spark, folder, output)
+    assert [row.text for row in spark.read.parquet(locations["second"]).collect()] == ["b"]
+    assert corpus_pipeline.build(spark, folder, output) == locations and calls == ["first", "second", "second"]
+
+    spark.sql("SELECT 1L AS item_id, 'b' AS text").write.mode("append").parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.build(spark, folder, output) != locations and calls[3:] == ["first", "second"]
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, [], [], [])).collect() == []
