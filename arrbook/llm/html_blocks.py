@@ -18,7 +18,8 @@ _INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr""".split()
 )
-_PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote dd dt figcaption li p pre".split())
 _CONTAINERS = frozenset("article body div main section td".split())
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "tr"}}
@@ -27,13 +28,15 @@ _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td":
 _ADVERT_HINTS = frozenset("ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_HINTS = _ADVERT_HINTS | frozenset(
     """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    dialog disclaimer footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    related replies reply share sidebar social subscribe toolbar widget""".split()
+    dialog disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup related replies reply search share sidebar signup social subscribe toolbar widget""".split()
 )
 _CONTENT_HINTS = frozenset("article articlebody content entry main post story".split())
 # A name such as "has-sidebar" describes the layout around the main text, not furniture.
 _LAYOUT_HINTS = frozenset("category has layout no tag with without".split())
 _REGION_RANKS = {"main": 2, "article": 3}
+# A masthead also holds a headline, but hardly this many unlinked words beside it.
+_LEAST_STORY_WORDS = 30
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"""
@@ -42,6 +45,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW}
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Words in one case or in camel case, perhaps numbered. Generated names such as "c3ad9" and "kAdXq" hold none.
+_SPELLED = re.compile(r"(?<![^\W_])(?:[A-Z]+|[A-Za-z][a-z]+(?:[A-Z][a-z]+)*)(?=\d*(?![^\W_]))")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HUGE_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
@@ -57,11 +64,22 @@ class Container:
         self.region = parent.region if parent and rank < max(parent.region.rank, 1) else self
 
 
+class Furniture:
+    """An element that is marked as a menu, advert or the like, inside the ``outer`` one.
+
+    ``is_certain`` if its tag says so, or that of an outer one. A mere name can turn out to be ``misleading``.
+    """
+
+    def __init__(self, tag: str, outer: "Furniture | None") -> None:
+        self.outer, self.misleading = outer, False
+        self.is_certain = tag in _FURNITURE or (outer is not None and outer.is_certain)
+
+
 class Context(NamedTuple):
     """What the open elements say about text inside them."""
 
     container: Container
-    furniture: bool = False
+    furniture: Furniture | None = None
     form: bool = False
     unseen: bool = False
     link: bool = False
@@ -79,7 +97,13 @@ class Block(NamedTuple):
     @property
     def is_furniture(self) -> bool:
         """Whether markup puts it in a menu, advert, form or the like."""
-        return self.context.furniture or self.context.form
+        furniture = self.context.furniture
+        return self.context.form or (furniture is not None and not furniture.misleading)
+
+    @property
+    def words(self) -> int:
+        """How many words it has."""
+        return self.text.count(" ") + 1
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -97,9 +121,26 @@ def split_blocks(page: str) -> list[Block]:
             reader.open(tag, attributes)
     reader.text(page[position:])
     reader.end_block()
+    _clear_misleading_names(reader.blocks)
     return reader.blocks
 
 
+def _clear_misleading_names(blocks: list[Block]) -> None:
+    """An element that holds a headline and most of the text is no furniture, even if named "comments-open"."""
+    around_titles = {block.context.furniture for block in blocks if block.context.block_tag == "h1"} - {None}
+    around_titles |= {furniture.outer for furniture in around_titles} - {None}
+    doubtful = {furniture for furniture in around_titles if not furniture.is_certain}
+    if not doubtful:
+        return
+    plain = Counter({None: _LEAST_STORY_WORDS})
+    for block in blocks:
+        if block.context.furniture is None or block.context.furniture in doubtful:
+            plain[block.context.furniture] += block.words * (1 - block.link_density)
+    wrapper = max(plain, key=plain.get)
+    while wrapper:
+        wrapper.misleading, wrapper = True, wrapper.outer
+
+
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
@@ -125,6 +166,8 @@ class _Reader:
         container = self._context.container
         if rank or tag in _CONTAINERS:
             container = Container(len(self.blocks), rank, container)
+        if changes.get("furniture"):
+            changes = {**changes, "furniture": Furniture(tag, self._context.furniture)}
         self._context = self._context._replace(container=container, **changes)
 
     def close(self, tag: str) -> None:
@@ -157,12 +200,9 @@ def _decoded(raw: str) -> str:
 @lru_cache(maxsize=1024)
 def _implied_by(tag: str, attributes: str) -> tuple[dict[str, object], int]:
     """The fields of the context that an element sets for everything inside it, and its rank as main text."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    parts = [re.findall("[a-z]+", name) for name in names if tag not in ("html", "body", "main")]
-    hints = {word for words in parts if _LAYOUT_HINTS.isdisjoint(words) for word in words}
-    changes = {}
-    if tag in _UNSEEN or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    changes, hints = {}, _hints(tag, values)
+    if tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         changes["unseen"] = True
     if tag == "a":
         changes["link"] = "href" in values
@@ -178,5 +218,15 @@ def _implied_by(tag: str, attributes: str) -> tuple[dict[str, object], int]:
     if tag == "form" or rank:
         changes["form"] = tag == "form"
     if tag == "main":
-        changes["furniture"] = False
+        changes["furniture"] = None
     return changes, rank
+
+
+def _hints(tag: str, values: dict[str, str]) -> set[str]:
+    """The words in an element's names. The id of a heading only repeats its text, as in "related-work"."""
+    if tag in ("html", "body", "main"):
+        return set()
+    naming = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
+    names = " ".join(values.get(attribute, "") for attribute in naming).split()
+    parts = [_CAMEL_HUMP.sub(" ", " ".join(_SPELLED.findall(name))).lower().split() for name in names]
+    return {word for words in parts if _LAYOUT_HINTS.isdisjoint(words) for word in words}

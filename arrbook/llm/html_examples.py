@@ -22,6 +22,7 @@ _LAYOUTS = (
     "{masthead}<main><div>{story}</div>{remarks}{teaser}</main>",
     "{masthead}<article><header>{headline}{line}</header><section>{body}</section><section>{body}</section></article>",
     "{masthead}<div>{story}</div>{line}",
+    '{extra}{headline}<div class="post">{body}</div><div>{teaser}</div>{line}',
     "{story}",
     "<article>{story}</article>",
 )
@@ -35,7 +36,7 @@ _EXTRAS = (
 )
 
 
-def labelled_pages(count: int = 850, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 900, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page and a text that holds each of its main blocks."""
     writer = _Writer(Random(seed))
     return [writer.page(_LAYOUTS[number % len(_LAYOUTS)]) for number in range(count)]
@@ -102,6 +103,7 @@ class _Writer:
             lambda: f"<h2>{self._told(1, 8)}</h2>",
             lambda: f"<ul><li>{self._told(1, 15)}<li>{self._told(1, 15)}</ul>",
             lambda: f'<p>{self._told(2, 40)} <a href="/">{self._told(1, 5)}</a> {self._told(1, 40)}</p>',
+            lambda: f'<p>{self._told(1, 4)} <a href="/">{self._told(3, 14)}</a> {self._told(1, 4)}</p>',
             lambda: f"{self._told(1, 200)}<br>",
             lambda: f"<div><p>{self._told(1, 200)}</p>{self.extra()}{self.extra()}</div>",
             self.extra,

@@ -34,8 +34,8 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """
     if not blocks:
         return np.empty((0, len(FEATURES)), np.float32)
-    shallow = [(block.text.count(" ") + 1, block.link_density) for block in blocks]
-    titles = {number for number, block in enumerate(blocks) if block.context.block_tag == "h1"}
+    shallow = [(block.words, block.link_density) for block in blocks]
+    titles = {number for number, block in enumerate(blocks) if _is_headline(block, number)}
     homes, plain = [_home(block) for block in blocks], Counter()
     for home, block, (words, link_density) in zip(homes, blocks, shallow):
         plain[home] += 0 if block.is_furniture else words * (1 - link_density)
@@ -65,6 +65,12 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.array(rows, np.float32)
 
 
+def _is_headline(block: Block, number: int) -> bool:
+    """A first-level heading, or an unlinked second-level one that opens what markup calls main text."""
+    tag, region = block.context.block_tag, block.context.container.region
+    return tag == "h1" or (tag == "h2" and region.rank > 0 and region.first == number and not block.link_density)
+
+
 def _home(block: Block) -> Container:
     """The container that a block counts for. An unmarked one that holds nothing else is just its paragraph."""
     own = block.context.container

@@ -41,6 +41,34 @@ _CASES = {
         f'<div><article><h2><a href="/">Next</a></h2><p>{_REMARK}</article></div>',
         f"Open {_STORY} {_STORY} {_STORY} Ships 12",
     ),
+    "an article named after its comments": (
+        f'<nav>{_MENU}</nav><article class="post comments-open"><header><h1>Open</h1></header><p>{_STORY}<p>{_STORY}'
+        f'<div class="comments">{f"<p>{_REMARK}" * 9}</div></article>',
+        f"Open {_STORY} {_STORY}",
+    ),
+    "wrappers named after the layout": (
+        f'<div class="site nav-open"><div>{_MENU}</div><div class="widget"><div class="post"><h1>Open</h1><p>{_STORY}'
+        f'<p>{_STORY}</div></div><div class="widget"><p>{_REMARK}</div></div><div>Made in 2020</div>',
+        f"Open {_STORY} {_STORY}",
+    ),
+    "only a masthead": (f'<div class="header"><h1>The Daily</h1><p>{_REMARK}</div>', ""),
+    "names in camel case": (
+        f'<div class="mainContent"><h1>Open</h1><p>{_STORY}<div class="commentList"><p>{_REMARK}</div>'
+        '<div id="AdSlot2">Buy now</div><p style="visibility: Hidden">no</div>',
+        f"Open {_STORY}",
+    ),
+    "generated names and anchors": (
+        f'<article><p class="css-1ad9f">{_STORY}<h2 id="related-work">More</h2><p class="kAdXq">Yes.</article>',
+        f"{_STORY} More Yes.",
+    ),
+    "a second-level headline": (
+        f"<header><h1>The Daily</h1></header><article><header><h2>Open</h2></header><p>{_STORY}<p>{_STORY}</article>",
+        f"Open {_STORY} {_STORY}",
+    ),
+    "a sentence that is mostly a link": (
+        f'<article><p>{_STORY}<p>See <a href="/">the full report of the harbour board</a> for more.</article>',
+        f"{_STORY} See the full report of the harbour board for more.",
+    ),
     "misnested": (f"<b><article><p>{_STORY}</b><p>Yes.</article><div>Bye</div>", f"{_STORY} Yes."),
     "references and space": (
         "<article><p> a&amp;b\n\t&lt;c&gt;&nbsp;&#233;&#x1F600; <b>bo</b>ld<br>next &amp;lt;</p></article>",
