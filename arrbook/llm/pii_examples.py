@@ -16,7 +16,12 @@ _INTRODUCTIONS = (
     "{Prose} {Title} {SURNAME}.",
     "{Prose} {Title}. {NAME}, {prose}.",
     "\n{Greeting} {NAME},\n",
+    "\n{Greeting} {NAME}, {prose}.",
     "\n{Greeting} {Title}. {SURNAME}, {prose}.",
+    "\n{Closing},\n{NAME}\n",
+    "\n{Word} {closing},\n{NAME}\n",
+    "\n{Byline} {agent} {NAME}\n",
+    "{Prose} {byline} {agent} {NAME} {prose}.",
     "{Prose} {naming} {copula} {NAME} {prose}.",
     "{Prose} {naming} {copula} {NAME}.",
     "\n{Naming}: {NAME}\n",
@@ -27,6 +32,7 @@ _DETAILS = (
     "{Prose} {residence} {function} {ADDRESS} {prose}.",
     "\n{Residence}: {ADDRESS}\n",
     "{Prose} {ADDRESS}.",
+    "{Prose} {ADDRESS}, {Word} {prose}.",
     "{Prose} {birth} {function} {BIRTH_DATE} {prose}.",
     "{Prose} {copula} {birth} {function} {BIRTH_DATE}.",
     "{Prose} {birth}: {BIRTH_DATE}, {prose}.",
@@ -62,13 +68,20 @@ _DISTRACTIONS = (
     "{Prose} {word}@{word}.example.",
     "{Prose} www.{word}.example {count}.{count}.{count} {prose}.",
     "{Prose} {cue} {prose} {cue}.",
+    "{Prose} {copula} {code} {prose}.",
+    "{Copula} {code} {prose}.",
+    "{Prose} {agent} {Word} {prose}.",
+    "\n{Naming} {Function} {Word}\n",
+    "\n{menu}\n",
+    "{stutter} {prose}.",
     "{shout}",
+    "{shout}! {code}!! {shout}",
 )
 _LABELS = {"NAME": "person", "SURNAME": "person", "MAILBOX": "person"}
 _SYLLABLES = "ba ko ri mel tan su vor len di gra pol ne wi zu ché lö".split()
 
 
-def labelled_texts(count: int = 400, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def labelled_texts(count: int = 600, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Pairs of a text and the kind, start and end of the personal data in it."""
     random = Random(seed)
     return [_Writer(random).text() for _ in range(count)]
@@ -80,6 +93,8 @@ class _Writer:
     def __init__(self, random: Random) -> None:
         self._random = random
         self._first, self._last, self._thing = (self._word().title() for _ in range(3))
+        self._first += random.choice([""] * 7 + [f"-{self._word().title()}"])
+        self._last = random.choice([""] * 12 + ["O'", f"{self._word().title()}-"]) + self._last
         self._identifier, self._code = self._number(), self._number()
 
     def text(self) -> tuple[str, list[tuple[str, int, int]]]:
@@ -121,6 +136,8 @@ class _Writer:
             "word": self._word,
             "letter": lambda: self._word()[0],
             "prose": lambda: " ".join(self._fill(choice(["word", "word", "function"])) for _ in range(between(1, 4))),
+            "menu": lambda: " | ".join(self._fill(choice(["word", "Word", "thing"])) for _ in range(between(2, 6))),
+            "stutter": lambda: " ".join([self._fill(choice(["Word", "Function", "Copula"]))] * between(2, 20)),
             "shout": lambda: choice([" ", "!! "]).join([self._fill("prose").upper(), self._word().upper()] * 2) + "!",
         }
         return writers[slot]()
@@ -133,7 +150,8 @@ class _Writer:
         return self._random.choice([digits, f"X{digits[:7]}", f"{digits[:3]}-{digits[3:5]}-{digits[5:]}"])
 
     def _address(self) -> str:
-        house, name, kind = self._fill("count"), self._fill("Word"), self._fill("Street")
+        house = self._fill("count") + self._random.choice(["", "", "", "", "B"])
+        name, kind = self._fill("Word"), self._fill("Street")
         forms = [f"{name} {kind} {house}", f"{house} {self._fill('street_first')} {name}"]
         return self._random.choice([f"{house} {name} {kind}"] * 3 + forms)
 

@@ -17,17 +17,20 @@ from arrbook.llm.words import Words
 # Words that announce or accompany personal data, in English, German, French and Spanish.
 CUES = {
     "title": "mr mrs ms miss mx dr prof sir herr frau monsieur madame mme señor señora sr sra",
-    "greeting": "dear hello hi regards sincerely liebe lieber cher chère estimado estimada",
+    "greeting": "dear hello hi liebe lieber cher chère estimado estimada",
+    "closing": "regards sincerely faithfully grüße grüßen cordialement atentamente saludos",
+    "byline": "written posted edited submitted geschrieben écrit escrito",
+    "agent": "by von par por",
     "naming": "name named surname contact author patient signed nom nombre appelle llamo heiße",
     "copula": "is was ist est",
-    "street": "street road avenue lane drive boulevard square straße strasse weg platz",
+    "street": "street road rd avenue ave lane drive boulevard blvd square straße strasse weg platz",
     "street_first": "rue calle avenida",
     "residence": "address lives living resides adresse wohnt habite dirección vive",
     "birth": "born birth birthday dob geboren née naissance nacido nacida",
     "month": "january february march april may june july august september october november december",
     "document": "passport ssn iban security insurance taxpayer reisepass passeport pasaporte dni",
     "number": "number no nr id nummer numéro número",
-    "function": "a an and at by for from in it of on that the this to we with der die das und le la les de el y",
+    "function": "a an and at for from in it of on that the this to us we with der die das und le la les de el y",
 }
 # The shapes of tokens. The last that matches counts, and anything else is shape zero.
 _SHAPES = {
@@ -43,7 +46,7 @@ _SHAPES = {
 }
 # What can stand between two tokens, by its first character: alone, and with more after it.
 _GAPS = ("other", "space", "dot", "at", "dash", "stop", "comma", "colon", "line")
-_LONE_GAPS = {" ": "space", ".": "dot", "_": "dot", "@": "at", "-": "dash", "/": "dash"}
+_LONE_GAPS = {" ": "space", ".": "dot", "_": "dot", "@": "at", "-": "dash", "/": "dash", "'": "dash"}
 _LONGER_GAPS = {" ": "space", ".": "stop", "!": "stop", "?": "stop", ",": "comma", ":": "colon"}
 
 # Each template conjoins attributes of tokens at these distances. A token's gap is the one after it.
@@ -84,7 +87,9 @@ def token_graph(words: Words) -> Graph:
     shape, gap = shapes[words.ids], _gaps(words)
 
     abbreviated = (cue == _CUE["title"]) | (cue == _CUE["number"]) | (shape == _SHAPE["initial"])
-    chained = (gap != _GAP["line"]) & ((gap != _GAP["stop"]) | abbreviated)
+    # A signature stands on the line after its closing words.
+    signs_off = (cue == _CUE["closing"]) & (np.diff(words.text_of, append=-1) == 0)
+    chained = np.where(gap == _GAP["line"], signs_off, (gap != _GAP["stop"]) | abbreviated)
     in_address = (shape == _SHAPE["lower"]) & ((gap == _GAP["dot"]) | (gap == _GAP["at"]))
     distinctive = np.isin(shape, [_SHAPE[name] for name in ("mixed", "capitalized", "upper", "long_number")])
     mentions, repeated = _skip_edges(words, lower, np.flatnonzero((distinctive | in_address) & (cue == 0)))

@@ -72,6 +72,26 @@ def test_other_kinds_of_entity():
     assert _entities(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Dear Mira Tovalez, thank you for writing. Tovalez replied later.", ["Mira Tovalez", "Tovalez"]),
+        ("Best regards,\nTom Brakel", ["Tom Brakel"]),
+        ("Written by Priya Natoran", ["Priya Natoran"]),
+        ("My name is Anna-Lena O'Brael.", ["Anna-Lena O'Brael"]),
+        ("Ship to 16B Pine Ave, Apt 4.", ["16B Pine Ave"]),
+        ("The Eiffel Tower is in Paris. Contact Us Today.", []),
+        ("Was " * 25, []),
+    ],
+)
+def test_letters_and_bylines_but_not_headings_or_stutters(text, expected):
+    assert [found for _, found in _entities(text)] == expected
+
+
+def test_closing_words_do_not_sign_the_next_document():
+    assert entity_spans(default_model(), pa.array(["Best regards,", "Green Valley"])) == [[], []]
+
+
 def test_precision_and_recall_on_held_out_texts():
     texts, truth = zip(*labelled_texts(150, seed=42))
     found = entity_spans(default_model(), pa.array(texts))
