@@ -19,6 +19,7 @@ SKIP_HOPS_PER_SWEEP = 12
 MIN_SUPPORT = 0.3
 
 _PENALTY = 1e-5
+_COLUMNS_PER_PRODUCT = 8192
 
 
 @dataclass(frozen=True)
@@ -102,8 +103,8 @@ class _Messages:
     def send(self) -> None:
         """Every node sends to both of its neighbours at once."""
         before, after = self._cavities()
-        _normalized(self._potential.T @ before, out=self._forward[:, 1:])
-        _normalized(self._potential @ after, out=self._backward[:, :-1])
+        _normalized(_product(self._potential.T, before), out=self._forward[:, 1:])
+        _normalized(_product(self._potential, after), out=self._backward[:, :-1])
         self._forward[:, self._breaks + 1] = self._backward[:, self._breaks] = 1
 
     def incoming(self, nodes: np.ndarray | slice = slice(None)) -> np.ndarray:
@@ -113,13 +114,23 @@ class _Messages:
     def excess_pairs(self, truth: np.ndarray) -> np.ndarray:
         """How much more often each pair of labels is believed on the edges than the one-hot truth has it."""
         before, after = (side[:, self._joined].astype(float) for side in self._cavities())
-        totals = np.sum(before * (self._potential @ after), axis=0)
-        return (before / totals) @ after.T * self._potential - (truth[:, :-1] * self._joined) @ truth[:, 1:].T
+        totals = np.sum(before * _product(self._potential, after), axis=0)
+        believed = np.einsum("ie,je->ij", before / totals, after) * self._potential
+        return believed - np.einsum("ie,je->ij", truth[:, :-1] * self._joined, truth[:, 1:])
 
     def _cavities(self) -> tuple[np.ndarray, np.ndarray]:
         """What is known of each edge's two ends without that edge."""
         return self.evidence[:, :-1] * self._forward[:, :-1], self.evidence[:, 1:] * self._backward[:, 1:]
 
 
+def _product(potential: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+    """A matrix product in pieces so small that BLAS starts no threads, which would cost more than the work."""
+    result = np.empty(beliefs.shape, beliefs.dtype)
+    for start in range(0, beliefs.shape[1], _COLUMNS_PER_PRODUCT):
+        columns = slice(start, start + _COLUMNS_PER_PRODUCT)
+        np.matmul(potential, beliefs[:, columns], out=result[:, columns])
+    return result
+
+
 def _normalized(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     return np.divide(values, values.sum(axis=0), out=out)
