@@ -105,12 +105,29 @@ def invoice_monthly(invoices: DataFrame) -> DataFrame:
     return distinct_invoices(invoices).groupBy("account_id", month).agg(*billing_measures())
 
 
-def account_monthly_health(accounts: DataFrame, unique_metrics: DataFrame, billing: DataFrame) -> DataFrame:
+def join_within_accounts(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """A left or anti join of two tables that hold each account-month once, leaving buckets by account in place.
+
+    Spark shuffles both sides unless they are partitioned by every key of a join, so the month is matched as a range.
+    """
+    other = right.withColumnsRenamed({"account_id": "other_account", "metric_month": "other_month"})
+    same_month = F.col("metric_month").between(F.col("other_month"), F.col("other_month"))
+    joined = left.join(other, (F.col("account_id") == F.col("other_account")) & same_month, how)
+    return joined.drop("other_account", "other_month")
+
+
+def account_monthly_health(
+    accounts: DataFrame, unique_metrics: DataFrame, billing: DataFrame, bucketed: bool = False
+) -> DataFrame:
     """The published fact: each account-month with its :func:`invoice_monthly` billing, 0 if there was none.
 
-    Billing is joined first, while both sides are still partitioned by account and month.
+    Billing is joined first, while both sides are still partitioned by account and month, or ``bucketed`` by account.
     """
-    return describe_months(accounts, unique_metrics.join(billing, ACCOUNT_MONTH, "left")).select(
+    if bucketed:
+        billed = join_within_accounts(unique_metrics, billing, "left")
+    else:
+        billed = unique_metrics.join(billing, ACCOUNT_MONTH, "left")
+    return describe_months(accounts, billed).select(
         "metric_month",
         "account_id",
         "account_name",
@@ -134,14 +151,22 @@ def account_monthly_health(accounts: DataFrame, unique_metrics: DataFrame, billi
 
 
 def health_of_months(
-    accounts: DataFrame, metrics: DataFrame, invoices: DataFrame, months: Collection[str]
+    accounts: DataFrame,
+    metrics: DataFrame,
+    invoices: DataFrame,
+    months: Collection[str],
+    billing: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of the published fact in one or more ``yyyy-MM`` months.
 
     The months' range reaches the scans of both metrics and invoices. Of the time before it, only each account's
-    last values are shuffled.
+    last values are shuffled. Nothing is, if ``billing`` offers the invoices' :func:`invoice_monthly` in the same
+    buckets by account as the accounts and the metrics, which must then hold no repeats.
     """
     month, first, last = F.col("metric_month"), F.lit(min(months)), F.lit(max(months))
+    if billing is not None:
+        history, billing = metrics.where(month <= last), billing.where(month.isin(*months))
+        return account_monthly_health(accounts, history, billing, bucketed=True).where(month.isin(*months))
     last_values = (F.max_by(name, month_number(month)).alias(name) for name in _PRIOR_VALUES)
     opening = metrics.where(month < first).groupBy("account_id")
     opening = opening.agg(month_label(F.max(month_number(month))).alias("metric_month"), *last_values)

@@ -26,6 +26,13 @@ def busiest_keys(rows: DataFrame, key: str) -> list[str | None]:
     return [row[key] for row in counts.orderBy(F.desc("count")).take(BUSY_KEYS)]
 
 
+def quiet_and_busy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are safe to shuffle by ``key`` alone, and the rest: those of the busiest keys or of none."""
+    busy = [value for value in busiest_keys(rows, key) if value is not None]
+    is_busy = F.col(key).isNull() | F.col(key).isin(busy)
+    return rows.where(~is_busy), rows.where(is_busy)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, busy: list[str | None], spread_by: str, how: str = "left"
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 import uuid
 
@@ -40,3 +41,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     system, path = files.resolve(spark, location)
     system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+class BucketedStep:
+    """Like :func:`materialize`, but in buckets, so that joins, groups and windows on ``key`` need no shuffle."""
+
+    def __init__(self, spark: SparkSession, key: str, buckets: int) -> None:
+        self._spark, self._key, self._buckets = spark, key, buckets
+        system, path = files.resolve(spark, new_folder(spark, "step"))
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        self._location = system.makeQualified(path).toString()
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which have the same columns each time, and return a scan of all rows stored so far.
+
+        Each task writes a file for every bucket that it has rows of, so ``rows`` should be partitioned likewise.
+        Spark learns of buckets only from its catalog, so the folder is an external table there during this call.
+        """
+        name, location = f"arrbook_step_{uuid.uuid4().hex}", re.sub(r"(['\\])", r"\\\1", self._location)
+        self._spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY (`{self._key}`) INTO {self._buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            rows.write.insertInto(name)
+            return self._spark.table(name)
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")

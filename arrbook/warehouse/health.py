@@ -16,7 +16,6 @@ from arrbook.functions.frames import stack
 from arrbook.functions.months import month_of
 from arrbook.operators import facts
 from arrbook.operators.facts import ACCOUNT_MONTH
-from arrbook.operators.lookups import BROADCAST_ROWS
 from arrbook.operators.renewals import RENEWAL_GROUP
 from arrbook.operators.totals import monthly_totals
 from arrbook.sources import files
@@ -24,11 +23,14 @@ from arrbook.sources.keyed_table import REMOVED, KeyedTable
 from arrbook.sources.schemas import CORE_SOURCES
 from arrbook.sources.scratch import materialize
 from arrbook.sources.tables import source_files
+from arrbook.warehouse.health_inputs import BucketedInputs, SourceInputs
 from arrbook.warehouse.incremental import metrics_target
 from arrbook.warehouse.marts import FACT, refresh_marts
 from arrbook.warehouse.store import Warehouse
 
 _TOTALS = "monthly_totals"
+# Every month repeats the ids and names of its accounts, which the default codec hardly shrinks.
+_FACT_CODEC = "zstd"
 _FILES, _HISTORIES = "files", "histories"
 _DIGESTS = "source string, item string, digest decimal(38,0)"
 
@@ -45,6 +47,7 @@ class HealthTarget:
         # Listed first, so that a file which arrives meanwhile is never recorded without having been read.
         self._listings = {name: source_files(book.spark, book.source_dir, name) for name in CORE_SOURCES}
         self._book = Book(book.spark, book.source_dir)
+        self._inputs: SourceInputs | BucketedInputs = SourceInputs(self._book)
         self._own = Warehouse(book.spark, location)
         self._warehouse = warehouse or self._own
         self._winners = metrics_target(self._own.path("winners"), self._book.metrics.limit(0), bucket_by=())
@@ -92,29 +95,23 @@ class HealthTarget:
         new = {kind: _digests(book.table(name), kind, item) for kind, (name, item) in items.items() if name in changed}
         old = seen.where(F.col("source").isin(_FILES, *new))
         differences = materialize(_differences(stack([listings, *new.values()]), old))
-        metrics = self._metrics()
         if before:
+            metrics = self._metrics()
             self._rewrite(metrics, _months_of(differences, metrics))
         else:
-            self._rebuild(metrics)
+            self._rebuild()
         self._record(differences)
 
     def _record(self, digests: DataFrame) -> None:
         self._seen.commit(self._seen.latest_version() + 1, digests)
 
     def _metrics(self) -> DataFrame:
-        """The source's metrics with the winning changes applied. Copies are merged only ahead of a shuffle."""
-        winners, metrics = materialize(self._winners.table.read()), self._book.metrics
-        if winners.count() <= BROADCAST_ROWS:
-            unchanged = metrics.join(F.broadcast(winners.select(*ACCOUNT_MONTH)), ACCOUNT_MONTH, "left_anti")
-        else:
-            unchanged = facts.distinct_metrics(metrics).join(winners, ACCOUNT_MONTH, "left_anti")
-        return unchanged.unionByName(winners.where(~F.col("is_deleted")).select(*metrics.columns))
+        return self._inputs.metrics(self._winners.table.read())
 
-    def _rebuild(self, metrics: DataFrame) -> None:
-        billing = facts.invoice_monthly(self._book.invoices)
-        rows = facts.account_monthly_health(self._book.accounts, facts.distinct_metrics(metrics), billing)
-        fact = self._warehouse.replace_by_month(FACT, rows.hint("rebalance", "metric_month"))
+    def _rebuild(self) -> None:
+        """Store the whole fact. A backlog that follows may touch every month again, so it shares these inputs."""
+        self._inputs = BucketedInputs(self._book)
+        fact = self._warehouse.replace_by_month(FACT, self._inputs.health(self._metrics()), compression=_FACT_CODEC)
         self._own.replace_by_month(_TOTALS, monthly_totals(fact, *RENEWAL_GROUP))
 
     def _rewrite(self, metrics: DataFrame, months: Collection[str]) -> None:
@@ -122,11 +119,11 @@ class HealthTarget:
         if not months:
             return
         book, is_wanted = self._book, F.col("metric_month").isin(*months)
-        rows = facts.health_of_months(book.accounts, metrics, book.invoices, months)
-        known = metrics.where(is_wanted).select(*ACCOUNT_MONTH).distinct().join(book.accounts, "account_id")
+        rows = self._inputs.health(metrics, months)
+        known = metrics.where(is_wanted).select(*ACCOUNT_MONTH).distinct().join(self._inputs.accounts, "account_id")
         fact, filled = together(
             book.spark,
-            partial(self._warehouse.replace_months, FACT, rows.hint("rebalance", "metric_month")),
+            partial(self._warehouse.replace_months, FACT, rows, compression=_FACT_CODEC),
             partial(_values, known.select("metric_month")),
         )
         totals = monthly_totals(fact.where(F.col("metric_month").isin(filled)), *RENEWAL_GROUP)

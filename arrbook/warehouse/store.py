@@ -53,13 +53,13 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
-    def replace_by_month(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_by_month(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Replace a table with ``rows``, in a folder per month, and return it as stored."""
-        return self._write_months(name, rows, "static")
+        return self._write_months(name, rows, "static", **options)
 
-    def replace_months(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_months(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Replace the months that occur in ``rows``, leave the others alone and return the whole table."""
-        return self._write_months(name, rows, "dynamic")
+        return self._write_months(name, rows, "dynamic", **options)
 
     def clear_month(self, name: str, month: str, like: DataFrame) -> None:
         """Replace one month of a table with a file that has the columns of ``like`` and no rows."""
@@ -76,9 +76,9 @@ class Warehouse:
     def _entries(self, name: str) -> list[str]:
         return files.names_in(self.spark, parquet_location(self.path(TABLES), name))
 
-    def _write_months(self, name: str, rows: DataFrame, overwrite_mode: str) -> DataFrame:
+    def _write_months(self, name: str, rows: DataFrame, overwrite_mode: str, **options: str) -> DataFrame:
         location = parquet_location(self.path(TABLES), name)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.options(**options).option("partitionOverwriteMode", overwrite_mode)
         writer.mode("overwrite").partitionBy("metric_month").parquet(location)
         if not self.is_by_month(name):
             # Without a single file, readers could not tell the table's columns.

@@ -1,6 +1,7 @@
 """The incrementally kept fact equals a full rebuild after every kind of change, and rewrites little."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,15 @@ from arrbook.operators.facts import health_of_months
 from arrbook.plans import loads
 from arrbook.warehouse.marts import FACT
 from tests.cases import APR, FEB, JAN, JUN, MAR, MAY, accounts, corrections, history, invoices
-from tests.support import arrow_table, assert_matches_definition, file_times, physical_plan, rows_of, write_book
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    file_times,
+    physical_plan,
+    rows_of,
+    settings,
+    write_book,
+)
 
 
 @pytest.fixture
@@ -61,6 +70,32 @@ def test_the_fact_is_stored_anew_after_another_job_has_replaced_it(spark, refres
     assert refresh() == [JAN, FEB, MAR, APR, MAY]
 
 
+def test_a_first_run_stores_the_fact_and_each_delivery_without_shuffling_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("arrbook.warehouse.health_inputs.MAX_BUCKET_ROWS", 60)
+    names = [f"A{number}" for number in range(30)]
+    billed = [(day, 10, 5, None, name) for name in [*names, None] for day in ("2024-01-05", "2024-03-05", None)]
+    feed = corrections([row for name in names[:10] for row in history(name, ..., None, 120)])
+    deleted = [row for name in names[5:20] for row in history(name, ..., 1)]
+    feed += corrections(deleted, "2026-01-02", first_id=100, is_deleted=True)
+    book = write_book(
+        tmp_path / "in",
+        raw_accounts=accounts(names[1:]),
+        raw_monthly_metrics=[row for name in names for row in history(name, 100, 110, ..., 130)] * 2,
+        raw_invoices=invoices(*billed, *billed) * 2,
+        raw_metric_changes=feed,
+    )
+    tables = spark.catalog.listTables()
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        patch.object(Warehouse, "_write_months", autospec=True, side_effect=Warehouse._write_months) as written,
+    ):
+        result = loads.health_incremental_refresh(spark, book, tmp_path / "out")
+        plans = [physical_plan(call.args[2]) for call in written.call_args_list if call.args[1] == FACT]
+    assert_matches_definition(result, "health_incremental_refresh", book)
+    assert [plan.count(") Exchange") for plan in plans] == [0, 0, 0]
+    assert spark.catalog.listTables() == tables
+
+
 def test_the_months_reach_the_scans_of_metrics_and_invoices(spark, sample_dir):
     book = Book(spark, sample_dir)
     rows = health_of_months(book.accounts, book.metrics, book.invoices, [FEB, APR])
