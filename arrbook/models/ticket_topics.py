@@ -15,9 +15,10 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrbook.functions.numbers import ratio
+from arrbook.functions.frames import stack
+from arrbook.functions.numbers import ratio, total
 from arrbook.functions.text import clauses, words
-from arrbook.operators.lookups import matching_rows
+from arrbook.operators.lookups import matching_rows, quiet_and_busy
 from arrbook.sources.scratch import materialize
 
 HIGH_RISK_SCORE = 30
@@ -27,6 +28,10 @@ _AGREEMENT = 0.6
 _COVERED_ABOVE = 0.5
 _QUOTED_LINE = r"(?m)^\s*>.*$"
 
+# Seeds take many times the room of the files that they come from, so the tasks that group them are sized by content.
+_CHARACTERS_PER_TASK = 4_000_000
+_USES_PER_TASK = 200_000
+
 
 def discover_topics(
     scored: DataFrame,
@@ -43,18 +48,20 @@ def discover_topics(
     covers a phrase that contains its name or mostly gets its label. Tickets without an account are left out.
     """
     texts = materialize(_texts(tickets, messages, scored.where(F.col("risk_score") >= min_score)))
-    (risky_share,) = texts.agg(F.coalesce(ratio(F.count_if("is_risky"), F.count("*")), F.lit(0.0))).first()
-    said = texts.withColumn("clause", F.explode(clauses(F.regexp_replace("body", _QUOTED_LINE, ""))))
-    uses = _seeds_in(said.withColumn("words", words("clause")).drop("body", "clause"))
+    share = F.coalesce(ratio(F.count_if("is_risky"), F.count("*")), F.lit(0.0))
+    risky_share, characters = texts.agg(share, total(F.length("body"))).first()
 
-    reach = materialize(_reach(uses, "seed", risky_share).where(F.col("accounts") >= min_accounts))
+    users = _seed_users(texts, _tasks(texts, characters / _CHARACTERS_PER_TASK))
+    reach = materialize(_reach(users, "seed", risky_share).where(F.col("accounts") >= min_accounts))
     # At this bar, chance alone is expected to bring up less than one of all the seeds that were tested.
     stands_out = (F.col("evidence") > math.log1p(reach.count())) & (F.col("high_risk_accounts") >= min_accounts)
     seeds = reach.where(stands_out).select("seed", "evidence", "high_risk_accounts")
-    seed_uses = materialize(matching_rows(uses, seeds, "seed", spread_by="ticket_id"))
+    seed_uses = materialize(matching_rows(_seeds_in(texts), seeds, "seed", spread_by="ticket_id"))
+    seed_uses = seed_uses.repartition(_tasks(seed_uses, seed_uses.count() / _USES_PER_TASK), "ticket_id", "words")
 
     mentions = materialize(_mentions(seed_uses, _grown(seed_uses)))
-    topics = _reach(mentions, "topic", risky_share).where(stands_out).join(_describe(mentions), "topic")
+    topics = _reach(_users(mentions, "topic"), "topic", risky_share).where(stands_out)
+    topics = topics.join(_describe(mentions), "topic")
     lift = ratio("high_risk_tickets", F.col("all_tickets") * risky_share)
     is_new = (F.col("lift") > 1) & (F.coalesce("theme_share", F.lit(0)) <= _COVERED_ABOVE)
     unnamed = topics.join(_naming_a_theme(mentions, texts), "topic", "left_anti")
@@ -76,16 +83,37 @@ def _is_content(word: Column) -> Column:
     return ~word.isin(StopWordsRemover.loadDefaultStopWords("english"))
 
 
-def _seeds_in(said: DataFrame) -> DataFrame:
+def _tasks(rows: DataFrame, needed: float) -> int:
+    return max(math.ceil(needed), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _seeds_in(texts: DataFrame) -> DataFrame:
     """A row for each ``seed`` in a clause's ``words``, with its ``place``: a content word, alone or with the next."""
+    said = texts.withColumn("clause", F.explode(clauses(F.regexp_replace("body", _QUOTED_LINE, ""))))
+    said = said.withColumn("words", words("clause")).drop("body", "clause")
     placed = said.select("*", F.posexplode_outer("words").alias("place", "word")).where(_is_content(F.col("word")))
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
     return placed.withColumn("seed", F.explode(F.array("word", pair))).dropna(subset="seed").drop("word")
 
 
-def _reach(uses: DataFrame, phrase: str, risky_share: float) -> DataFrame:
+def _users(uses: DataFrame, phrase: str) -> DataFrame:
+    return uses.select(phrase, "account_id", "is_risky").distinct()
+
+
+def _seed_users(texts: DataFrame, tasks: int) -> DataFrame:
+    """One row per seed and account that uses it.
+
+    An account's texts meet in one task, where its repeats are dropped without a shuffle of the seeds. Only the
+    texts of the busiest accounts are spread over all tasks.
+    """
+    quiet, busy = quiet_and_busy(texts, "account_id")
+    parts = quiet.repartition(tasks, "account_id"), busy.repartition(tasks, "ticket_id", "body")
+    return stack(_users(_seeds_in(part), "seed") for part in parts)
+
+
+def _reach(users: DataFrame, phrase: str, risky_share: float) -> DataFrame:
     """Per phrase: its accounts, those at high risk, and the evidence that these are more than their share."""
-    counted = uses.select(phrase, "account_id", "is_risky").distinct().groupBy(phrase)
+    counted = users.groupBy(phrase)
     accounts, risky = F.count("*"), F.count_if("is_risky")
 
     def surprise(observed: Column, share: float) -> Column:

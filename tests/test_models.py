@@ -1,6 +1,8 @@
 """Models against held-out outcomes or a brute-force version, on large, awkward and empty books."""
 
+import re
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,7 @@ from arrbook.models import churn, forecast, payments, ticket_topics
 from arrbook.operators import facts
 from arrbook.plans import predictions, renewals
 from arrbook.plans.definitions import definition
-from tests.support import assert_same_rows, metric_rows, rows_of, run_sql, source_frame, write_book
+from tests.support import assert_same_rows, metric_rows, physical_plan, rows_of, run_sql, source_frame, write_book
 
 
 def _select(source_dir, columns, name, condition="true"):
@@ -200,6 +202,27 @@ def test_topics_are_told_from_their_openings_their_look_alikes_and_themed_phrase
     assert found == [("error 500", 24, 2)]
 
 
+@pytest.mark.parametrize("growth", [1, 2])
+def test_more_text_makes_more_tasks_instead_of_larger_ones(spark, monkeypatch, growth):
+    # Texts made up for the test, each of 10 characters and 3 seeds.
+    monkeypatch.setattr(ticket_topics, "_CHARACTERS_PER_TASK", 20)
+    monkeypatch.setattr(ticket_topics, "_USES_PER_TASK", 3)
+    pairs = growth * max(16, spark.sparkContext.defaultParallelism)
+    kinds = [(50.0, "Slow login"), (5.0, "Dark theme")] * pairs
+    scores = [(f"A{number}", score) for number, (score, _) in enumerate(kinds)]
+    tickets = [{"ticket_id": n, "account_id": f"A{n}", "body": body} for n, (_, body) in enumerate(kinds)]
+
+    with patch.object(ticket_topics, "materialize", wraps=ticket_topics.materialize) as computed:
+        topics = ticket_topics.discover_topics(
+            spark.createDataFrame(scores, "account_id string, risk_score double"),
+            source_frame(spark, "raw_support_tickets", tickets),
+        )
+    assert rows_of(topics, "topic", "accounts", "all_tickets", "lift") == [("slow login", pairs, pairs, 2)]
+    plans = "".join(physical_plan(call.args[0]) for call in computed.call_args_list)
+    dealt = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert sorted(dealt) == [(key, str(pairs)) for key in ("account_id", "ticket_id", "ticket_id")]
+
+
 def test_every_topic_goes_with_risk_and_is_quoted_by_its_example_ticket(spark, any_dir, large_dir):
     texts = "SELECT ticket_id, body FROM raw_support_tickets UNION SELECT ticket_id, body FROM raw_ticket_messages"
     bodies = dict(run_sql(any_dir, f"SELECT ticket_id, lower(string_agg(body, ' ')) FROM ({texts}) GROUP BY 1"))
