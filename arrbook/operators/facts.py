@@ -176,9 +176,14 @@ def health_of_months(
     return account_monthly_health(accounts, span, invoice_monthly(billed)).where(month.isin(*months))
 
 
-def months_touched(metrics: DataFrame, changed: DataFrame) -> DataFrame:
-    """The months of the ``changed`` account-months, and of the row after each in ``metrics``, whose priors move."""
-    (earliest,) = changed.agg(F.min("metric_month")).first()
+def months_touched(metrics: DataFrame, changed: DataFrame, stored: Collection[str] | None = None) -> DataFrame:
+    """The months of the ``changed`` account-months, and of the row after each in ``metrics``, whose priors move.
+
+    ``stored`` may name the months of the fact. If all after the earliest change have one too, no metrics are read.
+    """
+    earliest, months = changed.agg(F.min("metric_month"), F.collect_set("metric_month")).first()
+    if stored is not None and months and {month for month in stored if month > earliest} <= set(months):
+        return changed.select("metric_month")
     later = metrics.where(F.col("metric_month") > F.lit(earliest)).select(*ACCOUNT_MONTH).distinct()
     hits = changed.select(*ACCOUNT_MONTH, F.lit(True).alias("hit"))
     rows = stack([later.join(changed, "account_id", "left_semi"), hits])

@@ -7,6 +7,8 @@ from arrbook.sources.scratch import materialize
 
 # A key outside the busiest 20 holds under 5% of the rows. Adaptive execution splits what skew is left.
 BUSY_KEYS = 20
+# A key with no more rows than this is a small part of any task, and not worth a scan of its own.
+QUIET_ROWS = 1_000
 SALTS = 256
 BROADCAST_ROWS = 200_000
 
@@ -20,15 +22,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
-def busiest_keys(rows: DataFrame, key: str) -> list[str | None]:
-    """The few values of ``key`` with the most rows; none only if there are no rows."""
-    counts = rows.groupBy(key).count()
+def busiest_keys(rows: DataFrame, key: str, counts: DataFrame | None = None) -> list[str | None]:
+    """The few values of ``key`` with the most rows; none only if there are none to choose from.
+
+    ``counts`` may offer the keys to choose from, each with its ``count``. The rows are then not read.
+    """
+    counts = rows.groupBy(key).count() if counts is None else counts
     return [row[key] for row in counts.orderBy(F.desc("count")).take(BUSY_KEYS)]
 
 
-def quiet_and_busy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def quiet_and_busy(rows: DataFrame, key: str, counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows that are safe to shuffle by ``key`` alone, and the rest: those of the busiest keys or of none."""
-    busy = [value for value in busiest_keys(rows, key) if value is not None]
+    busy = [value for value in busiest_keys(rows, key, counts) if value is not None]
     is_busy = F.col(key).isNull() | F.col(key).isin(busy)
     return rows.where(~is_busy), rows.where(is_busy)
 

@@ -2,16 +2,16 @@
 
 The fact is stored with a folder per month, and its additive totals beside it. A month is always derived anew
 from the sources and the winning changes, never from its stored rows, so a stopped step is simply repeated.
+Only the marts read the totals, so a rewritten month is marked as stale and summed once, when they are refreshed.
 """
 
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Collection, Mapping
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrbook.book import Book, BookWithFact
-from arrbook.concurrency import together
 from arrbook.functions.frames import stack
 from arrbook.functions.months import month_of
 from arrbook.operators import facts
@@ -31,7 +31,8 @@ from arrbook.warehouse.store import Warehouse
 _TOTALS = "monthly_totals"
 # Every month repeats the ids and names of its accounts, which the default codec hardly shrinks.
 _FACT_CODEC = "zstd"
-_FILES, _HISTORIES = "files", "histories"
+_FILES, _HISTORIES, _BILLED = "files", "histories", "billed"
+_EVERY_MONTH = "all"
 _DIGESTS = "source string, item string, digest decimal(38,0)"
 
 
@@ -57,8 +58,10 @@ class HealthTarget:
     def apply(self, delivery: int, changes: DataFrame) -> None:
         """Rewrite the months in which a delivery changes a row, or the prior values of the row after it."""
         self._winners.apply(delivery, changes)
-        metrics = self._metrics()
-        self._rewrite(metrics, _values(facts.months_touched(metrics, self._winners.table.changes(delivery))))
+        metrics, changed = self._metrics(), self._winners.table.changes(delivery)
+        # A stale month may have lost its folder in a write that stopped.
+        stored = {*self._warehouse.month_folders(FACT), *self._stale_months()} - {_EVERY_MONTH}
+        self._rewrite(metrics, _values(facts.months_touched(metrics, changed, stored)))
 
     def rows(self) -> DataFrame:
         """The fact after the last delivery."""
@@ -70,7 +73,9 @@ class HealthTarget:
         state = f"{self._seen.latest_version()}-{self._winners.table.latest_version()}"
         marker = self._own.path("published", state)
         if not files.exists(self._book.spark, marker):
-            refresh_marts(self._warehouse, BookWithFact(self._book, self.rows()), totals=self._own.table(_TOTALS))
+            fact = self.rows()
+            self._refresh_totals(fact)
+            refresh_marts(self._warehouse, BookWithFact(self._book, fact), totals=self._own.table(_TOTALS))
             files.write_text(self._book.spark, marker, "")
 
     def _follow_sources(self) -> None:
@@ -80,26 +85,30 @@ class HealthTarget:
             # A full refresh has replaced the fact, so nothing is known about it any more.
             self._record(self._seen.read().where(is_listing).withColumn(REMOVED, F.lit(True)))
         seen = self._seen.read()
-        listings = stack(_digests(listing, _FILES, F.lit(name)) for name, listing in self._listings.items())
+        listings = stack(_digests(listing, {_FILES: F.lit(name)}) for name, listing in self._listings.items())
         now, before = ({row.item: row.digest for row in rows.collect()} for rows in (listings, seen.where(is_listing)))
         changed = [name for name in CORE_SOURCES if not before or now.get(name) != before.get(name)]
         if not changed:
             return
 
         items = {
-            "raw_accounts": ("raw_accounts", F.col("account_id")),
-            "raw_monthly_metrics": ("raw_monthly_metrics", F.col("metric_month")),
-            _HISTORIES: ("raw_monthly_metrics", F.col("account_id")),
-            "raw_invoices": ("raw_invoices", month_of("invoice_date")),
+            "raw_accounts": {"raw_accounts": F.col("account_id")},
+            "raw_monthly_metrics": {"raw_monthly_metrics": F.col("metric_month"), _HISTORIES: F.col("account_id")},
+            "raw_invoices": {"raw_invoices": month_of("invoice_date")},
         }
-        new = {kind: _digests(book.table(name), kind, item) for kind, (name, item) in items.items() if name in changed}
-        old = seen.where(F.col("source").isin(_FILES, *new))
-        differences = materialize(_differences(stack([listings, *new.values()]), old))
+        items = {name: kinds for name, kinds in items.items() if name in changed}
+        old = seen.where(F.col("source").isin(_FILES, *(kind for kinds in items.values() for kind in kinds)))
+        if not before:
+            # A rebuild must know the busy accounts, which this pass can count on its way.
+            items["raw_invoices"][_BILLED] = F.col("account_id")
+        new = stack([listings, *(_digests(book.table(name), kinds) for name, kinds in items.items())])
         if before:
-            metrics = self._metrics()
+            differences, metrics = materialize(_differences(new, old)), self._metrics()
             self._rewrite(metrics, _months_of(differences, metrics))
         else:
-            self._rebuild()
+            new = materialize(new)
+            differences = _differences(new.where(F.col("source") != _BILLED), old)
+            self._rebuild(new)
         self._record(differences)
 
     def _record(self, digests: DataFrame) -> None:
@@ -108,29 +117,49 @@ class HealthTarget:
     def _metrics(self) -> DataFrame:
         return self._inputs.metrics(self._winners.table.read())
 
-    def _rebuild(self) -> None:
+    def _rebuild(self, digests: DataFrame) -> None:
         """Store the whole fact. A backlog that follows may touch every month again, so it shares these inputs."""
-        self._inputs = BucketedInputs(self._book)
-        fact = self._warehouse.replace_by_month(FACT, self._inputs.health(self._metrics()), compression=_FACT_CODEC)
-        self._own.replace_by_month(_TOTALS, monthly_totals(fact, *RENEWAL_GROUP))
+        self._inputs = BucketedInputs(self._book, _row_counts(digests, _HISTORIES), _row_counts(digests, _BILLED))
+        self._mark_stale([_EVERY_MONTH])
+        self._warehouse.replace_by_month(FACT, self._inputs.health(self._metrics()), compression=_FACT_CODEC)
 
     def _rewrite(self, metrics: DataFrame, months: Collection[str]) -> None:
-        """Replace these months of the fact and of its totals."""
+        """Replace these months of the fact."""
         if not months:
             return
-        book, is_wanted = self._book, F.col("metric_month").isin(*months)
-        rows = self._inputs.health(metrics, months)
-        known = metrics.where(is_wanted).select(*ACCOUNT_MONTH).distinct().join(self._inputs.accounts, "account_id")
-        fact, filled = together(
-            book.spark,
-            partial(self._warehouse.replace_months, FACT, rows, compression=_FACT_CODEC),
-            partial(_values, known.select("metric_month")),
-        )
-        totals = monthly_totals(fact.where(F.col("metric_month").isin(filled)), *RENEWAL_GROUP)
-        self._own.replace_months(_TOTALS, totals)
-        for month in set(months) - set(filled):
-            self._warehouse.clear_month(FACT, month, like=fact)
-            self._own.clear_month(_TOTALS, month, like=totals)
+        self._mark_stale(months)
+        _replace_or_clear(self._warehouse, FACT, self._inputs.health(metrics, months), months, compression=_FACT_CODEC)
+
+    def _refresh_totals(self, fact: DataFrame) -> None:
+        stale = self._stale_months()
+        if _EVERY_MONTH in stale:
+            self._own.replace_by_month(_TOTALS, monthly_totals(fact, *RENEWAL_GROUP))
+        elif stale:
+            totals = monthly_totals(fact.where(F.col("metric_month").isin(stale)), *RENEWAL_GROUP)
+            _replace_or_clear(self._own, _TOTALS, totals, stale)
+
+    def _mark_stale(self, months: Collection[str]) -> None:
+        """Done before the months are rewritten, so that their totals are renewed even if this run stops."""
+        folder = self._stale_folder()
+        for month in set(months) - set(self._stale_months()):
+            files.write_text(self._book.spark, files.join(folder, quote(month, safe="")), "")
+
+    def _stale_months(self) -> list[str]:
+        return [unquote(name) for name in files.names_in(self._book.spark, self._stale_folder())]
+
+    def _stale_folder(self) -> str:
+        """Holds an empty file for each month rewritten since the marts were last published, or one for all."""
+        return self._own.path("stale", str(len(files.names_in(self._book.spark, self._own.path("published")))))
+
+
+def _replace_or_clear(store: Warehouse, name: str, rows: DataFrame, months: Collection[str], **options: str) -> None:
+    """Replace these months of a table with ``rows``. One that keeps its files got no rows, and is emptied."""
+    before = store.month_files(name, months)
+    stored = store.replace_months(name, rows, **options)
+    after = store.month_files(name, months)
+    for month in months:
+        if after.get(month) == before.get(month):
+            store.clear_month(name, month, like=stored)
 
 
 def _months_of(differences: DataFrame, metrics: DataFrame) -> list[str]:
@@ -152,10 +181,20 @@ def _months_of(differences: DataFrame, metrics: DataFrame) -> list[str]:
     return _values(months)
 
 
-def _digests(rows: DataFrame, source: str, item: Column) -> DataFrame:
-    """A digest of each item's rows, whatever their order. Spark's hash skips nulls, so those are marked."""
+def _digests(rows: DataFrame, items: Mapping[str, Column]) -> DataFrame:
+    """A digest and a count of each item's rows, whatever their order, for all kinds of item in one pass.
+
+    Spark's hash skips nulls, so those are marked.
+    """
     row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns)).cast("decimal(28,0)")
-    return rows.groupBy(F.lit(source).alias("source"), item.alias("item")).agg(F.sum(row_hash).alias("digest"))
+    hashed = rows.select(row_hash.alias("row_hash"), *(item.alias(kind) for kind, item in items.items()))
+    by_item = hashed.unpivot("row_hash", list(items), "source", "item").groupBy("source", "item")
+    return by_item.agg(F.sum("row_hash").alias("digest"), F.count("*").alias("count"))
+
+
+def _row_counts(digests: DataFrame, kind: str) -> DataFrame:
+    """Each account's number of rows, from digests of a kind whose items are accounts."""
+    return digests.where(F.col("source") == kind).select(F.col("item").alias("account_id"), "count")
 
 
 def _differences(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from arrbook.book import Book
 from arrbook.concurrency import together
+from arrbook.functions.numbers import total
 from arrbook.operators import facts
 from arrbook.operators.facts import ACCOUNT_MONTH
-from arrbook.operators.lookups import BROADCAST_ROWS, quiet_and_busy
+from arrbook.operators.lookups import BROADCAST_ROWS, QUIET_ROWS, quiet_and_busy
 from arrbook.sources.scratch import BucketedStep, materialize
 
 # A task sorts one bucket's account-months, and writes a file for each month of them.
@@ -43,18 +44,21 @@ class BucketedInputs:
     """Accounts, metrics and monthly billing, shuffled once into the same buckets by account.
 
     The fact can then be derived any number of times, and only the changes are shuffled for it.
+    ``metric_counts`` and ``invoice_counts`` hold each ``account_id`` with the ``count`` of its rows in that source.
     """
 
-    def __init__(self, book: Book) -> None:
-        rows, cores = book.metrics.count(), book.spark.sparkContext.defaultParallelism
+    def __init__(self, book: Book, metric_counts: DataFrame, invoice_counts: DataFrame) -> None:
+        rows, cores = metric_counts.agg(total("count")).first()[0], book.spark.sparkContext.defaultParallelism
         self._book = book
         self._buckets = max(math.ceil(rows / MAX_BUCKET_ROWS), min(rows // MIN_BUCKET_ROWS, cores), 1)
         self._revisions, self._revision = self._new_step(), 0
+        # Only copies make an account's metrics many. If none has them, the scan for busy rows skips every file.
+        copied = metric_counts.where(F.col("count") > QUIET_ROWS)
         self.accounts, self._billing, _ = together(
             book.spark,
             lambda: self._new_step().append(self._dealt(book.accounts)),
-            lambda: self._new_step().append(self._merged(book.invoices, facts.invoice_monthly)),
-            lambda: self._revise(self._merged(book.metrics, facts.distinct_metrics), is_deleted=F.lit(False)),
+            lambda: self._new_step().append(self._merged(book.invoices, invoice_counts, facts.invoice_monthly)),
+            lambda: self._revise(self._merged(book.metrics, copied, facts.distinct_metrics), is_deleted=F.lit(False)),
         )
 
     def metrics(self, winners: DataFrame) -> DataFrame:
@@ -76,9 +80,9 @@ class BucketedInputs:
         marks = is_deleted.alias("is_deleted"), F.lit(self._revision).alias("revision")
         return self._revisions.append(rows.select(*self._book.metrics.columns, *marks))
 
-    def _merged(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _merged(self, rows: DataFrame, counts: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """One row per account-month. The rows of busy accounts are merged before they meet in a bucket."""
-        quiet, busy = quiet_and_busy(rows, "account_id")
+        quiet, busy = quiet_and_busy(rows, "account_id", counts)
         return merge(self._dealt(quiet)).unionByName(self._dealt(merge(busy)))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:

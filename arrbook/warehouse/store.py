@@ -1,6 +1,7 @@
 """The folder in which jobs keep what they write."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,17 @@ class Warehouse:
         folder = files.join(parquet_location(self.path(TABLES), name), f"metric_month={month}")
         like.drop("metric_month").limit(0).write.mode("overwrite").parquet(folder)
 
+    def month_folders(self, name: str) -> dict[str, str]:
+        """The months of a table that has a folder per month, each with that folder."""
+        location = parquet_location(self.path(TABLES), name)
+        entries = [entry for entry in self._entries(name) if entry.startswith("metric_month=")]
+        return {unquote(entry.removeprefix("metric_month=")): files.join(location, entry) for entry in entries}
+
+    def month_files(self, name: str, months: Collection[str]) -> dict[str, list[str]]:
+        """The file names of those of the months that a table holds. Every write to a month gives it new ones."""
+        folders = self.month_folders(name)
+        return {month: files.names_in(self.spark, folders[month]) for month in months if month in folders}
+
     def register_views(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Make stored tables, by default all of them, queryable by name in ``spark.sql``, and return them."""
         tables = for_each(self.spark, self.table_names() if names is None else names, self.table)

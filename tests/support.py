@@ -123,6 +123,29 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plan of everything that is collected, counted or written during a block."""
+    frame, plans = type(spark.range(0)), []
+
+    def noting(action: Callable) -> Callable:
+        def run(rows: DataFrame) -> object:
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return run
+
+    write = property(noting(frame.write.fget))
+    with patch.multiple(frame, collect=noting(frame.collect), count=noting(frame.count), write=write):
+        yield plans
+
+
+def scans_of(name: str, plans: Iterable[str]) -> int:
+    """How often the plans scan the rows of the named table. Listing its files does not count."""
+    nodes = [node for plan in plans for node in plan.split("\n\n")]
+    return sum(") Scan parquet" in node and f"/{name}.parquet]" in node for node in nodes)
+
+
 @contextmanager
 def stop_after_commit(version: int | None = None) -> Iterator[None]:
     """Make a job fail just after it has committed a keyed table, at ``version`` if one is given."""

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from arrbook import Book, Warehouse
-from arrbook.operators.facts import health_of_months
+from arrbook.operators.facts import health_of_months, months_touched
 from arrbook.plans import loads
+from arrbook.warehouse import health
 from arrbook.warehouse.marts import FACT
 from tests.cases import APR, FEB, JAN, JUN, MAR, MAY, accounts, corrections, history, invoices
 from tests.support import (
@@ -16,8 +17,11 @@ from tests.support import (
     assert_matches_definition,
     file_times,
     physical_plan,
+    plans_run,
     rows_of,
+    scans_of,
     settings,
+    source_frame,
     write_book,
 )
 
@@ -96,6 +100,57 @@ def test_a_first_run_stores_the_fact_and_each_delivery_without_shuffling_it(spar
     assert spark.catalog.listTables() == tables
 
 
+def test_a_first_run_reads_its_sources_few_times_and_sums_the_fact_once(spark, tmp_path):
+    names = [f"A{number}" for number in range(5)]
+    metrics = [row for name in names for row in history(name, 100, None, 120, 130, 140)]
+    feed = corrections(history("A1", 1, 2, 3, 4, 5))
+    feed += corrections(history("A2", 1, 2, 3, 4, 5), "2026-01-02", first_id=100, is_deleted=True)
+    # One account is busy with copies and with invoices, and some invoices have no account or date.
+    metrics += history("A0", 100) * 2000
+    billed = invoices(*[("2024-01-05", 10, 5, None, "A0")] * 3000, *[(None, 10, 5, None, None)] * 1000)
+    tables = {"raw_monthly_metrics": metrics, "raw_invoices": billed, "raw_metric_changes": feed}
+    book = write_book(tmp_path / "in", raw_accounts=accounts(names[:-1]), **tables)
+    with patch.object(health, "monthly_totals", wraps=health.monthly_totals) as summed, plans_run(spark) as plans:
+        result = loads.health_incremental_refresh(spark, book, tmp_path / "out")
+    assert_matches_definition(result, "health_incremental_refresh", book)
+    assert [scans_of(name, plans) for name in ("raw_monthly_metrics", "raw_invoices")] == [3, 3]
+    assert summed.call_count == 1
+
+
+def test_marts_catch_up_with_months_that_were_rewritten_or_emptied_before_a_stop(spark, refresh, tmp_path):
+    feed = corrections(history("A", ..., 115))
+    feed += corrections(history("A", *[...] * 4, 1), "2026-01-02", first_id=9, is_deleted=True)
+    stop = patch.object(health.HealthTarget, "refresh_marts", side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        refresh(raw_metric_changes=feed)
+    assert refresh() == []
+    bridge = rows_of(Warehouse(spark, tmp_path / "out").table("revenue_bridge"), "metric_month", "expansion_arr_usd")
+    assert bridge == [(JAN, 0), (FEB, 15), (MAR, 0), (APR, 15)]
+
+
+def test_a_month_gets_new_files_only_when_it_is_written_even_if_its_folder_name_is_escaped(spark, tmp_path):
+    warehouse, months = Warehouse(spark, tmp_path), [JAN, "2024/02", MAR]
+    rows = spark.createDataFrame([(JAN, 1), ("2024/02", 2), (None, 3)], "metric_month string, value int")
+    warehouse.replace_by_month("table", rows)
+    before = warehouse.month_files("table", months)
+    warehouse.replace_months("table", rows.where("value = 2"))
+    after = warehouse.month_files("table", months)
+    assert {month: after[month] != before[month] for month in after} == {JAN: False, "2024/02": True}
+
+
+def test_accounts_are_followed_only_if_a_later_month_has_no_change(spark):
+    metrics = source_frame(spark, "raw_monthly_metrics", history("A", 1, 2, ..., 4) * 2 + history("B", 1, 2, 3))
+
+    def touched(*keys):
+        changed = spark.createDataFrame(list(keys), "account_id string, metric_month string")
+        months = months_touched(metrics, changed, stored=[JAN, FEB, MAR, APR])
+        return {row[0] for row in months.collect()}, "Window" in physical_plan(months)
+
+    assert touched(("A", FEB), ("B", MAR), ("B", APR), (None, None)) == ({FEB, MAR, APR, None}, False)
+    assert touched(("A", FEB), ("A", FEB)) == ({FEB, APR}, True)
+    assert touched()[0] == set()
+
+
 def test_the_months_reach_the_scans_of_metrics_and_invoices(spark, sample_dir):
     book = Book(spark, sample_dir)
     rows = health_of_months(book.accounts, book.metrics, book.invoices, [FEB, APR])
