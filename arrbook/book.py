@@ -23,6 +23,7 @@ class Book:
         self.spark = spark
         self.source_dir = str(source_dir)
         self._tables = tables
+        self._busy: list[str] | None = None
 
     def has(self, name: str) -> bool:
         """Whether there is such a table."""
@@ -59,6 +60,15 @@ class Book:
         """The four tables above by name."""
         return {name: self.table(name) for name in CORE_SOURCES}
 
+    def with_busy_accounts(self) -> "Book":
+        """This book after a count of each account's rows, which saves the fact one of two shuffles of the metrics.
+
+        The count is a scan of its own, so it pays where most columns of the fact are read.
+        """
+        book = Book(self.spark, self.source_dir)
+        book._tables, book._busy = self._tables, facts.busy_accounts(self.metrics)
+        return book
+
     @cached_property
     def signups(self) -> DataFrame:
         """The accounts with their cohort and whether they were activated."""
@@ -67,7 +77,7 @@ class Book:
     @cached_property
     def months(self) -> DataFrame:
         """The account-month fact, without billing."""
-        return facts.account_months(self.accounts, self.metrics)
+        return facts.account_months(self.accounts, self.metrics, self._busy)
 
     @cached_property
     def health(self) -> DataFrame:
@@ -112,6 +122,9 @@ class BookWithFact(Book):
         self._fact = fact
         self._tables["raw_monthly_metrics"] = fact.select(*SCHEMAS["raw_monthly_metrics"].names)
 
+    def with_busy_accounts(self) -> Book:
+        return self
+
     @cached_property
     def months(self) -> DataFrame:
         return self._fact.withColumn("month_no", month_number("metric_month"))

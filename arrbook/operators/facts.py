@@ -2,7 +2,8 @@
 
 Repeated source rows are exact copies. They are merged by aggregation, which starts before the shuffle, so
 even a huge group of copies never meets in one task. After that an account has at most one row per month,
-and the calendar bounds every window over an account.
+and the calendar bounds every window over an account. Where the :func:`busy_accounts` are known, only their
+copies need that extra shuffle.
 """
 
 from collections.abc import Collection
@@ -14,6 +15,7 @@ from arrbook.functions.frames import stack
 from arrbook.functions.months import month_label, month_number, month_of, month_start
 from arrbook.functions.numbers import mean, or_zero
 from arrbook.functions.signals import utilization
+from arrbook.operators.lookups import BUSY_KEYS, QUIET_ROWS, busiest_keys
 
 ACCOUNT_MONTH = ["account_id", "metric_month"]
 BILLING_MEASURES = ("invoiced_amount_usd", "avg_discount_pct", "avg_days_to_pay")
@@ -34,9 +36,34 @@ def next_month(value: Column | str) -> Column:
     return F.when(adjacent, F.lead(value).over(timeline()))
 
 
-def distinct_metrics(metrics: DataFrame) -> DataFrame:
-    """One row per account and month."""
-    return _merge_copies(metrics, ACCOUNT_MONTH)
+def busy_accounts(metrics: DataFrame) -> list[str] | None:
+    """The accounts with too many copies to send to one task, or ``None`` unless there are only a few of them."""
+    counts = metrics.dropna(subset="account_id").groupBy("account_id").count()
+    busy = busiest_keys(metrics, "account_id", counts.where(F.col("count") > QUIET_ROWS))
+    return busy if len(busy) < BUSY_KEYS else None
+
+
+def distinct_metrics(metrics: DataFrame, busy: list[str] | None = None) -> DataFrame:
+    """One row per account and month.
+
+    Given the ``busy`` accounts, the rows come partitioned by account and in :func:`timeline` order, so a window or
+    join on the account needs no further shuffle or sort.
+    """
+    if busy is None:
+        return _merge_copies(metrics, ACCOUNT_MONTH)
+    is_busy = F.col("account_id").isNull() | F.col("account_id").isin(busy)
+    rows = metrics.where(~is_busy).unionByName(_merge_copies(metrics.where(is_busy), ACCOUNT_MONTH))
+    # Sorted copies lie side by side, so a window merges them without the hash tables of an aggregation.
+    order = ["account_id", month_number("metric_month"), "metric_month"]
+    copies = Window.partitionBy(*order)
+    merged = {name: F.max(name).over(copies) for name in metrics.columns if name not in ACCOUNT_MONTH}
+    return (
+        rows.repartition("account_id")
+        .sortWithinPartitions(*order)
+        .withColumns({**merged, "copy_no": F.row_number().over(copies.orderBy(F.lit(1)))})
+        .where(F.col("copy_no") == 1)
+        .drop("copy_no")
+    )
 
 
 def distinct_invoices(invoices: DataFrame) -> DataFrame:
@@ -48,9 +75,9 @@ def distinct_invoices(invoices: DataFrame) -> DataFrame:
     return _merge_copies(invoices, ["invoice_id", "account_id"])
 
 
-def account_months(accounts: DataFrame, metrics: DataFrame) -> DataFrame:
+def account_months(accounts: DataFrame, metrics: DataFrame, busy: list[str] | None = None) -> DataFrame:
     """One row per known account and reported month, with attributes, utilization and prior values."""
-    return describe_months(accounts, distinct_metrics(metrics))
+    return describe_months(accounts, distinct_metrics(metrics, busy))
 
 
 def describe_months(accounts: DataFrame, unique_metrics: DataFrame) -> DataFrame:

@@ -88,10 +88,11 @@ def refresh_marts(
     """
     spark, wanted = warehouse.spark, list(names)
     aggregated = [name for name in wanted if name in _DIMENSIONS]
+    shares_pass = totals is None and len(aggregated) > 1
 
     def refresh_aggregated() -> Marts:
         dimensions = sorted({dimension for name in aggregated for dimension in _DIMENSIONS[name]})
-        shared = materialize(book.totals(*dimensions)) if totals is None and len(aggregated) > 1 else totals
+        shared = materialize(book.with_busy_accounts().totals(*dimensions)) if shares_pass else totals
         return for_each(spark, aggregated, lambda name: refresh_mart(warehouse, book, name, shared))
 
     def refresh_others() -> Marts:

@@ -6,13 +6,22 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from arrbook import Book
-from arrbook.operators import totals
+from arrbook import Book, Warehouse
+from arrbook.operators import facts, totals
 from arrbook.operators.lookups import BROADCAST_ROWS, broadcast_if_small, busiest_keys, salted_lookup
 from arrbook.operators.slices import with_running_totals
 from arrbook.plans import QUERIES
-from arrbook.warehouse.marts import build_mart
-from tests.support import assert_matches_definition, metric_rows, physical_plan, rows_of, settings, write_book
+from arrbook.warehouse.marts import MARTS, build_mart
+from tests.support import (
+    assert_matches_definition,
+    metric_rows,
+    physical_plan,
+    plans_run,
+    rows_of,
+    settings,
+    source_frame,
+    write_book,
+)
 
 _ROWS = 30_000
 
@@ -96,6 +105,30 @@ def test_the_fact_shuffles_metrics_and_invoices_twice_each_and_accounts_once(spa
     assert len(re.findall(r"\) Exchange", physical_plan(Book(spark, sample_dir).health))) == 5
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_dashboards_totals_shuffle_and_sort_the_metrics_once(spark, awkward_dir, tmp_path):
+    with plans_run(spark) as plans:
+        QUERIES["dashboard_snapshot"](spark, awkward_dir, tmp_path)
+    (plan,) = [plan for plan in plans if "lag(arr_usd" in plan and "raw_monthly_metrics" in plan]
+    assert len(re.findall(r"hashpartitioning\(account_id#\d+, 24\), ENSURE", plan)) == 1, "only the accounts"
+    assert plan.count("REPARTITION_BY_COL") == 1 and len(re.findall(r"\) Sort\b", plan)) == 2
+    for name in MARTS:
+        assert_matches_definition(Warehouse(spark, tmp_path).table(name), name, awkward_dir)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_copies_merge_alike_whether_or_not_the_busy_accounts_are_known(spark, monkeypatch):
+    unequal = metric_rows("B", 1, None, csat_score=None) + metric_rows("B", None, None, 3, csat_score=4)
+    keyless = metric_rows(None, 7) * 2000 + [{"account_id": "C", "metric_month": None, "arr_usd": 8}] * 2
+    metrics = source_frame(spark, "raw_monthly_metrics", metric_rows("A", 5, 6) * 1000 + unequal + keyless)
+    assert facts.busy_accounts(metrics) == ["A"] and facts.busy_accounts(metrics.limit(0)) == []
+    for busy in (["A"], []):
+        assert rows_of(facts.distinct_metrics(metrics, busy)) == rows_of(facts.distinct_metrics(metrics))
+    assert facts.distinct_metrics(metrics.limit(0), []).isEmpty()
+    monkeypatch.setattr(facts, "BUSY_KEYS", 1)
+    assert facts.busy_accounts(metrics) is None
+
+
 def test_current_scores_filter_in_the_scan_and_need_no_window(spark, sample_dir):
     plan = physical_plan(build_mart("at_risk_accounts", Book(spark, sample_dir)))
     assert "EqualTo(metric_month," in plan and "Window" not in plan
