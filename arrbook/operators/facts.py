@@ -54,15 +54,15 @@ def distinct_metrics(metrics: DataFrame, busy: list[str] | None = None) -> DataF
     is_busy = F.col("account_id").isNull() | F.col("account_id").isin(busy)
     rows = metrics.where(~is_busy).unionByName(_merge_copies(metrics.where(is_busy), ACCOUNT_MONTH))
     # Sorted copies lie side by side, so a window merges them without the hash tables of an aggregation.
-    order = ["account_id", month_number("metric_month"), "metric_month"]
-    copies = Window.partitionBy(*order)
-    merged = {name: F.max(name).over(copies) for name in metrics.columns if name not in ACCOUNT_MONTH}
+    key = ["account_id", "month_no", "metric_month"]
+    copies = Window.partitionBy(*key).orderBy("metric_month")
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = {name: F.max(name).over(all_copies) for name in metrics.columns if name not in key}
     return (
-        rows.repartition("account_id")
-        .sortWithinPartitions(*order)
-        .withColumns({**merged, "copy_no": F.row_number().over(copies.orderBy(F.lit(1)))})
+        _with_month_no(rows.repartition("account_id"))
+        .withColumns({**merged, "copy_no": F.row_number().over(copies)})
         .where(F.col("copy_no") == 1)
-        .drop("copy_no")
+        .select(*metrics.columns)
     )
 
 
@@ -77,7 +77,8 @@ def distinct_invoices(invoices: DataFrame) -> DataFrame:
 
 def account_months(accounts: DataFrame, metrics: DataFrame, busy: list[str] | None = None) -> DataFrame:
     """One row per known account and reported month, with attributes, utilization and prior values."""
-    return describe_months(accounts, distinct_metrics(metrics, busy))
+    rows = metrics if busy is None else _with_month_no(metrics)
+    return describe_months(accounts, distinct_metrics(rows, busy))
 
 
 def describe_months(accounts: DataFrame, unique_metrics: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def describe_months(accounts: DataFrame, unique_metrics: DataFrame) -> DataFrame
     shuffle on the account, and Spark drops the window when no prior value is used.
     """
     return (
-        unique_metrics.withColumn("month_no", month_number("metric_month"))
+        _with_month_no(unique_metrics)
         .withColumns(_prior_values())
         .join(accounts, "account_id")
         .withColumn("utilization_pct", utilization())
@@ -219,6 +220,11 @@ def months_touched(metrics: DataFrame, changed: DataFrame, stored: Collection[st
     return keys.withColumn("follows", follows).where("hit OR follows").select("metric_month")
 
 
+def _with_month_no(metrics: DataFrame) -> DataFrame:
+    """Add ``month_no`` unless it is there. Spark would sort again for a column that is computed anew."""
+    return metrics if "month_no" in metrics.columns else metrics.withColumn("month_no", month_number("metric_month"))
+
+
 def _prior_values() -> dict[str, Column]:
     return {prior: F.lag(name).over(timeline()) for name, prior in _PRIOR_VALUES.items()}
 
