@@ -10,6 +10,7 @@ from arrbook.functions.signals import is_active
 from arrbook.operators import channels, facts
 from arrbook.operators.totals import latest_totals, monthly_totals
 from arrbook.sources.schemas import CORE_SOURCES, SCHEMAS
+from arrbook.sources.scratch import materialize, materialize_in_buckets
 from arrbook.sources.tables import read_source, source_location
 
 
@@ -24,6 +25,7 @@ class Book:
         self.source_dir = str(source_dir)
         self._tables = tables
         self._busy: list[str] | None = None
+        self._bucketed = False
 
     def has(self, name: str) -> bool:
         """Whether there is such a table."""
@@ -69,15 +71,32 @@ class Book:
         book._tables, book._busy = self._tables, facts.busy_accounts(self.metrics)
         return book
 
+    def in_account_buckets(self) -> "Book":
+        """This book with its accounts and metrics shuffled once and stored, for several jobs that work per account.
+
+        Metrics without an account are left out. One task reads a whole bucket, so the book stays as it is unless its
+        busy accounts are known, and are no longer busy without their exact copies.
+        """
+        metrics = None if self._busy is None else facts.evenly_keyed(self.metrics, self._busy)
+        if metrics is None:
+            return self
+        sources = {"raw_accounts": self.accounts, "raw_monthly_metrics": metrics}
+        stored = {name: materialize_in_buckets(rows, "account_id") for name, rows in sources.items()}
+        book = Book(self.spark, self.source_dir, **{**self._tables, **stored})
+        book._busy, book._bucketed = [], True
+        return book
+
     @cached_property
     def signups(self) -> DataFrame:
         """The accounts with their cohort and whether they were activated."""
-        return channels.signups_with_activation(self.accounts, self.metrics)
+        signups = channels.signups_with_activation(self.accounts, self.metrics)
+        # With no shuffle between them, one task would hold the buffers of this join and of the caller's grouping.
+        return materialize(signups) if self._bucketed else signups
 
     @cached_property
     def months(self) -> DataFrame:
         """The account-month fact, without billing."""
-        return facts.account_months(self.accounts, self.metrics, self._busy)
+        return facts.account_months(self.accounts, self.metrics, self._busy, self._bucketed)
 
     @cached_property
     def health(self) -> DataFrame:
@@ -101,7 +120,7 @@ class Book:
     @cached_property
     def current(self) -> DataFrame:
         """The fact rows of the latest month."""
-        return facts.single_month(self.accounts, self.metrics, self.latest_month)
+        return facts.single_month(self.accounts, self.metrics, self.latest_month, self._bucketed)
 
     @cached_property
     def last_active_month(self) -> Column:

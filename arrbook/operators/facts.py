@@ -43,23 +43,34 @@ def busy_accounts(metrics: DataFrame) -> list[str] | None:
     return busy if len(busy) < BUSY_KEYS else None
 
 
-def distinct_metrics(metrics: DataFrame, busy: list[str] | None = None) -> DataFrame:
+def evenly_keyed(metrics: DataFrame, busy: list[str]) -> DataFrame | None:
+    """The rows that name an account, less the ``busy`` accounts' exact copies; ``None`` if one is still busy then."""
+    keyed, is_busy = metrics.where(F.col("account_id").isNotNull()), F.col("account_id").isin(busy)
+    if not busy:
+        return keyed
+    thinned = keyed.where(is_busy).distinct()
+    return keyed.where(~is_busy).unionByName(thinned) if busy_accounts(thinned) == [] else None
+
+
+def distinct_metrics(metrics: DataFrame, busy: list[str] | None = None, bucketed: bool = False) -> DataFrame:
     """One row per account and month.
 
     Given the ``busy`` accounts, the rows come partitioned by account and in :func:`timeline` order, so a window or
-    join on the account needs no further shuffle or sort.
+    join on the account needs no further shuffle or sort. Metrics that are ``bucketed`` by account stay in place.
     """
     if busy is None:
         return _merge_copies(metrics, ACCOUNT_MONTH)
-    is_busy = F.col("account_id").isNull() | F.col("account_id").isin(busy)
-    rows = metrics.where(~is_busy).unionByName(_merge_copies(metrics.where(is_busy), ACCOUNT_MONTH))
+    if not bucketed:
+        is_busy = F.col("account_id").isNull() | F.col("account_id").isin(busy)
+        rows = metrics.where(~is_busy).unionByName(_merge_copies(metrics.where(is_busy), ACCOUNT_MONTH))
+        metrics = rows.repartition("account_id")
     # Sorted copies lie side by side, so a window merges them without the hash tables of an aggregation.
     key = ["account_id", "month_no", "metric_month"]
     copies = Window.partitionBy(*key).orderBy("metric_month")
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     merged = {name: F.max(name).over(all_copies) for name in metrics.columns if name not in key}
     return (
-        _with_month_no(rows.repartition("account_id"))
+        _with_month_no(metrics)
         .withColumns({**merged, "copy_no": F.row_number().over(copies)})
         .where(F.col("copy_no") == 1)
         .select(*metrics.columns)
@@ -75,10 +86,12 @@ def distinct_invoices(invoices: DataFrame) -> DataFrame:
     return _merge_copies(invoices, ["invoice_id", "account_id"])
 
 
-def account_months(accounts: DataFrame, metrics: DataFrame, busy: list[str] | None = None) -> DataFrame:
+def account_months(
+    accounts: DataFrame, metrics: DataFrame, busy: list[str] | None = None, bucketed: bool = False
+) -> DataFrame:
     """One row per known account and reported month, with attributes, utilization and prior values."""
     rows = metrics if busy is None else _with_month_no(metrics)
-    return describe_months(accounts, distinct_metrics(rows, busy))
+    return describe_months(accounts, distinct_metrics(rows, busy, bucketed))
 
 
 def describe_months(accounts: DataFrame, unique_metrics: DataFrame) -> DataFrame:
@@ -95,20 +108,22 @@ def describe_months(accounts: DataFrame, unique_metrics: DataFrame) -> DataFrame
     )
 
 
-def single_month(accounts: DataFrame, metrics: DataFrame, month: Column) -> DataFrame:
-    """The :func:`account_months` rows of one ``yyyy-MM`` month, without sorting every account's history."""
-    numbered = metrics.withColumn("month_no", month_number("metric_month"))
-    priors = (
-        numbered.where(F.col("metric_month") < month)
-        .groupBy("account_id")
-        .agg(*(F.max_by(name, "month_no").alias(prior) for name, prior in _PRIOR_VALUES.items()))
-    )
-    return (
-        distinct_metrics(numbered.where(F.col("metric_month") == month))
-        .join(priors, "account_id", "left")
-        .join(accounts, "account_id")
-        .withColumn("utilization_pct", utilization())
-    )
+def single_month(accounts: DataFrame, metrics: DataFrame, month: Column, bucketed: bool = False) -> DataFrame:
+    """The :func:`account_months` rows of one ``yyyy-MM`` month, without sorting every account's history.
+
+    Metrics that are ``bucketed`` by account have no shuffle to keep narrow, so one aggregation does for them.
+    """
+    if bucketed:
+        rows = _month_with_priors(metrics, month)
+    else:
+        numbered = metrics.withColumn("month_no", month_number("metric_month"))
+        priors = (
+            numbered.where(F.col("metric_month") < month)
+            .groupBy("account_id")
+            .agg(*(F.max_by(name, "month_no").alias(prior) for name, prior in _PRIOR_VALUES.items()))
+        )
+        rows = distinct_metrics(numbered.where(F.col("metric_month") == month)).join(priors, "account_id", "left")
+    return rows.join(accounts, "account_id").withColumn("utilization_pct", utilization())
 
 
 def first_month(accounts: DataFrame, metrics: DataFrame) -> Column:
@@ -229,6 +244,20 @@ def _prior_values() -> dict[str, Column]:
     return {prior: F.lag(name).over(timeline()) for name, prior in _PRIOR_VALUES.items()}
 
 
+def _month_with_priors(metrics: DataFrame, month: Column) -> DataFrame:
+    """Each account's merged row of ``month``, with the values of its last row before that."""
+    is_current = F.col("metric_month") == month
+    earlier = F.when(F.col("metric_month") < month, month_number("metric_month"))
+    measures = [name for name in metrics.columns if name not in ACCOUNT_MONTH]
+    merged = metrics.groupBy("account_id").agg(
+        F.max(F.when(is_current, month_number("metric_month"))).alias("month_no"),
+        *(F.max(F.when(is_current, F.col(name))).alias(name) for name in measures),
+        *(F.max_by(name, earlier).alias(prior) for name, prior in _PRIOR_VALUES.items()),
+    )
+    reported = merged.where(F.col("month_no").isNotNull()).withColumn("metric_month", month)
+    return reported.select(*metrics.columns, "month_no", *_PRIOR_VALUES.values())
+
+
 def _merge_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     """Among equal values the greatest is as good as the first, and takes half the room in the shuffle."""
     values = [F.max(name).alias(name) for name in rows.columns if name not in key]

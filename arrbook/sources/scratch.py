@@ -69,3 +69,10 @@ class BucketedStep:
             return self._spark.table(name)
         finally:
             self._spark.sql(f"DROP TABLE {name}")
+
+
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` into a :class:`BucketedStep` with a bucket per shuffle partition, and scan it."""
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return BucketedStep(spark, key, buckets).append(rows.repartition(buckets, key))

@@ -84,15 +84,20 @@ def refresh_marts(
 ) -> Marts:
     """Replace several marts and return them as stored.
 
-    The aggregated ones share one pass over the fact, or need none if its monthly ``totals`` are given.
+    The aggregated ones share one pass over the fact, or need none if its monthly ``totals`` are given. Where all
+    marts are built from the sources, the other three also share that pass's shuffle by account.
     """
     spark, wanted = warehouse.spark, list(names)
     aggregated = [name for name in wanted if name in _DIMENSIONS]
     shares_pass = totals is None and len(aggregated) > 1
+    if shares_pass:
+        book = book.with_busy_accounts()
+        if set(wanted) == set(MARTS):
+            book = book.in_account_buckets()
 
     def refresh_aggregated() -> Marts:
         dimensions = sorted({dimension for name in aggregated for dimension in _DIMENSIONS[name]})
-        shared = materialize(book.with_busy_accounts().totals(*dimensions)) if shares_pass else totals
+        shared = materialize(book.totals(*dimensions)) if shares_pass else totals
         return for_each(spark, aggregated, lambda name: refresh_mart(warehouse, book, name, shared))
 
     def refresh_others() -> Marts:

@@ -11,7 +11,7 @@ from arrbook.operators import facts, totals
 from arrbook.operators.lookups import BROADCAST_ROWS, broadcast_if_small, busiest_keys, salted_lookup
 from arrbook.operators.slices import with_running_totals
 from arrbook.plans import QUERIES
-from arrbook.warehouse.marts import MARTS, build_mart
+from arrbook.warehouse.marts import MARTS, build_mart, refresh_marts
 from tests.support import (
     assert_matches_definition,
     metric_rows,
@@ -106,16 +106,53 @@ def test_the_fact_shuffles_metrics_and_invoices_twice_each_and_accounts_once(spa
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_the_dashboards_totals_shuffle_and_sort_the_metrics_once(spark, awkward_dir, tmp_path):
+def test_the_totals_of_a_partial_refresh_shuffle_and_sort_the_metrics_once(spark, awkward_dir, tmp_path):
     with plans_run(spark) as plans:
-        QUERIES["dashboard_snapshot"](spark, awkward_dir, tmp_path)
+        refresh_marts(Warehouse(spark, tmp_path), Book(spark, awkward_dir), ["revenue_bridge", "renewal_windows"])
     (plan,) = [plan for plan in plans if "lag(arr_usd" in plan and "raw_monthly_metrics" in plan]
     assert len(re.findall(r"hashpartitioning\(account_id#\d+, 24\), ENSURE", plan)) == 1, "only the accounts"
     assert plan.count("REPARTITION_BY_COL") == 1 and len(re.findall(r"\) Sort\b", plan)) == 2
+    for name in ("revenue_bridge", "renewal_windows"):
+        assert_matches_definition(Warehouse(spark, tmp_path).table(name), name, awkward_dir)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("report", ["dashboard_snapshot", "stored_warehouse_review"])
+def test_all_marts_share_one_shuffle_of_each_source(spark, awkward_dir, tmp_path, report):
+    with plans_run(spark) as plans:
+        QUERIES[report](spark, awkward_dir, tmp_path)
+    shuffles = re.findall(r"hashpartitioning\(account_id#.*\), ([A-Z_]+)", "\n".join(plans))
+    assert shuffles == ["ENSURE_REQUIREMENTS", *["REPARTITION_BY_NUM"] * 2], "row counts, accounts and metrics"
+    (plan,) = [plan for plan in plans if "lag(arr_usd" in plan and "account_id" in plan]
+    assert len(re.findall(r"\) Sort\b", plan)) == 2
     for name in MARTS:
         assert_matches_definition(Warehouse(spark, tmp_path).table(name), name, awkward_dir)
 
 
+def test_account_buckets_thin_a_busy_account_and_change_no_result(spark, tmp_path):
+    unequal = metric_rows("B", 1, None, active_flag=2) + metric_rows("B", 1, 4, csat_score=4)
+    odd = metric_rows(None, 7) * 2000 + metric_rows("unknown", 1, 2, 3) + [{"account_id": "C", "arr_usd": 8}] * 2
+    accounts = [{"account_id": key, "signup_date": "2024-01-05"} for key in ("A", "B", "B", "C", "silent", None)]
+    metrics = metric_rows("A", 5, 6) * 1000 + unequal + odd
+    book = Book(spark, write_book(tmp_path, raw_accounts=accounts, raw_monthly_metrics=metrics))
+    bucketed = book.with_busy_accounts().in_account_buckets()
+    assert bucketed.metrics.where("account_id = 'A' OR account_id IS NULL").count() == 2
+    for view in ("months", "current", "signups"):
+        assert rows_of(getattr(bucketed, view)) == rows_of(getattr(book, view))
+    assert rows_of(build_mart("cohort_retention", bucketed)) == rows_of(build_mart("cohort_retention", book))
+
+
+def test_an_account_with_many_unequal_rows_is_not_put_in_one_bucket(spark, tmp_path):
+    metrics = [row for arr in range(2000) for row in metric_rows("A", arr)]
+    book = Book(spark, write_book(tmp_path, raw_monthly_metrics=metrics)).with_busy_accounts()
+    assert book.in_account_buckets() is book
+
+
+def test_an_empty_book_has_empty_account_buckets(spark, empty_dir):
+    book = Book(spark, empty_dir).with_busy_accounts().in_account_buckets()
+    assert book.months.isEmpty() and book.current.isEmpty() and book.signups.isEmpty()
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_copies_merge_alike_whether_or_not_the_busy_accounts_are_known(spark, monkeypatch):
     unequal = metric_rows("B", 1, None, csat_score=None) + metric_rows("B", None, None, 3, csat_score=4)
